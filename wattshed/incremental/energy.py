@@ -1,0 +1,95 @@
+"""Incrementally maintained energy facts: daily by key, hourly by whole months."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattshed.functions.sql import named, present
+from wattshed.functions.times import bucket_start, day_of
+from wattshed.incremental.loads import Load, backfill
+from wattshed.incremental.strategies import delete_and_insert, overwrite_partitions_from
+from wattshed.plans.raw import since
+from wattshed.quality.assertions import accepted_range, run_and_store
+from wattshed.sources.tables import READINGS, read_source
+from wattshed.storage import Batch, Layout, Table, Warehouse
+
+FACT_START = date(2024, 1, 1)
+
+DAILY_LAYOUT = Layout.monthly("date_key", "date_key", "device_id", "location_id", rebalance=True)
+HOURLY_LAYOUT = Layout.monthly("hour_key", "hour_key", "device_id", "location_id", rebalance=True)
+
+_IDENTIFIED = present("device_id", "location_id", "timestamp")
+
+
+def refresh_daily_fact(target: Table, readings: DataFrame, load: Load, start_date: date = FACT_START) -> None:
+    """Recompute, from all their readings, exactly the keys that have a reading new to ``load``."""
+    relevant = load.seen(since(readings.where(_IDENTIFIED), start_date))
+    if load.since:
+        earliest_touched = relevant.where(load.is_new).agg(F.min(day_of("timestamp"))).first()[0]
+        if earliest_touched is None:
+            return
+        relevant = since(relevant, earliest_touched)
+    measures = {
+        "daily_energy_kwh": "sum(energy_kwh)",
+        "readings_count": "count(*)",
+        "avg_energy_kwh": "avg(energy_kwh)",
+        "load_run": f"max(IF({load.is_new}, {load.number}, NULL))",
+    }
+    days = relevant.groupBy(day_of("timestamp").alias("date_key"), "device_id", "location_id")
+    touched = days.agg(*named(measures)).where(present("load_run"))
+    delete_and_insert(target, touched, ["date_key", "device_id", "location_id"], Batch("loads", load.number))
+
+
+def refresh_open_months(target: Table, readings: DataFrame, load: Load) -> None:
+    """Recompute the hourly table from the month in which the previous load ran.
+
+    Earlier months are closed: their files stay untouched, and readings that arrive for them are left out.
+    """
+    relevant, first_month = load.seen(readings.where(_IDENTIFIED)), 0
+    if load.since and target.exists():
+        relevant = since(relevant, load.since.date().replace(day=1))
+        first_month = load.since.year * 100 + load.since.month
+    measures = {"readings_count": "count(*)", "hourly_energy_kwh": "sum(energy_kwh)", "load_run": str(load.number)}
+    hours = relevant.groupBy(bucket_start("timestamp", "hour").alias("hour_key"), "device_id", "location_id")
+    overwrite_partitions_from(target, hours.agg(*named(measures)), first_month, Batch("loads", load.number))
+
+
+def fact_energy_daily_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[Load] = backfill(datetime(2025, 2, 1)),
+    start_date: date = FACT_START,
+) -> DataFrame:
+    """Keep the daily energy fact current by reinserting the keys that each load touches, then test it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = warehouse.table("dds", "fact_energy_daily", DAILY_LAYOUT)
+    readings = read_source(spark, data_dir, READINGS)
+    for load in loads:
+        refresh_daily_fact(target, readings, load, start_date)
+    fact = target.read()
+    no_negative_total = accepted_range(target.name, "daily_energy_kwh", minimum=0)
+    run_and_store(warehouse, {target.name: fact}, [no_negative_total], name=f"{target.name}_test")
+    return fact
+
+
+def hourly_energy_partition_overwrite(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[Load] = backfill(datetime(2025, 2, 15)),
+) -> DataFrame:
+    """Keep the hourly energy table current by replacing its open months whole in each load."""
+    target = (warehouse or Warehouse.scratch(spark)).table("dds", "hourly_energy", HOURLY_LAYOUT)
+    readings = read_source(spark, data_dir, READINGS)
+    for load in loads:
+        refresh_open_months(target, readings, load)
+    return target.read(with_period=True).select(
+        "hour_key", "device_id", "location_id", "month", "readings_count", "hourly_energy_kwh", "load_run"
+    )

@@ -1,0 +1,91 @@
+"""Incremental loads of weather, river and market data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattshed.defaults import LOAD_CUTOFFS
+from wattshed.functions.sql import present
+from wattshed.incremental.loads import Load, backfill
+from wattshed.incremental.strategies import append_newer, insert_absent, merge
+from wattshed.operators.dedup import first_per_key
+from wattshed.plans.feeds import MARKET
+from wattshed.sources.tables import MARKET_DATA, RIVER_FLOW, WEATHER, read_source
+from wattshed.storage import Layout, Table, Warehouse
+
+_WEATHER_VALUES = (
+    "location_id timestamp temperature_c humidity_percent wind_speed_mps precipitation_mm"
+).split()
+_BY_TIME = Layout.monthly("timestamp", "timestamp")
+
+
+def first_observations(weather: DataFrame) -> DataFrame:
+    """Each weather id's first delivery; corrections that follow it are ignored."""
+    identified = weather.where(present("weather_id"))
+    return first_per_key(identified, ["weather_id"], ["received_at", *_WEATHER_VALUES]).drop("received_at")
+
+
+def merge_market_delivery(target: Table, delivery: DataFrame, run: int) -> None:
+    """Merge landed quotes into the clean table, which then equals a rebuild from all deliveries so far.
+
+    ``first_run`` is the first run that had a key, and ``last_changed_run`` the first that had its values.
+    """
+
+    def best_quotes(quotes: DataFrame) -> DataFrame:
+        order = [*MARKET.measures, "last_changed_run"]
+        best = first_per_key(quotes, MARKET.key, order, {"earliest_run": "min(first_run)"})
+        return best.withColumn("first_run", F.col("earliest_run")).drop("earliest_run")
+
+    arrived = MARKET.deduplicate(delivery).withColumns({"first_run": F.lit(run), "last_changed_run": F.lit(run)})
+    merge(target, arrived, best_quotes)
+
+
+def weather_insert_absent(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[Load] = backfill(LOAD_CUTOFFS[-1]),
+) -> DataFrame:
+    """In each load, insert the weather observations whose id the table doesn't hold yet."""
+    layout = Layout(sort_by=("weather_id",))
+    target = (warehouse or Warehouse.scratch(spark)).table("ods", "weather_observations", layout)
+    weather = read_source(spark, data_dir, WEATHER)
+    for load in loads:
+        observations = first_observations(load.delivered(weather))
+        insert_absent(target, observations.withColumn("load_run", F.lit(load.number)), ["weather_id"])
+    return target.read()
+
+
+def river_incremental_append(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[Load] = backfill(*LOAD_CUTOFFS),
+) -> DataFrame:
+    """After a full first load, append in each load the river rows past the table's high-water mark."""
+    target = (warehouse or Warehouse.scratch(spark)).table("ods", "river_flow_incremental", _BY_TIME)
+    river = read_source(spark, data_dir, RIVER_FLOW)
+    for load in loads:
+        append_newer(target, load.seen(river).withColumn("load_run", F.lit(load.number)), "timestamp")
+    return target.read()
+
+
+def market_clean_incremental_merge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[Load] = backfill(*LOAD_CUTOFFS),
+) -> DataFrame:
+    """Keep the deduplicated market table current by merging each load's new quotes into it."""
+    layout = Layout.monthly("timestamp", *MARKET.key, rebalance=True)
+    target = (warehouse or Warehouse.scratch(spark)).table("dds", "market_data_merged", layout)
+    quotes = read_source(spark, data_dir, MARKET_DATA)
+    for load in loads:
+        merge_market_delivery(target, load.delivered(quotes), load.number)
+    return target.read()

@@ -1,0 +1,31 @@
+"""Telling the groups that fit into one task from those that need a distributed method."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattshed.operators.joins import lookup_join
+from wattshed.session import cached, materialize
+
+# The most rows of one group that a single task is asked to hold.
+MAX_ROWS_IN_TASK = 250_000
+
+# How many rows of a group of exactly that size the probe expects to see.
+_PROBED_ROWS = 200
+
+
+def mark_large_groups(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame | None:
+    """``rows`` with a flag ``in_large_group``, or None if no group is large.
+
+    Sizes are estimated by a random probe, which shuffles next to nothing; groups from about half of
+    ``max_rows`` on are flagged, so one above it is practically never missed. The flag only chooses
+    between two exact methods: every row is kept, and no result depends on it.
+    """
+    share = min(1.0, _PROBED_ROWS / max_rows)
+    probed = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    with cached(probed.where(F.col("count") > max_rows * share / 2).select(key)) as found:
+        if found.isEmpty():
+            return None
+        large = materialize(found.withColumn("in_large_group", F.lit(True)))
+    return lookup_join(rows, large, key, "left").fillna({"in_large_group": False})
