@@ -1,45 +1,41 @@
 """Strict JSON reading on top of ``from_json``.
 
-Fields are read as variants, which keep their JSON type. That tells a number from a quoted number and
-an absent field from a null one, both of which a typed ``from_json`` blurs.
+``from_json`` refuses anything but a number for a numeric field, but it turns any value into text. Fields
+whose JSON type matters beyond that are read as variants, which also tell an absent field from a null one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from wattshed.functions.sql import literal, quote
+from wattshed.functions.sql import let, literal, matches, quote
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'unparsed')"
-)
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+
+# The usual note of a gateway: an object of unescaped texts. Recognising it is far cheaper than parsing it.
+_PLAIN_MEMBER = r'"[^"\\\x00-\x1f]*+": ?"[^"\\\x00-\x1f]*+"'
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}"
 
 
 def json_object(text: str, fields: Mapping[str, str] | None = None) -> str:
-    """SQL for a struct of the typed ``fields``; null unless ``text`` is exactly one JSON object.
+    """SQL for a struct of the typed ``fields``; null unless ``text`` is one JSON object whose values fit them.
 
     ``from_json`` stops after the first value and ignores whatever follows it. The text is therefore
     read as the first element of an array whose second and last element must be an end mark.
     """
     members = "".join(f"{quote(name)}: {type_name}, " for name, type_name in (fields or {}).items())
-    schema = f"_enclosed array<struct<{members}_end_mark: variant>>, unparsed string"
-    enclosed = f"""concat('{{"_enclosed":[', {text}, ',{{"_end_mark":1}}]}}')"""
-    is_whole = "p.unparsed IS NULL AND size(p._enclosed) = 2 AND get(p._enclosed, 1)._end_mark IS NOT NULL"
+    schema = f"items array<struct<{members}_end_mark: string>>, error string"
+    enclosed = f"""concat('{{"items":[', {text}, ',{{"_end_mark":""}}]}}')"""
+    is_whole = "parsed.error IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1)._end_mark IS NOT NULL"
     parsed = f"from_json({enclosed}, {literal(schema)}, {_OPTIONS})"
-    return f"transform(array({parsed}), p -> IF({is_whole}, get(p._enclosed, 0), NULL))[0]"
+    return let("parsed", parsed, f"IF({is_whole}, get(parsed.items, 0), NULL)")
 
 
 def is_json_object(text: str) -> str:
     """The condition that ``text`` is one well-formed JSON object; unknown for null."""
-    return f"IF({text} IS NULL, NULL, {json_object(text)} IS NOT NULL)"
+    return f"({matches(text, _PLAIN_OBJECT)} OR {json_object(text)} IS NOT NULL)"
 
 
-def json_type(variant: str) -> str:
-    """SQL for the JSON type of a variant: 'absent', 'null', 'string', 'number' or 'other'."""
-    kinds = (
-        "map('', 'absent', 'VOID', 'null', 'STRING', 'string',"
-        " 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
-    )
-    spark_type = f"substring_index(coalesce(schema_of_variant({variant}), ''), '(', 1)"
-    return f"coalesce(try_element_at({kinds}, {spark_type}), 'other')"
+def json_text(variant: str) -> str:
+    """SQL for the text of a variant that is a JSON string, else null. Only strings can be cast to binary."""
+    return f"string(try_cast({variant} AS BINARY))"

@@ -48,10 +48,20 @@ def matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE {literal(anchored)}"
 
 
-def label(cases: Mapping[str | int, str], otherwise: str | int | None = None) -> Column:
-    """The first key of ``cases`` whose condition holds, else ``otherwise``."""
+def let(name: str, value: str, expression: str) -> str:
+    """SQL for ``expression``, in which ``name`` stands for a costly ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
+def first_case(cases: Mapping[str, str], otherwise: str | None = None) -> str:
+    """SQL for the first key of ``cases`` whose condition holds, else ``otherwise``."""
     branches = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in cases.items())
-    return F.expr(f"CASE {branches} ELSE {'NULL' if otherwise is None else literal(otherwise)} END")
+    return f"CASE {branches} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"
+
+
+def label(cases: Mapping[str, str], otherwise: str | None = None) -> Column:
+    """:func:`first_case` as a column."""
+    return F.expr(first_case(cases, otherwise))
 
 
 def named(expressions: Mapping[str, str | Column]) -> list[Column]:

@@ -66,6 +66,11 @@ def iso_weekday(moment: str) -> Column:
     return F.expr(f"weekday({moment}) + 1")
 
 
+def day_category(moment: str) -> Column:
+    """'weekend' on Saturday and Sunday, else 'weekday'."""
+    return label({"weekend": f"weekday({moment}) >= 5"}, "weekday")
+
+
 def season(moment: str) -> Column:
     """The meteorological season of the northern hemisphere."""
     return label(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ class Check:
         """The rows that :meth:`counts` aggregates."""
         return spark.range(0)
 
+    def derived_columns(self) -> dict[str, str]:
+        """Columns that :meth:`counts` uses several times, to be computed once per prepared row."""
+        return {}
+
     def counts(self) -> dict[str, str]:
         """SQL aggregates for the result's count columns; those left out are 0."""
         return {"total_rows": "count(*)"}
@@ -60,8 +65,12 @@ class RowCheck(Check):
     def prepare(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[self.table]
 
+    def derived_columns(self) -> dict[str, str]:
+        return {f"_meets_{sha1(self.rule.encode()).hexdigest()}": f"({self.rule})"}
+
     def counts(self) -> dict[str, str]:
-        valid, decided = f"count_if({self.rule})", f"count({self.rule})"
+        (meets_rule,) = self.derived_columns()
+        valid, decided = f"count_if({meets_rule})", f"count({meets_rule})"
         return {
             "total_rows": "count(*)",
             "valid_rows": valid,
@@ -247,10 +256,7 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
     by_subject: dict[tuple, list[Check]] = {}
     for check in checks:
         by_subject.setdefault(check.subject(), []).append(check)
-    counted = stack(
-        aggregate_to_rows(group[0].prepare(spark, tables), [_result_columns(check) for check in group])
-        for group in by_subject.values()
-    )
+    counted = stack(_count_together(spark, tables, group) for group in by_subject.values())
     unsupported = F.col("check_type") == "unknown"
     outcome = tolerates("failing_rows", "total_rows", "tolerance_pct")
     return counted.withColumns(
@@ -263,6 +269,12 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
     )
 
 
+def _count_together(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    derived = {name: value for check in checks for name, value in check.derived_columns().items()}
+    rows = checks[0].prepare(spark, tables).selectExpr("*", *(f"{value} AS {name}" for name, value in derived.items()))
+    return aggregate_to_rows(rows, [_result_columns(check) for check in checks])
+
+
 def _result_columns(check: Check) -> dict[str, str]:
     counts = ("total_rows", "valid_rows", "invalid_rows", "failing_rows", "failing_keys", "max_copies")
     return {

@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.functions.json import json_object, json_type
-from wattshed.functions.sql import label, literal
+from wattshed.functions.json import json_object, json_text
+from wattshed.functions.sql import label, let, literal
 from wattshed.functions.text import plain_value
 from wattshed.operators.shaping import with_computed_once
 from wattshed.session import cached, together
@@ -25,11 +25,8 @@ _ELEMENT_SCHEMA = "struct<price: variant, volume: variant>"
 
 def _amount(field: str) -> str:
     """0 for an absent field, the value of a number or of a quoted plain number, and otherwise null."""
-    quoted = plain_value(f"CAST({field} AS STRING)", "double")
-    return (
-        f"transform(array({json_type(field)}), kind -> CASE kind WHEN 'absent' THEN 0D"
-        f" WHEN 'number' THEN try_cast({field} AS DOUBLE) WHEN 'string' THEN {quoted} END)[0]"
-    )
+    number = f"IF(text IS NULL, try_cast(string({field}) AS DOUBLE), {plain_value('text', 'double')})"
+    return f"IF({field} IS NULL, 0D, {let('text', json_text(field), number)})"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -13,7 +13,14 @@ from wattshed.functions.times import period_key
 from wattshed.session import cached, together
 from wattshed.storage import Batch, Layout, Table, Warehouse
 from wattshed.streaming.runner import AT_ONCE, StreamOptions, run_stream, stream_messages
-from wattshed.streaming.topics import MARKET_TOPIC, MESSAGE_COLUMNS, SENSOR_CONFIG, TopicSpec, judge_messages
+from wattshed.streaming.topics import (
+    MARKET_TOPIC,
+    MESSAGE_COLUMNS,
+    SENSOR_CONFIG,
+    TopicSpec,
+    judge_messages,
+    parse_messages,
+)
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +34,7 @@ def ingest_topic(
     target = warehouse.table(spec.layer, spec.table, spec.layout)
     quarantine = warehouse.table("quarantine", f"{spec.table}_messages", QUARANTINE_LAYOUT)
     is_good = F.col("reason").isNull()
-    judged = (
-        judge_messages(messages, [spec])
-        .withColumns({"record": F.when(is_good, spec.record()), "payload": F.when(~is_good, F.col("payload"))})
-        .select(*MESSAGE_COLUMNS, "reason", "record")
-    )
+    judged = parse_messages(messages, spec).withColumn("payload", F.when(~is_good, F.col("payload")))
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
         with cached(rows):

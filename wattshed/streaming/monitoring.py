@@ -64,7 +64,7 @@ def stream_message_quality(
             "result": tolerates("bad_messages", "total_messages", DEFAULT_TOLERANCE_PCT),
         },
     )
-    delay = F.when(F.col("reason").isNull(), seconds_between("measured_at", "received_at"))
+    delay = seconds_between("measured_at", "received_at")
     judged = judge_messages(stream_messages(warehouse, data_dir, options)).select(
         *("topic", "received_at", "reason"),
         *named({"hour_start": bucket_start("received_at", "hour"), "delay_seconds": delay}),

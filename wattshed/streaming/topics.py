@@ -6,11 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wattshed.functions.json import json_object, json_type
-from wattshed.functions.sql import label, literal, matches, named, one_of, quote
+from wattshed.functions.json import json_object, json_text
+from wattshed.functions.sql import first_case, let, literal, quote
 from wattshed.functions.text import message_time, plain_value
 from wattshed.operators.shaping import with_computed_once
 from wattshed.storage import Layout
@@ -22,31 +21,30 @@ MESSAGE_COLUMNS = ("topic", "partition_no", "message_offset", "received_at", "pa
 
 
 class FieldType(NamedTuple):
-    """The JSON type that a field must have, and SQL that converts it; null if the value doesn't fit."""
+    """The Spark type as which a JSON field is read, and SQL that converts it; null if the value doesn't fit."""
 
-    json_type: str
+    read_as: str
     convert: Callable[[str], str]
 
+    def has_value(self, field: str) -> str:
+        """The condition that the field is neither absent nor null."""
+        return f"{field} IS NOT NULL" + (f" AND NOT is_variant_null({field})" if self.read_as == "variant" else "")
 
-def _whole_number(low: int, high: int) -> FieldType:
-    def convert(value: str) -> str:
-        number = f"try_cast({value} AS BIGINT)"
-        is_whole = matches(f"string({value})", "-?[0-9]+")
-        return f"IF({is_whole} AND {number} BETWEEN {low} AND {high}, {number}, NULL)"
 
-    return FieldType("number", convert)
+def _whole_number(low: int, high: int) -> FieldType:
+    return FieldType("bigint", lambda field: f"IF({field} BETWEEN {low} AND {high}, {field}, NULL)")
 
 
 # The type names of a run configuration. Spark has no unsigned types, so all whole numbers are bigint.
 FIELD_TYPES = {
-    "String": FieldType("string", lambda value: f"string({value})"),
-    "Float64": FieldType("number", lambda value: f"try_cast({value} AS DOUBLE)"),
+    "String": FieldType("variant", json_text),
+    "Float64": FieldType("double", lambda field: field),
     "UInt8": _whole_number(0, 2**8 - 1),
     "UInt32": _whole_number(0, 2**32 - 1),
     "Int32": _whole_number(-(2**31), 2**31 - 1),
     "Int64": _whole_number(-(2**63), 2**63 - 1),
-    "Date": FieldType("string", lambda value: plain_value(f"string({value})", "date")),
-    "DateTime": FieldType("string", lambda value: message_time(f"string({value})")),
+    "Date": FieldType("variant", lambda field: plain_value(json_text(field), "date")),
+    "DateTime": FieldType("variant", lambda field: let("text", json_text(field), message_time("text"))),
 }
 
 
@@ -90,26 +88,27 @@ class TopicSpec:
     def layout(self) -> Layout:
         return Layout(PARTITIONINGS[self.partitioning], "timestamp", sort_by=tuple(self.sort_key))
 
-    def values(self) -> dict[str, str]:
-        """SQL for each field's typed value in the result of :func:`judge_messages`."""
-        return {
-            name: "measured_at" if name == "timestamp" else FIELD_TYPES[kind].convert(f"body.{quote(name)}")
-            for name, kind in self.field_types.items()
-        }
+    def judgement(self) -> str:
+        """SQL for a struct of a payload's typed ``record`` and the ``reason``, if any, why it can't be loaded.
 
-    def record(self) -> Column:
-        """The typed fields of a good message as one struct."""
-        return F.struct(*named(self.values()))
-
-    def has_wrong_type(self) -> str:
-        """The condition that a message of this topic holds a value that its field can't take."""
-        values = {**self.values(), "timestamp": "''"}
-        misfits = (
-            f"CASE kinds.{quote(name)} WHEN 'absent' THEN false WHEN 'null' THEN false"
-            f" WHEN {literal(FIELD_TYPES[kind].json_type)} THEN {values[name]} IS NULL ELSE true END"
-            for name, kind in self.field_types.items()
-        )
-        return f"(topic = {literal(self.topic)} AND ({' OR '.join(misfits)}))"
+        A good payload is parsed once. One that doesn't fit the fields is parsed again, to tell why.
+        """
+        types = {name: FIELD_TYPES[kind] for name, kind in {**self.field_types, "timestamp": "DateTime"}.items()}
+        values = ", ".join(f"{kind.convert(f'body.{quote(name)}')} AS {quote(name)}" for name, kind in types.items())
+        lost = {
+            name: f"(record.{quote(name)} IS NULL AND {kind.has_value(f'body.{quote(name)}')})"
+            for name, kind in types.items()
+        }
+        time_text = json_text("body.timestamp")
+        lost["timestamp"] += f" AND {time_text} IS NULL"
+        reasons = {
+            "not_json_object": f"body IS NULL AND {json_object('payload')} IS NULL",
+            "wrong_type": " OR ".join(["body IS NULL", *lost.values()]),
+            "missing_timestamp": f"record.timestamp IS NULL AND coalesce({time_text}, '') = ''",
+            "bad_timestamp": "record.timestamp IS NULL",
+        }
+        judged = let("record", f"struct({values})", f"struct({first_case(reasons)} AS reason, record AS record)")
+        return let("body", json_object("payload", {name: kind.read_as for name, kind in types.items()}), judged)
 
 
 def _require_among(what: str, given, allowed) -> None:
@@ -163,21 +162,14 @@ SENSOR_CONFIG = {
 KNOWN_TOPICS = (RIVER_TOPIC, MARKET_TOPIC, TopicSpec.from_config(SENSOR_CONFIG))
 
 
-def judge_messages(messages: DataFrame, specs: Sequence[TopicSpec] = KNOWN_TOPICS) -> DataFrame:
-    """Parse each payload once, in a stream or a batch, and add the ``reason`` why it can't be loaded.
+def parse_messages(messages: DataFrame, spec: TopicSpec) -> DataFrame:
+    """Add to one topic's messages their typed ``record`` and the ``reason`` why they can't be loaded, if any."""
+    return with_computed_once(messages, "judged", spec.judgement()).select(*messages.columns, "judged.*")
 
-    ``reason`` is null for a good message, and ``measured_at`` is then the time that it names.
-    """
-    names = dict.fromkeys((name for spec in specs for name in spec.field_types), "variant")
-    kinds = ", ".join(f"{json_type(f'body.{quote(name)}')} AS {quote(name)}" for name in names)
-    parsed = with_computed_once(messages, "body", json_object("payload", names))
-    parsed = with_computed_once(parsed, "kinds", f"struct({kinds})")
-    parsed = with_computed_once(parsed, "measured_at", message_time("string(body.timestamp)"))
-    reasons = {
-        "unknown_topic": f"NOT {one_of('topic', [spec.topic for spec in specs])}",
-        "not_json_object": "body IS NULL",
-        "wrong_type": " OR ".join(spec.has_wrong_type() for spec in specs),
-        "missing_timestamp": "coalesce(string(body.timestamp), '') = ''",
-        "bad_timestamp": "measured_at IS NULL",
-    }
-    return parsed.withColumn("reason", label(reasons))
+
+def judge_messages(messages: DataFrame, specs: Sequence[TopicSpec] = KNOWN_TOPICS) -> DataFrame:
+    """Add to messages of any topic the ``reason`` why they can't be loaded or, if none, their ``measured_at``."""
+    outcome = "struct(judged.reason AS reason, IF(judged.reason IS NULL, judged.record.timestamp, NULL) AS measured_at)"
+    known = " ".join(f"WHEN {literal(spec.topic)} THEN {let('judged', spec.judgement(), outcome)}" for spec in specs)
+    by_topic = f"CASE topic {known} ELSE struct('unknown_topic' AS reason, NULL AS measured_at) END"
+    return with_computed_once(messages, "outcome", by_topic).select(*messages.columns, "outcome.*")
