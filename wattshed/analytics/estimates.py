@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.sql import named, present
+from wattshed.functions.sql import literal, named, present
 from wattshed.functions.times import day_of, period_key
-from wattshed.incremental.loads import Load, backfill
+from wattshed.incremental.loads import pending_loads
 from wattshed.incremental.strategies import merge
 from wattshed.operators.compare import row_hash
 from wattshed.operators.shaping import stack
@@ -25,8 +26,10 @@ from wattshed.storage import Batch, Layout, Table, Warehouse
 DAY_SKETCH_BITS = 14
 KEY_SKETCH_BITS = 17
 
-# A quantile's rank is off by at most the reciprocal of this.
+# A sketch misses a rank by at most 1 / QUANTILE_ACCURACY, and reading it at QUANTILE_GRID evenly spaced ranks
+# adds at most 1 / QUANTILE_GRID: together 0.3% of the group.
 QUANTILE_ACCURACY = 1_000
+QUANTILE_GRID = 500
 QUANTILES = {"p50_kwh": 0.5, "p95_kwh": 0.95, "p99_kwh": 0.99}
 
 _PAIR = ("device_id", "location_id")
@@ -48,15 +51,26 @@ def extend_day_summaries(table: Table, detail: Detail, batch: Batch | None = Non
     merge(table, day_summaries(detail), lambda parts: parts.groupBy(*_PAIR).agg(*merged), batch)
 
 
-def monthly_quantiles(detail_rows: DataFrame) -> DataFrame:
-    """The estimated :data:`QUANTILES` of consumption per month, region and device type."""
-    sketched = detail_rows.groupBy("month_start", "region", "device_type").agg(
-        F.count("*").alias("readings"),
-        F.percentile_approx("energy_kwh", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    return sketched.selectExpr(
-        "* EXCEPT (quantiles)", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES))
+def monthly_quantiles(detail: Detail) -> DataFrame:
+    """The estimated :data:`QUANTILES` of consumption per month, region and device type.
+
+    Spark's sketch takes no weights. Rather than multiply readings by their repeated register rows, those of
+    equal weight share a sketch, and the quantiles are taken over the weighted grid points of a group's sketches.
+    """
+    group = ["month_start", "region", "device_type"]
+    ranks = ", ".join(literal((point + 0.5) / QUANTILE_GRID) for point in range(QUANTILE_GRID))
+    sketch = {"weight": "sum(copies)", "grid": f"percentile_approx(energy_kwh, array({ranks}), {QUANTILE_ACCURACY})"}
+    points = (
+        detail.weighted(group)
+        .groupBy(*group, "copies")
+        .agg(*named(sketch))
+        .selectExpr(*group, "weight", "explode(grid) AS kwh")
     )
+    ascending = Window.partitionBy(*group).orderBy("kwh")
+    rank = F.sum("weight").over(ascending) / F.sum("weight").over(Window.partitionBy(*group))
+    estimates = {name: f"min(IF(rank >= {literal(share)}, kwh, NULL))" for name, share in QUANTILES.items()}
+    ranked = points.withColumn("rank", rank).groupBy(*group)
+    return ranked.agg(*named({"readings": f"sum(weight) DIV {QUANTILE_GRID}", **estimates}))
 
 
 def duplicate_shares(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,20 +85,20 @@ def duplicate_shares(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def approx_device_active_days(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loads: Sequence[Load] = backfill()
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
     """Estimate each device's active days per location from stored summaries that every load extends."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "device_day_summaries", Layout(sort_by=_PAIR))
     detail, readings = Detail.from_sources(spark, data_dir), read_source(spark, data_dir, READINGS)
-    for load in loads:
+    for load in pending_loads(table, readings, cutoffs):
         delivered = replace(detail, readings=valid_readings(load.delivered(readings)))
-        extend_day_summaries(table, delivered, Batch("loads", load.number))
+        extend_day_summaries(table, delivered, load.batch)
     return table.read().selectExpr("* EXCEPT (days)", "hll_sketch_estimate(days) AS approx_active_days")
 
 
 def approx_consumption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 95th and 99th percentile of consumption for groups too large to sort."""
-    return monthly_quantiles(Detail.from_sources(spark, data_dir).rows())
+    return monthly_quantiles(Detail.from_sources(spark, data_dir))
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:

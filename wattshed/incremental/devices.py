@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.defaults import LOAD_CUTOFFS
 from wattshed.functions.sql import present
-from wattshed.incremental.loads import Load, backfill
+from wattshed.incremental.loads import Load, pending_loads
 from wattshed.incremental.strategies import (
     delete_and_insert,
     history_layout,
@@ -41,16 +42,16 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(tracked, ["device_id"], [newest_first("updated_at"), *TRACKED, "created_at"])
 
 
-def upsert_devices(target: Table, updates: DataFrame, run: int) -> None:
+def upsert_devices(target: Table, updates: DataFrame, load: Load) -> None:
     """Upsert the updates past the whole table's high-water mark; older ones that come late are lost."""
-    changes = latest_updates(newer_than_target(updates, target, "updated_at"))
-    delete_and_insert(target, with_audit_columns(changes, run, target.name), ["device_id"])
+    changes = latest_updates(newer_than_target(load.seen(updates), target, "updated_at"))
+    delete_and_insert(target, with_audit_columns(changes, load.number, target.name), ["device_id"], load.batch)
 
 
-def snapshot_devices(history: Table, updates: DataFrame, run: int) -> None:
+def snapshot_devices(history: Table, updates: DataFrame, load: Load) -> None:
     """Record the catalogue's current state in the history."""
-    current = latest_updates(updates).drop("created_at").withColumn("snapshot_run", F.lit(run))
-    record_versions(history, current, ["device_id"], "updated_at")
+    current = latest_updates(load.seen(updates)).drop("created_at").withColumn("snapshot_run", F.lit(load.number))
+    record_versions(history, current, ["device_id"], "updated_at", load.batch)
 
 
 def register_diff(register: DataFrame, updates: DataFrame) -> DataFrame:
@@ -74,13 +75,13 @@ def device_upsert(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(*LOAD_CUTOFFS),
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Keep one current row per device, with audit columns, by upserting each load's catalogue changes."""
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "devices_current", DEVICES_LAYOUT)
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
-    for load in loads:
-        upsert_devices(target, load.seen(updates), load.number)
+    for load in pending_loads(target, updates, cutoffs):
+        upsert_devices(target, updates, load)
     return target.read().drop("created_at")
 
 
@@ -89,14 +90,14 @@ def device_snapshot_history(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(*LOAD_CUTOFFS),
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Record each device's history as validity periods, with one snapshot of the catalogue per load."""
     warehouse = warehouse or Warehouse.scratch(spark)
     history = warehouse.table("snapshots", "devices_history", history_layout(["device_id"]))
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
-    for load in loads:
-        snapshot_devices(history, load.seen(updates), load.number)
+    for load in pending_loads(history, updates, cutoffs):
+        snapshot_devices(history, updates, load)
     return history.read().select("device_id", "valid_from", "valid_to", *_SHOWN, "snapshot_run")
 
 

@@ -8,14 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.defaults import DAILY_FACT_CUTOFFS, HOURLY_FACT_CUTOFFS
 from wattshed.functions.sql import named, present
 from wattshed.functions.times import bucket_start, day_of
-from wattshed.incremental.loads import Load, backfill
+from wattshed.incremental.loads import Load, pending_loads
 from wattshed.incremental.strategies import delete_and_insert, overwrite_partitions_from
 from wattshed.plans.raw import since
 from wattshed.quality.assertions import accepted_range, run_and_store
 from wattshed.sources.tables import READINGS, read_source
-from wattshed.storage import Batch, Layout, Table, Warehouse
+from wattshed.storage import Layout, Table, Warehouse
 
 FACT_START = date(2024, 1, 1)
 
@@ -30,9 +31,7 @@ def refresh_daily_fact(target: Table, readings: DataFrame, load: Load, start_dat
     relevant = load.seen(since(readings.where(_IDENTIFIED), start_date))
     if load.since:
         earliest_touched = relevant.where(load.is_new).agg(F.min(day_of("timestamp"))).first()[0]
-        if earliest_touched is None:
-            return
-        relevant = since(relevant, earliest_touched)
+        relevant = since(relevant, earliest_touched) if earliest_touched else relevant.where(load.is_new)
     measures = {
         "daily_energy_kwh": "sum(energy_kwh)",
         "readings_count": "count(*)",
@@ -41,7 +40,7 @@ def refresh_daily_fact(target: Table, readings: DataFrame, load: Load, start_dat
     }
     days = relevant.groupBy(day_of("timestamp").alias("date_key"), "device_id", "location_id")
     touched = days.agg(*named(measures)).where(present("load_run"))
-    delete_and_insert(target, touched, ["date_key", "device_id", "location_id"], Batch("loads", load.number))
+    delete_and_insert(target, touched, ["date_key", "device_id", "location_id"], load.batch)
 
 
 def refresh_open_months(target: Table, readings: DataFrame, load: Load) -> None:
@@ -55,7 +54,7 @@ def refresh_open_months(target: Table, readings: DataFrame, load: Load) -> None:
         first_month = load.since.year * 100 + load.since.month
     measures = {"readings_count": "count(*)", "hourly_energy_kwh": "sum(energy_kwh)", "load_run": str(load.number)}
     hours = relevant.groupBy(bucket_start("timestamp", "hour").alias("hour_key"), "device_id", "location_id")
-    overwrite_partitions_from(target, hours.agg(*named(measures)), first_month, Batch("loads", load.number))
+    overwrite_partitions_from(target, hours.agg(*named(measures)), first_month, load.batch)
 
 
 def fact_energy_daily_incremental(
@@ -63,14 +62,14 @@ def fact_energy_daily_incremental(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(datetime(2025, 2, 1)),
+    cutoffs: Sequence[datetime] = DAILY_FACT_CUTOFFS,
     start_date: date = FACT_START,
 ) -> DataFrame:
     """Keep the daily energy fact current by reinserting the keys that each load touches, then test it."""
     warehouse = warehouse or Warehouse.scratch(spark)
     target = warehouse.table("dds", "fact_energy_daily", DAILY_LAYOUT)
     readings = read_source(spark, data_dir, READINGS)
-    for load in loads:
+    for load in pending_loads(target, readings, cutoffs):
         refresh_daily_fact(target, readings, load, start_date)
     fact = target.read()
     no_negative_total = accepted_range(target.name, "daily_energy_kwh", minimum=0)
@@ -83,12 +82,12 @@ def hourly_energy_partition_overwrite(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(datetime(2025, 2, 15)),
+    cutoffs: Sequence[datetime] = HOURLY_FACT_CUTOFFS,
 ) -> DataFrame:
     """Keep the hourly energy table current by replacing its open months whole in each load."""
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "hourly_energy", HOURLY_LAYOUT)
     readings = read_source(spark, data_dir, READINGS)
-    for load in loads:
+    for load in pending_loads(target, readings, cutoffs):
         refresh_open_months(target, readings, load)
     return target.read(with_period=True).select(
         "hour_key", "device_id", "location_id", "month", "readings_count", "hourly_energy_kwh", "load_run"

@@ -1,14 +1,23 @@
-"""Loads: numbered runs, each covering a span of arrival times."""
+"""Loads: numbered runs, each responsible for a span of arrival times.
+
+A table remembers its last load together with that load's rows, so a job that is simply started again
+carries on where the table is. This relies on rows landing in the order of their ``received_at``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal
+from wattshed.storage import Batch, Table
+
+_WRITER = "loads"
 
 
 @dataclass(frozen=True)
@@ -16,8 +25,13 @@ class Load:
     """Run ``number``, responsible for the rows received from ``since`` until before ``until``."""
 
     number: int
-    since: datetime | None = None
-    until: datetime | None = None
+    since: datetime | None
+    until: datetime | None
+
+    @property
+    def batch(self) -> Batch:
+        """What a table records when it takes this load."""
+        return Batch(_WRITER, self.number, self.until and self.until.isoformat())
 
     @property
     def is_new(self) -> str:
@@ -33,7 +47,17 @@ class Load:
         return self.seen(source).where(self.is_new)
 
 
-def backfill(*cutoffs: datetime) -> tuple[Load, ...]:
-    """The loads that replay a source's history: one up to each cutoff, and a last one for the rest."""
-    spans = pairwise([None, *sorted(cutoffs), None])
-    return tuple(Load(number, since, until) for number, (since, until) in enumerate(spans, 1))
+def pending_loads(target: Table, source: DataFrame, cutoffs: Sequence[datetime] = ()) -> list[Load]:
+    """The loads that bring ``target`` up to date with ``source``; none if it is.
+
+    A backfill stops at each of the ``cutoffs`` that the table hasn't passed yet. A last load takes the rest.
+    """
+    last = target.last_batch(_WRITER) or Batch(_WRITER, 0)
+    since = last.position and datetime.fromisoformat(last.position)
+    stops = sorted(cutoff for cutoff in cutoffs if since is None or cutoff > since)
+
+    rest = Load(0, max(stops, default=since), None)
+    newest = rest.delivered(source).agg(F.max("received_at")).first()[0]
+    if newest or stops or not target.exists():
+        stops.append(newest + timedelta.resolution if newest else rest.since)
+    return [Load(number, *span) for number, span in enumerate(pairwise([since, *stops]), last.number + 1)]

@@ -1,7 +1,8 @@
 """The ways to bring new rows into a stored table.
 
 Each strategy creates an absent target, changes it in a single step, and reads and rewrites only the
-partitions that the new rows can affect. As in SQL, a null key matches nothing.
+partitions that the new rows can affect. Given a ``batch``, it takes that delivery only once. As in SQL, a
+null key matches nothing.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal, quote
 from wattshed.functions.times import EPOCH
+from wattshed.operators.joins import without_known_keys
 from wattshed.session import cached
-from wattshed.storage import Batch, Layout, Table
-from wattshed.storage.table import Partition
+from wattshed.storage import Batch, Layout, Partition, Table
 
 
 def partitions_of(target: Table, rows: DataFrame) -> set[Partition]:
     """The partitions of ``target`` into which ``rows`` fall; they are bounded by the calendar."""
     layout = target.layout
     if layout.partition_by is None:
-        return set() if rows.isEmpty() else {None}
+        return {None} if rows.count() else set()
     return {row[0] for row in rows.select(layout.partition_value()).distinct().collect()}
 
 
@@ -60,23 +61,22 @@ def newer_than_target(
     return source.where(F.col(quote(column)) > F.expr(mark) - F.lit(lookback))
 
 
-def append_newer(target: Table, source: DataFrame, column: str) -> None:
+def append_newer(target: Table, source: DataFrame, column: str, batch: Batch | None = None) -> None:
     """Load everything the first time; later, append the rows past the mark, or past 1970 if it has none."""
     if target.exists():
         source = source.where(f"{quote(column)} > {high_water_mark(target, column) or literal(EPOCH)}")
-    target.append(source)
+    target.append(source, batch)
 
 
 def insert_absent(target: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
     """Append the rows whose key the table lacks. Stored rows never change."""
     if not target.exists():
         target.append(rows, batch)
-    elif not _key_fixes_partition(target.layout, keys):
-        target.append(rows.join(target.read(), list(keys), "left_anti"), batch)
-    else:
-        with cached(rows):
-            stored = target.read(partitions_of(target, rows))
-            target.append(rows.join(stored, list(keys), "left_anti"), batch)
+        return
+    with cached(rows):
+        touched = partitions_of(target, rows)
+        stored = target.read(touched if _key_fixes_partition(target.layout, keys) else None)
+        target.append(without_known_keys(rows, stored, keys), batch)
 
 
 def delete_and_insert(target: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -86,11 +86,9 @@ def delete_and_insert(target: Table, rows: DataFrame, keys: Sequence[str], batch
         return
     with cached(rows):
         touched = partitions_of(target, rows)
-        if target.layout.partition_by and not _key_fixes_partition(target.layout, keys):
+        if not _key_fixes_partition(target.layout, keys):
             touched |= partitions_of(target, target.read().join(rows, list(keys), "left_semi"))
-        if touched:
-            others = target.read(touched).join(rows, list(keys), "left_anti")
-            target.replace_partitions(others.unionByName(rows), touched, batch)
+        target.rewrite(touched, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows), batch)
 
 
 def overwrite_partitions_from(target: Table, rows: DataFrame, first: int, batch: Batch | None = None) -> None:
@@ -112,8 +110,7 @@ def merge(
         target.append(rows, batch)
     elif not target.has_taken(batch):
         with cached(rows):
-            touched = partitions_of(target, rows)
-            target.replace_partitions(combine(target.read(touched).unionByName(rows)), touched, batch)
+            target.rewrite(partitions_of(target, rows), lambda stored: combine(stored.unionByName(rows)), batch)
 
 
 def history_layout(keys: Sequence[str]) -> Layout:
@@ -121,7 +118,9 @@ def history_layout(keys: Sequence[str]) -> Layout:
     return Layout("is_open", sort_by=(*keys, "valid_from"))
 
 
-def record_versions(history: Table, current: DataFrame, keys: Sequence[str], updated_at: str) -> None:
+def record_versions(
+    history: Table, current: DataFrame, keys: Sequence[str], updated_at: str, batch: Batch | None = None
+) -> None:
     """Add a snapshot, with one row per key, to a history of validity periods.
 
     A row becomes a version if its key is new or it was updated after the key's open version, which it
@@ -131,7 +130,7 @@ def record_versions(history: Table, current: DataFrame, keys: Sequence[str], upd
         {"valid_to": F.lit(None).cast(current.schema[updated_at].dataType), "is_open": F.lit(1)}
     )
     if not history.exists():
-        history.append(arrivals)
+        history.append(arrivals, batch)
         return
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -141,9 +140,13 @@ def record_versions(history: Table, current: DataFrame, keys: Sequence[str], upd
     supersedes = stored.isNull() | (arrived.valid_from > stored.valid_from)
     closed = stored.withField("valid_to", arrived.valid_from).withField("is_open", F.lit(0))
     versions = F.when(supersedes, F.array_compact(F.array(closed, arrived))).otherwise(F.array(stored))
-    paired = packed(history.read([1]), "stored").join(packed(arrivals, "arrived"), list(keys), "full")
-    history.replace_partitions(paired.select(F.inline(versions)), [1])
+
+    def advance(open_versions: DataFrame) -> DataFrame:
+        paired = packed(open_versions, "stored").join(packed(arrivals, "arrived"), list(keys), "full")
+        return paired.select(F.inline(versions))
+
+    history.rewrite([1], advance, batch)
 
 
 def _key_fixes_partition(layout: Layout, keys: Sequence[str]) -> bool:
-    return (layout.time_column or layout.partition_by) in keys
+    return layout.partition_by is None or (layout.time_column or layout.partition_by) in keys

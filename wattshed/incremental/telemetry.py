@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.defaults import LOAD_CUTOFFS
+from wattshed.defaults import LOAD_CUTOFFS, WEATHER_CUTOFFS
 from wattshed.functions.sql import present
-from wattshed.incremental.loads import Load, backfill
+from wattshed.incremental.loads import Load, pending_loads
 from wattshed.incremental.strategies import append_newer, insert_absent, merge
 from wattshed.operators.dedup import first_per_key
 from wattshed.plans.feeds import MARKET
@@ -28,19 +29,20 @@ def first_observations(weather: DataFrame) -> DataFrame:
     return first_per_key(identified, ["weather_id"], ["received_at", *_WEATHER_VALUES]).drop("received_at")
 
 
-def merge_market_delivery(target: Table, delivery: DataFrame, run: int) -> None:
-    """Merge landed quotes into the clean table, which then equals a rebuild from all deliveries so far.
+def merge_market_delivery(target: Table, quotes: DataFrame, load: Load) -> None:
+    """Merge a load's quotes into the clean table, which then equals a rebuild from all deliveries so far.
 
     ``first_run`` is the first run that had a key, and ``last_changed_run`` the first that had its values.
     """
 
-    def best_quotes(quotes: DataFrame) -> DataFrame:
+    def best_quotes(candidates: DataFrame) -> DataFrame:
         order = [*MARKET.measures, "last_changed_run"]
-        best = first_per_key(quotes, MARKET.key, order, {"earliest_run": "min(first_run)"})
+        best = first_per_key(candidates, MARKET.key, order, {"earliest_run": "min(first_run)"})
         return best.withColumn("first_run", F.col("earliest_run")).drop("earliest_run")
 
-    arrived = MARKET.deduplicate(delivery).withColumns({"first_run": F.lit(run), "last_changed_run": F.lit(run)})
-    merge(target, arrived, best_quotes)
+    run = F.lit(load.number)
+    arrived = MARKET.deduplicate(load.delivered(quotes)).withColumns({"first_run": run, "last_changed_run": run})
+    merge(target, arrived, best_quotes, load.batch)
 
 
 def weather_insert_absent(
@@ -48,15 +50,15 @@ def weather_insert_absent(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(LOAD_CUTOFFS[-1]),
+    cutoffs: Sequence[datetime] = WEATHER_CUTOFFS,
 ) -> DataFrame:
     """In each load, insert the weather observations whose id the table doesn't hold yet."""
     layout = Layout(sort_by=("weather_id",))
     target = (warehouse or Warehouse.scratch(spark)).table("ods", "weather_observations", layout)
     weather = read_source(spark, data_dir, WEATHER)
-    for load in loads:
+    for load in pending_loads(target, weather, cutoffs):
         observations = first_observations(load.delivered(weather))
-        insert_absent(target, observations.withColumn("load_run", F.lit(load.number)), ["weather_id"])
+        insert_absent(target, observations.withColumn("load_run", F.lit(load.number)), ["weather_id"], load.batch)
     return target.read()
 
 
@@ -65,13 +67,13 @@ def river_incremental_append(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(*LOAD_CUTOFFS),
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """After a full first load, append in each load the river rows past the table's high-water mark."""
     target = (warehouse or Warehouse.scratch(spark)).table("ods", "river_flow_incremental", _BY_TIME)
     river = read_source(spark, data_dir, RIVER_FLOW)
-    for load in loads:
-        append_newer(target, load.seen(river).withColumn("load_run", F.lit(load.number)), "timestamp")
+    for load in pending_loads(target, river, cutoffs):
+        append_newer(target, load.seen(river).withColumn("load_run", F.lit(load.number)), "timestamp", load.batch)
     return target.read()
 
 
@@ -80,12 +82,12 @@ def market_clean_incremental_merge(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    loads: Sequence[Load] = backfill(*LOAD_CUTOFFS),
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Keep the deduplicated market table current by merging each load's new quotes into it."""
     layout = Layout.monthly("timestamp", *MARKET.key, rebalance=True)
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "market_data_merged", layout)
     quotes = read_source(spark, data_dir, MARKET_DATA)
-    for load in loads:
-        merge_market_delivery(target, load.delivered(quotes), load.number)
+    for load in pending_loads(target, quotes, cutoffs):
+        merge_market_delivery(target, quotes, load)
     return target.read()

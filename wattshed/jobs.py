@@ -1,174 +1,110 @@
 """Every job by name, as the command line offers them."""
 
-from wattshed.analytics.anomalies import learned_anomaly_scores
-from wattshed.analytics.estimates import (
-    approx_consumption_percentiles,
-    approx_device_active_days,
-    approx_duplicate_rate,
-)
-from wattshed.analytics.forecast import consumption_forecast
-from wattshed.analytics.load_shapes import device_load_clusters
-from wattshed.analytics.outliers import consumption_outlier_limits
-from wattshed.analytics.timelines import (
-    consumption_by_status_at_reading,
-    reading_gaps,
-    voltage_anomaly_episodes,
-)
-from wattshed.incremental.devices import device_snapshot_history, device_table_diff, device_upsert
-from wattshed.incremental.energy import fact_energy_daily_incremental, hourly_energy_partition_overwrite
-from wattshed.incremental.feeds import (
-    market_clean_incremental_merge,
-    river_incremental_append,
-    weather_insert_absent,
-)
-from wattshed.maintenance.corrections import delete_rows_where, update_rows_where
-from wattshed.maintenance.inventory import table_inventory
-from wattshed.maintenance.migration import schema_migration
-from wattshed.maintenance.retention import retention_drop_partitions
-from wattshed.maintenance.sharding import shard_routing
-from wattshed.plans.build import warehouse_build
-from wattshed.plans.cdm import cdm_device_performance, cdm_energy_consumption_daily
-from wattshed.plans.deduplication import deduplication_run, duplicate_key_report
-from wattshed.plans.detail import dds_energy_consumption
-from wattshed.plans.feeds import dds_market_data_clean, dds_river_flow_clean, river_flow_daily_summary
-from wattshed.plans.ods import ods_devices, ods_energy_consumption, ods_locations
-from wattshed.plans.raw import raw_energy_landing
-from wattshed.plans.star import daily_energy_summary, dim_locations, fact_energy_consumption
-from wattshed.quality.dashboards import (
-    dq_dashboard_month,
-    dq_dashboard_week,
-    dq_table_statistics,
-    dq_time_to_fix,
-)
-from wattshed.quality.discovery import source_discovery_tests
-from wattshed.quality.gates import dq_publish_gate, ods_rejected_readings, row_quality_score
-from wattshed.quality.model_tests import warehouse_test_run
-from wattshed.quality.source_checks import (
-    column_profile,
-    dq_business_rules,
-    dq_completeness,
-    dq_format_checks,
-    dq_no_duplicates,
-    dq_referential_integrity,
-    dq_uniqueness,
-    dq_value_ranges,
-)
-from wattshed.quality.suite import dq_alerts, dq_suite_run, dq_table_scores, dq_weighted_layer_gate
-from wattshed.reports.business import (
-    consumption_rollup,
-    hydro_market_value_daily,
-    regional_consumption_trend,
-    weather_consumption_daily,
-)
-from wattshed.reports.charts import daily_reading_calendar, energy_last_seven_days, energy_time_buckets
-from wattshed.reports.operations import (
-    data_freshness,
-    latest_river_readings,
-    layer_reconciliation,
-    run_status_report,
-    slowest_job_runs,
-)
-from wattshed.sources.csv_files import seed_csv_load, seed_csv_rejects
-from wattshed.sources.price_responses import market_api_load, market_api_problems
-from wattshed.streaming.energy import stream_ods_energy, stream_region_hourly_energy
-from wattshed.streaming.ingest import (
-    market_data_stream_ingest,
-    river_flow_stream_ingest,
-    sensor_stream_ingest,
-    stream_message_quarantine,
-)
-from wattshed.streaming.monitoring import stream_message_quality
-from wattshed.streaming.river import river_topic_to_summary, stream_river_daily_totals, stream_river_dedup
+from wattshed.analytics import anomalies, estimates, forecast, load_shapes, outliers, timelines
+from wattshed.incremental import devices, facts, telemetry
+from wattshed.maintenance import corrections, inventory, migration, retention, sharding
+from wattshed.plans import build, cdm, deduplication, detail, dimensions, feeds, ods, raw, star
+from wattshed.quality import dashboards, discovery, gates, model_tests, source_checks, suite
+from wattshed.reports import business, charts, operations
+from wattshed.sources import csv_files, price_responses
+from wattshed.streaming import dedup, energy, ingest, monitoring, river
 
 JOBS = {
     job.__name__: job
     for job in (
-        seed_csv_load,
-        seed_csv_rejects,
-        market_api_load,
-        market_api_problems,
-        warehouse_build,
-        cdm_energy_consumption_daily,
-        cdm_device_performance,
-        deduplication_run,
-        duplicate_key_report,
-        dds_energy_consumption,
-        dds_river_flow_clean,
-        dds_market_data_clean,
-        river_flow_daily_summary,
-        ods_energy_consumption,
-        ods_devices,
-        ods_locations,
-        raw_energy_landing,
-        fact_energy_consumption,
-        daily_energy_summary,
-        dim_locations,
-        dq_dashboard_week,
-        dq_dashboard_month,
-        dq_table_statistics,
-        dq_time_to_fix,
-        source_discovery_tests,
-        row_quality_score,
-        dq_publish_gate,
-        ods_rejected_readings,
-        warehouse_test_run,
-        dq_completeness,
-        dq_uniqueness,
-        dq_no_duplicates,
-        dq_referential_integrity,
-        dq_value_ranges,
-        dq_format_checks,
-        dq_business_rules,
-        column_profile,
-        dq_suite_run,
-        dq_table_scores,
-        dq_alerts,
-        dq_weighted_layer_gate,
-        device_upsert,
-        device_snapshot_history,
-        device_table_diff,
-        fact_energy_daily_incremental,
-        hourly_energy_partition_overwrite,
-        weather_insert_absent,
-        river_incremental_append,
-        market_clean_incremental_merge,
-        delete_rows_where,
-        update_rows_where,
-        table_inventory,
-        schema_migration,
-        retention_drop_partitions,
-        shard_routing,
-        stream_ods_energy,
-        stream_region_hourly_energy,
-        river_flow_stream_ingest,
-        market_data_stream_ingest,
-        sensor_stream_ingest,
-        stream_message_quarantine,
-        stream_message_quality,
-        stream_river_dedup,
-        stream_river_daily_totals,
-        river_topic_to_summary,
-        consumption_rollup,
-        regional_consumption_trend,
-        weather_consumption_daily,
-        hydro_market_value_daily,
-        energy_time_buckets,
-        energy_last_seven_days,
-        daily_reading_calendar,
-        run_status_report,
-        slowest_job_runs,
-        latest_river_readings,
-        data_freshness,
-        layer_reconciliation,
-        learned_anomaly_scores,
-        approx_device_active_days,
-        approx_consumption_percentiles,
-        approx_duplicate_rate,
-        consumption_forecast,
-        device_load_clusters,
-        consumption_outlier_limits,
-        reading_gaps,
-        voltage_anomaly_episodes,
-        consumption_by_status_at_reading,
+        csv_files.seed_csv_load,
+        csv_files.seed_csv_rejects,
+        price_responses.market_api_load,
+        price_responses.market_api_problems,
+        build.warehouse_build,
+        deduplication.deduplication_run,
+        deduplication.duplicate_key_report,
+        raw.raw_energy_landing,
+        ods.ods_energy_consumption,
+        ods.ods_devices,
+        ods.ods_locations,
+        detail.dds_energy_consumption,
+        cdm.cdm_energy_consumption_daily,
+        cdm.cdm_device_performance,
+        feeds.raw_river_flow,
+        feeds.ods_river_flow,
+        feeds.dds_river_flow_clean,
+        feeds.dds_market_data_clean,
+        feeds.dds_river_flow_view,
+        feeds.dds_market_data_view,
+        feeds.river_flow_daily_summary,
+        dimensions.dim_locations,
+        dimensions.dim_devices,
+        star.fact_energy_consumption,
+        star.daily_energy_summary,
+        star.hourly_energy_metrics,
+        source_checks.dq_completeness,
+        source_checks.dq_uniqueness,
+        source_checks.dq_no_duplicates,
+        source_checks.dq_referential_integrity,
+        source_checks.dq_value_ranges,
+        source_checks.dq_format_checks,
+        source_checks.dq_business_rules,
+        source_checks.column_profile,
+        suite.dq_suite_run,
+        suite.dq_table_scores,
+        suite.dq_alerts,
+        suite.dq_weighted_layer_gate,
+        gates.row_quality_score,
+        gates.dq_publish_gate,
+        gates.ods_rejected_readings,
+        model_tests.warehouse_test_run,
+        discovery.source_discovery_tests,
+        dashboards.dq_dashboard_week,
+        dashboards.dq_dashboard_month,
+        dashboards.dq_table_statistics,
+        dashboards.dq_time_to_fix,
+        telemetry.weather_insert_absent,
+        telemetry.river_incremental_append,
+        telemetry.market_clean_incremental_merge,
+        facts.fact_energy_daily_incremental,
+        facts.hourly_energy_partition_overwrite,
+        devices.device_upsert,
+        devices.device_snapshot_history,
+        devices.device_table_diff,
+        ingest.river_flow_stream_ingest,
+        ingest.market_data_stream_ingest,
+        ingest.sensor_stream_ingest,
+        ingest.stream_message_quarantine,
+        monitoring.stream_message_quality,
+        energy.stream_ods_energy,
+        energy.stream_region_hourly_energy,
+        dedup.stream_river_dedup,
+        dedup.stream_market_dedup,
+        river.stream_river_daily_totals,
+        river.river_topic_to_summary,
+        corrections.delete_rows_where,
+        corrections.update_rows_where,
+        migration.schema_migration,
+        retention.retention_drop_partitions,
+        sharding.shard_routing,
+        inventory.table_inventory,
+        business.consumption_rollup,
+        business.regional_consumption_trend,
+        business.weather_consumption_daily,
+        business.hydro_market_value_daily,
+        charts.energy_time_buckets,
+        charts.energy_last_seven_days,
+        charts.daily_reading_calendar,
+        operations.run_status_report,
+        operations.slowest_job_runs,
+        operations.latest_river_readings,
+        operations.data_freshness,
+        operations.layer_reconciliation,
+        timelines.reading_gaps,
+        timelines.voltage_anomaly_episodes,
+        timelines.consumption_by_status_at_reading,
+        outliers.consumption_outlier_limits,
+        estimates.approx_device_active_days,
+        estimates.approx_consumption_percentiles,
+        estimates.approx_duplicate_rate,
+        load_shapes.device_load_clusters,
+        forecast.consumption_forecast,
+        anomalies.learned_anomaly_scores,
     )
 }

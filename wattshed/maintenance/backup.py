@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators.compare import RowDifference, fingerprint, row_difference
 from wattshed.session import concurrently, literal_frame, together
-from wattshed.sources.tables import LANDING_LAYERS, read_as_stored
-from wattshed.storage import Layout, Table, Warehouse
+from wattshed.sources.tables import landing_layer, read_as_stored
+from wattshed.storage import Contents, Table, Warehouse
 from wattshed.storage.files import Document, Files
 
 log = logging.getLogger(__name__)
@@ -38,23 +38,22 @@ class BackupError(RuntimeError):
 
 
 class Original(NamedTuple):
-    """A table to back up, with the layer, name and layout under which a restore publishes it."""
+    """A table to back up, with the layer and name under which a restore publishes it."""
 
     layer: str
     name: str
-    rows: DataFrame
-    layout: Layout
+    contents: Contents
 
 
 def stored_tables(warehouse: Warehouse) -> list[Original]:
     """All tables of a warehouse as they are now; later loads don't affect a backup of them."""
-    return [Original(table.layer, table.name, table.read(), table.layout) for table in warehouse.tables()]
+    return [Original(table.layer, table.name, table.contents()) for table in warehouse.tables()]
 
 
 def source_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[Original]:
     """Sources with all the columns their files hold."""
     sources = concurrently(spark, lambda name: read_as_stored(spark, data_dir, name), names)
-    return [Original(LANDING_LAYERS.get(name, "raw"), name, rows, Layout()) for name, rows in zip(names, sources)]
+    return [Original(landing_layer(name), name, Contents(rows)) for name, rows in zip(names, sources)]
 
 
 class BackupStore:
@@ -86,11 +85,10 @@ class BackupStore:
         backup = Warehouse(self._spark, self._files.new_path(self._root, f"{name}."))
 
         def copy(original: Original) -> tuple:
-            table = backup.table(original.layer, original.name, original.layout)
+            rows, layout, batches = original.contents
+            table = backup.table(original.layer, original.name, layout)
             source, copied = together(
-                self._spark,
-                lambda: fingerprint(original.rows),
-                lambda: fingerprint(table.replace(original.rows).read()),
+                self._spark, lambda: fingerprint(rows), lambda: fingerprint(table.replace(rows, batches).read())
             )
             if copied != source:
                 raise BackupError(f"The copy of {table} is {copied}, but its source is {source}.")
@@ -104,8 +102,9 @@ class BackupStore:
         """Restore the tables that are lost or differ from the backup, or all if ``force``. One row each."""
 
         def restore_table(saved: Table) -> tuple:
-            live = warehouse.table(saved.layer, saved.name, saved.layout)
-            saved_rows, live_rows = saved.read(), _readable_rows(live)
+            saved_rows, layout, batches = saved.contents()
+            live = warehouse.table(saved.layer, saved.name, layout)
+            live_rows = _readable_rows(live)
             if live_rows is None:
                 count = saved_rows.count()
                 counts, differs = (count, 0, count, 0), True
@@ -115,7 +114,7 @@ class BackupStore:
                 difference = row_difference(saved_rows, live_rows) if differs else RowDifference(0, 0)
                 counts = (expected.rows, actual.rows, *difference)
             if differs or force:
-                live.replace(saved_rows).sweep()
+                live.replace(saved_rows, batches).sweep()
             return saved.name, *counts, differs or force, live.read().count()
 
         report = concurrently(self._spark, restore_table, self.open(name).tables())

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import quote
 from wattshed.session import concurrently, literal_frame
-from wattshed.storage import Table
-from wattshed.storage.table import Partition
+from wattshed.storage import Partition, Table
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
@@ -22,18 +21,14 @@ def compact(
     """Rewrite ``partitions``, by default all, into sorted files of about the target size.
 
     Each partition is published on its own, and one that has no more files than it needs is skipped, so a
-    stopped run continues where it was. Returns ``partition``, ``files_before`` and ``files_after``.
+    stopped run continues where it was. A stream may keep appending meanwhile. Returns ``partition``,
+    ``files_before`` and ``files_after``.
     """
-    order = [quote(column) for column in table.layout.sort_by]
     before = {key: size for key, size in table.footprints().items() if partitions is None or key in partitions}
     needed = {key: max(1, math.ceil(size.bytes / target_file_bytes)) for key, size in before.items()}
 
     def rewrite(partition: Partition) -> None:
-        # Ranges of the sort key give files that don't overlap. Ending the key with the input task
-        # lets a range boundary fall among rows that agree in all of it.
-        rows = table.read([partition]).withColumn("_origin", F.spark_partition_id())
-        merged = rows.repartitionByRange(needed[partition], *order, "_origin").drop("_origin")
-        table.replace_partitions(merged, [partition])
+        table.rewrite([partition], lambda rows: _into_files(rows, table.layout.sort_by, needed[partition]))
 
     concurrently(table.spark, rewrite, [key for key in before if before[key].files > needed[key]])
     table.sweep()
@@ -43,3 +38,9 @@ def compact(
         [(key, size.files, after[key].files) for key, size in before.items()],
         "partition bigint, files_before bigint, files_after bigint",
     )
+
+
+def _into_files(rows: DataFrame, sort_by: Sequence[str], count: int) -> DataFrame:
+    """Ranges of the sort key give files that don't overlap. The input task divides rows that agree in all of it."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(count, *map(quote, sort_by), "_origin").drop("_origin")

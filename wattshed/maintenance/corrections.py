@@ -12,8 +12,7 @@ from wattshed.functions.sql import quote
 from wattshed.incremental.strategies import partitions_of
 from wattshed.sources.history import store_history
 from wattshed.sources.tables import READINGS
-from wattshed.storage import Table, Warehouse
-from wattshed.storage.table import Partition
+from wattshed.storage import Partition, Table, Warehouse
 
 # Readings of a meter that had no supply or measured nothing.
 DEAD_READINGS = "voltage < 180 OR energy_kwh <= 0"
@@ -46,7 +45,7 @@ def update_where(table: Table, condition: str, assignments: Mapping[str, str]) -
 def _rewrite_matching(table: Table, condition: str, change: Callable[[DataFrame], DataFrame]) -> set[Partition]:
     touched = partitions_of(table, table.read().where(condition))
     if touched:
-        table.replace_partitions(change(table.read(touched)), touched).sweep()
+        table.rewrite(touched, change).sweep()
     return touched
 
 

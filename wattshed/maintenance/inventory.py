@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import readable_size
 from wattshed.operators.shaping import top_ranked
 from wattshed.session import concurrently, literal_frame
-from wattshed.sources.history import store_history
-from wattshed.sources.tables import LANDING_LAYERS
+from wattshed.sources.history import store_histories
 from wattshed.storage import Table, Warehouse
 
 
@@ -60,5 +57,5 @@ def table_inventory(
 ) -> DataFrame:
     """Take over the landed sources that the warehouse lacks, then list its largest tables."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    concurrently(spark, partial(store_history, warehouse, data_dir), LANDING_LAYERS)
+    store_histories(warehouse, data_dir)
     return largest_tables(warehouse, count)

@@ -75,6 +75,14 @@ class RenameTable:
 
 Change = AddColumn | DropColumn | ChangeType | RenameColumn | RenameTable
 
+CHANGE_KINDS = {
+    "add_column": AddColumn,
+    "drop_column": DropColumn,
+    "change_type": ChangeType,
+    "rename_column": RenameColumn,
+    "rename_table": RenameTable,
+}
+
 READINGS_MIGRATION = (
     AddColumn("quality_note", "string", after="energy_kwh"),
     DropColumn("raw_data"),
@@ -83,6 +91,14 @@ READINGS_MIGRATION = (
 )
 
 
+def parse_change(text: str) -> Change:
+    """A change written as its kind and arguments, such as 'change_type humidity tinyint'."""
+    kind, *arguments = text.split()
+    if kind not in CHANGE_KINDS:
+        raise ValueError(f"Unknown change {kind!r}; choose from {tuple(CHANGE_KINDS)}.")
+    return CHANGE_KINDS[kind](*arguments)
+
+
 def final_name(table: Table, changes: Sequence[Change]) -> str:
     """The name that ``table`` has after ``changes``."""
     return next((change.new_name for change in changes[::-1] if isinstance(change, RenameTable)), table.name)
@@ -95,7 +111,7 @@ def migrate(warehouse: Warehouse, table: Table, changes: Sequence[Change]) -> Ta
     run that stopped in between is finished by the next.
     """
     column_changes = [change for change in changes if not isinstance(change, RenameTable)]
-    rows, layout = table.read(), table.layout
+    rows, layout, batches = table.contents()
     for change in column_changes:
         rows = change.apply(rows)
         layout = _follow(layout, change)
@@ -108,9 +124,10 @@ def migrate(warehouse: Warehouse, table: Table, changes: Sequence[Change]) -> Ta
         table.rename(target)
     else:
         migration = Batch(f"migration of {table}", table.version())
-        if target.exists() and not target.has_taken(migration):
+        if not target.exists():
+            target.replace(rows, [*batches, migration])
+        elif not target.has_taken(migration):
             raise ValueError(f"{target} exists already.")
-        target.replace(rows, migration)
         table.drop()
         table.sweep()
     return target

@@ -1,7 +1,9 @@
-"""Joining many facts to a register whose size grows with the data."""
+"""Joins in which either side may be too large to broadcast."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +60,15 @@ def lookup_join(
     split = with_salts(facts).withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))"))
     copied = with_salts(register).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
     return split.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key doesn't occur in ``known``.
+
+    Spark can't broadcast the left side of an anti join, so a small delivery would make it shuffle all keys
+    of a large table. Such a table is first cut down to the delivery's keys while it is scanned.
+    """
+    wanted, known = rows.select(*keys), known.select(*keys)
+    if not fits_broadcast(known) and fits_broadcast(wanted):
+        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattshed.functions.numbers import percent, rate_at_least, rate_at_most
-from wattshed.functions.sql import label, literal, named
-from wattshed.functions.times import day_of, iso_weekday, season
+from wattshed.functions.sql import literal, named
+from wattshed.functions.times import day_category, day_of, iso_weekday, season
 from wattshed.plans.detail import Detail, StoredDetail
 from wattshed.storage import Layout, Warehouse
 
@@ -66,7 +66,7 @@ def daily_consumption(detail: Detail | StoredDetail) -> DataFrame:
         "day_of_week": iso_weekday("date"),
         "month": "month(date)",
         "year": "year(date)",
-        "day_category": label({"weekend": "weekday(date) >= 5"}, "weekday"),
+        "day_category": day_category("date"),
         "season": season("date"),
     }
     return days.select(

@@ -1,4 +1,4 @@
-"""The river and market feeds in the detail layer.
+"""The river and market feeds on their way through the layers.
 
 Producers send a message again when they miss its acknowledgement, so the landed tables repeat keys.
 The clean tables keep one row per business key.
@@ -18,7 +18,7 @@ from wattshed.functions.sql import literal, named, present
 from wattshed.functions.times import day_of
 from wattshed.operators.dedup import first_per_key
 from wattshed.plans.raw import HISTORY_START, since, stamp
-from wattshed.sources.tables import MARKET_DATA, RIVER_FLOW, read_source
+from wattshed.sources.tables import MARKET_DATA, RIVER_FLOW, read_as_stored, read_source
 from wattshed.storage import Layout, Table, Warehouse
 
 # The ``source`` by which consumers recognise deduplicated rows.
@@ -70,6 +70,12 @@ class Feed:
         warehouse.create_view("dds", self.view_name, self.view_query, **{self.clean_name: table})
         return table
 
+    def serve(self, warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
+        """The rows of the view. The clean table is built first only if the warehouse lacks it."""
+        if not warehouse.table("dds", self.clean_name).exists():
+            self.publish(warehouse, self.clean(read_source(warehouse.spark, data_dir, self.name), as_of))
+        return warehouse.view("dds", self.view_name)
+
 
 RIVER = Feed(
     RIVER_FLOW, ("ges_name", "timestamp", "river_name"), ("water_level_m", "flow_rate_m3_s", "power_output_mw")
@@ -102,6 +108,34 @@ def summarise_river_days(landed: DataFrame, as_of: datetime, start_date: date =
     return per_plant_and_day(RIVER.deduplicate(RIVER.standardise(since(landed, start_date))), measures)
 
 
+def raw_river_flow(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
+    start_date: date = HISTORY_START,
+) -> DataFrame:
+    """Rebuild the raw layer's copy of the river telemetry from ``start_date`` on."""
+    rows = since(read_source(spark, data_dir, RIVER_FLOW), start_date)
+    table = (warehouse or Warehouse.scratch(spark)).table("raw", "raw_river_flow", RIVER.layout)
+    return table.replace(rows.selectExpr(*RIVER.key, *RIVER.measures, f"{literal(as_of)} AS loaded_at")).read()
+
+
+def ods_river_flow(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
+    start_date: date = HISTORY_START,
+) -> DataFrame:
+    """Rebuild the table of river rows from ``start_date`` on that have a complete key; copies still stay."""
+    rows = RIVER.standardise(since(read_as_stored(spark, data_dir, RIVER_FLOW), start_date)).where(present(*RIVER.key))
+    table = (warehouse or Warehouse.scratch(spark)).table("ods", "ods_river_flow", RIVER.layout)
+    return table.replace(rows.selectExpr(*RIVER.key, *RIVER.measures, f"{literal(as_of)} AS processed_at")).read()
+
+
 def dds_river_flow_clean(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -118,6 +152,20 @@ def dds_market_data_clean(
     return MARKET.publish(warehouse or Warehouse.scratch(spark), rows).read()
 
 
+def dds_river_flow_view(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Serve the clean river measurements, newest first."""
+    return RIVER.serve(warehouse or Warehouse.scratch(spark), data_dir, as_of)
+
+
+def dds_market_data_view(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Serve the clean market quotes, newest first."""
+    return MARKET.serve(warehouse or Warehouse.scratch(spark), data_dir, as_of)
+
+
 def river_flow_daily_summary(
     spark: SparkSession,
     data_dir: str,
@@ -128,4 +176,4 @@ def river_flow_daily_summary(
 ) -> DataFrame:
     """Rebuild the summary of river telemetry per day, plant and river."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "river_flow_daily_summary", RIVER_DAILY_LAYOUT)
-    return table.replace(summarise_river_days(read_source(spark, data_dir, RIVER_FLOW), as_of, start_date)).read()
+    return table.replace(summarise_river_days(read_as_stored(spark, data_dir, RIVER_FLOW), as_of, start_date)).read()

@@ -1,22 +1,18 @@
-"""The star schema for BI tools: an hourly fact, a daily regional mart and the location dimension."""
+"""The tables for BI tools: an hourly fact, a daily regional mart and each region's typical day."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import rate_at_least, rate_at_most, weighted_mean, weighted_stddev
-from wattshed.functions.sql import label, named, present
-from wattshed.functions.times import day_of, season
+from wattshed.functions.sql import label, named
+from wattshed.functions.times import day_category, day_of, season
 from wattshed.operators.percentiles import aggregate_with_percentile
 from wattshed.plans.cdm import POWER_FACTOR_FLOORS
-from wattshed.plans.detail import HIGH_CONSUMPTION_KWH, LOW_CONSUMPTION_KWH, Detail, StoredDetail
-from wattshed.plans.ods import LOCATION_TYPES
-from wattshed.plans.raw import LOCATIONS_LAYOUT
-from wattshed.sources.csv_files import good_records
-from wattshed.sources.tables import CSV_LINES, read_source
+from wattshed.plans.detail import HIGH_CONSUMPTION_KWH, LOW_CONSUMPTION_KWH, NO_COUNTER_OVERFLOW, Detail, StoredDetail
 from wattshed.storage import Layout, Warehouse
 
 # The last UTC hour of each part of the day; later hours are 'evening'.
@@ -143,22 +139,26 @@ def regional_daily_mart(detail: Detail | StoredDetail) -> DataFrame:
     return statistics.join(_daily_activity(detail, keys), keys).select(*keys, *named(columns))
 
 
-def location_dimension(uploaded: DataFrame) -> DataFrame:
-    """One row per location of the uploaded records, the last line winning, with completeness flags."""
-    fields = "location_name region city timezone latitude longitude address postal_code country".split()
-    last_line = F.max_by(F.struct(*fields, "is_active"), F.struct("file_name", "line_no"))
-    labels = {
-        "location_type": label(LOCATION_TYPES, "international"),
-        "business_status": label({"unknown": "is_active IS NULL", "closed": "is_active = 0"}, "operating"),
-        "has_coordinates": present("latitude", "longitude"),
-        "has_address": "coalesce(trim(address) <> '', false)",
+def regional_hourly_mart(detail: Detail | StoredDetail) -> DataFrame:
+    """Consumption per region, season, kind of day and hour, all by the location's local time.
+
+    ``share_of_day`` is the hour's part of the energy of all 24, which shows when a region's load peaks.
+    """
+    calendar = {"season": season("local_time"), "day_category": day_category("local_time")}
+    measures = {
+        "readings": "sum(copies)",
+        "total_energy_kwh": "sum(energy_kwh * copies)",
+        "avg_energy_kwh": weighted_mean("energy_kwh", "copies"),
+        "peak_energy_kwh": "max(energy_kwh)",
+        "avg_power_factor": weighted_mean("power_factor", "copies"),
     }
+    whole_day = F.sum("total_energy_kwh").over(Window.partitionBy("region", *calendar))
     return (
-        uploaded.where(present("location_id"))
-        .groupBy("location_id")
-        .agg(last_line.alias("record"))
-        .select("location_id", "record.*")
-        .select("location_id", *fields, *named(labels))
+        detail.weighted(["region", "timezone_offset_hours"])
+        .withColumn("local_time", F.expr("timestamp + timezone_offset_hours * INTERVAL 1 HOUR"))
+        .groupBy("region", *named({**calendar, "local_hour": "hour(local_time)"}))
+        .agg(*named(measures))
+        .withColumn("share_of_day", F.col("total_energy_kwh") / whole_day)
     )
 
 
@@ -176,8 +176,7 @@ def daily_energy_summary(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     return table.replace(regional_daily_mart(Detail.from_sources(spark, data_dir))).read()
 
 
-def dim_locations(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the location dimension from the uploaded location files."""
-    uploaded = good_records(read_source(spark, data_dir, CSV_LINES), "locations")
-    table = (warehouse or Warehouse.scratch(spark)).table("dds", "dim_locations", LOCATIONS_LAYOUT)
-    return table.replace(location_dimension(uploaded)).read()
+def hourly_energy_metrics(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the mart of each region's load by local hour, season and kind of day, without counter overflows."""
+    table = (warehouse or Warehouse.scratch(spark)).table("cdm", "hourly_energy_metrics")
+    return table.replace(regional_hourly_mart(Detail.from_sources(spark, data_dir).where(NO_COUNTER_OVERFLOW))).read()

@@ -13,9 +13,8 @@ from pyspark.sql.types import NumericType, StructField
 
 from wattshed.quality.assertions import AssertionRun, parse_assertion
 from wattshed.session import concurrently, literal_frame
-from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, WEATHER, read_as_stored
+from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, WEATHER, read_as_stored, source_names
 from wattshed.storage import Warehouse
-from wattshed.storage.files import Files
 
 CATALOGUE = "source_catalogue"
 
@@ -39,9 +38,7 @@ def derive_tests(table: str, column: StructField) -> list[dict]:
 
 def discover_tables(spark: SparkSession, data_dir: str, patterns: Sequence[str]) -> dict[str, DataFrame]:
     """The tables in ``data_dir`` whose names match one of the shell ``patterns``, as they are stored."""
-    entries = Files(spark, str(data_dir)).names(str(data_dir))
-    stored = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
-    names = [name for name in stored if any(fnmatchcase(name, pattern) for pattern in patterns)]
+    names = [name for name in source_names(spark, data_dir) if any(fnmatchcase(name, glob) for glob in patterns)]
     return dict(zip(names, concurrently(spark, lambda name: read_as_stored(spark, data_dir, name), names)))
 
 

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wattshed.functions.sql import label, literal, named
-from wattshed.sources.tables import QUALITY_LOG
+from wattshed.sources.tables import QUALITY_LOG, landing_layer
 from wattshed.storage import Batch, Layout, Table, Warehouse
 
 _LAYOUT = Layout.monthly("test_date", "test_date", "test_time", rebalance=True)
 
 
 def quality_log(warehouse: Warehouse) -> Table:
-    return warehouse.table("dq_checks", QUALITY_LOG, _LAYOUT)
+    return warehouse.table(landing_layer(QUALITY_LOG), QUALITY_LOG, _LAYOUT)
 
 
 def log_entries(results: DataFrame, checked_at: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.sql import label, named, present
 from wattshed.functions.times import day_of, month_start
-from wattshed.incremental.feeds import first_observations
+from wattshed.incremental.telemetry import first_observations
 from wattshed.plans.detail import HIGH_CONSUMPTION, LOW_CONSUMPTION, VOLTAGE_ANOMALY, Detail, StoredDetail
 from wattshed.plans.feeds import MARKET, RIVER
 from wattshed.plans.ods import load_valid_readings

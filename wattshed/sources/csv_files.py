@@ -15,7 +15,7 @@ from wattshed.functions.text import plain_value
 from wattshed.operators.shaping import stack, with_computed_once
 from wattshed.session import concurrently
 from wattshed.sources.tables import CATALOGUE_COLUMNS, CSV_LINES, read_source
-from wattshed.storage import Warehouse
+from wattshed.storage import Table, Warehouse
 
 SEED_LAYER = "raw_data"
 
@@ -87,11 +87,13 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_seeds(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the three typed tables and the quarantine of bad lines."""
-    writes = [(warehouse.table(SEED_LAYER, kind), good_records(lines, kind)) for kind in SEED_SCHEMAS]
-    writes.append((warehouse.table("quarantine", "csv_lines"), bad_lines(lines)))
-    concurrently(warehouse.spark, lambda write: write[0].replace(write[1]), writes)
+def load_seeds(warehouse: Warehouse, lines: DataFrame) -> Table:
+    """Replace the three typed tables and the quarantine of bad lines, and return the quarantine."""
+    quarantine = warehouse.table("quarantine", "csv_lines")
+    contents = {warehouse.table(SEED_LAYER, kind): good_records(lines, kind) for kind in SEED_SCHEMAS}
+    contents[quarantine] = bad_lines(lines)
+    concurrently(warehouse.spark, lambda table: table.replace(contents[table]), contents)
+    return quarantine
 
 
 def seed_csv_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from wattshed.session import concurrently
 from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, READINGS, read_source
 from wattshed.storage import Batch, Layout, Table, Warehouse
 
@@ -22,6 +25,13 @@ def landed_table(warehouse: Warehouse, name: str) -> Table:
 
 
 def store_history(warehouse: Warehouse, data_dir: str, name: str) -> Table:
-    """Copy a source into its :func:`landed_table`, unless an earlier run has done so."""
-    rows = read_source(warehouse.spark, data_dir, name)
-    return landed_table(warehouse, name).append(rows, Batch("history", 1), widen=True)
+    """Copy a source into its :func:`landed_table`, unless an earlier run did or ``data_dir`` is the warehouse."""
+    table, history = landed_table(warehouse, name), Batch("history", 1)
+    if table.has_taken(history) or warehouse.files.same_path(str(data_dir), warehouse.root):
+        return table
+    return table.append(read_source(warehouse.spark, data_dir, name), history, widen=True)
+
+
+def store_histories(warehouse: Warehouse, data_dir: str) -> list[Table]:
+    """:func:`store_history` for all sources of measurements and registers."""
+    return concurrently(warehouse.spark, partial(store_history, warehouse, data_dir), LANDING_LAYERS)

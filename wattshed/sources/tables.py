@@ -1,7 +1,9 @@
 """The source tables and their declared schemas.
 
-Each source is a Parquet file or folder ``<data_dir>/<name>.parquet``. Times are UTC without a zone.
-Any column may be null and any row may repeat; cleaning is the work of the layers.
+Each source is a Parquet file or folder ``<data_dir>/<name>.parquet``. ``data_dir`` may also be the root of a
+warehouse, whose landed tables then serve as the sources, with all that streams and corrections did to them.
+
+Times are UTC without a zone. Any column may be null and any row may repeat; cleaning is the work of the layers.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattshed.storage import Table, Warehouse
+
 READINGS = "energy_consumption_raw"
 DEVICES = "devices_raw"
 LOCATIONS = "locations_raw"
@@ -83,8 +87,22 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def landing_layer(name: str) -> str:
+    """The layer in which a warehouse keeps the named source."""
+    return {**LANDING_LAYERS, QUALITY_LOG: "dq_checks"}.get(name, "raw")
+
+
+def source_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The sources that ``data_dir`` holds, declared or not."""
+    folder = Warehouse(spark, data_dir)
+    files = [name.removesuffix(".parquet") for name in folder.files.names(folder.root) if name.endswith(".parquet")]
+    return files or [table.name for table in folder.tables() if table.layer == landing_layer(table.name)]
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema, which spares Spark a pass over the file footers."""
+    if landed := _landed(spark, data_dir, name):
+        return landed.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
 
 
@@ -95,7 +113,8 @@ def read_sources(spark: SparkSession, data_dir: str, names: Iterable[str]) -> di
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with whatever columns its files hold."""
-    return spark.read.parquet(source_path(data_dir, name))
+    landed = _landed(spark, data_dir, name)
+    return landed.read() if landed else spark.read.parquet(source_path(data_dir, name))
 
 
 def schema_mismatches(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -107,3 +126,12 @@ def schema_mismatches(spark: SparkSession, data_dir: str, name: str) -> list[str
         for column, type_name in declared.items()
         if stored.get(column) != type_name
     ]
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """The source's table, if ``data_dir`` is a warehouse that holds one."""
+    folder = Warehouse(spark, data_dir)
+    if folder.files.exists(source_path(data_dir, name)):
+        return None
+    table = folder.table(landing_layer(name), name)
+    return table if table.exists() else None

@@ -1,7 +1,7 @@
 """Where results are kept: Parquet folders by layer, published all at once or not at all."""
 
 from wattshed.storage.layout import Layout
-from wattshed.storage.table import Batch, Table
+from wattshed.storage.table import Batch, Contents, Partition, Table
 from wattshed.storage.warehouse import Warehouse
 
-__all__ = ["Batch", "Layout", "Table", "Warehouse"]
+__all__ = ["Batch", "Contents", "Layout", "Partition", "Table", "Warehouse"]

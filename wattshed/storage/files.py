@@ -19,26 +19,39 @@ class Footprint(NamedTuple):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer published the same version of a document first."""
+    """Another job changed the same thing first. Nothing was published, and the job can be run again."""
 
 
 class Files:
     """File access for one run. It remembers what it creates and removes nothing else."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._created: set[str] = set()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def same_path(self, one: str, other: str) -> bool:
+        """Whether two paths, which may be relative or lack a scheme, name the same place."""
+        base = self._system.getUri(), self._system.getWorkingDirectory()
+        return self._path(one).makeQualified(*base).equals(self._path(other).makeQualified(*base))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names inside ``folder``; none if it doesn't exist."""
         path = self._path(folder)
         statuses = self._system.listStatus(path) if self._system.isDirectory(path) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The name inside ``folder`` that sorts last among those matching the glob ``pattern``."""
+        matches = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def footprint(self, folders: Iterable[str]) -> Footprint:
         """How many files ``folders`` hold together, and how large they are."""
         summaries = [self._system.getContentSummary(self._path(folder)) for folder in folders]
@@ -88,8 +101,8 @@ class Document:
 
     def version(self) -> int:
         """How often the document has been saved."""
-        saved = [name.removesuffix(".json") for name in self._files.names(self._folder)]
-        return max((int(name) for name in saved if name.isdigit()), default=0)
+        latest = self._files.last_name(self._folder, "[0-9]*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
     def load(self, version: int | None = None) -> dict | None:
         """The current value, or that of ``version``; None if nothing was saved."""

@@ -1,26 +1,26 @@
-"""A Parquet table that is published by switching a pointer.
+"""A Parquet table that is written first and published afterwards.
 
-Spark writes each load into a new folder, ``<table>/wattshed_load=<id>[/month=<n>]``. Only when the write
-has succeeded does a small pointer document list those folders as current. Nothing is overwritten, so a
-job can rewrite the table it reads, and a job that stops at any point leaves the old rows readable.
-One job at a time may write a table.
+Spark's overwrite mode removes the old files before the new ones exist, and can't overwrite the table that
+it reads. So each load goes into a new folder, ``<table>/wattshed_load=<id>[/month=<n>]``, and only when that
+has succeeded does a small JSON manifest list the folder as current. A job that stops at any point leaves
+the old rows readable, and a load that is delivered twice is taken once.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattshed.functions.sql import literal, quote
 from wattshed.functions.times import period_key
-from wattshed.storage.files import Document, Files, Footprint
+from wattshed.storage.files import ConcurrentWriteError, Document, Files, Footprint
 from wattshed.storage.layout import Layout
 
 Partition = int | None
@@ -30,29 +30,58 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
-    """One of a writer's increasingly numbered deliveries. A table takes each of them only once."""
+    """One of a writer's increasingly numbered deliveries; ``position`` is where the next one starts."""
 
     writer: str
     number: int
+    position: str | None = None
+
+
+class Contents(NamedTuple):
+    """All that is needed to set a table up again elsewhere."""
+
+    rows: DataFrame
+    layout: Layout = Layout()
+    batches: Sequence[Batch] = ()
 
 
 class MissingTableError(LookupError):
     """The table has never been written, or was dropped."""
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """A table's current ``parts``, which are folders inside ``folder``, and each writer's last batch."""
+
+    folder: str
+    schema: StructType
+    layout: Layout
+    parts: Sequence[str] = ()
+    batches: Sequence[Batch] = ()
+
+    @classmethod
+    def from_json(cls, saved: dict) -> _Manifest:
+        schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
+        return cls(saved["folder"], schema, layout, saved["parts"], [Batch(*batch) for batch in saved["batches"]])
+
+    def to_json(self) -> dict:
+        return {**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
+
+    def parts_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        return [part for part in self.parts if partitions is None or _partition_of(part) in partitions]
+
+
 class Table:
     """A stored table; get one from :meth:`wattshed.storage.Warehouse.table`."""
 
-    def __init__(
-        self, spark: SparkSession, files: Files, root: str, layer: str, name: str, layout: Layout | None
-    ):
+    def __init__(self, spark: SparkSession, files: Files, root: str, layer: str, name: str, layout: Layout | None):
         self.spark = spark
         self.layer = layer
         self.name = name
         self._files = files
         self._root = root
         self._declared_layout = layout
-        self._pointer = Document(files, f"{root}/{layer}/{name}/_current")
+        self._document = Document(files, f"{root}/{layer}/{name}/_manifest")
         self._publishing = threading.Lock()
         self._superseded: list[str] = []
 
@@ -60,19 +89,19 @@ class Table:
         return f"{self.layer}.{self.name}"
 
     def exists(self) -> bool:
-        return self._pointer.load() is not None
+        return self._load() is not None
 
     @property
     def layout(self) -> Layout:
         """The layout of the stored rows, or the declared one before the first write."""
-        return self._layout_of(self._pointer.load())
+        return self._stored_or_new().layout
 
     def partitions(self) -> dict[Partition, list[str]]:
         """The current folders of each partition."""
-        state = self._state()
+        manifest = self._stored()
         folders: dict[Partition, list[str]] = {}
-        for part in state["parts"]:
-            folders.setdefault(_partition_of(part), []).append(f"{self._data_folder(state)}/{part}")
+        for part in manifest.parts:
+            folders.setdefault(_partition_of(part), []).append(f"{self._root}/{manifest.folder}/{part}")
         return folders
 
     def footprints(self) -> dict[Partition, Footprint]:
@@ -81,22 +110,21 @@ class Table:
 
     def version(self) -> int:
         """A number that rises with every change."""
-        return self._pointer.version()
+        return self._document.version()
+
+    def last_batch(self, writer: str) -> Batch | None:
+        """The latest batch that the table took from ``writer``."""
+        return next((batch for batch in self._stored_or_new().batches if batch.writer == writer), None)
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the rows of ``batch`` are in the table already."""
-        state = batch and self._pointer.load()
-        return bool(state) and state["batches"].get(batch.writer, -1) >= batch.number
+        last = batch and self.last_batch(batch.writer)
+        return last is not None and last.number >= batch.number
 
     def read(self, partitions: Collection[Partition] | None = None, *, with_period: bool = False) -> DataFrame:
         """The current rows, or those of ``partitions``; ``with_period`` adds a derived partition column."""
-        state = self._state()
-        layout, schema = self._layout_of(state), StructType.fromJson(state["schema"])
-        columns = [quote(name) for name in schema.names if with_period or name != layout.derived_column]
-        folder = self._data_folder(state)
-        parts = [part for part in state["parts"] if partitions is None or _partition_of(part) in partitions]
-        reader = self.spark.read.schema(schema.add(_LOAD_COLUMN, "string")).option("basePath", folder)
-        return reader.parquet(*[f"{folder}/{part}" for part in parts]).selectExpr(*columns)
+        manifest = self._stored()
+        return self._read(manifest, manifest.parts_of(partitions), with_period)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` until before ``end``, read from the partitions of that time only."""
@@ -111,33 +139,48 @@ class Table:
             .drop(period)
         )
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
-        """Make ``rows`` the table's whole content and schema, in the declared layout if there is one."""
-        return self._write(rows, self._declared_layout or self.layout, lambda _: False, batch)
+    def contents(self) -> Contents:
+        """The table as it is at this moment."""
+        manifest = self._stored()
+        return Contents(self._read(manifest, manifest.parts), manifest.layout, manifest.batches)
+
+    def replace(self, rows: DataFrame, batches: Sequence[Batch] | None = None) -> Table:
+        """Make ``rows`` the whole content and schema; ``batches``, if given, are the deliveries that they hold."""
+        start = self._stored_or_new()
+        start = replace(start, layout=self._declared_layout or start.layout)
+        written = self._write(start if batches is None else replace(start, batches=batches), rows)
+        self._publish(lambda _: written)
+        return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None, *, widen: bool = False) -> Table:
         """Add ``rows``, creating the table if it is absent.
 
         With ``widen``, a column that only the table or only ``rows`` has is null in the other's rows.
         """
-        state = self._pointer.load()
-        rows = self._conform(rows, state, widen) if state else rows
-        return self._write(rows, self._layout_of(state), lambda _: True, batch)
+        return self._exchange(self._stored_or_new(), [], rows, batch, widen)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], batch: Batch | None = None
     ) -> Table:
         """Drop ``partitions`` and add ``rows`` in one step. All other files stay as they are."""
-        state = self._pointer.load()
-        rows = self._conform(rows, state, widen=False) if state else rows
-        return self._write(rows, self._layout_of(state), lambda partition: partition not in partitions, batch)
+        start = self._stored_or_new()
+        return self._exchange(start, start.parts_of(partitions), rows, batch)
+
+    def rewrite(
+        self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> Table:
+        """Replace the rows of ``partitions`` by ``change`` of them.
+
+        Rows that another job appends meanwhile stay. If one rewrites the same rows first, this one fails.
+        """
+        start = self._stored()
+        parts = start.parts_of(partitions)
+        return self._exchange(start, parts, change(self._read(start, parts)), batch)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Take ``partitions`` out of the table."""
-        self._state()
-        self._publish(
-            lambda state: {**state, "parts": [p for p in state["parts"] if _partition_of(p) not in partitions]}
-        )
+        dropped = set(self._stored().parts_of(partitions))
+        self._publish(lambda current: replace(current, parts=[part for part in current.parts if part not in dropped]))
 
     def truncate(self) -> None:
         """Remove all rows but keep the schema and layout."""
@@ -149,11 +192,11 @@ class Table:
 
     def rename(self, target: Table) -> None:
         """Publish this table's files under the name of ``target`` without copying them."""
-        state = self._state()
-        if target._pointer.load() not in (None, state):
+        manifest = self._stored()
+        if target._load() not in (None, manifest):
             raise ValueError(f"{target} exists already.")
-        target._publish(lambda _: state)
-        self._pointer.save(None)
+        target._publish(lambda _: manifest)
+        self._document.save(None)
 
     def sweep(self) -> list[str]:
         """Remove the folders that the last change superseded, as far as this run wrote them.
@@ -164,50 +207,60 @@ class Table:
         superseded, self._superseded = self._superseded, []
         return [folder for folder in superseded if not self._files.remove_own(folder)]
 
-    def _write(
-        self, rows: DataFrame, layout: Layout, keeps: Callable[[Partition], bool], batch: Batch | None
+    def _read(self, manifest: _Manifest, parts: Iterable[str], with_period: bool = False) -> DataFrame:
+        folder, hidden = f"{self._root}/{manifest.folder}", None if with_period else manifest.layout.derived_column
+        schema = StructType([*manifest.schema, StructField(_LOAD_COLUMN, StringType())])
+        paths = [f"{folder}/{part}" for part in parts]
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        return rows.selectExpr(*(quote(name) for name in manifest.schema.names if name != hidden))
+
+    def _write(self, start: _Manifest, rows: DataFrame) -> _Manifest:
+        """Write ``rows`` into a new folder, and return a manifest of that folder alone."""
+        folder = self._files.new_path(f"{self._root}/{start.folder}", f"{_LOAD_COLUMN}=")
+        arranged = start.layout.arrange(rows)
+        start.layout.write(arranged, folder)
+        load = folder.rpartition("/")[2]
+        parts = [load]
+        if start.layout.partition_by:
+            parts = [f"{load}/{name}" for name in self._files.names(folder) if "=" in name]
+        return replace(start, schema=arranged.schema, parts=parts)
+
+    def _exchange(
+        self, start: _Manifest, outdated: Sequence[str], rows: DataFrame, batch: Batch | None, widen: bool = False
     ) -> Table:
+        """Publish ``rows`` in the place of the ``outdated`` parts, unless the table has taken ``batch``."""
         if self.has_taken(batch):
             return self
-        data_folder = self._data_folder(self._pointer.load())
-        folder = self._files.new_path(data_folder, f"{_LOAD_COLUMN}=")
-        load = folder.rpartition("/")[2]
-        rows = layout.arrange(rows)
-        layout.write(rows, folder)
-        if layout.partition_by:
-            written = [f"{load}/{name}" for name in self._files.names(folder) if "=" in name]
-        else:
-            written = [load]
-
-        def with_load(state: dict | None) -> dict:
-            parts, batches = (state["parts"], state["batches"]) if state else ([], {})
-            return {
-                "folder": data_folder.removeprefix(f"{self._root}/"),
-                "schema": rows.schema.jsonValue(),
-                "layout": asdict(layout),
-                "parts": [part for part in parts if keeps(_partition_of(part))] + written,
-                "batches": {**batches, batch.writer: batch.number} if batch else batches,
-            }
-
-        self._publish(with_load)
+        written = self._write(start, self._conform(rows, start, widen) if start.schema else rows)
+
+        def exchanged(current: _Manifest | None) -> _Manifest:
+            current = current or self._stored_or_new()
+            if current.schema.names not in (start.schema.names, written.schema.names):
+                raise ConcurrentWriteError(f"Another job changed the columns of {self} during this load.")
+            if not set(outdated) <= set(current.parts) or self.has_taken(batch):
+                raise ConcurrentWriteError(f"Another job changed the same rows of {self} first.")
+            batches = {taken.writer: taken for taken in (*current.batches, batch) if taken}
+            parts = sorted({*current.parts, *written.parts}.difference(outdated))
+            return replace(written, parts=parts, batches=list(batches.values()))
+
+        self._publish(exchanged)
         return self
 
-    def _publish(self, change: Callable[[dict | None], dict | None]) -> None:
+    def _publish(self, change: Callable[[_Manifest | None], _Manifest | None]) -> None:
         with self._publishing:
-            version = self._pointer.version()
-            before = self._pointer.load(version)
+            version = self.version()
+            before = self._load(version)
             after = change(before)
-            self._pointer.save(after, after=version)
+            self._document.save(after and after.to_json(), after=version)
             self.sweep()
             if before:
-                gone = _outermost(before["parts"], after["parts"] if after else [])
-                self._superseded = [f"{self._data_folder(before)}/{part}" for part in gone]
+                gone = _outermost(before.parts, after.parts if after else [])
+                self._superseded = [f"{self._root}/{before.folder}/{part}" for part in gone]
 
-    def _conform(self, rows: DataFrame, state: dict, widen: bool) -> DataFrame:
+    def _conform(self, rows: DataFrame, manifest: _Manifest, widen: bool) -> DataFrame:
         """``rows`` in the stored column order. Another type would make the older files unreadable."""
-        derived = self._layout_of(state).derived_column
-        schema = StructType.fromJson(state["schema"])
-        stored = {field.name: field.dataType.simpleString() for field in schema if field.name != derived}
+        derived = manifest.layout.derived_column
+        stored = {field.name: field.dataType.simpleString() for field in manifest.schema if field.name != derived}
         given = {name: type_name for name, type_name in rows.dtypes if name != derived}
         columns = stored | given
         if columns != given | stored or (given != stored and not widen):
@@ -219,17 +272,18 @@ class Table:
             )
         )
 
-    def _state(self) -> dict:
-        state = self._pointer.load()
-        if state is None:
-            raise MissingTableError(f"There is no table {self}.")
-        return state
+    def _load(self, version: int | None = None) -> _Manifest | None:
+        saved = self._document.load(version)
+        return saved and _Manifest.from_json(saved)
 
-    def _layout_of(self, state: dict | None) -> Layout:
-        return Layout(**state["layout"]) if state else self._declared_layout or Layout()
+    def _stored(self) -> _Manifest:
+        manifest = self._load()
+        if manifest is None:
+            raise MissingTableError(f"There is no table {self}.")
+        return manifest
 
-    def _data_folder(self, state: dict | None) -> str:
-        return f"{self._root}/{state['folder']}" if state else f"{self._root}/{self.layer}/{self.name}"
+    def _stored_or_new(self) -> _Manifest:
+        return self._load() or _Manifest(f"{self.layer}/{self.name}", StructType(), self._declared_layout or Layout())
 
 
 def _partition_of(part: str) -> Partition:

@@ -12,6 +12,7 @@ from wattshed.storage.layout import Layout
 from wattshed.storage.table import MissingTableError, Table
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_PLACEHOLDER = re.compile(rf"\{{({_NAME.pattern})\.({_NAME.pattern})\}}")
 
 
 def require_plain_name(name: str) -> str:
@@ -39,6 +40,11 @@ class Warehouse:
         layer, name = require_plain_name(layer), require_plain_name(name)
         return Table(self.spark, self.files, self.root, layer, name, layout)
 
+    def find(self, full_name: str) -> Table:
+        """The table that 'layer.name' stands for."""
+        layer, _, name = full_name.partition(".")
+        return self.table(layer, name)
+
     def tables(self) -> list[Table]:
         """All stored tables, found by listing the layers."""
         return [table for table in (self.table(*entry) for entry in self.entries()) if table.exists()]
@@ -67,13 +73,16 @@ class Warehouse:
         sources = {key: self.table(*entry).read() for key, entry in definition["sources"].items()}
         return self.spark.sql(definition["query"], **sources)
 
-    def expose(self) -> None:
-        """Make every table and view, as it is now, available to ``spark.sql`` under its name."""
-        for layer, name in self.entries():
-            if (table := self.table(layer, name)).exists():
-                table.read(with_period=True).createOrReplaceTempView(name)
-            elif self._view_definition(layer, name).version():
-                self.view(layer, name).createOrReplaceTempView(name)
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which a stored table or view is written ``{layer.name}``."""
+        tables = {f"{layer}_{name}": self.read(layer, name) for layer, name in _PLACEHOLDER.findall(query)}
+        return self.spark.sql(_PLACEHOLDER.sub(r"{\1_\2}", query), **tables)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The current rows of a table, with its partition column, or of a view."""
+        if self._view_definition(layer, name).version():
+            return self.view(layer, name)
+        return self.table(layer, name).read(with_period=True)
 
     def document(self, name: str) -> Document:
         """A JSON document that belongs to the warehouse, such as its source catalogue."""

@@ -1,4 +1,4 @@
-"""River telemetry in real time: deduplication, daily totals, and the chain from topic to summary."""
+"""River telemetry in real time: daily totals, and the chain from topic to summary."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
-from wattshed.functions.sql import literal, named, present
-from wattshed.functions.times import EPOCH, day_of, seconds_between
-from wattshed.incremental.strategies import insert_absent
+from wattshed.functions.sql import named, present
+from wattshed.functions.times import day_of
 from wattshed.operators.dedup import repeated_keys
-from wattshed.plans.feeds import RIVER, RIVER_DAILY_LAYOUT, RIVER_DAILY_MEANS, Feed, per_plant_and_day
+from wattshed.plans.feeds import RIVER, RIVER_DAILY_LAYOUT, RIVER_DAILY_MEANS, per_plant_and_day
 from wattshed.plans.raw import HISTORY_START, since
 from wattshed.quality.gates import enforce
 from wattshed.sources.history import store_history
@@ -24,34 +23,6 @@ from wattshed.streaming.topics import RIVER_TOPIC
 from wattshed.streaming.totals import RunningTotals
 
 
-def drop_prompt_repeats(feed: Feed, stream: DataFrame, within: str = "10 minutes") -> DataFrame:
-    """Drop the copies of a key that arrive ``within`` a while of its first row, using bounded state.
-
-    This thins out a producer's retries for consumers that have no table to look keys up in. Later copies
-    pass. The watermark follows the arrival time, so a wrong clock or a late measurement loses no row.
-    """
-    arrival = F.timestamp_seconds(seconds_between(literal(EPOCH), "received_at"))
-    timed = stream.where(present(*feed.key)).withColumn("_arrival", arrival).withWatermark("_arrival", within)
-    return timed.dropDuplicatesWithinWatermark(list(feed.key)).drop("_arrival")
-
-
-def stream_river_dedup(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, options: StreamOptions = IN_STEPS
-) -> DataFrame:
-    """Keep a table with one row per plant, time and river current as telemetry arrives.
-
-    Each batch is checked against the stored keys of its own months, so a copy is caught however late.
-    """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    target = warehouse.table("dds", "river_flow_live", RIVER.layout)
-
-    def store(rows: DataFrame, batch: Batch | None) -> None:
-        insert_absent(target, RIVER.deduplicate(rows), RIVER.key, batch)
-
-    run_stream(warehouse, "river_dedup", stream_source(warehouse, data_dir, RIVER_FLOW, options), store, options)
-    return target.read()
-
-
 def stream_river_daily_totals(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, options: StreamOptions = IN_STEPS
 ) -> DataFrame:

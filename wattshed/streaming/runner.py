@@ -17,6 +17,8 @@ from wattshed.storage.files import Files
 # Keeps a batch of a long backlog to a size that is cheap to repeat after a failure.
 MAX_FILES_PER_BATCH = 2_000
 
+_MIN_ROWS_PER_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -41,27 +43,38 @@ IN_STEPS = StreamOptions(backlog_batches=3)
 def stream_source(warehouse: Warehouse, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
     """A source table as a stream.
 
-    A source that is a folder is watched for new files. One that is a single file can't grow, and Spark
-    takes a file whole; it is divided once into files that later runs find again.
+    A source that is a folder is watched for new files. One that is a single file can't grow, and Spark takes
+    a file whole; to work it off in several batches, it is divided once into files that later runs find again.
     """
-    spark, folder = warehouse.spark, source_path(data_dir, name)
-    if Files(spark, folder).is_file(folder):
-        folder = _divided_copy(warehouse, read_source(spark, data_dir, name), name, options.backlog_batches)
+    spark, path = warehouse.spark, source_path(data_dir, name)
+    if Files(spark, path).is_file(path):
+        path = _files_for_single_file(warehouse, data_dir, name, options.backlog_batches)
     files_per_batch = MAX_FILES_PER_BATCH
     if options.backlog_batches > 1 and options.every_seconds is None:
-        waiting = len(spark.read.schema(SCHEMAS[name]).parquet(folder)._jdf.inputFiles())
+        waiting = len(spark.read.schema(SCHEMAS[name]).parquet(path)._jdf.inputFiles())
         files_per_batch = min(files_per_batch, max(1, math.ceil(waiting / options.backlog_batches)))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _divided_copy(warehouse: Warehouse, rows: DataFrame, name: str, parts: int) -> str:
+def _files_for_single_file(warehouse: Warehouse, data_dir: str, name: str, batches: int) -> str:
+    """What streams watch in place of a single file. It is chosen once, as their checkpoints go by file name."""
     record = warehouse.document(f"{name}_inbox")
     if record.load() is None:
-        folder = warehouse.files.new_path(f"{warehouse.root}/inbox.d", f"{name}-")
-        rows_per_file = math.ceil(rows.count() / parts) if parts > 1 else 0
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        record.save({"folder": folder})
-    return record.load()["folder"]
+        # Spark watches a folder or a pattern, but not a file.
+        watched = f"{data_dir}/{{{name}}}.parquet"
+        if batches > 1:
+            watched = warehouse.files.new_path(f"{warehouse.root}/inbox.d", f"{name}-")
+            _write_divided(read_source(warehouse.spark, data_dir, name), watched, batches)
+        record.save({"watched": watched})
+    return record.load()["watched"]
+
+
+def _write_divided(rows: DataFrame, folder: str, batches: int) -> None:
+    """Write at least one file per batch, and enough of them to keep all cores busy if the batches are large."""
+    rows_per_batch = math.ceil(rows.count() / batches)
+    rows_per_core = math.ceil(rows_per_batch / rows.sparkSession.sparkContext.defaultParallelism)
+    rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_TASK))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
 def as_message_log(records: DataFrame) -> DataFrame:
