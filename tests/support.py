@@ -1,22 +1,28 @@
-"""Building small sources, and comparing results with what DuckDB computes from the same files."""
+"""Building small sources, comparing results with what DuckDB computes from them, and stopping jobs midway."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattshed.expected import expected_sql
+from wattshed.functions.sql import named
+from wattshed.session import literal_frame
 from wattshed.sources import tables
 from wattshed.sources.tables import SCHEMAS, source_path
+from wattshed.storage.files import Document
 
 NOON = datetime(2025, 3, 14, 12)
 
@@ -123,3 +129,28 @@ def data_files(folder: str | Path) -> set[Path]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def evaluate(spark: SparkSession, expression: str | Column, schema: str, inputs: Iterable) -> list:
+    """The value of ``expression`` for each of ``inputs``, which are tuples in ``schema`` or single values."""
+    rows = literal_frame(spark, [row if isinstance(row, tuple) else (row,) for row in inputs], schema)
+    return [row[0] for row in rows.select(*named({"value": expression})).collect()]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publication(table: str, number: int = 1) -> Iterator[None]:
+    """Expect the block to die when it has written, but not yet published, the ``number``-th change of a table."""
+    save, attempts = Document.save, count(1)
+
+    def save_or_stop(document: Document, *arguments, **options) -> None:
+        if f"/{table.replace('.', '/')}/" in document.folder and next(attempts) == number:
+            raise Stopped("stopped by the test")
+        save(document, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Document, "save", save_or_stop)
+        yield

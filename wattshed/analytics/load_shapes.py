@@ -42,21 +42,23 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     The seeding depends on how rows are partitioned and ordered, so both are made to follow from the
     devices alone, and the noise of floating-point sums is cut off. The same input gives the same groups.
     """
-    profiles = materialize(profiles)
-    device_count = profiles.count()
-    if device_count == 0:
-        return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.expr("transform(profile, s -> round(s, 9))")))
+    shapes = materialize(profiles).withColumn("shape", F.expr("transform(profile, share -> round(share, 9))"))
+    device_count, shape_count = shapes.selectExpr("count(*)", "count(DISTINCT shape)").first()
+    if min(clusters, shape_count) < 2:
+        return shapes.drop("shape").withColumn("cluster", F.lit(0))
+    points = shapes.withColumn("features", array_to_vector("shape"))
     tasks = math.ceil(device_count / _PROFILES_PER_TASK)
 
+    # K-means fails if its seeding finds fewer distinct centres than k; each seeding step finds at least one.
+    settings = {"k": min(clusters, shape_count), "initSteps": clusters - 1, "maxIter": 100, "tol": 1e-7}
     with cached(points.repartition(tasks, "device_id").sortWithinPartitions("device_id")) as training:
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-7, predictionCol="cluster").fit(training)
+            return KMeans(seed=seed, predictionCol="cluster", **settings).fit(training)
 
         models = concurrently(profiles.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: round(model.summary.trainingCost / device_count, 12))
-    return best.transform(points).drop("features")
+    return best.transform(points).drop("shape", "features")
 
 
 def device_load_clusters(spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS) -> DataFrame:

@@ -97,11 +97,11 @@ class Document:
 
     def __init__(self, files: Files, folder: str):
         self._files = files
-        self._folder = folder
+        self.folder = folder
 
     def version(self) -> int:
         """How often the document has been saved."""
-        latest = self._files.last_name(self._folder, "[0-9]*.json")
+        latest = self._files.last_name(self.folder, "[0-9]*.json")
         return int(latest.removesuffix(".json")) if latest else 0
 
     def load(self, version: int | None = None) -> dict | None:
@@ -111,9 +111,11 @@ class Document:
 
     def save(self, value: dict | None, after: int | None = None) -> None:
         """Save the next version. With ``after``, fail if a later version than that has appeared."""
-        version = (self.version() if after is None else after) + 1
+        version = self.version() + 1
+        if after is not None and version != after + 1:
+            raise ConcurrentWriteError(f"{self.folder} was changed by someone else.")
         self._files.create_text(self._file(version), json.dumps(value, indent=1, ensure_ascii=False))
         self._files.remove_own(self._file(version - _KEPT_VERSIONS))
 
     def _file(self, version: int) -> str:
-        return f"{self._folder}/{version:010d}.json"
+        return f"{self.folder}/{version:010d}.json"

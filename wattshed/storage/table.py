@@ -223,6 +223,8 @@ class Table:
         parts = [load]
         if start.layout.partition_by:
             parts = [f"{load}/{name}" for name in self._files.names(folder) if "=" in name]
+        if not parts:
+            self._files.remove_own(folder)
         return replace(start, schema=arranged.schema, parts=parts)
 
     def _exchange(

@@ -59,14 +59,15 @@ def river_topic_to_summary(
     warehouse: Warehouse | None = None,
     as_of: datetime = AS_OF,
     start_date: date = HISTORY_START,
-    brokers: str | None = None,
+    options: StreamOptions = AT_ONCE,
 ) -> DataFrame:
     """Load new river messages on top of the landed history, then deduplicate, test and summarise it all.
 
     ``landed_count`` tells how many landed rows stand behind a day's ``record_count`` clean ones.
     """
+    if options.every_seconds:
+        raise ValueError("The summary follows the load, so this stream must stop once it has caught up.")
     warehouse = warehouse or Warehouse.scratch(spark)
-    options = StreamOptions(brokers=brokers)
     store_history(warehouse, data_dir, RIVER_FLOW)
     messages = stream_messages(warehouse, data_dir, options, [RIVER_TOPIC.topic])
     landed = ingest_topic(warehouse, messages, RIVER_TOPIC, options).read()
