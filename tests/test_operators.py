@@ -15,11 +15,10 @@ from tests.support import assert_same_rows, physical_plan, rows_of, values_of
 from wattshed.operators import joins
 from wattshed.operators.compare import fingerprint, keyed_diff, row_difference
 from wattshed.operators.dedup import first_per_key, repeated_keys
-from wattshed.operators.groups import mark_large_groups
 from wattshed.operators.percentiles import aggregate_with_percentile
 from wattshed.operators.sequences import flagged_runs, gaps, with_version_at_time
 from wattshed.operators.shaping import date_spine, top_ranked
-from wattshed.session import literal_frame
+from wattshed.session import fits_broadcast, literal_frame
 
 # Times start shortly before 1970, where counting from the epoch would round the other way.
 START = datetime(1969, 12, 31, 23, 50)
@@ -46,22 +45,22 @@ def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how, salted_keys)
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", salted_keys)
     facts = spark.range(0, 900, 1, 6).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 40 END AS key", "id")
     register = literal_frame(spark, [(7, "a"), (7, "a"), (7, "b"), (4, "c"), (None, "d")], "key bigint, name string")
-    salted = joins.lookup_join(facts, register, "key", how, rows_per_salt=50)
+    salted = joins.lookup_join(facts, register, ["key"], how, max_rows=50)
     assert rows_of(salted) == rows_of(facts.join(register, "key", how))
 
 
 @pytest.mark.usefixtures("without_broadcasts", "without_adaptive_plans")
 def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark):
     facts = spark.range(0, 30_000, 1, 32).selectExpr("IF(id % 3 = 0, 7, id) AS key")
-    joined = joins.lookup_join(facts, spark.range(30_000).toDF("key"), "key", rows_per_salt=100)
+    joined = joins.lookup_join(facts, spark.range(30_000).toDF("key"), ["key"], max_rows=1_000)
     rows_per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(rows_per_task) == 30_000
     assert max(rows_per_task) < 6_000
 
 
 def test_only_a_small_register_is_broadcast(spark):
-    assert joins.fits_broadcast(spark.range(1_000))
-    assert not joins.fits_broadcast(spark.range(10**9))
+    assert fits_broadcast(spark.range(1_000))
+    assert not fits_broadcast(spark.range(10**9))
 
 
 def test_a_small_delivery_cuts_a_large_table_down_before_the_anti_join(spark):
@@ -73,9 +72,9 @@ def test_a_small_delivery_cuts_a_large_table_down_before_the_anti_join(spark):
 
 def test_only_large_groups_are_marked_and_no_row_is_lost(spark):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key")
-    marked = mark_large_groups(rows, "key", max_rows=2_000)
+    marked = joins.mark_large_groups(rows, ["key"], max_rows=2_000)
     assert rows_of(marked.groupBy("in_large_group").count()) == [(False, 20_000), (True, 10_000)]
-    assert mark_large_groups(rows, "key", max_rows=200_000) is None
+    assert joins.mark_large_groups(rows, ["key"], max_rows=200_000) is None
 
 
 @pytest.mark.parametrize(("fraction", "max_rows"), [(0.95, 100_000), (0.95, 40), (0.5, 40), (1.0, 1)])

@@ -70,9 +70,10 @@ def test_small_registers_are_joined_without_a_shuffle(spark, small_data):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_large_registers_are_joined_on_salted_keys(spark, small_data):
+def test_large_registers_cost_the_readings_one_shuffle(spark, small_data):
     plan = physical_plan(Detail.from_sources(spark, small_data).rows())
-    assert re.findall(r"SortMergeJoin \[(\w+)#\d+L, _salt", plan) == ["location_id", "device_id"]
+    assert plan.count("Join") == 1
+    assert "Broadcast" not in plan
 
 
 def test_copies_are_reduced_before_the_shuffle(spark, small_data):

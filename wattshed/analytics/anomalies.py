@@ -11,34 +11,28 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import label, named
 from wattshed.functions.times import day_of
 from wattshed.operators.joins import lookup_join
-from wattshed.plans.detail import Detail
+from wattshed.plans.detail import BY_HOUR, Detail
 from wattshed.session import materialize
 
 # Each feature with its hourly value and the smallest spread it is given, about a meter's resolution.
 FEATURES = {
-    "energy": ("ln(avg(energy_kwh))", 0.01),
-    "voltage": ("avg(voltage)", 0.1),
-    "power_factor": ("avg(power_factor)", 0.001),
-    "temperature": ("avg(temperature)", 0.1),
+    "energy": ("ln(sum(sum_kwh) / sum(readings))", 0.01),
+    "voltage": ("sum(sum_voltage) / sum(readings)", 0.1),
+    "power_factor": ("sum(sum_power_factor) / sum(readings)", 0.001),
+    "temperature": ("sum(sum_temperature) / sum(readings)", 0.1),
 }
 
 # Ordinary days score about 1.
 ANOMALY_SCORE = 3.0
 
-# The groupings whose medians are normal. The device comes twice because one that was online for a few
-# days took that season for its own level the first time.
-_NORMAL_FOR = (
-    "device_id",
-    "xxhash64(kind, zone, hour(hour_start))",
-    "xxhash64(kind, trunc(CAST(hour_start AS DATE), 'week'), weekday(hour_start) >= 5)",
-    "device_id",
-)
+_PEERS_AT_HOUR = "xxhash64(kind, zone, hour(hour_start))"
+_TYPE_IN_WEEK = "xxhash64(kind, trunc(CAST(hour_start AS DATE), 'week'), weekday(hour_start) >= 5)"
 
 _MEDIAN_ACCURACY = 500
 _MEDIAN_DEVIATION_TO_SIGMA = 1.4826
@@ -51,18 +45,32 @@ def hourly_features(detail: Detail) -> DataFrame:
     measures = {
         "kind": "min(xxhash64(lower(device_type)))",
         "zone": "min(xxhash64(timezone))",
-        "readings": "sum(copies)",
+        "readings": "sum(readings)",
         **{name: value for name, (value, _) in FEATURES.items()},
     }
-    return detail.weighted(["device_type", "timezone"]).groupBy("device_id", "hour_start").agg(*named(measures))
+    sums = {f"sum_{name}": name for name in ("voltage", "power_factor", "temperature")}
+    parts = detail.subtotals(BY_HOUR, ["device_type", "timezone"], sums)
+    return parts.groupBy("device_id", "hour_start").agg(*named(measures))
 
 
 def standardised_deviations(hours: DataFrame) -> DataFrame:
-    """Replace each feature by its deviation from normal, in robust standard deviations."""
-    for grouping in _NORMAL_FOR:
+    """Replace each feature by its deviation from normal, in robust standard deviations.
+
+    The device's level is taken out twice: one that was online for a few days took that season for its own
+    level the first time.
+    """
+    hours = _without_device_level(hours)
+    for grouping in (_PEERS_AT_HOUR, _TYPE_IN_WEEK):
         hours = _against_medians(hours, grouping, "{name}", "{name} - median.{name}")
     spread = f"greatest({_MEDIAN_DEVIATION_TO_SIGMA}D * median.{{name}}, {{floor}}D)"
-    return _against_medians(hours, "kind", "abs({name})", f"{{name}} / {spread}")
+    return _against_medians(_without_device_level(hours), "kind", "abs({name})", f"{{name}} / {spread}")
+
+
+def _without_device_level(hours: DataFrame) -> DataFrame:
+    """Subtract each device's medians. However busy a device is, its hours grow only with the calendar."""
+    device = Window.partitionBy("device_id")
+    levels = {name: F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY).over(device) for name in FEATURES}
+    return materialize(hours.withColumns({name: F.col(name) - level for name, level in levels.items()}))
 
 
 def _against_medians(hours: DataFrame, grouping: str, median_of: str, result: str) -> DataFrame:
@@ -73,7 +81,7 @@ def _against_medians(hours: DataFrame, grouping: str, median_of: str, result: st
     )
     learned = materialize(keyed.groupBy("_key").agg(F.expr(f"struct({medians}) AS median")))
     adjusted = {name: F.expr(result.format(name=name, floor=floor)) for name, (_, floor) in FEATURES.items()}
-    return lookup_join(keyed, learned, "_key").withColumns(adjusted).drop("_key", "median")
+    return lookup_join(keyed, learned, ["_key"]).withColumns(adjusted).drop("_key", "median")
 
 
 def squared_distance(deviations: DataFrame) -> str:
@@ -104,7 +112,7 @@ def anomaly_scores(detail: Detail) -> DataFrame:
     ``peak_hour_score`` that of its worst hour. Each ``<feature>_deviation`` is the same measure for one
     feature alone, and ``main_factor`` names the largest.
     """
-    deviations = standardised_deviations(materialize(hourly_features(detail)))
+    deviations = standardised_deviations(hourly_features(detail))
     measures = {
         "readings": "sum(readings)",
         "anomaly_score": "sqrt(avg(distance))",

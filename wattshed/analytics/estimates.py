@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal, named, present
-from wattshed.functions.times import day_of, period_key
+from wattshed.functions.times import period_key
 from wattshed.incremental.loads import pending_loads
 from wattshed.incremental.strategies import merge
 from wattshed.operators.compare import row_hash
 from wattshed.operators.shaping import stack
-from wattshed.plans.detail import Detail
+from wattshed.plans.detail import BY_DATE, Detail
 from wattshed.plans.ods import valid_readings
 from wattshed.quality.source_checks import BUSINESS_KEYS
 from wattshed.sources.tables import MARKET_DATA, READINGS, RIVER_FLOW, read_source
@@ -37,7 +37,7 @@ _PAIR = ("device_id", "location_id")
 
 def day_summaries(detail: Detail) -> DataFrame:
     """Per device and location: ``total_measurements`` and a sketch of its ``days``."""
-    days = detail.summarise({"date": day_of("timestamp")}, (), {"readings": "count(*)"})
+    days = detail.summarise(BY_DATE, (), {"readings": "count(*)"})
     measures = {
         "total_measurements": "sum(readings * copies)",
         "days": f"hll_sketch_agg(unix_date(date), {DAY_SKETCH_BITS})",
@@ -61,7 +61,7 @@ def monthly_quantiles(detail: Detail) -> DataFrame:
     ranks = ", ".join(literal((point + 0.5) / QUANTILE_GRID) for point in range(QUANTILE_GRID))
     sketch = {"weight": "sum(copies)", "grid": f"percentile_approx(energy_kwh, array({ranks}), {QUANTILE_ACCURACY})"}
     points = (
-        detail.weighted(group)
+        detail.weighted(["region", "device_type"], ["month_start", "energy_kwh"])
         .groupBy(*group, "copies")
         .agg(*named(sketch))
         .selectExpr(*group, "weight", "explode(grid) AS kwh")

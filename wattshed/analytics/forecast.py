@@ -16,10 +16,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.numbers import weighted_mean
 from wattshed.functions.sql import literal, named
 from wattshed.operators.joins import lookup_join
-from wattshed.plans.detail import NO_COUNTER_OVERFLOW, Detail
+from wattshed.plans.detail import BY_HOUR, NO_COUNTER_OVERFLOW, Detail
 from wattshed.session import materialize
 from wattshed.storage import Layout, Warehouse
 
@@ -36,11 +35,12 @@ _CELL = ["device_id", "hour", "is_weekend"]
 def device_hours(detail: Detail) -> DataFrame:
     """Each device's ``readings`` and their mean ``actual_kwh`` per hour, with its ``peers`` and calendar."""
     measures = {
-        "readings": "sum(copies)",
-        "actual_kwh": weighted_mean("energy_kwh", "copies"),
+        "readings": "sum(readings)",
+        "actual_kwh": "sum(sum_kwh) / sum(readings)",
         "peers": "min(xxhash64(lower(device_type), timezone))",
     }
-    hours = detail.weighted(["device_type", "timezone"]).groupBy("device_id", "hour_start").agg(*named(measures))
+    parts = detail.subtotals(BY_HOUR, ["device_type", "timezone"])
+    hours = parts.groupBy("device_id", "hour_start").agg(*named(measures))
     return hours.selectExpr("*", "hour(hour_start) AS hour", "weekday(hour_start) >= 5 AS is_weekend")
 
 
@@ -75,7 +75,7 @@ def fit_cells(hours: DataFrame, train_until: datetime) -> DataFrame:
         .withColumn("peer_hour", F.struct("peers", "hour"))
     )
     return (
-        lookup_join(cells, materialize(_peer_effects(cells)), "peer_hour")
+        lookup_join(cells, materialize(_peer_effects(cells)), ["peer_hour"])
         .withColumn("expected", F.expr("curve + IF(is_weekend, weekend_effect, weekday_effect)"))
         .withColumn("expected", F.col("expected") + _mean("log_kwh - expected", device))
         .withColumn("expected", F.col("expected") + _mean("log_kwh - expected", device_hour, _SHRINKAGE_DAYS))

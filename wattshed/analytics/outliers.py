@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import named
-from wattshed.operators.groups import MAX_ROWS_IN_TASK, mark_large_groups
-from wattshed.operators.joins import lookup_join
+from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
 from wattshed.plans.ods import load_valid_readings
 from wattshed.session import materialize
 
@@ -35,7 +34,7 @@ def outlier_limits(readings: DataFrame, max_rows: int = MAX_ROWS_IN_TASK) -> Dat
     spread out and costs a scan per pass instead.
     """
     values = readings.selectExpr("device_id", "energy_kwh", "int(NULL) AS removed_in")
-    marked = mark_large_groups(values, "device_id", max_rows)
+    marked = mark_large_groups(values, ["device_id"], max_rows)
     if marked is None:
         return _clip_in_place(values)
     ordinary = marked.where("NOT in_large_group").select(*values.columns)
@@ -51,12 +50,15 @@ def _clip_in_place(values: DataFrame) -> DataFrame:
 
 
 def _clip_spread_out(values: DataFrame) -> DataFrame:
+    """The kept values always form a range, so a device's limits are all that one pass hands to the next."""
+    removed_before = F.expr("IF(energy_kwh BETWEEN min_kwh AND max_kwh, NULL, rounds)")
+    limits = materialize(_limits(values))
     for number in range(1, MAX_PASSES + 1):
-        limits = materialize(_limits(values))
         if limits.where(f"greatest(max_kwh - mean_kwh, mean_kwh - min_kwh) > {_REACH}").isEmpty():
-            return limits
-        values = _remove_outliers(lookup_join(values, limits.select("device_id", *_SPREAD), "device_id"), number)
-    return _limits(values)
+            break
+        with_limits = lookup_join(values, limits, ["device_id"]).withColumn("removed_in", removed_before)
+        limits = materialize(_limits(_remove_outliers(with_limits, number)))
+    return limits
 
 
 def _remove_outliers(values_with_spread: DataFrame, number: int) -> DataFrame:

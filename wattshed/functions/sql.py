@@ -8,6 +8,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Expressions, as SQL text or columns, by the names of their results.
+Expressions = Mapping[str, str | Column]
+
 
 def quote(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -64,7 +67,7 @@ def label(cases: Mapping[str, str], otherwise: str | None = None) -> Column:
     return F.expr(first_case(cases, otherwise))
 
 
-def named(expressions: Mapping[str, str | Column]) -> list[Column]:
+def named(expressions: Expressions) -> list[Column]:
     """A mapping from names to expressions as the arguments of ``select``, ``groupBy`` or ``agg``."""
     return [
         F.expr(f"{expression} AS {quote(name)}") if isinstance(expression, str) else expression.alias(name)

@@ -1,4 +1,4 @@
-"""Joins in which either side may be too large to broadcast."""
+"""Joins in which either side may be too large to broadcast, and one key may hold a third of the rows."""
 
 from __future__ import annotations
 
@@ -7,59 +7,80 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more facts than this is spread over several tasks.
-ROWS_PER_SALT = 250_000
+from wattshed.session import fits_broadcast, materialize, shuffle_partitions
 
-# How many of the busiest keys are spread. Any other key holds under a thousandth of the facts and
-# is joined in the ordinary way.
-MAX_SALTED_KEYS = 1_000
+# The most rows of one key that a single task is asked to handle.
+MAX_ROWS_IN_TASK = 250_000
 
+# How many of the busiest keys a join spreads, which bounds the list that it broadcasts. Any other key holds
+# at most a hundred-thousandth of the rows, and is joined in the ordinary way.
+MAX_SALTED_KEYS = 100_000
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+# How many rows the probe expects to see of a key that has exactly the most rows allowed.
+_PROBED_ROWS = 200
+
+# Salts are hashed to tasks, and several per task even out their collisions.
+_SALTS_PER_TASK = 4
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame | None:
+    """The keys, as a struct ``_group``, that have too many rows for one task; None if there are none.
+
+    Their ``_size`` is estimated by a random probe, which shuffles next to nothing. Groups from about half of
+    ``max_rows`` on are listed, so one above it is practically never missed. The list only serves to choose
+    between exact methods: no result depends on it.
+    """
+    share = min(1.0, _PROBED_ROWS / max_rows)
+    probed = rows.select(F.struct(*keys).alias("_group")).sample(share, seed=0)
+    sizes = probed.groupBy("_group").agg((F.count("*") / share).alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > max_rows / 2))
+    return None if large.isEmpty() else large
 
 
 def lookup_join(
     facts: DataFrame,
     register: DataFrame,
-    key: str,
+    keys: Sequence[str],
     how: str = "inner",
     *,
     key_source: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
+    max_rows: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
-    """Join ``facts`` to ``register`` on ``key``; ``how`` is 'inner' or 'left'.
+    """Join many ``facts`` to a ``register`` that grows with them; ``how`` is 'inner' or 'left'.
 
     A small register is broadcast. A large one is shuffled, and the facts of each busy key are split over
-    several tasks that each get a copy of the key's register rows. The split goes by input partition,
-    which divides even identical rows and is the same when a lost task runs again.
+    several tasks that each get a copy of the key's register rows. The split goes by input partition, which
+    divides even identical rows and is the same when a lost task runs again.
 
-    Busy keys are counted in ``key_source``; pass it if ``facts`` is costly to compute twice.
+    Busy keys are probed for in ``key_source``; pass it if ``facts`` is costly to compute twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}.")
     if fits_broadcast(register):
-        return facts.join(F.broadcast(register), key, how)
-
-    tasks = facts.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    busy_keys = F.broadcast(
-        (facts if key_source is None else key_source)
-        .groupBy(F.col(key).alias("_busy_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_busy_key")
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr("_busy_key", f"int(least(ceil(count / {rows_per_salt}), {4 * tasks})) AS _salts")
-    )
-
-    def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.join(busy_keys, F.col(key).eqNullSafe(F.col("_busy_key")), "left").drop("_busy_key")
-
-    split = with_salts(facts).withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))"))
-    copied = with_salts(register).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
-    return split.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(register), list(keys), how)
+    busy = large_groups(facts if key_source is None else key_source, keys, max_rows)
+    if busy is None:
+        return facts.join(register, list(keys), how)
+
+    tasks = F.least(F.ceil(F.col("_size") / max_rows), F.lit(shuffle_partitions(facts.sparkSession)))
+    busiest = busy.orderBy(F.desc("_size"), "_group").limit(MAX_SALTED_KEYS)
+    salts = F.broadcast(busiest.select(F.col("_group").alias("_busy"), (_SALTS_PER_TASK * tasks).alias("_salts")))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        with_count = rows.join(salts, F.struct(*keys) == F.col("_busy"), "left").fillna({"_salts": 1})
+        return with_count.withColumn("_salt", F.expr(salt)).drop("_busy", "_salts")
+
+    split, copied = salted(facts, "spark_partition_id() % _salts"), salted(register, "explode(sequence(0, _salts - 1))")
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def mark_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame | None:
+    """``rows`` with their keys as a struct ``_group`` and a flag ``in_large_group``; None if no group is large."""
+    large = large_groups(rows, keys, max_rows)
+    if large is None:
+        return None
+    marked = lookup_join(rows.withColumn("_group", F.struct(*keys)), large, ["_group"], "left")
+    return marked.withColumn("in_large_group", F.col("_size").isNotNull()).drop("_size")
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.groups import MAX_ROWS_IN_TASK, mark_large_groups
-from wattshed.operators.joins import lookup_join
+from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
 from wattshed.session import materialize
 
 _HISTOGRAM_BINS = 4096
@@ -30,7 +29,7 @@ def aggregate_with_percentile(
     Each row counts ``weight`` times. Spark's ``percentile`` holds a group's values in one task, so it
     only serves groups of up to ``max_rows`` rows; larger ones are searched with histograms.
     """
-    marked = mark_large_groups(rows.withColumn("_group", F.struct(*keys)), "_group", max_rows)
+    marked = mark_large_groups(rows, keys, max_rows)
     if marked is None:
         return rows.groupBy(*keys).agg(*measures, F.percentile(value, fraction, F.col(weight)).alias(name))
 
@@ -80,7 +79,7 @@ def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
     bin_no = f"IF(value = high, {_HISTOGRAM_BINS + 1}, coalesce(floor({share_of_range} * {_HISTOGRAM_BINS}), 0))"
     up_to_bin = Window.partitionBy("_group", "side").orderBy("bin_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup_join(values, searches, "_group")
+        lookup_join(values, searches, ["_group"])
         .where("value BETWEEN low AND high")
         .groupBy("_group", "side", "blend", "place", F.expr(bin_no).alias("bin_no"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight"))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattshed.functions.numbers import percent, rate_at_least, rate_at_most
 from wattshed.functions.sql import literal, named
-from wattshed.functions.times import day_category, day_of, iso_weekday, season
-from wattshed.plans.detail import Detail, StoredDetail
+from wattshed.functions.times import day_category, iso_weekday, season
+from wattshed.plans.detail import BY_DATE, Detail, StoredDetail
 from wattshed.storage import Layout, Warehouse
 
 # The events that the marts count, each with the detail column that names it.
@@ -56,7 +56,7 @@ def _event_columns(count_suffix: str) -> list[Column]:
 
 def daily_consumption(detail: Detail | StoredDetail) -> DataFrame:
     """Energy, means, anomaly shares and calendar labels per day, device and location."""
-    days = detail.summarise({"date": day_of("timestamp")}, [*_DEVICE, *_PLACE], _COMMON_MEASURES)
+    days = detail.summarise(BY_DATE, [*_DEVICE, *_PLACE], _COMMON_MEASURES)
     energy = {
         "measurements_count": "readings * copies",
         "total_energy_kwh": "sum_kwh * copies",

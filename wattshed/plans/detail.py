@@ -11,16 +11,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
-from wattshed.functions.sql import label, named
+from wattshed.functions.sql import Expressions, label, named
 from wattshed.functions.times import bucket_start, iso_weekday, month_start
-from wattshed.operators.joins import fits_broadcast, lookup_join
+from wattshed.operators.joins import lookup_join
 from wattshed.plans.ods import load_valid_devices, load_valid_locations, load_valid_readings
 from wattshed.plans.raw import READINGS_LAYOUT
-from wattshed.session import materialize
+from wattshed.session import fits_broadcast, materialize
 from wattshed.storage import Warehouse
 
 # The fixed limits beyond which a plausible reading is an anomaly.
@@ -33,6 +33,14 @@ VOLTAGE_ANOMALY = "voltage NOT BETWEEN 200 AND 240"
 # Larger values pass the gate but come from an overflowing counter; models of normal load leave them out.
 NO_COUNTER_OVERFLOW = "energy_kwh < 10000"
 
+# The periods by which the detail is aggregated.
+BY_HOUR = {"hour_start": "hour_start"}
+BY_DATE = {"date": "CAST(timestamp AS DATE)"}
+BY_MONTH = {"month_start": "month_start"}
+
+_IDS = ("device_id", "location_id")
+_STANDARD_SUMS = {"readings": "1L", "sum_kwh": "energy_kwh"}
+
 DEVICE_ATTRIBUTES = (
     "device_name device_type device_category manufacturer model device_status device_maintenance_status"
 ).split()
@@ -73,13 +81,17 @@ def join_registers(
 ) -> DataFrame:
     """Look up each fact's device and location.
 
-    Joining a register that is too large to broadcast reads the facts again to find their busy keys.
-    ``aggregated`` facts are stored first in that case, so that the readings are still scanned once.
+    Registers that are too large to broadcast would cost two shuffles of all readings. Instead they are joined
+    to the readings' distinct pairs of device and location, and the readings are shuffled at most once, to meet
+    those. ``aggregated`` facts are few; they are stored, so that they are computed once, and joined directly.
     """
-    if aggregated and not (fits_broadcast(devices) and fits_broadcast(locations)):
+    if aggregated and not fits_broadcast(devices, locations):
         facts = materialize(facts)
-    with_device = lookup_join(facts, devices, "device_id", how)
-    return lookup_join(with_device, locations, "location_id", how, key_source=facts)
+    elif not (fits_broadcast(devices) or fits_broadcast(locations)):
+        pairs = join_registers(facts.select(*_IDS).distinct(), devices, locations, how, aggregated=True)
+        return lookup_join(facts, materialize(pairs), _IDS, how)
+    with_device = lookup_join(facts, devices, ["device_id"], how)
+    return lookup_join(with_device, locations, ["location_id"], how, key_source=facts)
 
 
 @dataclass(frozen=True)
@@ -111,39 +123,54 @@ class Detail:
         )
         return with_measures_and_flags(joined).selectExpr(*DETAIL_COLUMNS)
 
-    def weighted(self, attributes: Sequence[str]) -> DataFrame:
-        """One row per reading and value of ``attributes``; it stands for ``copies`` detail rows."""
-        return with_measures_and_flags(self._weigh(self.readings, attributes, aggregated=False))
+    def weighted(self, attributes: Sequence[str], columns: Sequence[str], *, reused: bool = False) -> DataFrame:
+        """``columns`` of each reading, once per value of ``attributes``; a row stands for ``copies`` detail rows.
+
+        Rows that are ``reused`` by several actions are stored if it took a shuffle to join them.
+        """
+        registers = self._counted_registers(attributes)
+        rows = with_measures_and_flags(_weigh(self.readings, *registers)).select(*attributes, *columns, "copies")
+        return materialize(rows) if reused and not fits_broadcast(*registers) else rows
 
-    def summarise(
-        self, by: Mapping[str, str | Column], attributes: Sequence[str], measures: Mapping[str, str | Column]
-    ) -> DataFrame:
+    def summarise(self, by: Expressions, attributes: Sequence[str], measures: Expressions) -> DataFrame:
         """``measures`` per device, location, ``by`` and ``attributes``, over each reading once.
 
         Readings are aggregated before they meet the registers, which leaves few rows to join. Means and
         extremes are those of the detail rows; counts and sums are when multiplied by ``copies``.
         """
-        groups = with_measures_and_flags(self.readings).groupBy("device_id", "location_id", *named(by))
-        return self._weigh(groups.agg(*named(measures)), attributes, aggregated=True)
+        groups = with_measures_and_flags(self.readings).groupBy(*_IDS, *named(by))
+        return _weigh(groups.agg(*named(measures)), *self._counted_registers(attributes), aggregated=True)
+
+    def subtotals(self, by: Expressions, attributes: Sequence[str], sums: Mapping[str, str] | None = None) -> DataFrame:
+        """``readings``, ``sum_kwh``, ``peak_kwh`` and other ``sums`` of parts of the detail, to be aggregated further.
+
+        A part lies within one device, location, ``by`` and ``attributes``. It is a single reading if the registers
+        can be broadcast, and otherwise as large as it can be, so that no reading has to be shuffled to them.
+        """
+        sums = {**_STANDARD_SUMS, **(sums or {})}
+        registers = self._counted_registers(attributes)
+        if fits_broadcast(*registers):
+            parts = _weigh(_single_readings(with_measures_and_flags(self.readings), by, (), sums), *registers)
+        else:
+            summed = {name: f"sum({value})" for name, value in sums.items()}
+            parts = self.summarise(by, attributes, {**summed, "peak_kwh": "max(energy_kwh)"})
+        return parts.withColumns({name: F.expr(f"{name} * copies") for name in sums}).drop("copies")
 
     def _active_devices(self) -> DataFrame:
         return self.devices.where("status = 'active'").withColumnsRenamed(
             {"status": "device_status", "maintenance_status": "device_maintenance_status"}
         )
 
-    def _weigh(self, facts: DataFrame, attributes: Sequence[str], aggregated: bool) -> DataFrame:
-        def reduced(register: DataFrame, key: str) -> DataFrame:
-            wanted = [name for name in attributes if name in register.columns]
-            return register.groupBy(key, *wanted).agg(F.count("*").alias(f"{key}_rows"))
+    def _counted_registers(self, attributes: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The active devices and the locations, with one counted row per id and value of ``attributes``."""
 
-        joined = join_registers(
-            facts,
-            reduced(self._active_devices(), "device_id"),
-            reduced(self.locations, "location_id"),
-            aggregated=aggregated,
-        )
-        return joined.selectExpr(
-            "* EXCEPT (device_id_rows, location_id_rows)", "device_id_rows * location_id_rows AS copies"
+        def counted(register: DataFrame, key: str, name: str) -> DataFrame:
+            wanted = [attribute for attribute in attributes if attribute in register.columns]
+            return register.groupBy(key, *wanted).agg(F.count("*").alias(name))
+
+        return (
+            counted(self._active_devices(), "device_id", "device_rows"),
+            counted(self.locations, "location_id", "location_rows"),
         )
 
 
@@ -153,14 +180,23 @@ class StoredDetail:
 
     stored: DataFrame
 
-    def weighted(self, attributes: Sequence[str]) -> DataFrame:
-        return self.stored.selectExpr("*", "1L AS copies")
+    def weighted(self, attributes: Sequence[str], columns: Sequence[str], *, reused: bool = False) -> DataFrame:
+        return self.stored.selectExpr(*attributes, *columns, "1L AS copies")
+
+    def summarise(self, by: Expressions, attributes: Sequence[str], measures: Expressions) -> DataFrame:
+        return self.stored.groupBy(*_IDS, *named(by), *attributes).agg(*named({**measures, "copies": "1L"}))
+
+    def subtotals(self, by: Expressions, attributes: Sequence[str], sums: Mapping[str, str] | None = None) -> DataFrame:
+        return _single_readings(self.stored, by, attributes, {**_STANDARD_SUMS, **(sums or {})})
+
+
+def _weigh(facts: DataFrame, devices: DataFrame, locations: DataFrame, aggregated: bool = False) -> DataFrame:
+    joined = join_registers(facts, devices, locations, aggregated=aggregated)
+    return joined.selectExpr("* EXCEPT (device_rows, location_rows)", "device_rows * location_rows AS copies")
+
 
-    def summarise(
-        self, by: Mapping[str, str | Column], attributes: Sequence[str], measures: Mapping[str, str | Column]
-    ) -> DataFrame:
-        groups = self.stored.groupBy("device_id", "location_id", *named(by), *attributes)
-        return groups.agg(*named({**measures, "copies": "1L"}))
+def _single_readings(rows: DataFrame, by: Expressions, attributes: Sequence[str], sums: Expressions) -> DataFrame:
+    return rows.select(*_IDS, *attributes, *named({**by, **sums, "peak_kwh": "energy_kwh"}))
 
 
 def dds_energy_consumption(

@@ -49,7 +49,7 @@ def device_dimension(devices: DataFrame, device_types: DataFrame, as_of: datetim
         "is_service_overdue": f"next_maintenance_date < {literal(as_of.date())}",
     }
     # Stored, the types show their own size rather than that of all uploads.
-    typed = lookup_join(last_uploaded(devices, "device_id"), materialize(types), "device_type_id", "left")
+    typed = lookup_join(last_uploaded(devices, "device_id"), materialize(types), ["device_type_id"], "left")
     return typed.select(*devices.drop("file_name", "line_no").columns, *named(columns))
 
 

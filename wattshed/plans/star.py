@@ -12,7 +12,14 @@ from wattshed.functions.sql import label, named
 from wattshed.functions.times import day_category, day_of, season
 from wattshed.operators.percentiles import aggregate_with_percentile
 from wattshed.plans.cdm import POWER_FACTOR_FLOORS
-from wattshed.plans.detail import HIGH_CONSUMPTION_KWH, LOW_CONSUMPTION_KWH, NO_COUNTER_OVERFLOW, Detail, StoredDetail
+from wattshed.plans.detail import (
+    BY_HOUR,
+    HIGH_CONSUMPTION_KWH,
+    LOW_CONSUMPTION_KWH,
+    NO_COUNTER_OVERFLOW,
+    Detail,
+    StoredDetail,
+)
 from wattshed.storage import Layout, Warehouse
 
 # The last UTC hour of each part of the day; later hours are 'evening'.
@@ -27,6 +34,7 @@ HOURLY_LAYOUT = Layout.monthly(
 REGIONAL_LAYOUT = Layout.monthly("date_key", "date_key", "region", "city", "device_type", rebalance=True)
 
 _ATTRIBUTES = ("device_type", "region", "city", "country")
+_MEASURED = ("device_id", "location_id", "timestamp", "energy_kwh", "voltage", "current_amp", "power_factor")
 
 # Per reading: the power triangle's three sides.
 _APPARENT_POWER = "voltage * current_amp"
@@ -55,7 +63,7 @@ def _consumption_statistics(
         "last_measurement_time": "max(timestamp)",
     }
     return aggregate_with_percentile(
-        detail.weighted(_ATTRIBUTES).withColumns(dict(periods)),
+        detail.weighted(_ATTRIBUTES, _MEASURED, reused=True).withColumns(dict(periods)),
         keys,
         named(measures),
         value="energy_kwh",
@@ -146,16 +154,16 @@ def regional_hourly_mart(detail: Detail | StoredDetail) -> DataFrame:
     """
     calendar = {"season": season("local_time"), "day_category": day_category("local_time")}
     measures = {
-        "readings": "sum(copies)",
-        "total_energy_kwh": "sum(energy_kwh * copies)",
-        "avg_energy_kwh": weighted_mean("energy_kwh", "copies"),
-        "peak_energy_kwh": "max(energy_kwh)",
-        "avg_power_factor": weighted_mean("power_factor", "copies"),
+        "readings": "sum(readings)",
+        "total_energy_kwh": "sum(sum_kwh)",
+        "avg_energy_kwh": "sum(sum_kwh) / sum(readings)",
+        "peak_energy_kwh": "max(peak_kwh)",
+        "avg_power_factor": "sum(sum_power_factor) / sum(readings)",
     }
     whole_day = F.sum("total_energy_kwh").over(Window.partitionBy("region", *calendar))
     return (
-        detail.weighted(["region", "timezone_offset_hours"])
-        .withColumn("local_time", F.expr("timestamp + timezone_offset_hours * INTERVAL 1 HOUR"))
+        detail.subtotals(BY_HOUR, ["region", "timezone_offset_hours"], {"sum_power_factor": "power_factor"})
+        .withColumn("local_time", F.expr("hour_start + timezone_offset_hours * INTERVAL 1 HOUR"))
         .groupBy("region", *named({**calendar, "local_hour": "hour(local_time)"}))
         .agg(*named(measures))
         .withColumn("share_of_day", F.col("total_energy_kwh") / whole_day)

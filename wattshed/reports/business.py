@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import label, named, present
 from wattshed.functions.times import day_of, month_start
 from wattshed.incremental.telemetry import first_observations
-from wattshed.plans.detail import HIGH_CONSUMPTION, LOW_CONSUMPTION, VOLTAGE_ANOMALY, Detail, StoredDetail
+from wattshed.plans.detail import (
+    BY_DATE,
+    BY_MONTH,
+    HIGH_CONSUMPTION,
+    LOW_CONSUMPTION,
+    VOLTAGE_ANOMALY,
+    Detail,
+    StoredDetail,
+)
 from wattshed.plans.feeds import MARKET, RIVER
 from wattshed.plans.ods import load_valid_readings
 from wattshed.sources.tables import MARKET_DATA, RIVER_FLOW, WEATHER, read_source
@@ -27,7 +35,7 @@ def monthly_rollup(detail: Detail | StoredDetail) -> DataFrame:
         "anomalies": f"count_if({HIGH_CONSUMPTION} OR {LOW_CONSUMPTION} OR {VOLTAGE_ANOMALY})",
     }
     dimensions = (*GEOGRAPHY, *EQUIPMENT)
-    devices = detail.summarise({"month_start": month_start("timestamp")}, dimensions, sums)
+    devices = detail.summarise(BY_MONTH, dimensions, sums)
 
     levels = [hierarchy[:depth] for hierarchy in (GEOGRAPHY, EQUIPMENT) for depth in range(len(hierarchy), 0, -1)]
     measures = {
@@ -50,11 +58,7 @@ def regional_trend(detail: Detail | StoredDetail) -> DataFrame:
 
     The windows run over one row per region and day, so they grow with the calendar only.
     """
-    days = (
-        detail.weighted(["region"])
-        .groupBy("region", day_of("timestamp").alias("date"))
-        .agg(F.expr("sum(energy_kwh * copies) AS total_energy_kwh"))
-    )
+    days = detail.subtotals(BY_DATE, ["region"]).groupBy("region", "date").agg(F.sum("sum_kwh").alias("total_energy_kwh"))
     energy = F.sum("total_energy_kwh")
     by_day = Window.partitionBy("region").orderBy(F.unix_date("date"))
     within_month = Window.partitionBy("region", month_start("date")).orderBy("date")

@@ -69,6 +69,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(*frames: DataFrame) -> bool:
+    """Whether Spark's size estimate of each of ``frames`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frames[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+    return all(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit for rows in frames)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts a shuffle divides its rows before adaptive execution merges small ones."""
+    return spark._jconf.numShufflePartitions()
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of configuration or bookkeeping rows that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

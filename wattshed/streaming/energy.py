@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.sql import named
-from wattshed.plans.detail import HIGH_CONSUMPTION, VOLTAGE_ANOMALY, Detail
+from wattshed.plans.detail import BY_HOUR, HIGH_CONSUMPTION, VOLTAGE_ANOMALY, Detail
 from wattshed.plans.ods import (
     FAILS_GATE,
     PASSES_GATE,
@@ -22,18 +22,18 @@ from wattshed.streaming.runner import IN_STEPS, StreamOptions, run_stream, strea
 from wattshed.streaming.totals import RunningTotals
 
 _REGION_HOUR = ("hour_start", "region")
+_ANOMALIES = {"high_consumption_count": f"int({HIGH_CONSUMPTION})", "voltage_anomaly_count": f"int({VOLTAGE_ANOMALY})"}
 _REGION_MEASURES = {
-    "readings": "sum(copies)",
-    "total_energy_kwh": "sum(energy_kwh * copies)",
-    "peak_energy_kwh": "max(energy_kwh)",
-    "high_consumption_count": f"sum(IF({HIGH_CONSUMPTION}, copies, 0))",
-    "voltage_anomaly_count": f"sum(IF({VOLTAGE_ANOMALY}, copies, 0))",
+    "readings": "sum(readings)",
+    "total_energy_kwh": "sum(sum_kwh)",
+    "peak_energy_kwh": "max(peak_kwh)",
+    **{name: f"sum({name})" for name in _ANOMALIES},
 }
 
 
 def region_hours(detail: Detail) -> DataFrame:
     """Readings, energy, peak and anomalies per hour and region."""
-    return detail.weighted(["region"]).groupBy(*_REGION_HOUR).agg(*named(_REGION_MEASURES))
+    return detail.subtotals(BY_HOUR, ["region"], _ANOMALIES).groupBy(*_REGION_HOUR).agg(*named(_REGION_MEASURES))
 
 
 def stream_ods_energy(
