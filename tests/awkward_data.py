@@ -11,9 +11,9 @@ from datetime import date, datetime, timedelta
 
 # Limits of loads and reports, a night in which American clocks jump, and clocks that are far off.
 _MOMENTS = [
-    *(datetime(2024, 10, 1), datetime(2024, 12, 1), datetime(2025, 1, 1), datetime(2025, 2, 1)),
-    *(datetime(2025, 2, 15), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 13), datetime(2025, 3, 19)),
-    *(datetime(2025, 3, 20), datetime(2020, 1, 1), datetime(1970, 1, 1), datetime(2024, 11, 3, 1, 30)),
+    datetime(2024, 10, 1), datetime(2024, 12, 1), datetime(2025, 1, 1), datetime(2025, 2, 1),
+    datetime(2025, 2, 15), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 13), datetime(2025, 3, 19),
+    datetime(2025, 3, 20), datetime(2020, 1, 1), datetime(1970, 1, 1), datetime(2024, 11, 3, 1, 30),
 ]
 _SHIFTS = [timedelta(seconds=seconds) for seconds in (0, 0, -0.000001, 0.5, 3600, -3600, 7200.000001)]
 
@@ -25,9 +25,9 @@ STATUSES = [None, "active", "active", "active", "active", "Active", "inactive",
 AMOUNTS = [None, -1.5, 0.0, 0.1, 0.1, 250.0, 1000.0, 10000.0, 10000.5, 100000.0]
 
 _TIME_TEXTS = [
-    *("2025-03-09T02:30:00.999999", "2025-03-09 02:30:00", "2025-03-01T00:00:00Z", "1741487400"),
-    *("2025-03-01T01:00:00.5+03:00", "2025-02-28T22:00:00-05:30", "2025-03-01T00:10:00-00:30"),
-    *("2025-02-30T00:00:00", "2025-03-01", " 2025-03-01T00:00:00", "174148740", "", None, 1741487400),
+    "2025-03-09T02:30:00.999999", "2025-03-09 02:30:00", "2025-03-01T00:00:00Z", "1741487400",
+    "2025-03-01T01:00:00.5+03:00", "2025-02-28T22:00:00-05:30", "2025-03-01T00:10:00-00:30",
+    "2025-02-30T00:00:00", "2025-03-01", " 2025-03-01T00:00:00", "174148740", "", None, 1741487400,
 ]
 _JSON_NUMBERS = [1, -2.5, 1e3, 0.1, 110.25, 110.25, 7, 8, 9, None, "3", True, [1]]
 

@@ -38,8 +38,8 @@ PLAIN_ROWS = {
     tables.PRICE_RESPONSES: (1, "Zone", "intraday", "2025-03-14", NOON, None),
     tables.CSV_LINES: ("devices_0.csv", 2, ""),
     tables.DEVICE_UPDATES: (
-        *(1, "Meter", 1, 1, date(2023, 1, 1), 5000, 230, "Maker", "M1", "0000000001", "active"),
-        *(date(2025, 1, 1), date(2025, 7, 1), datetime(2023, 1, 1), NOON, NOON),
+        1, "Meter", 1, 1, date(2023, 1, 1), 5000, 230, "Maker", "M1", "0000000001", "active",
+        date(2025, 1, 1), date(2025, 7, 1), datetime(2023, 1, 1), NOON, NOON,
     ),
     tables.QUALITY_LOG: ("t", NOON.date(), NOON, "table", "column", "completeness", "", "", "PASS", "info", ""),
     tables.JOB_RUNS: (1, "job", "scheduled", "success", NOON, NOON, NOON),

@@ -77,12 +77,14 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_distinct_keys_are_estimated_within_two_percent(spark, data_dir):
+    keys = {table: ", ".join(BUSINESS_KEYS[table]) for table in (READINGS, RIVER_FLOW, MARKET_DATA)}
     query = " UNION ALL ".join(
-        f"SELECT '{table}', strftime(timestamp, '%Y%m')::INT, count(*), count(DISTINCT ({', '.join(BUSINESS_KEYS[table])}))"
-        f" FROM {table} WHERE COLUMNS({list(BUSINESS_KEYS[table])}) IS NOT NULL GROUP BY ALL"
-        for table in (READINGS, RIVER_FLOW, MARKET_DATA)
+        f"SELECT '{table}', strftime(timestamp, '%Y%m')::INT, count(*), count(DISTINCT ({key}))"
+        f" FROM (SELECT {key} FROM {table}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"
+        for table, key in keys.items()
     )
-    exact, estimated = sorted(duck(data_dir, query).fetchall()), rows_of(estimates.approx_duplicate_rate(spark, data_dir))
+    exact = sorted(duck(data_dir, query).fetchall())
+    estimated = rows_of(estimates.approx_duplicate_rate(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.02)
     assert all(keys <= rows and share == 1 - keys / rows for _, _, rows, keys, share in estimated)
@@ -124,7 +126,7 @@ def test_load_profiles_are_the_scaled_hourly_means(spark, medium_data):
 
 def test_devices_of_one_shape_share_a_cluster_whatever_their_size(spark, tmp_path):
     readings = [
-        {"device_id": device, "timestamp": datetime(2025, 1, 1, hour), "energy_kwh": device * (9.0 if hour == peak else 1)}
+        {"device_id": device, "timestamp": datetime(2025, 1, 1, hour), "energy_kwh": device * 9.0 ** (hour == peak)}
         for device, peak in enumerate([3, 3, 15, 15, 15], 1)
         for hour in range(23 if device == 5 else 24)
     ]

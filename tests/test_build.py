@@ -8,15 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_sources
-from tests.support import (
-    assert_as_stated,
-    duck,
-    frame,
-    rows_of,
-    stopping_before_publication,
-    values_of,
-    write_sources,
-)
+from tests.support import assert_as_stated, duck, frame, rows_of, stopping_before_publication, values_of, write_sources
 from wattshed.defaults import AS_OF
 from wattshed.expected import expected_sql
 from wattshed.plans import cdm, feeds, ods, star
@@ -76,8 +68,10 @@ def test_readings_of_unregistered_devices_drop_on_the_way_to_the_marts(spark):
         ods.valid_locations(synthetic.locations(spark, 5)),
     )
     assert (detail.readings.count(), detail.rows().count()) == (1000, 500)
-    columns = ("device_id", "location_id", "total_measurements", "consumption_stability_rating", "voltage_stability_rating")
-    assert rows_of(cdm.device_performance(detail), *columns) == [(n, n, 100, "excellent", "excellent") for n in range(1, 6)]
+    performance = cdm.device_performance(detail)
+    assert rows_of(performance, "device_id", "location_id", "total_measurements") == [(n, n, 100) for n in range(1, 6)]
+    ratings = rows_of(performance, "consumption_stability_rating", "voltage_stability_rating")
+    assert set(ratings) == {("excellent", "excellent")}
 
 
 def test_maintenance_status_follows_the_given_time(spark):

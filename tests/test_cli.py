@@ -75,5 +75,5 @@ def test_from_messages_to_a_restored_clean_table(spark, tmp_path, monkeypatch):
     run("truncate", "--warehouse", root, "--table", "dds.dds_river_flow_clean")
     restored = run("restore", "--warehouse", root, "--store", store).where("restored")
     assert values_of(restored, "table_name") == ["dds_river_flow_clean"]
-    assert rows_of(run("sql", "--warehouse", root, "--query", "SELECT count(*) AS n FROM {dds.dds_river_flow_view}")) == [(100,)]
+    assert run("sql", "--warehouse", root, "--query", "SELECT * FROM {dds.dds_river_flow_view}").count() == 100
     assert run("unused_folders", "--warehouse", root, "--store", store).count() == 2

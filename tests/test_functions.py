@@ -70,7 +70,9 @@ def test_buckets_ignore_the_session_zone(spark, unit, start):
     assert_maps(spark, times.bucket_start("t", unit), "t timestamp_ntz", {SKIPPED_HOUR: start, start: start})
 
 
-@pytest.mark.parametrize(("period", "key"), [("year", 2025), ("month", 202503), ("day", 20250309), ("hour", 2025030902)])
+@pytest.mark.parametrize(
+    ("period", "key"), [("year", 2025), ("month", 202503), ("day", 20250309), ("hour", 2025030902)]
+)
 def test_period_keys(spark, period, key):
     assert_maps(spark, times.period_key("t", period), "t timestamp_ntz", {SKIPPED_HOUR: key, None: None})
 
@@ -101,8 +103,8 @@ def test_only_the_plain_form_is_read(spark, type_name, accepted, refused):
 
 def test_message_times(spark):
     same_moment = [
-        *("2025-03-09T02:30:15", "2025-03-09 02:30:15.999999999", "2025-03-09T02:30:15Z", "1741487415"),
-        *("2025-03-09T05:30:15.5+03:00", "2025-03-09T02:00:15-00:30"),
+        "2025-03-09T02:30:15", "2025-03-09 02:30:15.999999999", "2025-03-09T02:30:15Z", "1741487415",
+        "2025-03-09T05:30:15.5+03:00", "2025-03-09T02:00:15-00:30",
     ]
     refused = ["2025-02-30T00:00:00", "2025-03-09", "2025-03-09T02:30:15+0300", "174148741", "1741487415000", ""]
     cases = {**dict.fromkeys(same_moment, SKIPPED_HOUR), **dict.fromkeys(refused)}

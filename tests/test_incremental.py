@@ -13,7 +13,7 @@ from wattshed.incremental.facts import fact_energy_daily_incremental, hourly_ene
 from wattshed.incremental.loads import Load, pending_loads
 from wattshed.jobs import JOBS
 from wattshed.session import literal_frame
-from wattshed.sources.tables import DEVICE_UPDATES, DEVICES, READINGS
+from wattshed.sources.tables import DEVICES, DEVICE_UPDATES, READINGS
 from wattshed.storage import Layout, Warehouse
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 10) for month in (1, 2, 3, 4))
@@ -144,8 +144,8 @@ def test_only_a_later_update_opens_a_version(warehouse, rows):
 def test_current_devices_carry_their_audit_columns(spark, warehouse, tmp_path):
     deliver(tmp_path, DEVICE_UPDATES, {"created_at": JANUARY, "updated_at": MARCH})
     device_upsert(spark, str(tmp_path), warehouse=warehouse, cutoffs=())
-    stored = warehouse.find("dds.devices_current").read()
-    assert rows_of(stored, "created_at", "updated_at", "load_run", "model_name") == [(JANUARY, MARCH, 1, "devices_current")]
+    stored = warehouse.find("dds.devices_current").read().select("created_at", "updated_at", "load_run", "model_name")
+    assert rows_of(stored) == [(JANUARY, MARCH, 1, "devices_current")]
 
 
 def test_the_diff_reports_devices_per_kind_of_change(spark, warehouse, tmp_path):

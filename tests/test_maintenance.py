@@ -122,7 +122,9 @@ def test_the_layout_follows_renamed_and_dropped_columns(warehouse, readings):
     assert (layout.time_column, list(layout.sort_by)) == ("taken_at", ["taken_at"])
 
 
-@pytest.mark.parametrize("change", ["drop_column timestamp", "drop_column colour", "add_column voltage int", "paint red"])
+@pytest.mark.parametrize(
+    "change", ["drop_column timestamp", "drop_column colour", "add_column voltage int", "paint red"]
+)
 def test_an_impossible_change_alters_nothing(warehouse, readings, change):
     with pytest.raises(ValueError):
         migration.migrate(warehouse, readings, [migration.DropColumn("raw_data"), migration.parse_change(change)])
@@ -151,7 +153,8 @@ def test_the_inventory_agrees_with_the_sources_and_the_files(spark, warehouse, s
     def measure(name: str) -> tuple:
         months = "count(DISTINCT strftime(timestamp, '%Y%m'))" if "timestamp " in SCHEMAS[name] else "0"
         size = sum(file.stat().st_size for file in data_files(f"{warehouse.root}/{LANDING_LAYERS[name]}/{name}"))
-        return LANDING_LAYERS[name], name, *duck(small_data, f"SELECT count(*), {months} FROM {name}").fetchall()[0], size
+        (counts,) = duck(small_data, f"SELECT count(*), {months} FROM {name}").fetchall()
+        return LANDING_LAYERS[name], name, *counts, size
 
     inventory = table_inventory(spark, small_data, warehouse=warehouse).orderBy("size_rank").collect()
     assert [row[:5] for row in inventory] == sorted(map(measure, LANDING_LAYERS), key=lambda row: -row[-1])
@@ -180,6 +183,7 @@ def test_a_restore_brings_back_rows_schema_and_load_position(spark, warehouse, r
     same = warehouse.table("dds", "same").replace(spark.range(2))
     retyped = warehouse.table("dds", "retyped").replace(spark.range(3))
     before = {str(table): rows_of(table.read()) for table in warehouse.tables()}
+    december = readings.partitions()[202412]
     store.back_up(stored_tables(warehouse), MARCH)
 
     delete_where(readings, "device_id = 1")
@@ -191,7 +195,7 @@ def test_a_restore_brings_back_rows_schema_and_load_position(spark, warehouse, r
         ("same", 2, 2, 0, 0, False, 2),
     ]
     assert {str(table): rows_of(table.read()) for table in warehouse.tables()} == before
-    assert (readings.last_batch("loads").number, same.version()) == (1, 1)
+    assert (readings.last_batch("loads").number, same.version(), readings.partitions()[202412]) == (1, 1, december)
     assert not any(values_of(store.restore(warehouse), "restored"))
     assert all(values_of(store.restore(warehouse, force=True), "restored"))
 

@@ -26,8 +26,8 @@ START = datetime(1969, 12, 31, 23, 50)
 
 def random_times(rng: random.Random, count: int) -> dict[int, list[datetime]]:
     """Sorted distinct times for a busy key, a sparse one and one with a single event."""
-    counts = {1: count, 2: count // 10, 3: 1}
-    return {key: [START + timedelta(seconds=s / 2) for s in sorted(rng.sample(range(4000), n))] for key, n in counts.items()}
+    steps = {key: sorted(rng.sample(range(4000), size)) for key, size in {1: count, 2: count // 10, 3: 1}.items()}
+    return {key: [START + timedelta(seconds=step / 2) for step in steps[key]] for key in steps}
 
 
 def test_first_per_key_takes_one_whole_row_with_nulls_last(spark):
@@ -120,7 +120,8 @@ def test_gaps_equal_a_pass_over_the_sorted_times(spark, limit):
 @pytest.mark.parametrize("max_pause", [None, 8])
 def test_flagged_runs_do_not_depend_on_the_slices(spark, slice_seconds, max_pause):
     rng = random.Random(2)
-    moments = [(key, at, rng.random() < 0.8, rng.randrange(9)) for key, ats in random_times(rng, 400).items() for at in ats]
+    times = random_times(rng, 400)
+    moments = [(key, at, rng.random() < 0.8, rng.randrange(9)) for key in times for at in times[key]]
 
     runs = []
     for before, (key, at, flagged, size), after in zip([None, *moments], moments, [*moments[1:], None]):

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import rows_of, values_of, write_sources
+from tests.support import rows_of, write_sources
 from wattshed.quality import assertions, checks
 from wattshed.quality.dashboards import dq_table_statistics
 from wattshed.quality.discovery import CATALOGUE, source_discovery_tests
@@ -117,7 +117,9 @@ def test_a_stored_model_is_tested_as_it_is(spark, warehouse, tmp_path):
 def two_months(tmp_path) -> str:
     """January with 5% bad readings and February with 10%."""
     readings = [
-        {"timestamp": datetime(2025, month, 1), "voltage": 0.0 if n < month else 220.0} for month in (1, 2) for n in range(20)
+        {"timestamp": datetime(2025, month, 1), "voltage": 0.0 if n < month else 220.0}
+        for month in (1, 2)
+        for n in range(20)
     ]
     return write_sources(tmp_path / "data", energy_consumption_raw=readings)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from wattshed.session import concurrently, materialize, scratch_path
+from wattshed.session import concurrently
+from wattshed.storage.scratch import materialize, scratch_root, scratch_scope
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -14,16 +17,25 @@ def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
-def test_scratch_paths_lie_in_the_shared_folder_and_never_repeat():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    first, second = scratch_path(session, "step"), scratch_path(session, "step")
-    assert first.startswith("hdfs:///shared/step-")
-    assert first != second
+def test_the_shared_folder_is_read_from_the_session():
+    assert scratch_root(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
 
 
 def test_a_cluster_never_gets_a_machine_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster_session({}), "step")
+        scratch_root(cluster_session({}))
+
+
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
+    def stored_file(size: int) -> Path:
+        return Path(urlparse(materialize(spark.range(size)).inputFiles()[0]).path)
+
+    earlier = stored_file(1)
+    with scratch_scope():
+        inside = [stored_file(1), *concurrently(spark, stored_file, [2, 3])]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert earlier.exists() and stored_file(1).exists()
 
 
 def test_materialized_rows_are_read_back_from_storage(spark):

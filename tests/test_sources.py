@@ -48,7 +48,8 @@ def test_uploaded_files_replace_the_typed_tables(spark, warehouse, tmp_path):
     (uploads / "device_types.txt").write_text("header\n3,a,b,0,1,220,1\n")
     for _ in range(2):
         quarantine = load_seeds(warehouse, read_uploads(spark, str(uploads)))
-    assert rows_of(warehouse.table(SEED_LAYER, "device_types").read(), "device_type_name", "is_active") == [("Счётчик", 1)]
+    loaded = warehouse.table(SEED_LAYER, "device_types").read()
+    assert rows_of(loaded, "device_type_name", "is_active") == [("Счётчик", 1)]
     assert rows_of(quarantine.read()) == [("device_types 1+2.csv", 3, "2,short", "wrong_field_count")]
 
 
@@ -59,7 +60,8 @@ def test_a_response_ends_at_its_first_unusable_element(spark, warehouse, tmp_pat
         '{"data": []}',
     ]
     responses = [{"response_id": number, "body": body} for number, body in enumerate(bodies, 1)]
-    quotes = market_api_load(spark, write_sources(tmp_path / "data", price_api_responses=responses), warehouse=warehouse)
+    data_dir = write_sources(tmp_path / "data", price_api_responses=responses)
+    quotes = market_api_load(spark, data_dir, warehouse=warehouse)
     assert rows_of(quotes, "response_id", "item_no", "price_eur_mwh", "volume_mwh") == [(1, 1, 1.5, 0), (1, 2, -2, 100)]
     problems = warehouse.table("quarantine", "price_responses").read()
     assert rows_of(problems, "response_id", "accepted", "problem") == [(1, 2, "ended_early"), (2, 0, "unreadable")]
@@ -95,5 +97,6 @@ def test_generated_sources_are_valid_and_never_overwrite(spark, tmp_path):
 def test_fallback_quotes_are_repeatable_and_marked(spark):
     quotes = synthetic.market_data(spark, 70, fallback=True)
     assert rows_of(quotes) == rows_of(synthetic.market_data(spark, 70, fallback=True))
-    assert set(rows_of(quotes, "trading_zone", "source")) == {(zone, "fallback_generator") for zone in synthetic.FALLBACK_ZONES}
+    assert set(values_of(quotes, "trading_zone")) == synthetic.FALLBACK_ZONES.keys()
+    assert set(values_of(quotes, "source")) == {"fallback_generator"}
     assert all(25 <= price <= 55 for price in values_of(quotes, "price_eur_mwh"))

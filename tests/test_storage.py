@@ -51,7 +51,8 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(table):
 
 
 def test_a_write_that_fails_leaves_the_old_rows(spark, table):
-    failing = spark.range(0, 100, 1, 4).selectExpr("int(IF(id = 99, raise_error('lost'), id)) AS id", "localtimestamp() AS at")
+    last_row_fails = "int(IF(id = 99, raise_error('lost'), id)) AS id"
+    failing = spark.range(0, 100, 1, 4).selectExpr(last_row_fails, "localtimestamp() AS at")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert values_of(table.read(), "id") == [1, 2, 3, 4]

@@ -12,15 +12,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_sources
-from tests.support import (
-    NOON,
-    assert_as_stated,
-    deliver,
-    frame,
-    rows_of,
-    stopping_before_publication,
-    values_of,
-)
+from tests.support import NOON, assert_as_stated, deliver, frame, rows_of, stopping_before_publication, values_of
 from wattshed.jobs import JOBS
 from wattshed.plans.feeds import MARKET, RIVER
 from wattshed.sources.tables import MESSAGES, READINGS, RIVER_FLOW, read_source
@@ -93,7 +85,8 @@ def test_each_batch_of_messages_is_logged_once_per_topic(warehouse, arriving):
 
 
 def assert_one_source_row_per_key(feed, result, source) -> None:
-    kept, candidates = rows_of(result), {row for row in rows_of(source, *result.columns) if None not in row[: len(feed.key)]}
+    kept = rows_of(result)
+    candidates = {row for row in rows_of(source, *result.columns) if None not in row[: len(feed.key)]}
     assert set(kept) <= candidates
     assert [row[: len(feed.key)] for row in kept] == sorted({row[: len(feed.key)] for row in candidates})
 
@@ -191,7 +184,8 @@ def test_a_topic_is_onboarded_by_configuration(spark, warehouse, tmp_path, parti
     config = {"topic": "cellar", "table": "cellar", "layer": "ods", "partitioning": partitioning}
     sensor_stream_ingest(spark, str(tmp_path), warehouse=warehouse, config=config)
     assert list(warehouse.find("ods.cellar").partitions()) == [partition]
-    assert rows_of(warehouse.find("quarantine.cellar_messages").read(), "payload", "reason") == [("{", "not_json_object")]
+    refused = warehouse.find("quarantine.cellar_messages").read()
+    assert rows_of(refused, "payload", "reason") == [("{", "not_json_object")]
 
 
 @pytest.mark.parametrize(

@@ -18,7 +18,7 @@ from wattshed.functions.sql import label, named
 from wattshed.functions.times import day_of
 from wattshed.operators.joins import lookup_join
 from wattshed.plans.detail import BY_HOUR, Detail
-from wattshed.session import materialize
+from wattshed.storage.scratch import materialize
 
 # Each feature with its hourly value and the smallest spread it is given, about a meter's resolution.
 FEATURES = {

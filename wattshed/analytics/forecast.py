@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import literal, named
 from wattshed.operators.joins import lookup_join
 from wattshed.plans.detail import BY_HOUR, NO_COUNTER_OVERFLOW, Detail
-from wattshed.session import materialize
 from wattshed.storage import Layout, Warehouse
+from wattshed.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

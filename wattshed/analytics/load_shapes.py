@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.plans.detail import NO_COUNTER_OVERFLOW, Detail
-from wattshed.session import cached, concurrently, materialize
+from wattshed.session import cached, concurrently
+from wattshed.storage.scratch import materialize
 
 CLUSTERS = 5
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import named
 from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
 from wattshed.plans.ods import load_valid_readings
-from wattshed.session import materialize
+from wattshed.storage.scratch import materialize
 
 MAX_PASSES = 10
 

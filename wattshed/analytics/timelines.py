@@ -3,27 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.functions.sql import named, present
-from wattshed.functions.times import period_key
+from wattshed.functions.times import day_of, period_key, time_slice
+from wattshed.operators.joins import lookup_join
 from wattshed.operators.sequences import flagged_runs, gaps, with_version_at_time
 from wattshed.plans.detail import VOLTAGE_ANOMALY
 from wattshed.plans.ods import load_valid_readings
 from wattshed.sources.tables import DEVICE_UPDATES, READINGS, read_source
+from wattshed.storage.scratch import materialize
 
 # Meters report at least this often while they are online.
 LONGEST_REPORTING_SECONDS = 3_600
 
 
 def voltage_episodes(readings: DataFrame, max_pause_seconds: int = LONGEST_REPORTING_SECONDS) -> DataFrame:
-    """Each device's series of anomalous moments; a normal moment or a longer pause ends one."""
+    """Each device's series of anomalous moments; a normal moment or a longer pause ends one.
+
+    If time is cut into spans as long as that pause, an episode can't skip a span. So only the spans in which
+    a device had an anomaly are looked at more closely.
+    """
+    spanned = readings.withColumn("span", time_slice("timestamp", max_pause_seconds))
+    troubled = materialize(spanned.where(VOLTAGE_ANOMALY).select("device_id", "span").distinct())
+    nearby = lookup_join(spanned, troubled, ["device_id", "span"])
     per_moment = {
         "anomalous": f"bool_or({VOLTAGE_ANOMALY})",
         "min_voltage": "min(voltage)",
         "max_voltage": "max(voltage)",
     }
     runs = flagged_runs(
-        readings.groupBy("device_id", "timestamp").agg(*named(per_moment)),
+        nearby.groupBy("device_id", "timestamp").agg(*named(per_moment)),
         ["device_id"],
         "timestamp",
         "anomalous",
@@ -34,18 +44,25 @@ def voltage_episodes(readings: DataFrame, max_pause_seconds: int = LONGEST_REPOR
 
 
 def consumption_by_status(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Readings and energy per device, month and the status that the catalogue gave it at that moment."""
-    moments = readings.groupBy("device_id", "timestamp").agg(
-        *named({"readings": "count(*)", "energy_kwh": "sum(energy_kwh)"})
-    )
+    """Readings and energy per device, month and the status that the catalogue gave it at that moment.
+
+    On a day without an update all of a device's readings have one status, so they are looked up as one.
+    """
     statuses = (
         updates.where(present("device_id", "updated_at"))
         .groupBy("device_id", "updated_at")
         .agg(*named({"status": "coalesce(min(status), 'unknown')"}))
     )
+    update_days = statuses.select("device_id", day_of("updated_at").alias("date"), F.lit(True).alias("was_updated"))
+    dated = readings.select("device_id", "timestamp", "energy_kwh", day_of("timestamp").alias("date"))
+    moments = (
+        lookup_join(dated, update_days.distinct(), ["device_id", "date"], "left")
+        .groupBy("device_id", "date", F.expr("IF(was_updated, timestamp, NULL) AS own_time"))
+        .agg(*named({"timestamp": "min(timestamp)", "readings": "count(*)", "energy_kwh": "sum(energy_kwh)"}))
+    )
     keys = {"month": period_key("timestamp"), "status_at_reading": "coalesce(version.status, 'unregistered')"}
     return (
-        with_version_at_time(moments, statuses, ["device_id"], "timestamp", "updated_at")
+        with_version_at_time(materialize(moments), statuses, ["device_id"], "timestamp", "updated_at")
         .groupBy("device_id", *named(keys))
         .agg(*named({"readings": "sum(readings)", "total_energy_kwh": "sum(energy_kwh)"}))
     )

@@ -21,6 +21,7 @@ from wattshed.jobs import JOBS
 from wattshed.maintenance.migration import Change, parse_change
 from wattshed.session import build_session
 from wattshed.storage import Warehouse
+from wattshed.storage.scratch import scratch_scope
 from wattshed.streaming.runner import StreamOptions
 
 _HELP = {
@@ -114,9 +115,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     values = {**vars(arguments), "spark": spark}
     if values.get("warehouse"):
         values["warehouse"] = Warehouse(spark, values["warehouse"])
-    result = arguments.function(**{name: values[name] for name in inspect.signature(arguments.function).parameters})
-
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    elif arguments.show:
-        result.show(arguments.show, truncate=False)
+    parameters = inspect.signature(arguments.function).parameters
+
+    with scratch_scope():
+        result = arguments.function(**{name: values[name] for name in parameters})
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        elif arguments.show:
+            result.show(arguments.show, truncate=False)

@@ -21,7 +21,7 @@ from wattshed.incremental.strategies import (
 from wattshed.operators.compare import keyed_diff
 from wattshed.operators.dedup import first_per_key, newest_first
 from wattshed.plans.raw import DEVICES_LAYOUT
-from wattshed.sources.tables import DEVICE_UPDATES, DEVICES, read_source
+from wattshed.sources.tables import DEVICES, DEVICE_UPDATES, read_source
 from wattshed.storage import Table, Warehouse
 
 # The attributes that are tracked over time, in the order that settles updates of the same moment.
@@ -29,8 +29,8 @@ TRACKED = ("status", "location_id", "power_rating_max", "last_maintenance_date",
 
 # The attributes that the saved register and the catalogue have in common.
 COMPARED = (
-    "device_name location_id manufacturer model installation_date last_maintenance_date status"
-).split()
+    "device_name", "location_id", "manufacturer", "model", "installation_date", "last_maintenance_date", "status",
+)
 
 _SHOWN = ("device_name", "location_id", "power_rating_max", "status", "last_maintenance_date")
 
@@ -65,8 +65,8 @@ def register_diff(register: DataFrame, updates: DataFrame) -> DataFrame:
         [newest_first("updated_at"), *COMPARED],
     )
     return keyed_diff(saved, current, ["device_id"], COMPARED).selectExpr(
-        *("device_id", "change_type", "changed_columns"),
-        *("saved.status AS saved_status", "current.status AS current_status"),
+        "device_id", "change_type", "changed_columns",
+        "saved.status AS saved_status", "current.status AS current_status",
     )
 
 

@@ -18,8 +18,8 @@ from wattshed.sources.tables import MARKET_DATA, RIVER_FLOW, WEATHER, read_sourc
 from wattshed.storage import Layout, Table, Warehouse
 
 _WEATHER_VALUES = (
-    "location_id timestamp temperature_c humidity_percent wind_speed_mps precipitation_mm"
-).split()
+    "location_id", "timestamp", "temperature_c", "humidity_percent", "wind_speed_mps", "precipitation_mm",
+)
 _BY_TIME = Layout.monthly("timestamp", "timestamp")
 
 

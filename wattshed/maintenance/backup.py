@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -83,41 +84,14 @@ class BackupStore:
             raise ValueError("At least one backup must be kept.")
         name = taken_at.strftime(NAME_FORMAT)
         backup = Warehouse(self._spark, self._files.new_path(self._root, f"{name}."))
-
-        def copy(original: Original) -> tuple:
-            rows, layout, batches = original.contents
-            table = backup.table(original.layer, original.name, layout)
-            source, copied = together(
-                self._spark, lambda: fingerprint(rows), lambda: fingerprint(table.replace(rows, batches).read())
-            )
-            if copied != source:
-                raise BackupError(f"The copy of {table} is {copied}, but its source is {source}.")
-            return original.name, name, source.rows, copied.rows, True
-
-        copies = concurrently(self._spark, copy, originals)
+        counts = concurrently(self._spark, partial(_verified_copy, backup), originals)
         kept = self._register(name, backup.root, keep)
-        return literal_frame(self._spark, [(*row, len(kept), kept[0]) for row in copies], _BACKUP_REPORT)
+        report = [(original.name, name, *rows, True, len(kept), kept[0]) for original, rows in zip(originals, counts)]
+        return literal_frame(self._spark, report, _BACKUP_REPORT)
 
     def restore(self, warehouse: Warehouse, name: str | None = None, force: bool = False) -> DataFrame:
         """Restore the tables that are lost or differ from the backup, or all if ``force``. One row each."""
-
-        def restore_table(saved: Table) -> tuple:
-            saved_rows, layout, batches = saved.contents()
-            live = warehouse.table(saved.layer, saved.name, layout)
-            live_rows = _readable_rows(live)
-            if live_rows is None:
-                count = saved_rows.count()
-                counts, differs = (count, 0, count, 0), True
-            else:
-                expected, actual = concurrently(self._spark, fingerprint, [saved_rows, live_rows])
-                differs = expected != actual
-                difference = row_difference(saved_rows, live_rows) if differs else RowDifference(0, 0)
-                counts = (expected.rows, actual.rows, *difference)
-            if differs or force:
-                live.replace(saved_rows, batches).sweep()
-            return saved.name, *counts, differs or force, live.read().count()
-
-        report = concurrently(self._spark, restore_table, self.open(name).tables())
+        report = concurrently(self._spark, partial(_restore_table, warehouse, force=force), self.open(name).tables())
         return literal_frame(self._spark, report, _RESTORE_REPORT)
 
     def unused_folders(self) -> list[str]:
@@ -140,6 +114,43 @@ class BackupStore:
         return list(kept)
 
 
+def _verified_copy(backup: Warehouse, original: Original) -> tuple[int, int]:
+    """Copy a table into the backup, and return the numbers of rows of the original and of the copy."""
+    table = backup.table(original.layer, original.name)
+    source, copied = together(
+        backup.spark,
+        lambda: fingerprint(original.contents.rows),
+        lambda: fingerprint(table.set_contents(original.contents).read()),
+    )
+    if copied != source:
+        raise BackupError(f"The copy of {table} is {copied}, but its source is {source}.")
+    return source.rows, copied.rows
+
+
+def _restore_table(warehouse: Warehouse, saved: Table, force: bool) -> tuple:
+    """Compare a live table with its copy and restore it if need be. Returns its row of the report.
+
+    Checksums find the partitions that differ. Only those are compared row by row and written again.
+    """
+    live, layout = warehouse.table(saved.layer, saved.name), saved.layout
+    saved_rows, live_rows = saved.read(), _readable_rows(live)
+    if live_rows is None or (live_rows.dtypes, live.layout) != (saved_rows.dtypes, layout):
+        counts = saved_rows.count(), 0 if live_rows is None else live_rows.count()
+        difference = counts if live_rows is None else row_difference(saved_rows, live_rows)
+        live.set_contents(saved.contents()).sweep()
+        return saved.name, *counts, *difference, True, live.read().count()
+
+    by_partition = partial(fingerprint, section=layout.partition_value())
+    expected, actual = concurrently(warehouse.spark, by_partition, [saved_rows, live_rows])
+    changed = expected.differing_sections(actual)
+    difference = row_difference(saved.read(changed), live.read(changed)) if changed else RowDifference(0, 0)
+    if force:
+        live.set_contents(saved.contents()).sweep()
+    elif changed:
+        live.set_contents(saved.contents(changed), kept=actual.sections.keys() - changed).sweep()
+    return saved.name, expected.rows, actual.rows, *difference, force or bool(changed), live.read().count()
+
+
 def _readable_rows(table: Table) -> DataFrame | None:
     """The table's rows, or None if it was dropped or has lost a folder."""
     try:

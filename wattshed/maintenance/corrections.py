@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ DEAD_READINGS = "voltage < 180 OR energy_kwh <= 0"
 
 # Some gateways send the power factor as a percentage.
 SENT_AS_PERCENTAGE = "power_factor BETWEEN 50 AND 100"
-PERCENTAGE_CORRECTION = MappingProxyType({"power_factor": "power_factor / 100", "raw_data": "'corrected'"})
+PERCENTAGE_CORRECTION = {"power_factor": "power_factor / 100", "raw_data": "'corrected'"}
 
 
 def delete_where(table: Table, condition: str) -> set[Partition]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import quote
 from wattshed.sources.history import landed_table, store_history
 from wattshed.sources.tables import READINGS
-from wattshed.storage import Batch, Layout, Table, Warehouse
+from wattshed.storage import Batch, Contents, Layout, Table, Warehouse
 
 
 def _position(rows: DataFrame, column: str) -> int:
@@ -125,7 +125,7 @@ def migrate(warehouse: Warehouse, table: Table, changes: Sequence[Change]) -> Ta
     else:
         migration = Batch(f"migration of {table}", table.version())
         if not target.exists():
-            target.replace(rows, [*batches, migration])
+            target.set_contents(Contents(rows, layout, [*batches, migration]))
         elif not target.has_taken(migration):
             raise ValueError(f"{target} exists already.")
         table.drop()

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
-from wattshed.session import materialize
 from wattshed.sources.history import store_history
 from wattshed.sources.tables import READINGS
 from wattshed.storage import Table, Warehouse
+from wattshed.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

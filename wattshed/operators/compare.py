@@ -5,18 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import label, literal, quote
 
 
 class Fingerprint(NamedTuple):
-    """Equal for tables with the same columns, types and rows, in any order and with their repeats."""
+    """Equal for tables with the same columns, types and rows, in any order and with their repeats.
+
+    ``sections`` holds the number of rows and the checksum of each section, such as a month.
+    """
 
     columns: list[tuple[str, str]]
-    rows: int
-    checksum: int
+    sections: dict[int | None, tuple[int, int]]
+
+    @property
+    def rows(self) -> int:
+        return sum(count for count, _ in self.sections.values())
+
+    def differing_sections(self, other: Fingerprint) -> set[int | None]:
+        return {section for section, _ in self.sections.items() ^ other.sections.items()}
 
 
 class RowDifference(NamedTuple):
@@ -31,12 +40,11 @@ def row_hash(columns: Sequence[str]) -> str:
     return "xxhash64(" + ", ".join(f"{quote(name)} IS NULL, {quote(name)}" for name in columns) + ")"
 
 
-def fingerprint(rows: DataFrame) -> Fingerprint:
-    """Summarise a table in one scan, without shuffling its rows."""
-    count, checksum = rows.selectExpr(
-        "count(*)", f"coalesce(sum(CAST({row_hash(rows.columns)} AS DECIMAL(28, 0))), 0)"
-    ).first()
-    return Fingerprint(rows.dtypes, count, int(checksum))
+def fingerprint(rows: DataFrame, section: Column | None = None) -> Fingerprint:
+    """Summarise a table in one scan, without shuffling its rows; ``section`` must have few values."""
+    checksum = F.expr(f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(28, 0)))")
+    sums = rows.groupBy(F.lit(None) if section is None else section).agg(F.count("*"), checksum)
+    return Fingerprint(rows.dtypes, {key: (count, int(total)) for key, count, total in sums.collect()})
 
 
 def row_difference(expected: DataFrame, actual: DataFrame) -> RowDifference:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.session import fits_broadcast, materialize, shuffle_partitions
+from wattshed.session import fits_broadcast, shuffle_partitions
+from wattshed.storage.scratch import materialize
 
 # The most rows of one key that a single task is asked to handle.
 MAX_ROWS_IN_TASK = 250_000

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
-from wattshed.session import materialize
+from wattshed.storage.scratch import materialize
 
 _HISTOGRAM_BINS = 4096
 

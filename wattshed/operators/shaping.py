@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal
+from wattshed.session import estimated_bytes
 
 _SPINE_STEPS = ("day", "week", "month", "year")
+_MIN_BYTES_PER_TASK = 64 * 1024
+_USUAL_ROW_GROUP_BYTES = 16 * 1024**2
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +45,17 @@ def with_computed_once(rows: DataFrame, name: str, expression: str | Column) ->
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Prepare ``rows`` for costly work on each, such as parsing.
+
+    Spark can't split a Parquet row group, so a small input would leave most cores idle. A large one has
+    enough splits and is not shuffled.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _USUAL_ROW_GROUP_BYTES else rows
+
+
 def top_ranked(rows: DataFrame, count: int, order: Sequence[Column], name: str = "rank_no") -> DataFrame:
     """The first ``count`` rows by ``order``, numbered from 1 in a new first column.
 

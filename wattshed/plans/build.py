@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
@@ -20,7 +21,7 @@ from wattshed.plans.models import Model, Project, standard_models
 from wattshed.quality.assertions import load_assertions, run_and_store
 from wattshed.quality.checks import load_checks, run_checks
 from wattshed.quality.log import append_to_log
-from wattshed.session import concurrently, literal_frame
+from wattshed.session import action_pool, concurrently, literal_frame
 from wattshed.sources.tables import read_source, schema_mismatches
 from wattshed.storage import Warehouse
 
@@ -69,12 +70,15 @@ def check_sources(warehouse: Warehouse, data_dir: str, names: Sequence[str], as_
 
 
 def run_models(project: Project, models: Sequence[Model], failed_sources: Sequence[Outcome] = ()) -> list[Outcome]:
-    """Store ``models``, independent ones at the same time, skipping those downstream of a failure."""
-    outcomes = {outcome.model: outcome for outcome in failed_sources}
+    """Store each of ``models`` as soon as its inputs are stored, skipping those downstream of a failure."""
+    unusable = {outcome.model for outcome in failed_sources}
+    runs: dict[str, Future[Outcome]] = {}
+
+    def is_usable(name: str) -> bool:
+        return runs[name].result().status == "success" if name in runs else name not in unusable
 
     def run(model: Model) -> Outcome:
-        blocked = [name for name in model.inputs if name in outcomes and outcomes[name].status != "success"]
-        if blocked:
+        if blocked := [name for name in model.inputs if not is_usable(name)]:
             return Outcome(model.name, "skipped", message=f"needs {', '.join(blocked)}")
         started = time.monotonic()
         try:
@@ -86,11 +90,10 @@ def run_models(project: Project, models: Sequence[Model], failed_sources: Sequen
 
     selected = {model.name: model for model in models}
     order = TopologicalSorter({name: selected.keys() & model.inputs for name, model in selected.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        outcomes.update(zip(ready, concurrently(project.warehouse.spark, run, map(selected.get, ready))))
-        order.done(*ready)
-    return list(outcomes.values())
+    with action_pool(project.warehouse.spark) as submit:
+        for name in order.static_order():
+            runs[name] = submit(run, selected[name])
+    return [*failed_sources, *(finished.result() for finished in runs.values())]
 
 
 def record_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome], as_of: datetime) -> None:

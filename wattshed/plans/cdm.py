@@ -70,9 +70,9 @@ def daily_consumption(detail: Detail | StoredDetail) -> DataFrame:
         "season": season("date"),
     }
     return days.select(
-        *("date", "device_id", "location_id", *_DEVICE, *_PLACE),
-        *(*named(energy), "min_energy_kwh", "max_energy_kwh"),
-        *("avg_voltage", "avg_current", "avg_power_factor", "avg_temperature", "avg_humidity"),
+        "date", "device_id", "location_id", *_DEVICE, *_PLACE,
+        *named(energy), "min_energy_kwh", "max_energy_kwh",
+        "avg_voltage", "avg_current", "avg_power_factor", "avg_temperature", "avg_humidity",
         *_event_columns("count"),
         *named(calendar),
     )
@@ -110,11 +110,11 @@ def device_performance(detail: Detail | StoredDetail) -> DataFrame:
         "voltage_stability_rating": rate_at_most("voltage_anomaly_percent", VOLTAGE_ANOMALY_CEILINGS, "poor"),
     }
     return devices.select(
-        *("device_id", *_DEVICE, "model", "location_id", *_PLACE),
+        "device_id", *_DEVICE, "model", "location_id", *_PLACE,
         *named(totals),
-        *("avg_power_factor", "avg_voltage", "avg_current", "avg_temperature", "avg_humidity"),
+        "avg_power_factor", "avg_voltage", "avg_current", "avg_temperature", "avg_humidity",
         *_event_columns("events"),
-        *("first_measurement", "last_measurement", "measurement_period_days"),
+        "first_measurement", "last_measurement", "measurement_period_days",
         *named(daily_rates),
     ).withColumns(ratings)
 

@@ -20,8 +20,9 @@ from wattshed.functions.times import bucket_start, iso_weekday, month_start
 from wattshed.operators.joins import lookup_join
 from wattshed.plans.ods import load_valid_devices, load_valid_locations, load_valid_readings
 from wattshed.plans.raw import READINGS_LAYOUT
-from wattshed.session import fits_broadcast, materialize
+from wattshed.session import fits_broadcast
 from wattshed.storage import Warehouse
+from wattshed.storage.scratch import materialize
 
 # The fixed limits beyond which a plausible reading is an anomaly.
 HIGH_CONSUMPTION_KWH = 200
@@ -42,17 +43,20 @@ _IDS = ("device_id", "location_id")
 _STANDARD_SUMS = {"readings": "1L", "sum_kwh": "energy_kwh"}
 
 DEVICE_ATTRIBUTES = (
-    "device_name device_type device_category manufacturer model device_status device_maintenance_status"
-).split()
+    "device_name", "device_type", "device_category", "manufacturer", "model",
+    "device_status", "device_maintenance_status",
+)
 LOCATION_ATTRIBUTES = (
-    "location_name region city country location_type region_category timezone_offset_hours"
-).split()
-_MEASUREMENT_COLUMNS = """
-    device_id location_id timestamp energy_kwh energy_wh voltage current_amp power_factor actual_power_factor
-    apparent_power_va calculated_power_w temperature humidity temperature_status humidity_status
-    consumption_anomaly voltage_anomaly""".split()
-_TIME_AND_LOAD_COLUMNS = "hour_start day_start month_start day_of_week hour_of_day inserted_at source".split()
-DETAIL_COLUMNS = [*_MEASUREMENT_COLUMNS, *DEVICE_ATTRIBUTES, *LOCATION_ATTRIBUTES, *_TIME_AND_LOAD_COLUMNS]
+    "location_name", "region", "city", "country", "location_type", "region_category", "timezone_offset_hours",
+)
+DETAIL_COLUMNS = (
+    "device_id", "location_id", "timestamp", "energy_kwh", "energy_wh", "voltage", "current_amp", "power_factor",
+    "actual_power_factor", "apparent_power_va", "calculated_power_w", "temperature", "humidity",
+    "temperature_status", "humidity_status", "consumption_anomaly", "voltage_anomaly",
+    *DEVICE_ATTRIBUTES,
+    *LOCATION_ATTRIBUTES,
+    "hour_start", "day_start", "month_start", "day_of_week", "hour_of_day", "inserted_at", "source",
+)
 
 
 def with_measures_and_flags(readings: DataFrame) -> DataFrame:

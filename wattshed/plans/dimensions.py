@@ -12,10 +12,10 @@ from wattshed.functions.sql import label, literal, named, present
 from wattshed.operators.joins import lookup_join
 from wattshed.plans.ods import LOCATION_TYPES
 from wattshed.plans.raw import DEVICES_LAYOUT, LOCATIONS_LAYOUT
-from wattshed.session import materialize
 from wattshed.sources.csv_files import good_records
 from wattshed.sources.tables import CSV_LINES, read_source
 from wattshed.storage import Warehouse
+from wattshed.storage.scratch import materialize
 
 
 def last_uploaded(records: DataFrame, key: str) -> DataFrame:

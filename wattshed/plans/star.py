@@ -84,12 +84,12 @@ def hourly_fact(detail: Detail | StoredDetail) -> DataFrame:
         *keys,
         rate_at_most("hour_key", TIME_PERIODS, "evening").alias("time_period"),
         season("date_key").alias("season"),
-        *("measurement_count", "avg_consumption", "total_consumption", "max_consumption", "min_consumption"),
-        *("avg_voltage", "avg_current", "avg_power_factor"),
-        *("avg_apparent_power", "avg_real_power", "avg_reactive_power"),
+        "measurement_count", "avg_consumption", "total_consumption", "max_consumption", "min_consumption",
+        "avg_voltage", "avg_current", "avg_power_factor",
+        "avg_apparent_power", "avg_real_power", "avg_reactive_power",
         (F.col("avg_consumption") / HIGH_CONSUMPTION_KWH).alias("avg_normalized_consumption"),
-        *("consumption_stddev", "consumption_95th_percentile"),
-        *("first_measurement_time", "last_measurement_time"),
+        "consumption_stddev", "consumption_95th_percentile",
+        "first_measurement_time", "last_measurement_time",
     )
 
 

@@ -12,9 +12,9 @@ from wattshed.functions.sql import literal, named
 from wattshed.functions.times import month_or_zero, period_key
 from wattshed.plans.ods import FAILS_GATE, PASSES_GATE, rejected_readings
 from wattshed.plans.raw import READINGS_LAYOUT
-from wattshed.session import materialize
 from wattshed.sources.tables import READINGS, read_source
 from wattshed.storage import Table, Warehouse
+from wattshed.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def publish_decisions(months: DataFrame, environments: Sequence[str]) -> DataFra
         for name in dict.fromkeys(environments)
     )
     return months.selectExpr("*", f"explode(map({limits})) AS (environment, threshold)").selectExpr(
-        *("environment", "month", "threshold", "total_rows", "failed_rows"),
+        "environment", "month", "threshold", "total_rows", "failed_rows",
         "failed_rows / total_rows AS failure_share",
         "failure_share <= threshold AS published",
         "IF(published, total_rows - failed_rows, 0) AS published_rows",

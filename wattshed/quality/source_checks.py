@@ -15,8 +15,8 @@ from wattshed.quality import checks
 from wattshed.quality.checks import DEFAULT_TOLERANCE_PCT, Check, run_checks, tables_needed
 from wattshed.session import literal_frame
 from wattshed.sources.tables import (
-    DEVICE_UPDATES,
     DEVICES,
+    DEVICE_UPDATES,
     JOB_RUNS,
     LANDING_LAYERS,
     LOCATIONS,
@@ -207,8 +207,8 @@ def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_format_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check ids, time zones, gateway notes and dates held as text against their formats."""
     return _run(spark, data_dir, FORMATS).select(
-        *("table_name", "column_name"),
-        *("total_rows", "valid_rows", "invalid_rows", "unknown_rows", "error_pct", "result"),
+        "table_name", "column_name",
+        "total_rows", "valid_rows", "invalid_rows", "unknown_rows", "error_pct", "result",
     )
 
 
@@ -220,7 +220,7 @@ def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     results = _run(spark, data_dir, BUSINESS_RULES).withColumnRenamed("column_name", "rule_name")
     return results.select(
-        *("rule_name", "table_name", "total_rows", "valid_rows", "invalid_rows", "unknown_rows", "error_pct"),
+        "rule_name", "table_name", "total_rows", "valid_rows", "invalid_rows", "unknown_rows", "error_pct",
         *named(verdicts),
     )
 

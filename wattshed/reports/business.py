@@ -58,7 +58,8 @@ def regional_trend(detail: Detail | StoredDetail) -> DataFrame:
 
     The windows run over one row per region and day, so they grow with the calendar only.
     """
-    days = detail.subtotals(BY_DATE, ["region"]).groupBy("region", "date").agg(F.sum("sum_kwh").alias("total_energy_kwh"))
+    parts = detail.subtotals(BY_DATE, ["region"])
+    days = parts.groupBy("region", "date").agg(F.sum("sum_kwh").alias("total_energy_kwh"))
     energy = F.sum("total_energy_kwh")
     by_day = Window.partitionBy("region").orderBy(F.unix_date("date"))
     within_month = Window.partitionBy("region", month_start("date")).orderBy("date")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow
@@ -40,25 +39,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, inside the shared folder named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattshed-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage. The result has no lineage and survives lost executors."""
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them; lost blocks are recomputed."""
@@ -69,10 +49,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``. It starts from the size of the files and ignores filters."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(*frames: DataFrame) -> bool:
-    """Whether Spark's size estimate of each of ``frames`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether each of ``frames`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frames[0].sparkSession._jconf.autoBroadcastJoinThreshold()
-    return all(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit for rows in frames)
+    return all(estimated_bytes(rows) <= limit for rows in frames)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -87,13 +72,20 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def action_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that submits Spark actions to run side by side, and wait for all of them at the end."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        yield lambda action, *items: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *items)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark actions together, so that one's tail doesn't leave the cluster idle.
+    """Run independent Spark actions together, so that one's tail doesn't leave the cluster idle.
 
     Results keep the order of ``items``. The first failure is raised once all actions have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with action_pool(spark) as submit:
+        futures = [submit(action, item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.functions.json import json_object, json_text
 from wattshed.functions.sql import label, let, literal
 from wattshed.functions.text import plain_value
-from wattshed.operators.shaping import with_computed_once
-from wattshed.session import cached, together
+from wattshed.operators.shaping import spread_over_cores, with_computed_once
+from wattshed.session import cached
 from wattshed.sources.tables import PRICE_RESPONSES, read_source
 from wattshed.storage import Layout, Warehouse
 
@@ -36,7 +36,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     elements = f"transform({json_object('body', _BODY_SCHEMA)}.data, e -> try_cast(e AS {_ELEMENT_SCHEMA}))"
     quote = f"named_struct('price', {_amount('e.price')}, 'volume', {_amount('e.volume')})"
-    parsed = with_computed_once(responses, "items", f"transform({elements}, e -> IF(e IS NULL, NULL, {quote}))")
+    items = f"transform({elements}, e -> IF(e IS NULL, NULL, {quote}))"
+    parsed = with_computed_once(spread_over_cores(responses), "items", items)
     usable = "transform(items, item -> item.price IS NOT NULL AND item.volume IS NOT NULL)"
     return parsed.selectExpr(
         "* EXCEPT (body, items)",
@@ -74,11 +75,8 @@ def market_api_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse
     quotes = warehouse.table("ods", "market_api_quotes", Layout(sort_by=("timestamp", "trading_zone")))
     problems = warehouse.table("quarantine", "price_responses")
     with cached(parse_responses(read_source(spark, data_dir, PRICE_RESPONSES))) as parsed:
-        together(
-            spark,
-            lambda: quotes.replace(market_rows(parsed)),
-            lambda: problems.replace(incomplete_responses(parsed)),
-        )
+        quotes.replace(market_rows(parsed))
+        problems.replace(incomplete_responses(parsed))
     if incomplete := problems.read().count():
         log.warning("%d price responses were unreadable or ended early; see %s", incomplete, problems)
     return quotes.read()

@@ -41,6 +41,10 @@ class Layout:
     bloom_filters: Sequence[str] = ()
     rebalance: bool = False
 
+    @classmethod
+    def from_json(cls, saved: dict) -> Layout:
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()})
+
     @classmethod
     def monthly(cls, time_column: str, *sort_by: str, **options) -> Layout:
         """One folder per month of ``time_column``, with files ordered by ``sort_by``."""
@@ -52,9 +56,9 @@ class Layout:
         return self.partition_by if self.time_column else None
 
     def partition_value(self) -> Column:
-        """The partition that a row belongs to."""
+        """The partition that a row belongs to; null if the table has none."""
         if self.time_column is None:
-            return F.col(self.partition_by)
+            return F.col(self.partition_by) if self.partition_by else F.lit(None)
         return F.coalesce(period_key(quote(self.time_column), self.partition_by), F.lit(self.undated))
 
     def arrange(self, rows: DataFrame) -> DataFrame:

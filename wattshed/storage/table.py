@@ -61,7 +61,7 @@ class _Manifest:
 
     @classmethod
     def from_json(cls, saved: dict) -> _Manifest:
-        schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
+        schema, layout = StructType.fromJson(saved["schema"]), Layout.from_json(saved["layout"])
         return cls(saved["folder"], schema, layout, saved["parts"], [Batch(*batch) for batch in saved["batches"]])
 
     def to_json(self) -> dict:
@@ -139,17 +139,21 @@ class Table:
             .drop(period)
         )
 
-    def contents(self) -> Contents:
-        """The table as it is at this moment."""
+    def contents(self, partitions: Collection[Partition] | None = None) -> Contents:
+        """The table, or some of its ``partitions``, as it is at this moment."""
         manifest = self._stored()
-        return Contents(self._read(manifest, manifest.parts), manifest.layout, manifest.batches)
+        return Contents(self._read(manifest, manifest.parts_of(partitions)), manifest.layout, manifest.batches)
 
-    def replace(self, rows: DataFrame, batches: Sequence[Batch] | None = None) -> Table:
-        """Make ``rows`` the whole content and schema; ``batches``, if given, are the deliveries that they hold."""
+    def replace(self, rows: DataFrame) -> Table:
+        """Make ``rows`` the table's whole content and schema, in the declared layout if there is one."""
         start = self._stored_or_new()
-        start = replace(start, layout=self._declared_layout or start.layout)
-        written = self._write(start if batches is None else replace(start, batches=batches), rows)
-        self._publish(lambda _: written)
+        return self.set_contents(Contents(rows, self._declared_layout or start.layout, start.batches))
+
+    def set_contents(self, contents: Contents, kept: Collection[Partition] = ()) -> Table:
+        """Make the table hold ``contents`` and nothing else but its partitions that are ``kept``."""
+        start = replace(self._stored_or_new(), layout=contents.layout, batches=contents.batches)
+        written = self._write(start, contents.rows)
+        self._publish(lambda _: replace(written, parts=[*start.parts_of(kept), *written.parts]))
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None, *, widen: bool = False) -> Table:

@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.session import scratch_path
 from wattshed.storage.files import Document, Files
 from wattshed.storage.layout import Layout
+from wattshed.storage.scratch import scratch_path
 from wattshed.storage.table import MissingTableError, Table
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")

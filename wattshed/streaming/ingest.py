@@ -4,27 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.times import period_key
+from wattshed.operators.shaping import spread_over_cores
 from wattshed.session import cached, together
 from wattshed.storage import Batch, Layout, Table, Warehouse
 from wattshed.streaming.runner import AT_ONCE, StreamOptions, run_stream, stream_messages
-from wattshed.streaming.topics import (
-    MARKET_TOPIC,
-    MESSAGE_COLUMNS,
-    SENSOR_CONFIG,
-    TopicSpec,
-    judge_messages,
-    parse_messages,
-)
+from wattshed.streaming.topics import MARKET_TOPIC, SENSOR_CONFIG, TopicSpec, judge_messages, parse_messages
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_LAYOUT = Layout.monthly("received_at", "topic", "partition_no", "message_offset")
+QUARANTINE_LAYOUT = Layout.monthly("received_at", "topic", "partition_no", "message_offset", rebalance=True)
 
 
 def ingest_topic(
@@ -34,18 +27,15 @@ def ingest_topic(
     target = warehouse.table(spec.layer, spec.table, spec.layout)
     quarantine = warehouse.table("quarantine", f"{spec.table}_messages", QUARANTINE_LAYOUT)
     is_good = F.col("reason").isNull()
-    judged = parse_messages(messages, spec).withColumn("payload", F.when(~is_good, F.col("payload")))
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
-        with cached(rows):
-            loaded = rows.where(is_good).select("partition_no", "message_offset", "record.*", "received_at")
-            together(
-                warehouse.spark,
-                lambda: target.append(loaded, batch, widen=True),
-                lambda: quarantine.append(rows.where(~is_good).drop("record"), batch),
-            )
-
-    run_stream(warehouse, f"ingest_{spec.layer}_{spec.table}", judged, store, options)
+        parsed = parse_messages(spread_over_cores(rows), spec)
+        with cached(parsed.withColumn("payload", F.when(~is_good, F.col("payload")))) as judged:
+            loaded = judged.where(is_good).select("partition_no", "message_offset", "record.*", "received_at")
+            target.append(loaded, batch, widen=True)
+            quarantine.append(judged.where(~is_good).drop("record"), batch)
+
+    run_stream(warehouse, f"ingest_{spec.layer}_{spec.table}", messages, store, options)
     return target
 
 
@@ -67,11 +57,11 @@ def river_flow_stream_ingest(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    config: Mapping = MappingProxyType({}),
+    config: Mapping | None = None,
     options: StreamOptions = AT_ONCE,
 ) -> DataFrame:
     """Load river telemetry messages into ``raw.river_flow``; ``config`` overrides any of these defaults."""
-    return _load_topic(warehouse or Warehouse.scratch(spark), data_dir, TopicSpec.from_config(config), options)
+    return _load_topic(warehouse or Warehouse.scratch(spark), data_dir, TopicSpec.from_config(config or {}), options)
 
 
 def market_data_stream_ingest(
@@ -86,11 +76,11 @@ def sensor_stream_ingest(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    config: Mapping = MappingProxyType({}),
+    config: Mapping | None = None,
     options: StreamOptions = AT_ONCE,
 ) -> DataFrame:
     """Load climate sensor messages into ``dds.sensor_readings``, from a run configuration alone."""
-    spec = TopicSpec.from_config({**SENSOR_CONFIG, **config})
+    spec = TopicSpec.from_config({**SENSOR_CONFIG, **(config or {})})
     return _load_topic(warehouse or Warehouse.scratch(spark), data_dir, spec, options)
 
 
@@ -100,7 +90,10 @@ def stream_message_quarantine(
     """Keep every message that no topic load takes, with its reason, so that it can be replayed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     quarantine = warehouse.table("quarantine", "topic_messages", QUARANTINE_LAYOUT)
-    judged = judge_messages(stream_messages(warehouse, data_dir, options))
-    refused = judged.where("reason IS NOT NULL").select(*MESSAGE_COLUMNS, "reason")
-    run_stream(warehouse, "message_quarantine", refused, quarantine.append, options)
+
+    def store(rows: DataFrame, batch: Batch | None) -> None:
+        refused = judge_messages(spread_over_cores(rows)).where("reason IS NOT NULL")
+        quarantine.append(refused.drop("measured_at"), batch)
+
+    run_stream(warehouse, "message_quarantine", stream_messages(warehouse, data_dir, options), store, options)
     return quarantine.read()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import percent, tolerates
 from wattshed.functions.sql import named
-from wattshed.functions.times import bucket_start, seconds_between
+from wattshed.functions.times import bucket_start, whole_seconds
+from wattshed.operators.shaping import spread_over_cores
 from wattshed.quality.checks import DEFAULT_TOLERANCE_PCT
 from wattshed.quality.log import append_to_log
 from wattshed.session import cached, together
@@ -16,12 +17,17 @@ from wattshed.streaming.runner import IN_STEPS, StreamOptions, run_stream, strea
 from wattshed.streaming.topics import judge_messages
 from wattshed.streaming.totals import RunningTotals
 
-_HOURLY_COUNTS = {
-    "total_messages": "count(*)",
-    "bad_messages": "count(reason)",
-    "max_delay_seconds": "max(delay_seconds)",
-    "last_arrival": "max(received_at)",
-}
+
+def hourly_counts(messages: DataFrame) -> DataFrame:
+    """All and bad messages, the longest delay of a good one, and the last arrival, per topic and hour of arrival."""
+    counts = {
+        "total_messages": "count(*)",
+        "bad_messages": "count(reason)",
+        "max_delay_seconds": whole_seconds("max(received_at - measured_at)"),
+        "last_arrival": "max(received_at)",
+    }
+    hours = judge_messages(messages).groupBy("topic", bucket_start("received_at", "hour").alias("hour_start"))
+    return hours.agg(*named(counts))
 
 
 def topic_checks(hours: DataFrame) -> DataFrame:
@@ -64,21 +70,16 @@ def stream_message_quality(
             "result": tolerates("bad_messages", "total_messages", DEFAULT_TOLERANCE_PCT),
         },
     )
-    delay = seconds_between("measured_at", "received_at")
-    judged = judge_messages(stream_messages(warehouse, data_dir, options)).select(
-        *("topic", "received_at", "reason"),
-        *named({"hour_start": bucket_start("received_at", "hour"), "delay_seconds": delay}),
-    )
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
-        with cached(rows.groupBy(*totals.keys).agg(*named(_HOURLY_COUNTS))) as hours:
+        with cached(hourly_counts(spread_over_cores(rows))) as hours:
             together(
                 spark,
                 lambda: totals.add(hours.drop("last_arrival"), batch),
                 lambda: append_to_log(warehouse, topic_checks(hours), "checked_at", batch),
             )
 
-    run_stream(warehouse, "message_quality", judged, store, options)
+    run_stream(warehouse, "message_quality", stream_messages(warehouse, data_dir, options), store, options)
     return totals.table.read().select(
         "topic", "hour_start", "total_messages", "bad_messages", "error_pct", "result", "max_delay_seconds"
     )

@@ -13,9 +13,11 @@ from wattshed.functions.times import EPOCH
 from wattshed.sources.tables import MESSAGES, SCHEMAS, read_source, source_path
 from wattshed.storage import Batch, Warehouse
 from wattshed.storage.files import Files
+from wattshed.storage.scratch import scratch_scope
 
-# Keeps a batch of a long backlog to a size that is cheap to repeat after a failure.
+# These keep a batch of a long backlog to a size that is cheap to repeat after a failure.
 MAX_FILES_PER_BATCH = 2_000
+MAX_MESSAGES_PER_BATCH = 500_000_000
 
 _MIN_ROWS_PER_TASK = 25_000
 
@@ -91,7 +93,14 @@ def as_message_log(records: DataFrame) -> DataFrame:
 def kafka_messages(spark: SparkSession, brokers: str, topics: Sequence[str]) -> DataFrame:
     """The messages of ``topics``, or of all topics, from the oldest on. Needs Spark's Kafka connector."""
     subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
-    options = {"kafka.bootstrap.servers": brokers, "startingOffsets": "earliest", **subscription}
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": MAX_MESSAGES_PER_BATCH,
+        # Splits the offsets of a busy partition over several tasks.
+        "minPartitions": spark.sparkContext.defaultParallelism,
+        **subscription,
+    }
     return as_message_log(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -121,7 +130,8 @@ def run_stream(
     context = warehouse.spark.sparkContext
 
     def store_batch(rows: DataFrame, number: int) -> None:
-        store(rows, Batch(f"{name} {context.getLocalProperty('sql.streaming.queryId')}", number))
+        with scratch_scope():
+            store(rows, Batch(f"{name} {context.getLocalProperty('sql.streaming.queryId')}", number))
 
     trigger = {"processingTime": f"{options.every_seconds} seconds"} if options.every_seconds else None
     query = (

@@ -17,7 +17,6 @@ from wattshed.storage.warehouse import require_plain_name
 
 LAYERS = ("raw", "ods", "dds", "cdm")
 PARTITIONINGS = {"daily": "day", "monthly": "month", "yearly": "year"}
-MESSAGE_COLUMNS = ("topic", "partition_no", "message_offset", "received_at", "payload")
 
 
 class FieldType(NamedTuple):
