@@ -113,6 +113,16 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_added_again(spark, war
     assert rows_of(totals) == [(NOON.date(), "Plant", 3, 2, 30.0, 15.0)]
 
 
+def test_totals_are_current_after_every_batch_also_when_parts_are_merged(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattshed.streaming.totals.MAX_PARTS_PER_MONTH", 2)
+    for batches, (level, mean) in enumerate([(10.0, 10.0), (20.0, 15.0), (None, 15.0)], 1):
+        deliver(tmp_path, RIVER_FLOW, {"water_level_m": level})
+        stream_river_daily_totals(spark, str(tmp_path), warehouse=warehouse)
+        totals = warehouse.sql("SELECT record_count, avg_water_level FROM {cdm.river_daily_totals}")
+        assert rows_of(totals) == [(batches, mean)]
+    assert warehouse.find("cdm.river_daily_totals_parts").read().count() == 2
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, warehouse, small_data):
     for options in (IN_STEPS, AT_ONCE):
         totals = stream_river_daily_totals(spark, small_data, warehouse=warehouse, options=options)

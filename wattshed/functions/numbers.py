@@ -7,14 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattshed.functions.sql import label, literal
+from wattshed.functions.sql import label, label_sql, literal
 
 _SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
 
 
+def percent_sql(part: str, total: str) -> str:
+    """SQL for ``part`` as a percentage of ``total``, half-even to two places; null if ``total`` is 0."""
+    return f"bround(try_divide(100D * ({part}), {total}), 2)"
+
+
 def percent(part: str, total: str) -> Column:
-    """``part`` as a percentage of ``total``, half-even to two places; null if ``total`` is 0."""
-    return F.expr(f"bround(try_divide(100D * ({part}), {total}), 2)")
+    """:func:`percent_sql` as a column."""
+    return F.expr(percent_sql(part, total))
 
 
 def verdict(condition: str) -> Column:
@@ -22,9 +27,14 @@ def verdict(condition: str) -> Column:
     return label({"PASS": condition}, "FAIL")
 
 
+def tolerates_sql(bad: str, total: str, tolerance_pct: str | int) -> str:
+    """SQL for 'PASS' if at most ``tolerance_pct`` percent of the rows are bad. An empty table never passes."""
+    return label_sql({"PASS": f"{total} > 0 AND 100 * ({bad}) <= {tolerance_pct} * {total}"}, "FAIL")
+
+
 def tolerates(bad: str, total: str, tolerance_pct: str | int) -> Column:
-    """'PASS' if at most ``tolerance_pct`` percent of the rows are bad. An empty table never passes."""
-    return verdict(f"{total} > 0 AND 100 * ({bad}) <= {tolerance_pct} * {total}")
+    """:func:`tolerates_sql` as a column."""
+    return F.expr(tolerates_sql(bad, total, tolerance_pct))
 
 
 def rate_at_least(value: str, floors: Mapping[str, float], otherwise: str) -> Column:

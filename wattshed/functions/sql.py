@@ -56,15 +56,15 @@ def let(name: str, value: str, expression: str) -> str:
     return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def first_case(cases: Mapping[str, str], otherwise: str | None = None) -> str:
+def label_sql(cases: Mapping[str, str], otherwise: str | None = None) -> str:
     """SQL for the first key of ``cases`` whose condition holds, else ``otherwise``."""
     branches = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in cases.items())
     return f"CASE {branches} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"
 
 
 def label(cases: Mapping[str, str], otherwise: str | None = None) -> Column:
-    """:func:`first_case` as a column."""
-    return F.expr(first_case(cases, otherwise))
+    """:func:`label_sql` as a column."""
+    return F.expr(label_sql(cases, otherwise))
 
 
 def named(expressions: Expressions) -> list[Column]:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import literal, quote
 from wattshed.functions.times import EPOCH
 from wattshed.operators.joins import without_known_keys
-from wattshed.session import cached
 from wattshed.storage import Batch, Layout, Partition, Table
+from wattshed.storage.scratch import staged
 
 
 def partitions_of(target: Table, rows: DataFrame) -> set[Partition]:
     """The partitions of ``target`` into which ``rows`` fall; they are bounded by the calendar."""
     layout = target.layout
     if layout.partition_by is None:
-        return {None} if rows.count() else set()
+        return set() if rows.isEmpty() else {None}
     return {row[0] for row in rows.select(layout.partition_value()).distinct().collect()}
 
 
@@ -73,10 +73,9 @@ def insert_absent(target: Table, rows: DataFrame, keys: Sequence[str], batch: Ba
     if not target.exists():
         target.append(rows, batch)
         return
-    with cached(rows):
-        touched = partitions_of(target, rows)
-        stored = target.read(touched if _key_fixes_partition(target.layout, keys) else None)
-        target.append(without_known_keys(rows, stored, keys), batch)
+    with staged(rows) as delivery:
+        touched = partitions_of(target, delivery) if _key_fixes_partition(target.layout, keys) else None
+        target.append(without_known_keys(delivery, target.read(touched), keys), batch)
 
 
 def delete_and_insert(target: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -84,11 +83,15 @@ def delete_and_insert(target: Table, rows: DataFrame, keys: Sequence[str], batch
     if not target.exists():
         target.append(rows, batch)
         return
-    with cached(rows):
-        touched = partitions_of(target, rows)
+    with staged(rows) as delivery:
+        touched = partitions_of(target, delivery)
         if not _key_fixes_partition(target.layout, keys):
-            touched |= partitions_of(target, target.read().join(rows, list(keys), "left_semi"))
-        target.rewrite(touched, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows), batch)
+            touched |= partitions_of(target, target.read().join(delivery, list(keys), "left_semi"))
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            return stored.join(delivery, list(keys), "left_anti").unionByName(delivery)
+
+        target.rewrite(touched, upserted, batch)
 
 
 def overwrite_partitions_from(target: Table, rows: DataFrame, first: int, batch: Batch | None = None) -> None:
@@ -108,9 +111,9 @@ def merge(
     """
     if not target.exists():
         target.append(rows, batch)
-    elif not target.has_taken(batch):
-        with cached(rows):
-            target.rewrite(partitions_of(target, rows), lambda stored: combine(stored.unionByName(rows)), batch)
+        return
+    with staged(rows) as delivery:
+        target.rewrite(partitions_of(target, delivery), lambda stored: combine(stored.unionByName(delivery)), batch)
 
 
 def history_layout(keys: Sequence[str]) -> Layout:

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
+from wattshed.operators.joins import lookup_join, mark_large_groups
 from wattshed.storage.scratch import materialize
 
+# Spark's own percentile keeps the values of up to 128 groups at a time in a task's memory.
+MAX_ROWS_IN_MEMORY = 50_000
+
 _HISTOGRAM_BINS = 4096
 
 
@@ -22,7 +25,7 @@ def aggregate_with_percentile(
     weight: str,
     fraction: float,
     name: str,
-    max_rows: int = MAX_ROWS_IN_TASK,
+    max_rows: int = MAX_ROWS_IN_MEMORY,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` into ``measures`` and an exact, linearly interpolated percentile.
 

@@ -67,11 +67,11 @@ def parse_records(lines: DataFrame, kind: str) -> DataFrame:
             for place, field in enumerate(fields)
         ),
     }
-    data_lines = lines.where(f"startswith(file_name, {literal(kind)}) AND line_no > 1")
-    with_texts = with_computed_once(data_lines, "texts", texts)
-    return with_computed_once(with_texts, "record", f"struct({', '.join(values)})").select(
-        "file_name", "line_no", "line", label(problems).alias("problem"), "record.*"
-    )
+    parsed = lines.where(f"startswith(file_name, {literal(kind)}) AND line_no > 1")
+    parsed = with_computed_once(parsed, "texts", texts)
+    parsed = with_computed_once(parsed, "record", f"struct({', '.join(values)})")
+    parsed = with_computed_once(parsed, "problem", label(problems))
+    return parsed.select("file_name", "line_no", "line", "problem", "record.*")
 
 
 def good_records(lines: DataFrame, kind: str) -> DataFrame:

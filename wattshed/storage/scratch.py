@@ -48,3 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block.
+
+    Unlike a cache it lets adaptive execution merge the many small parts of a shuffle, and it has a known size.
+    """
+    with scratch_scope():
+        yield materialize(rows)

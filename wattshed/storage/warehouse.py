@@ -57,13 +57,17 @@ class Warehouse:
             for name in filter(_NAME.fullmatch, self.files.names(f"{self.root}/{layer}"))
         ]
 
-    def create_view(self, layer: str, name: str, query: str, **sources: Table) -> DataFrame:
-        """Store ``query``, whose ``{placeholders}`` stand for ``sources``, and expose it to Spark SQL."""
-        names = {placeholder: [table.layer, table.name] for placeholder, table in sources.items()}
-        self._view_definition(layer, name).save({"query": query, "sources": names})
-        rows = self.view(layer, name)
-        rows.createOrReplaceTempView(name)
-        return rows
+    def define_view(self, layer: str, name: str, query: str, **sources: Table) -> None:
+        """Store ``query``, whose ``{placeholders}`` stand for ``sources``."""
+        definition = {"query": query, "sources": {key: [table.layer, table.name] for key, table in sources.items()}}
+        document = self._view_definition(layer, name)
+        if document.load() != definition:
+            document.save(definition)
+
+    def create_view(self, layer: str, name: str, query: str, **sources: Table) -> None:
+        """:meth:`define_view`, and let this session's ``spark.sql`` read the view, as it is now, by its name."""
+        self.define_view(layer, name, query, **sources)
+        self.view(layer, name).createOrReplaceTempView(name)
 
     def view(self, layer: str, name: str) -> DataFrame:
         """A stored view over the current rows of its tables."""

@@ -71,12 +71,8 @@ def stream_region_hourly_energy(
 ) -> DataFrame:
     """Keep an hourly mart of consumption and anomalies per region current as readings arrive."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    layout = Layout.monthly("hour_start", *_REGION_HOUR, rebalance=True)
-    totals = RunningTotals(
-        warehouse.table("cdm", "region_hourly_energy", layout),
-        keys=_REGION_HOUR,
-        merged_by={**dict.fromkeys(_REGION_MEASURES, "sum"), "peak_energy_kwh": "max"},
-    )
+    merged_by = {**dict.fromkeys(_REGION_MEASURES, "sum"), "peak_energy_kwh": "max"}
+    totals = RunningTotals(warehouse, "cdm", "region_hourly_energy", keys=_REGION_HOUR, merged_by=merged_by)
     devices, locations = load_valid_devices(spark, data_dir), load_valid_locations(spark, data_dir)
     arriving = stream_source(warehouse, data_dir, READINGS, options).drop("raw_data", "received_at")
 
@@ -84,4 +80,4 @@ def stream_region_hourly_energy(
         totals.add(region_hours(Detail(valid_readings(rows), devices, locations)), batch)
 
     run_stream(warehouse, "region_hourly_energy", arriving, store, options)
-    return totals.table.read()
+    return totals.read()

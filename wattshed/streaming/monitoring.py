@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.numbers import percent, tolerates
+from wattshed.functions.numbers import percent, percent_sql, tolerates, tolerates_sql
 from wattshed.functions.sql import named
 from wattshed.functions.times import bucket_start, whole_seconds
 from wattshed.operators.shaping import spread_over_cores
 from wattshed.quality.checks import DEFAULT_TOLERANCE_PCT
 from wattshed.quality.log import append_to_log
-from wattshed.session import cached, together
-from wattshed.storage import Batch, Layout, Warehouse
+from wattshed.session import together
+from wattshed.storage import Batch, Warehouse
+from wattshed.storage.scratch import staged
 from wattshed.streaming.runner import IN_STEPS, StreamOptions, run_stream, stream_messages
 from wattshed.streaming.topics import judge_messages
 from wattshed.streaming.totals import RunningTotals
@@ -60,19 +61,20 @@ def stream_message_quality(
     Each batch also appends one result per topic to the quality log.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    layout = Layout.monthly("hour_start", "topic", "hour_start", rebalance=True)
     totals = RunningTotals(
-        warehouse.table("dq_checks", "message_quality", layout),
-        keys=("topic", "hour_start"),
+        warehouse,
+        "dq_checks",
+        "message_quality",
+        keys=("hour_start", "topic"),
         merged_by={"total_messages": "sum", "bad_messages": "sum", "max_delay_seconds": "max"},
         derived={
-            "error_pct": percent("bad_messages", "total_messages"),
-            "result": tolerates("bad_messages", "total_messages", DEFAULT_TOLERANCE_PCT),
+            "error_pct": percent_sql("bad_messages", "total_messages"),
+            "result": tolerates_sql("bad_messages", "total_messages", DEFAULT_TOLERANCE_PCT),
         },
     )
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
-        with cached(hourly_counts(spread_over_cores(rows))) as hours:
+        with staged(hourly_counts(spread_over_cores(rows))) as hours:
             together(
                 spark,
                 lambda: totals.add(hours.drop("last_arrival"), batch),
@@ -80,6 +82,6 @@ def stream_message_quality(
             )
 
     run_stream(warehouse, "message_quality", stream_messages(warehouse, data_dir, options), store, options)
-    return totals.table.read().select(
+    return totals.read().select(
         "topic", "hour_start", "total_messages", "bad_messages", "error_pct", "result", "max_delay_seconds"
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
 from wattshed.functions.sql import named, present
@@ -16,7 +15,7 @@ from wattshed.plans.raw import HISTORY_START, since
 from wattshed.quality.gates import enforce
 from wattshed.sources.history import store_history
 from wattshed.sources.tables import RIVER_FLOW
-from wattshed.storage import Batch, Layout, Warehouse
+from wattshed.storage import Batch, Warehouse
 from wattshed.streaming.ingest import ingest_topic
 from wattshed.streaming.runner import AT_ONCE, IN_STEPS, StreamOptions, run_stream, stream_messages, stream_source
 from wattshed.streaming.topics import RIVER_TOPIC
@@ -34,10 +33,12 @@ def stream_river_daily_totals(
         "level_sum": "coalesce(sum(water_level_m), 0D)",
     }
     totals = RunningTotals(
-        warehouse.table("cdm", "river_daily_totals", Layout.monthly("date", "date", "ges_name", rebalance=True)),
+        warehouse,
+        "cdm",
+        "river_daily_totals",
         keys=("date", "ges_name"),
         merged_by=dict.fromkeys(measures, "sum"),
-        derived={"avg_water_level": F.try_divide("level_sum", "level_count")},
+        derived={"avg_water_level": "try_divide(level_sum, level_count)"},
     )
     levels = (
         stream_source(warehouse, data_dir, RIVER_FLOW, options)
@@ -46,10 +47,10 @@ def stream_river_daily_totals(
     )
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
-        totals.add(rows.groupBy(*totals.keys).agg(*named(measures)), batch)
+        totals.add(rows.groupBy("date", "ges_name").agg(*named(measures)), batch)
 
     run_stream(warehouse, "river_daily_totals", levels, store, options)
-    return totals.table.read()
+    return totals.read()
 
 
 def river_topic_to_summary(

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wattshed.functions.json import json_object, json_text
-from wattshed.functions.sql import first_case, let, literal, quote
+from wattshed.functions.sql import label_sql, let, literal, quote
 from wattshed.functions.text import message_time, plain_value
 from wattshed.operators.shaping import with_computed_once
 from wattshed.storage import Layout
@@ -106,7 +106,7 @@ class TopicSpec:
             "missing_timestamp": f"record.timestamp IS NULL AND coalesce({time_text}, '') = ''",
             "bad_timestamp": "record.timestamp IS NULL",
         }
-        judged = let("record", f"struct({values})", f"struct({first_case(reasons)} AS reason, record AS record)")
+        judged = let("record", f"struct({values})", f"struct({label_sql(reasons)} AS reason, record AS record)")
         return let("body", json_object("payload", {name: kind.read_as for name, kind in types.items()}), judged)
 
 

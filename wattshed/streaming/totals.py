@@ -1,39 +1,61 @@
-"""Aggregates that a stream keeps current in a stored table.
+"""Aggregates that a stream keeps current in the warehouse.
 
-The table itself is the state. Unlike Spark's state store it needs no watermark, so a row counts however
-late it comes, and a batch rewrites only the months it touches.
+Each batch appends its own totals to the table ``<name>_parts``, and the view ``<name>`` adds them up. Unlike
+Spark's state store this needs no watermark, so a row counts however late it comes, and a batch doesn't have to
+read what is stored. Now and then a month's parts are merged, which keeps the view quick.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from wattshed.functions.sql import named
-from wattshed.incremental.strategies import merge
-from wattshed.storage import Batch, Table
+from wattshed.storage import Batch, Layout, Warehouse
+
+MAX_PARTS_PER_MONTH = 60
 
 
-@dataclass(frozen=True)
 class RunningTotals:
-    """A table with one row per ``keys``.
+    """A stored view with one row per ``keys``, the first of which is the time by whose month it is partitioned.
 
-    Attributes:
+    Args:
         merged_by: Each measure with the aggregate, 'sum', 'min' or 'max', that merges its parts.
-        derived: Columns that follow from the measures, such as means, which can't be merged themselves.
+        derived: SQL for columns that follow from the measures, such as means, which can't be merged themselves.
     """
 
-    table: Table
-    keys: Sequence[str]
-    merged_by: Mapping[str, str]
-    derived: Mapping[str, Column] = field(default_factory=dict)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layer: str,
+        name: str,
+        *,
+        keys: Sequence[str],
+        merged_by: Mapping[str, str],
+        derived: Mapping[str, str] | None = None,
+    ):
+        self._warehouse = warehouse
+        self._name = name
+        self._keys = keys
+        self._measures = {measure: f"{function}({measure})" for measure, function in merged_by.items()}
+        self._parts = warehouse.table(layer, f"{name}_parts", Layout.monthly(keys[0], *keys, rebalance=True))
+
+        totals = f"SELECT {', '.join(keys)}{_further_columns(self._measures)} FROM {{parts}} GROUP BY ALL"
+        query = f"SELECT *{_further_columns(derived or {})} FROM ({totals})"
+        warehouse.define_view(layer, name, query, parts=self._parts)
 
     def add(self, batch_totals: DataFrame, batch: Batch | None) -> None:
-        """Merge one batch's measures, one row per key, into the table unless it has taken that batch."""
-        merge(self.table, batch_totals.withColumns(dict(self.derived)), self._combine, batch)
+        """Add one batch's keys and measures, unless that batch was added before."""
+        stored = self._parts.partitions() if self._parts.exists() else {}
+        if crowded := [month for month, folders in stored.items() if len(folders) >= MAX_PARTS_PER_MONTH]:
+            self._parts.rewrite(crowded, lambda parts: parts.groupBy(*self._keys).agg(*named(self._measures)))
+        self._parts.append(batch_totals, batch)
+
+    def read(self) -> DataFrame:
+        """The totals of all batches so far."""
+        return self._warehouse.view(self._parts.layer, self._name)
+
 
-    def _combine(self, parts: DataFrame) -> DataFrame:
-        measures = {name: f"{function}({name})" for name, function in self.merged_by.items()}
-        return parts.groupBy(*self.keys).agg(*named(measures)).withColumns(dict(self.derived))
+def _further_columns(expressions: Mapping[str, str]) -> str:
+    return "".join(f", {expression} AS {name}" for name, expression in expressions.items())
