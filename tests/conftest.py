@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import session_setting
 from wattshed.session import build_session
 from wattshed.storage import Warehouse
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
         },
@@ -52,14 +54,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def without_broadcasts(spark):
     """Treat every register as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.fixture
 def without_adaptive_plans(spark):
     """Keep small shuffles from being merged into one task, which would hide how rows are spread."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        yield

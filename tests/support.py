@@ -137,6 +137,16 @@ def evaluate(spark: SparkSession, expression: str | Column, schema: str, inputs:
     return [row[0] for row in rows.select(*named({"value": expression})).collect()]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.awkward_data import awkward_sources
 from tests.support import assert_as_stated, duck, frame, rows_of, stopping_before_publication, values_of, write_sources
 from wattshed.defaults import AS_OF
 from wattshed.expected import expected_sql
+from wattshed.incremental.strategies import delete_and_insert
 from wattshed.plans import cdm, feeds, ods, star
 from wattshed.plans.build import BuildError, run_models, select_models, warehouse_build
 from wattshed.plans.deduplication import deduplication_run
@@ -121,11 +123,12 @@ def test_each_materialization_keeps_its_rows_in_its_own_way(spark, warehouse):
     def unchanged(rows):
         return rows
 
+    upsert = partial(delete_and_insert, keys=["id"])
     models = [
         Model("doubled", ("numbers",), lambda rows: rows.selectExpr("2 * id AS id"), materialization="ephemeral"),
         Model("replaced", ("doubled",), unchanged),
         Model("appended", ("doubled",), unchanged, materialization="incremental"),
-        Model("upserted", ("doubled",), unchanged, "dds", materialization="incremental", unique_key=("id",)),
+        Model("upserted", ("doubled",), unchanged, "dds", materialization="incremental", strategy=upsert),
         Model("largest", ("replaced",), "SELECT max(id) AS id FROM {replaced}", materialization="view"),
     ]
     for source in (spark.range(0, 2), spark.range(1, 3)):

@@ -119,7 +119,12 @@ def test_inserting_absent_rows_looks_for_their_keys_in_every_partition(target, r
     assert values_of(target.read().where("note = 'new'"), "id") == [5]
 
 
-def test_overwriting_empties_a_partition_that_gets_no_rows(target, rows):
+def test_overwriting_replaces_the_partitions_that_get_rows(target, rows):
+    strategies.overwrite_partitions(target, rows((5, JANUARY, "new"), (6, None, "new")))
+    assert values_of(target.read(), "id") == [2, 3, 5, 6]
+
+
+def test_overwriting_from_a_month_on_empties_a_partition_that_gets_no_rows(target, rows):
     strategies.overwrite_partitions_from(target, rows((5, MARCH, "new"), (6, JANUARY, "closed")), 202502)
     assert values_of(target.read(), "id") == [1, 4, 5]
 
@@ -148,6 +153,11 @@ def test_current_devices_carry_their_audit_columns(spark, warehouse, tmp_path):
     assert rows_of(stored) == [(JANUARY, MARCH, 1, "devices_current")]
 
 
+def test_rows_without_times_of_their_own_get_the_runs(spark):
+    rows = literal_frame(spark, [(None,)], "created_at timestamp_ntz")
+    assert rows_of(strategies.with_audit_columns(rows, 7, "model", APRIL)) == [(APRIL, APRIL, 7, "model")]
+
+
 def test_the_diff_reports_devices_per_kind_of_change(spark, warehouse, tmp_path):
     deliver(tmp_path, DEVICES, *({"device_id": number} for number in (1, 2, 3, 4)))
     deliver(tmp_path, DEVICE_UPDATES, {"device_id": 1}, {"device_id": 2, "status": None}, {"device_id": 5})

@@ -1,16 +1,38 @@
-"""Every job that SQL can state, compared with that statement on ordinary, awkward and empty sources."""
+"""Every job that SQL can state, compared with that statement on ordinary, awkward and empty sources.
+
+The comparisons of a dataset run side by side, as one small job can't keep the cores busy.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 import pytest
 
 from tests.awkward_data import awkward_sources
-from tests.support import assert_as_stated, write_sources
+from tests.support import assert_as_stated, session_setting, write_sources
 from wattshed.expected import expected_sql, statements
 from wattshed.jobs import JOBS
+from wattshed.session import action_pool
 
 STATED = sorted(JOBS.keys() & statements().keys())
-JOIN_REGISTERS = [name for name in STATED if "ods_locations" in expected_sql(name)]
+WITH_LOOKUPS = [
+    *(name for name in STATED if "ods_locations" in expected_sql(name)),
+    "consumption_by_status_at_reading",
+    "dim_devices",
+    "voltage_anomaly_episodes",
+]
+
+
+def compare(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the comparison of each selected test that uses the requesting fixture."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def comparison(name: str) -> None:
+        assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
+
+    with action_pool(spark) as submit:
+        return {name: submit(comparison, name) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -23,19 +45,40 @@ def empty_data(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def on_ordinary_sources(request, spark, medium_data):
+    return compare(request, spark, medium_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_sources(request, spark, awkward_data):
+    return compare(request, spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_sources(request, spark, empty_data):
+    return compare(request, spark, empty_data)
+
+
+@pytest.fixture(scope="module")
+def with_large_registers(request, spark, awkward_data):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return compare(request, spark, awkward_data)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_ordinary_sources(spark, medium_data, name):
-    assert_as_stated(JOBS[name](spark, medium_data), medium_data, name)
+def test_ordinary_sources(on_ordinary_sources, name):
+    on_ordinary_sources[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_sources(spark, awkward_data, name):
-    assert_as_stated(JOBS[name](spark, awkward_data), awkward_data, name)
+def test_awkward_sources(on_awkward_sources, name):
+    on_awkward_sources[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_sources(spark, empty_data, name):
-    assert_as_stated(JOBS[name](spark, empty_data), empty_data, name)
+def test_empty_sources(on_empty_sources, name):
+    on_empty_sources[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATED, "table_inventory"}))
@@ -43,7 +86,6 @@ def test_other_jobs_give_no_rows_for_empty_sources(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", JOIN_REGISTERS)
-def test_registers_too_large_to_broadcast(spark, awkward_data, name):
-    assert_as_stated(JOBS[name](spark, awkward_data), awkward_data, name)
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_registers_too_large_to_broadcast(with_large_registers, name):
+    with_large_registers[name].result()

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, session_setting
 from wattshed.jobs import JOBS
 from wattshed.plans.cdm import daily_consumption
 from wattshed.plans.detail import Detail
@@ -19,9 +19,8 @@ READ_ONLY_JOBS = [name for name, job in JOBS.items() if "warehouse" not in inspe
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        yield
 
 
 def scans(plan: str, source: str) -> list[str]:

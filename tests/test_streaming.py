@@ -31,8 +31,8 @@ STOPPED_AT = {
     "market_data_stream_ingest": "quarantine.market_data_messages",
     "sensor_stream_ingest": "dds.sensor_readings",
     "stream_message_quarantine": "quarantine.topic_messages",
-    "stream_region_hourly_energy": "cdm.region_hourly_energy",
-    "stream_river_daily_totals": "cdm.river_daily_totals",
+    "stream_region_hourly_energy": "cdm.region_hourly_energy_parts",
+    "stream_river_daily_totals": "cdm.river_daily_totals_parts",
     "river_topic_to_summary": "raw.river_flow",
 }
 

@@ -28,6 +28,7 @@ _HELP = {
     "data_dir": "folder of the source tables, or a warehouse whose landed tables serve as the sources",
     "warehouse": "root folder of the stored tables",
     "store": "root folder of the backups",
+    "table_name": "a stored table as layer.name, or a source to take over first (default: %(default)s)",
     "as_of": "the moment to take as now (default: the current time)",
     "options": "JSON object with any of every_seconds, brokers and backlog_batches",
     "changes": "such as 'add_column note string' 'drop_column raw_data' 'rename_table readings'",

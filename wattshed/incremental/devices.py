@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.defaults import LOAD_CUTOFFS
+from wattshed.defaults import AS_OF, LOAD_CUTOFFS
 from wattshed.functions.sql import present
 from wattshed.incremental.loads import Load, pending_loads
 from wattshed.incremental.strategies import (
@@ -42,10 +42,10 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(tracked, ["device_id"], [newest_first("updated_at"), *TRACKED, "created_at"])
 
 
-def upsert_devices(target: Table, updates: DataFrame, load: Load) -> None:
+def upsert_devices(target: Table, updates: DataFrame, load: Load, as_of: datetime) -> None:
     """Upsert the updates past the whole table's high-water mark; older ones that come late are lost."""
     changes = latest_updates(newer_than_target(load.seen(updates), target, "updated_at"))
-    delete_and_insert(target, with_audit_columns(changes, load.number, target.name), ["device_id"], load.batch)
+    delete_and_insert(target, with_audit_columns(changes, load.number, target.name, as_of), ["device_id"], load.batch)
 
 
 def snapshot_devices(history: Table, updates: DataFrame, load: Load) -> None:
@@ -75,13 +75,14 @@ def device_upsert(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Keep one current row per device, with audit columns, by upserting each load's catalogue changes."""
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "devices_current", DEVICES_LAYOUT)
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
     for load in pending_loads(target, updates, cutoffs):
-        upsert_devices(target, updates, load)
+        upsert_devices(target, updates, load, as_of)
     return target.read().drop("created_at")
 
 

@@ -8,7 +8,7 @@ null key matches nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,13 @@ def partitions_of(target: Table, rows: DataFrame) -> set[Partition]:
     return {row[0] for row in rows.select(layout.partition_value()).distinct().collect()}
 
 
-def with_audit_columns(rows: DataFrame, run: int, model: str) -> DataFrame:
-    """Record which run of which model wrote the rows."""
-    return rows.withColumns({"load_run": F.lit(run), "model_name": F.lit(model)})
+def with_audit_columns(rows: DataFrame, run: int, model: str, as_of: datetime) -> DataFrame:
+    """Record which run of which model wrote the rows; those without times of their own get the run's."""
+    times = {
+        name: F.expr(f"coalesce({name}, {literal(as_of)})" if name in rows.columns else literal(as_of))
+        for name in ("created_at", "updated_at")
+    }
+    return rows.withColumns({**times, "load_run": F.lit(run), "model_name": F.lit(model)})
 
 
 def high_water_mark(target: Table, column: str) -> str | None:
@@ -94,6 +98,12 @@ def delete_and_insert(target: Table, rows: DataFrame, keys: Sequence[str], batch
         target.rewrite(touched, upserted, batch)
 
 
+def overwrite_partitions(target: Table, rows: DataFrame, batch: Batch | None = None) -> None:
+    """Make ``rows`` the content of exactly those partitions into which they fall."""
+    with staged(rows) as delivery:
+        target.replace_partitions(delivery, partitions_of(target, delivery), batch)
+
+
 def overwrite_partitions_from(target: Table, rows: DataFrame, first: int, batch: Batch | None = None) -> None:
     """Make ``rows`` the content of partition ``first`` and all later ones, even those they don't fill."""
     stored = target.partitions().keys() - {None} if target.exists() else ()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.sql import quote
 from wattshed.incremental.strategies import partitions_of
-from wattshed.sources.history import store_history
+from wattshed.sources.history import table_or_source
 from wattshed.sources.tables import READINGS
 from wattshed.storage import Partition, Table, Warehouse
 
@@ -53,11 +53,11 @@ def delete_rows_where(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    source: str = READINGS,
+    table_name: str = READINGS,
     condition: str = DEAD_READINGS,
 ) -> DataFrame:
-    """Delete the matching rows of a landed table, by default dead readings, and return what remains."""
-    table = store_history(warehouse or Warehouse.scratch(spark), data_dir, source)
+    """Delete the matching rows of a stored table, by default dead readings, and return what remains."""
+    table = table_or_source(warehouse or Warehouse.scratch(spark), data_dir, table_name)
     delete_where(table, condition)
     return table.read()
 
@@ -67,11 +67,11 @@ def update_rows_where(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    source: str = READINGS,
+    table_name: str = READINGS,
     condition: str = SENT_AS_PERCENTAGE,
     assignments: Mapping[str, str] = PERCENTAGE_CORRECTION,
 ) -> DataFrame:
-    """Correct the matching rows of a landed table, by default power factors sent as percentages."""
-    table = store_history(warehouse or Warehouse.scratch(spark), data_dir, source)
+    """Correct the matching rows of a stored table, by default power factors sent as percentages."""
+    table = table_or_source(warehouse or Warehouse.scratch(spark), data_dir, table_name)
     update_where(table, condition, assignments)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import quote
-from wattshed.sources.history import landed_table, store_history
+from wattshed.sources.history import landed_table, table_or_source
 from wattshed.sources.tables import READINGS
 from wattshed.storage import Batch, Contents, Layout, Table, Warehouse
 
@@ -158,13 +158,16 @@ def schema_migration(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    source: str = READINGS,
+    table_name: str = READINGS,
     changes: Sequence[Change] = READINGS_MIGRATION,
 ) -> DataFrame:
-    """Migrate a landed table, by default the readings to their slimmer schema, and return its rows."""
+    """Migrate a stored table, by default the readings to their slimmer schema, and return its rows.
+
+    If an earlier run has renamed the table already, nothing is done.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = landed_table(warehouse, source)
+    table = warehouse.find(table_name) if "." in table_name else landed_table(warehouse, table_name)
     migrated = warehouse.table(table.layer, final_name(table, changes))
     if table.exists() or not migrated.exists():
-        migrate(warehouse, store_history(warehouse, data_dir, source), changes)
+        migrate(warehouse, table_or_source(warehouse, data_dir, table_name), changes)
     return migrated.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
-from wattshed.sources.history import store_history
+from wattshed.sources.history import table_or_source
 from wattshed.sources.tables import READINGS
 from wattshed.storage import Table, Warehouse
 from wattshed.storage.scratch import materialize
@@ -46,13 +46,13 @@ def retention_drop_partitions(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    source: str = READINGS,
+    table_name: str = READINGS,
     as_of: datetime = AS_OF,
     retention_days: int = RETENTION_DAYS,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Drop the expired months of a landed table, and report each month's rows before and after."""
-    table = store_history(warehouse or Warehouse.scratch(spark), data_dir, source)
+    """Drop the expired months of a stored table, and report each month's rows before and after."""
+    table = table_or_source(warehouse or Warehouse.scratch(spark), data_dir, table_name)
 
     def rows_per_month(name: str) -> DataFrame:
         return table.read(with_period=True).groupBy("month").agg(F.count("*").alias(name))

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wattshed.incremental.strategies import delete_and_insert
 from wattshed.plans import cdm, ods, raw
 from wattshed.plans.detail import Detail, StoredDetail
 from wattshed.plans.feeds import FEEDS
@@ -32,9 +31,9 @@ class Model:
     Attributes:
         inputs: The names of the sources and models it reads.
         definition: A function of the inputs' DataFrames. A view has SQL with ``{input}`` placeholders.
-        materialization: A 'table' is replaced. An 'incremental' table takes the rows by ``unique_key``,
-            or appends them if it has none. A 'view' stores its SQL. An 'ephemeral' model stores nothing
-            and becomes part of the plans that read it.
+        materialization: A 'table' is replaced, and an 'incremental' one takes the rows by its ``strategy``.
+            A 'view' stores its SQL. An 'ephemeral' model stores nothing and becomes part of the plans that read it.
+        strategy: A function of the table and the rows, such as those of :mod:`wattshed.incremental.strategies`.
     """
 
     name: str
@@ -43,7 +42,7 @@ class Model:
     custom_layer: str | None = None
     layout: Layout = field(default_factory=Layout)
     materialization: str = "table"
-    unique_key: tuple[str, ...] = ()
+    strategy: Callable[[Table, DataFrame], object] = Table.append
     tags: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
@@ -90,10 +89,8 @@ class Project:
         elif model.materialization == "view":
             tables = {name: self.models[name].table(self.warehouse) for name in model.inputs}
             self.warehouse.create_view(model.layer, model.name, model.definition, **tables)
-        elif model.materialization == "incremental" and model.unique_key:
-            delete_and_insert(target, self._compute(model), model.unique_key)
         elif model.materialization == "incremental":
-            target.append(self._compute(model))
+            model.strategy(target, self._compute(model))
 
     def _compute(self, model: Model) -> DataFrame:
         return model.definition(*map(self.read, model.inputs))

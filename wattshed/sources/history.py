@@ -32,6 +32,11 @@ def store_history(warehouse: Warehouse, data_dir: str, name: str) -> Table:
     return table.append(read_source(warehouse.spark, data_dir, name), history, widen=True)
 
 
+def table_or_source(warehouse: Warehouse, data_dir: str, name: str) -> Table:
+    """The stored table 'layer.name'. A bare name means a source, which is taken over first if need be."""
+    return warehouse.find(name) if "." in name else store_history(warehouse, data_dir, name)
+
+
 def store_histories(warehouse: Warehouse, data_dir: str) -> list[Table]:
     """:func:`store_history` for all sources of measurements and registers."""
     return concurrently(warehouse.spark, partial(store_history, warehouse, data_dir), LANDING_LAYERS)
