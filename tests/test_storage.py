@@ -99,6 +99,31 @@ def test_of_two_rewrites_of_the_same_rows_the_slower_fails(warehouse, table):
     assert values_of(table.read(), "id") == [1, 3, 4]
 
 
+def after_next_call(monkeypatch, owner, method: str, action) -> None:
+    """Let another job's ``action`` happen right after the next call of a method."""
+    original = getattr(owner, method)
+
+    def interleaved(*arguments):
+        monkeypatch.undo()
+        result = original(*arguments)
+        action()
+        return result
+
+    monkeypatch.setattr(owner, method, interleaved)
+
+
+def test_a_replacement_fails_rather_than_lose_rows_that_are_appended_meanwhile(warehouse, table, events, monkeypatch):
+    after_next_call(monkeypatch, Layout, "write", lambda: in_a_later_run(warehouse).append(events((7, None))))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(table.read().where("id > 2"))
+    assert values_of(table.read(), "id") == [1, 2, 3, 4, 7]
+
+
+def test_two_appends_that_publish_at_once_both_count(warehouse, table, events, monkeypatch):
+    after_next_call(monkeypatch, table, "version", lambda: in_a_later_run(warehouse).append(events((7, None))))
+    assert values_of(table.append(events((6, None))).read(), "id") == [1, 2, 3, 4, 6, 7]
+
+
 def test_new_columns_need_permission_and_types_never_change(spark, table, events):
     noted = events((5, None)).selectExpr("'note' AS note", "at")
     with pytest.raises(ValueError, match="new rows have"):

@@ -8,25 +8,22 @@ distance tells how rare that combination of deviations is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattshed.analytics.device_hours import device_hours
 from wattshed.functions.sql import label, named
 from wattshed.functions.times import day_of
 from wattshed.operators.joins import lookup_join
-from wattshed.plans.detail import BY_HOUR, Detail
+from wattshed.plans.detail import Detail
 from wattshed.storage.scratch import materialize
 
-# Each feature with its hourly value and the smallest spread it is given, about a meter's resolution.
-FEATURES = {
-    "energy": ("ln(sum(sum_kwh) / sum(readings))", 0.01),
-    "voltage": ("sum(sum_voltage) / sum(readings)", 0.1),
-    "power_factor": ("sum(sum_power_factor) / sum(readings)", 0.001),
-    "temperature": ("sum(sum_temperature) / sum(readings)", 0.1),
-}
+# Each feature with the smallest spread that it is given, about a meter's resolution.
+FEATURES = {"energy": 0.01, "voltage": 0.1, "power_factor": 0.001, "temperature": 0.1}
 
 # Ordinary days score about 1.
 ANOMALY_SCORE = 3.0
@@ -41,16 +38,9 @@ _RIDGE = 0.05
 
 
 def hourly_features(detail: Detail) -> DataFrame:
-    """The :data:`FEATURES` per device and hour, with keys for the device's ``kind`` and time ``zone``."""
-    measures = {
-        "kind": "min(xxhash64(lower(device_type)))",
-        "zone": "min(xxhash64(timezone))",
-        "readings": "sum(readings)",
-        **{name: value for name, (value, _) in FEATURES.items()},
-    }
-    sums = {f"sum_{name}": name for name in ("voltage", "power_factor", "temperature")}
-    parts = detail.subtotals(BY_HOUR, ["device_type", "timezone"], sums)
-    return parts.groupBy("device_id", "hour_start").agg(*named(measures))
+    """The :data:`FEATURES` per device and hour."""
+    hours = device_hours(detail, ["voltage", "power_factor", "temperature"])
+    return hours.withColumn("energy", F.log("energy_kwh")).drop("energy_kwh")
 
 
 def standardised_deviations(hours: DataFrame) -> DataFrame:
@@ -61,27 +51,28 @@ def standardised_deviations(hours: DataFrame) -> DataFrame:
     """
     hours = _without_device_level(hours)
     for grouping in (_PEERS_AT_HOUR, _TYPE_IN_WEEK):
-        hours = _against_medians(hours, grouping, "{name}", "{name} - median.{name}")
-    spread = f"greatest({_MEDIAN_DEVIATION_TO_SIGMA}D * median.{{name}}, {{floor}}D)"
-    return _against_medians(_without_device_level(hours), "kind", "abs({name})", f"{{name}} / {spread}")
+        residuals = {name: F.expr(f"{name} - median.{name}") for name in FEATURES}
+        hours = _with_medians(hours, grouping, F.col).withColumns(residuals).drop("median")
+    scaled = {
+        name: F.col(name) / F.greatest(F.col(f"median.{name}") * _MEDIAN_DEVIATION_TO_SIGMA, F.lit(least_spread))
+        for name, least_spread in FEATURES.items()
+    }
+    return _with_medians(_without_device_level(hours), "kind", F.abs).withColumns(scaled).drop("median")
 
 
 def _without_device_level(hours: DataFrame) -> DataFrame:
-    """Subtract each device's medians. However busy a device is, its hours grow only with the calendar."""
+    """Subtract each device's medians."""
     device = Window.partitionBy("device_id")
     levels = {name: F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY).over(device) for name in FEATURES}
     return materialize(hours.withColumns({name: F.col(name) - level for name, level in levels.items()}))
 
 
-def _against_medians(hours: DataFrame, grouping: str, median_of: str, result: str) -> DataFrame:
-    """Learn each feature's ``median_of`` per ``grouping``, and replace the feature by ``result``."""
+def _with_medians(hours: DataFrame, grouping: str, of: Callable[[str], Column]) -> DataFrame:
+    """Add the struct ``median``: within the row's ``grouping``, the median of a function ``of`` each feature."""
     keyed = hours.withColumn("_key", F.expr(grouping))
-    medians = ", ".join(
-        f"percentile_approx({median_of.format(name=name)}, 0.5, {_MEDIAN_ACCURACY}) AS {name}" for name in FEATURES
-    )
-    learned = materialize(keyed.groupBy("_key").agg(F.expr(f"struct({medians}) AS median")))
-    adjusted = {name: F.expr(result.format(name=name, floor=floor)) for name, (_, floor) in FEATURES.items()}
-    return lookup_join(keyed, learned, ["_key"]).withColumns(adjusted).drop("_key", "median")
+    medians = [F.percentile_approx(of(name), 0.5, _MEDIAN_ACCURACY).alias(name) for name in FEATURES]
+    learned = materialize(keyed.groupBy("_key").agg(F.struct(*medians).alias("median")))
+    return lookup_join(keyed, learned, ["_key"]).drop("_key")
 
 
 def squared_distance(deviations: DataFrame) -> str:

@@ -16,9 +16,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattshed.analytics.device_hours import device_hours
 from wattshed.functions.sql import literal, named
 from wattshed.operators.joins import lookup_join
-from wattshed.plans.detail import BY_HOUR, NO_COUNTER_OVERFLOW, Detail
+from wattshed.plans.detail import NO_COUNTER_OVERFLOW, Detail
 from wattshed.storage import Layout, Warehouse
 from wattshed.storage.scratch import materialize
 
@@ -32,18 +33,6 @@ _SHRINKAGE_DAYS = 4
 _CELL = ["device_id", "hour", "is_weekend"]
 
 
-def device_hours(detail: Detail) -> DataFrame:
-    """Each device's ``readings`` and their mean ``actual_kwh`` per hour, with its ``peers`` and calendar."""
-    measures = {
-        "readings": "sum(readings)",
-        "actual_kwh": "sum(sum_kwh) / sum(readings)",
-        "peers": "min(xxhash64(lower(device_type), timezone))",
-    }
-    parts = detail.subtotals(BY_HOUR, ["device_type", "timezone"])
-    hours = parts.groupBy("device_id", "hour_start").agg(*named(measures))
-    return hours.selectExpr("*", "hour(hour_start) AS hour", "weekday(hour_start) >= 5 AS is_weekend")
-
-
 def fit_cells(hours: DataFrame, train_until: datetime) -> DataFrame:
     """``baseline_kwh`` and ``predicted_kwh`` for every hour of the day and kind of day that a device has.
 
@@ -109,7 +98,13 @@ def _mean(value: str, window: Window, shrinkage: int = 0, weight: str = "days")
 
 def forecast(detail: Detail, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """Actual, historical mean and forecast for every hour from ``train_until`` on of a device with a past."""
-    hours = materialize(device_hours(detail))
+    columns = {
+        "actual_kwh": "energy_kwh",
+        "peers": "xxhash64(kind, zone)",
+        "hour": "hour(hour_start)",
+        "is_weekend": "weekday(hour_start) >= 5",
+    }
+    hours = materialize(device_hours(detail)).select("device_id", "hour_start", "readings", *named(columns))
     return (
         hours.where(f"hour_start >= {literal(train_until)}")
         .join(fit_cells(hours, train_until), _CELL)

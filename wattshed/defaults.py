@@ -1,6 +1,6 @@
 """Default times of the jobs.
 
-No transformation reads the clock: "now" is always an argument, so a rerun gives the same rows.
+Batch jobs never read the clock: "now" is always an argument, so a rerun gives the same rows.
 """
 
 from datetime import datetime

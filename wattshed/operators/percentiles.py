@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import lookup_join, mark_large_groups
+from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
 from wattshed.storage.scratch import materialize
 
-# Spark's own percentile keeps the values of up to 128 groups at a time in a task's memory.
-MAX_ROWS_IN_MEMORY = 50_000
-
 _HISTOGRAM_BINS = 4096
 
 
@@ -25,30 +22,32 @@ def aggregate_with_percentile(
     weight: str,
     fraction: float,
     name: str,
-    max_rows: int = MAX_ROWS_IN_MEMORY,
+    max_rows: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` into ``measures`` and an exact, linearly interpolated percentile.
 
-    Each row counts ``weight`` times. Spark's ``percentile`` holds a group's values in one task, so it
-    only serves groups of up to ``max_rows`` rows; larger ones are searched with histograms.
+    Each row counts ``weight`` times, and its ``value`` is never null. A group of up to ``max_rows`` rows is sorted
+    in one task. Larger ones stay spread out and are searched with histograms.
     """
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        ascending = Window.partitionBy(*keys).orderBy(value)
+        so_far = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        total = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        placed = small.withColumns({"_so_far": so_far, "_position": (total - 1) * fraction})
+        low, high = (f"min(IF(_so_far > {edge}(_position), {value}, NULL))" for edge in ("floor", "ceil"))
+        percentile = F.expr(f"{low} + ({high} - {low}) * max(_position - floor(_position))")
+        return placed.groupBy(*keys).agg(*measures, percentile.alias(name))
+
+    def by_searching(large: DataFrame) -> DataFrame:
+        values = materialize(large.groupBy("_group", F.col(value).alias("value")).agg(F.sum(weight).alias("weight")))
+        percentiles = _searched_percentiles(values, fraction).withColumnRenamed("percentile", name)
+        return large.groupBy("_group", *keys).agg(*measures).join(percentiles, "_group").drop("_group")
+
     marked = mark_large_groups(rows, keys, max_rows)
     if marked is None:
-        return rows.groupBy(*keys).agg(*measures, F.percentile(value, fraction, F.col(weight)).alias(name))
-
-    in_task = F.percentile(F.when(~F.col("in_large_group"), F.col(value)), fraction, F.col(weight))
-    distinct_values = materialize(
-        marked.where(f"in_large_group AND {value} IS NOT NULL")
-        .groupBy("_group", F.col(value).alias("value"))
-        .agg(F.sum(weight).alias("weight"))
-    )
-    return (
-        marked.groupBy(*keys)
-        .agg(*measures, in_task.alias(name))
-        .join(_searched_percentiles(distinct_values, fraction), F.struct(*keys) == F.col("_group"), "left")
-        .withColumn(name, F.coalesce(name, "_searched"))
-        .drop("_group", "_searched")
-    )
+        return by_sorting(rows)
+    return by_sorting(marked.where("NOT in_large_group")).unionByName(by_searching(marked.where("in_large_group")))
 
 
 def _searched_percentiles(values: DataFrame, fraction: float) -> DataFrame:
@@ -70,7 +69,7 @@ def _searched_percentiles(values: DataFrame, fraction: float) -> DataFrame:
     )
     while not searches.where("low < high").isEmpty():
         searches = materialize(_narrow(values, searches))
-    return searches.groupBy("_group").agg(F.expr("min(low) + (max(low) - min(low)) * max(blend) AS _searched"))
+    return searches.groupBy("_group").agg(F.expr("min(low) + (max(low) - min(low)) * max(blend) AS percentile"))
 
 
 def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:

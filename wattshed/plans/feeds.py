@@ -72,8 +72,10 @@ class Feed:
 
     def serve(self, warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
         """The rows of the view. The clean table is built first only if the warehouse lacks it."""
-        if not warehouse.table("dds", self.clean_name).exists():
-            self.publish(warehouse, self.clean(read_source(warehouse.spark, data_dir, self.name), as_of))
+        table = warehouse.table("dds", self.clean_name, self.layout)
+        if not table.exists():
+            table.replace(self.clean(read_source(warehouse.spark, data_dir, self.name), as_of))
+        warehouse.define_view("dds", self.view_name, self.view_query, **{self.clean_name: table})
         return warehouse.view("dds", self.view_name)
 
 

@@ -80,7 +80,8 @@ def hourly_fact(detail: Detail | StoredDetail) -> DataFrame:
     """
     keys = ("date_key", "hour_key", "device_id", "location_id", *_ATTRIBUTES)
     periods = {"date_key": day_of("timestamp"), "hour_key": F.hour("timestamp")}
-    return _consumption_statistics(detail, periods, keys).select(
+    # A sort is quickest if its first key tells most rows apart.
+    return _consumption_statistics(detail, periods, ["device_id", "location_id", *periods, *_ATTRIBUTES]).select(
         *keys,
         rate_at_most("hour_key", TIME_PERIODS, "evening").alias("time_period"),
         season("date_key").alias("season"),

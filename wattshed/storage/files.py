@@ -86,10 +86,14 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.is_file(path) or not self._system.rename(self._path(draft), self._path(path)):
-            self.remove_own(draft)
+        if not self.exists(path) and self._system.rename(self._path(draft), self._path(path)):
+            self._created.discard(draft)
+            self._created.add(path)
+            return
+        self.remove_own(draft)
+        if self.exists(path):
             raise ConcurrentWriteError(f"{path} was written by someone else.")
-        self._created.add(path)
+        raise OSError(f"{path} could not be created.")
 
 
 class Document:

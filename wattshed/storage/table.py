@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -151,9 +152,15 @@ class Table:
 
     def set_contents(self, contents: Contents, kept: Collection[Partition] = ()) -> Table:
         """Make the table hold ``contents`` and nothing else but its partitions that are ``kept``."""
-        start = replace(self._stored_or_new(), layout=contents.layout, batches=contents.batches)
-        written = self._write(start, contents.rows)
-        self._publish(lambda _: replace(written, parts=[*start.parts_of(kept), *written.parts]))
+        start = self._stored_or_new()
+        written = self._write(replace(start, layout=contents.layout, batches=contents.batches), contents.rows)
+
+        def replaced(current: _Manifest | None) -> _Manifest:
+            if current not in (None, start):
+                raise ConcurrentWriteError(f"Another job changed {self} while it was being replaced.")
+            return replace(written, parts=[*start.parts_of(kept), *written.parts])
+
+        self._publish(replaced)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None, *, widen: bool = False) -> Table:
@@ -253,11 +260,15 @@ class Table:
         return self
 
     def _publish(self, change: Callable[[_Manifest | None], _Manifest | None]) -> None:
+        """Save ``change`` of the current manifest. If another job saves first, it is applied to that job's."""
         with self._publishing:
-            version = self.version()
-            before = self._load(version)
-            after = change(before)
-            self._document.save(after and after.to_json(), after=version)
+            while True:
+                version = self.version()
+                before = self._load(version)
+                after = change(before)
+                with suppress(ConcurrentWriteError):
+                    self._document.save(after and after.to_json(), after=version)
+                    break
             self.sweep()
             if before:
                 gone = _outermost(before.parts, after.parts if after else [])
