@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, values_of
+from tests.support import deliver, rows_of, values_of
 from wattshed import cli
 from wattshed.commands import COMMANDS
 from wattshed.jobs import JOBS
+from wattshed.maintenance.backup import BackupError
 from wattshed.maintenance.migration import AddColumn, RenameTable
 from wattshed.streaming.runner import StreamOptions
 
@@ -77,3 +79,23 @@ def test_from_messages_to_a_restored_clean_table(spark, tmp_path, monkeypatch):
     assert values_of(restored, "table_name") == ["dds_river_flow_clean"]
     assert run("sql", "--warehouse", root, "--query", "SELECT * FROM {dds.dds_river_flow_view}").count() == 100
     assert run("unused_folders", "--warehouse", root, "--store", store).count() == 2
+
+
+def test_a_backup_needs_tables_or_sources(warehouse, tmp_path):
+    store, taken_at = str(tmp_path / "backups"), datetime(2025, 3, 20)
+    with pytest.raises(BackupError, match="holds no table"):
+        COMMANDS["backup"](warehouse, store, taken_at)
+    deliver(tmp_path / "sources", "river_flow", {}, {})
+    report = COMMANDS["backup"](warehouse, store, taken_at, data_dir=str(tmp_path / "sources"))
+    assert rows_of(report, "table_name", "backup_rows", "backups_kept") == [("river_flow", 2, 1)]
+
+
+def test_other_peoples_folders_are_never_listed_as_unused(warehouse, tmp_path):
+    for folder in ("warehouse/sales/orders/month=202501", "backups/photos"):
+        (tmp_path / folder).mkdir(parents=True)
+    assert COMMANDS["unused_folders"](warehouse, store=str(tmp_path / "backups")).isEmpty()
+
+
+def test_every_job_and_command_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*COMMANDS, *JOBS] if f"[`{name}`]" not in manual] == []

@@ -200,6 +200,17 @@ def test_a_restore_brings_back_rows_schema_and_load_position(spark, warehouse, r
     assert all(values_of(store.restore(warehouse, force=True), "restored"))
 
 
+def test_a_restore_repairs_lost_folders_and_damaged_files(warehouse, readings, store, tmp_path):
+    before, folders = rows_of(readings.read()), readings.partitions()
+    store.back_up(stored_tables(warehouse), MARCH)
+
+    # The damage is made up for this test.
+    Path(folders[202411][0]).rename(tmp_path / "lost")
+    data_files(folders[202412][0]).pop().write_bytes(b"not Parquet any more")
+    assert rows_of(store.restore(warehouse)) == [(READINGS, 4, 2, 2, 0, True, 4)]
+    assert rows_of(readings.read()) == before
+
+
 def test_a_restore_takes_the_named_backup_and_fails_without_one(warehouse, readings, store):
     with pytest.raises(BackupError, match="holds no backup"):
         store.restore(warehouse)

@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.maintenance import compaction, inventory
-from wattshed.maintenance.backup import BACKUPS_KEPT, BackupStore, stored_tables
+from wattshed.maintenance.backup import BACKUPS_KEPT, BackupError, BackupStore, source_tables, stored_tables
 from wattshed.session import literal_frame
 from wattshed.sources.csv_files import load_seeds, read_uploads
 from wattshed.sources.synthetic import generate_sources
+from wattshed.sources.tables import source_names
 from wattshed.storage import Warehouse
 
 
@@ -25,9 +26,20 @@ def upload(warehouse: Warehouse, folder: str) -> DataFrame:
     return load_seeds(warehouse, read_uploads(warehouse.spark, folder)).read()
 
 
-def backup(warehouse: Warehouse, store: str, as_of: datetime, *, keep: int = BACKUPS_KEPT) -> DataFrame:
-    """Take a dated, verified backup of all tables, and keep only the newest backups."""
-    return BackupStore(warehouse.spark, store).back_up(stored_tables(warehouse), as_of, keep)
+def backup(
+    warehouse: Warehouse, store: str, as_of: datetime, *, data_dir: str | None = None, keep: int = BACKUPS_KEPT
+) -> DataFrame:
+    """Take a dated, verified backup of all tables, and keep only the newest backups.
+
+    With ``data_dir``, the backup also holds the sources that the warehouse hasn't landed.
+    """
+    originals = stored_tables(warehouse)
+    if data_dir:
+        unlanded = set(source_names(warehouse.spark, data_dir)) - {original.name for original in originals}
+        originals += source_tables(warehouse.spark, data_dir, sorted(unlanded))
+    if not originals:
+        raise BackupError(f"{warehouse.root} holds no table, and an empty backup would push out a good one.")
+    return BackupStore(warehouse.spark, store).back_up(originals, as_of, keep)
 
 
 def restore(warehouse: Warehouse, store: str, *, name: str | None = None, force: bool = False) -> DataFrame:

@@ -12,7 +12,6 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators.compare import RowDifference, fingerprint, row_difference
@@ -24,7 +23,7 @@ from wattshed.storage.files import Document, Files
 log = logging.getLogger(__name__)
 
 BACKUPS_KEPT = 7
-NAME_FORMAT = "backup_local_%Y%m%d_%H%M%S"
+NAME_PREFIX = "backup_local_"
 
 _BACKUP_REPORT = """
     table_name string, backup_name string, source_rows bigint, backup_rows bigint, verified boolean,
@@ -82,7 +81,7 @@ class BackupStore:
         """Copy and verify ``originals``, then keep the newest ``keep`` backups. One row per table."""
         if keep < 1:
             raise ValueError("At least one backup must be kept.")
-        name = taken_at.strftime(NAME_FORMAT)
+        name = f"{NAME_PREFIX}{taken_at:%Y%m%d_%H%M%S}"
         backup = Warehouse(self._spark, self._files.new_path(self._root, f"{name}."))
         counts = concurrently(self._spark, partial(_verified_copy, backup), originals)
         kept = self._register(name, backup.root, keep)
@@ -96,8 +95,8 @@ class BackupStore:
 
     def unused_folders(self) -> list[str]:
         """Expired and interrupted backups of earlier runs, which are for the operator to clear."""
-        listed = {"_index", *self._folders().values()}
-        return [f"{self._root}/{name}" for name in self._files.names(self._root) if name not in listed]
+        unlisted = set(self._files.names(self._root)) - set(self._folders().values())
+        return [f"{self._root}/{name}" for name in sorted(unlisted) if name.startswith(NAME_PREFIX)]
 
     def _folders(self) -> dict[str, str]:
         return self._index.load() or {}
@@ -132,30 +131,21 @@ def _restore_table(warehouse: Warehouse, saved: Table, force: bool) -> tuple:
 
     Checksums find the partitions that differ. Only those are compared row by row and written again.
     """
-    live, layout = warehouse.table(saved.layer, saved.name), saved.layout
-    saved_rows, live_rows = saved.read(), _readable_rows(live)
-    if live_rows is None or (live_rows.dtypes, live.layout) != (saved_rows.dtypes, layout):
+    live = warehouse.table(saved.layer, saved.name)
+    saved_rows = saved.read()
+    live_rows = live.salvage() if live.exists() else None
+    if live_rows is None or (live_rows.dtypes, live.layout) != (saved_rows.dtypes, saved.layout):
         counts = saved_rows.count(), 0 if live_rows is None else live_rows.count()
         difference = counts if live_rows is None else row_difference(saved_rows, live_rows)
         live.set_contents(saved.contents()).sweep()
         return saved.name, *counts, *difference, True, live.read().count()
 
-    by_partition = partial(fingerprint, section=layout.partition_value())
+    by_partition = partial(fingerprint, section=saved.layout.partition_value())
     expected, actual = concurrently(warehouse.spark, by_partition, [saved_rows, live_rows])
-    changed = expected.differing_sections(actual)
-    difference = row_difference(saved.read(changed), live.read(changed)) if changed else RowDifference(0, 0)
+    changed = expected.differing_sections(actual) | (live.partitions().keys() - saved.partitions().keys())
+    difference = row_difference(saved.read(changed), live.salvage(changed)) if changed else RowDifference(0, 0)
     if force:
         live.set_contents(saved.contents()).sweep()
     elif changed:
         live.set_contents(saved.contents(changed), kept=actual.sections.keys() - changed).sweep()
     return saved.name, expected.rows, actual.rows, *difference, force or bool(changed), live.read().count()
-
-
-def _readable_rows(table: Table) -> DataFrame | None:
-    """The table's rows, or None if it was dropped or has lost a folder."""
-    try:
-        return table.read() if table.exists() else None
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None

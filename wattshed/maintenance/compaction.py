@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.sql import quote
+from wattshed.functions.sql import named, quote
 from wattshed.session import concurrently, literal_frame
 from wattshed.storage import Partition, Table
 
@@ -40,6 +40,19 @@ def compact(
     )
 
 
+def compact_river_months(table: Table, months: Collection[int] | None = None) -> DataFrame:
+    """Compact the landed river table, and give each month's control totals beside its numbers of files."""
+    files = compact(table, months).withColumnRenamed("partition", "month")
+    totals = {
+        "row_count": "count(*)",
+        "plant_count": "count(DISTINCT ges_name)",
+        "first_time": "min(timestamp)",
+        "last_time": "max(timestamp)",
+        "power_sum": "sum(power_output_mw)",
+    }
+    return table.read(months, with_period=True).groupBy("month").agg(*named(totals)).join(files, "month")
+
+
 def _into_files(rows: DataFrame, sort_by: Sequence[str], count: int) -> DataFrame:
     """Ranges of the sort key give files that don't overlap. The input task divides rows that agree in all of it."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())

@@ -10,6 +10,7 @@ from wattshed.operators.shaping import top_ranked
 from wattshed.session import concurrently, literal_frame
 from wattshed.sources.history import store_histories
 from wattshed.storage import Table, Warehouse
+from wattshed.storage.table import LOAD_COLUMN
 
 
 def largest_tables(warehouse: Warehouse, count: int = 10) -> DataFrame:
@@ -39,17 +40,13 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     used = {folder for table in warehouse.tables() for parts in table.partitions().values() for folder in parts}
     partly_used = {folder.rpartition("/")[0] for folder in used}
 
-    def unused_inside(folder: str) -> list[str]:
-        found = []
-        for path in (f"{folder}/{name}" for name in warehouse.files.names(folder) if "=" in name):
-            if path in partly_used:
-                found += unused_inside(path)
-            elif path not in used:
-                found.append(path)
-        return found
+    def inside(folder: str, marker: str) -> list[str]:
+        return [f"{folder}/{name}" for name in warehouse.files.names(folder) if marker in name]
 
     table_folders = [f"{warehouse.root}/{layer}/{name}" for layer, name in warehouse.entries()]
-    return [path for folder in table_folders for path in unused_inside(folder)]
+    loads = [load for folder in table_folders for load in inside(folder, f"{LOAD_COLUMN}=")]
+    folders = [folder for load in loads for folder in (inside(load, "=") if load in partly_used else [load])]
+    return [folder for folder in folders if folder not in used]
 
 
 def table_inventory(

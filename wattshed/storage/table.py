@@ -26,7 +26,7 @@ from wattshed.storage.layout import Layout
 
 Partition = int | None
 
-_LOAD_COLUMN = "wattshed_load"
+LOAD_COLUMN = "wattshed_load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -127,6 +127,13 @@ class Table:
         manifest = self._stored()
         return self._read(manifest, manifest.parts_of(partitions), with_period)
 
+    def salvage(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, but skipping lost folders and damaged files instead of failing."""
+        manifest = self._stored()
+        folder = f"{self._root}/{manifest.folder}"
+        found = [part for part in manifest.parts_of(partitions) if self._files.exists(f"{folder}/{part}")]
+        return self._read(manifest, found, ignoreCorruptFiles=True)
+
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` until before ``end``, read from the partitions of that time only."""
         layout = self.layout
@@ -218,16 +225,17 @@ class Table:
         superseded, self._superseded = self._superseded, []
         return [folder for folder in superseded if not self._files.remove_own(folder)]
 
-    def _read(self, manifest: _Manifest, parts: Iterable[str], with_period: bool = False) -> DataFrame:
-        folder, hidden = f"{self._root}/{manifest.folder}", None if with_period else manifest.layout.derived_column
-        schema = StructType([*manifest.schema, StructField(_LOAD_COLUMN, StringType())])
+    def _read(self, manifest: _Manifest, parts: Iterable[str], with_period: bool = False, **options) -> DataFrame:
+        folder = f"{self._root}/{manifest.folder}"
+        hidden = None if with_period else manifest.layout.derived_column
+        schema = StructType([*manifest.schema, StructField(LOAD_COLUMN, StringType())])
         paths = [f"{folder}/{part}" for part in parts]
-        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        rows = self.spark.read.schema(schema).options(basePath=folder, **options).parquet(*paths)
         return rows.selectExpr(*(quote(name) for name in manifest.schema.names if name != hidden))
 
     def _write(self, start: _Manifest, rows: DataFrame) -> _Manifest:
         """Write ``rows`` into a new folder, and return a manifest of that folder alone."""
-        folder = self._files.new_path(f"{self._root}/{start.folder}", f"{_LOAD_COLUMN}=")
+        folder = self._files.new_path(f"{self._root}/{start.folder}", f"{LOAD_COLUMN}=")
         arranged = start.layout.arrange(rows)
         start.layout.write(arranged, folder)
         load = folder.rpartition("/")[2]
