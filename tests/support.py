@@ -68,11 +68,12 @@ def write_sources(folder: Path, **rows: Sequence[Mapping]) -> str:
 
 
 def deliver(folder: Path, source: str, *rows: Mapping) -> None:
-    """Add one more file to a source that is a folder."""
+    """Add one more file to a source that is a folder. It appears at once, as a stream may be watching."""
     target = Path(source_path(str(folder), source))
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pyarrow.parquet.write_table(arrow_rows(source, rows), target / f"{number:05d}.parquet")
+    pyarrow.parquet.write_table(arrow_rows(source, rows), target / ".arriving")
+    (target / ".arriving").rename(target / f"{number:05d}.parquet")
 
 
 def duck(data_dir: str, query: str, *uses: str) -> duckdb.DuckDBPyRelation:

@@ -61,7 +61,7 @@ def test_loads_continue_from_where_the_table_is(spark, warehouse):
     table = warehouse.table("dds", "target")
     source = frame(spark, READINGS, {"received_at": JANUARY}, {"received_at": MARCH})
     first, second = pending_loads(table, source, [FEBRUARY])
-    assert (first, second) == (Load(1, None, FEBRUARY), Load(2, FEBRUARY, MARCH + TICK))
+    assert (first, second) == (Load(1, None, FEBRUARY - TICK), Load(2, FEBRUARY - TICK, MARCH))
 
     table.append(first.delivered(source), first.batch)
     assert pending_loads(table, source, [FEBRUARY]) == [second]
@@ -69,8 +69,8 @@ def test_loads_continue_from_where_the_table_is(spark, warehouse):
     assert pending_loads(table, source, [FEBRUARY]) == []
     assert rows_of(table.read()) == rows_of(source)
 
-    grown = source.union(frame(spark, READINGS, {"received_at": APRIL}))
-    assert pending_loads(table, grown, [FEBRUARY]) == [Load(3, MARCH + TICK, APRIL + TICK)]
+    grown = source.union(frame(spark, READINGS, {"received_at": datetime.max}))
+    assert pending_loads(table, grown, [FEBRUARY]) == [Load(3, MARCH, datetime.max)]
 
 
 def test_a_late_reading_recomputes_its_key_and_no_other(spark, warehouse, tmp_path):

@@ -13,7 +13,9 @@ from tests.awkward_data import awkward_sources
 from tests.support import assert_as_stated, session_setting, write_sources
 from wattshed.expected import expected_sql, statements
 from wattshed.jobs import JOBS
+from wattshed.operators.joins import MAX_ROWS_IN_TASK
 from wattshed.session import action_pool
+from wattshed.sources.tables import DEVICES, LOCATIONS, READINGS
 
 STATED = sorted(JOBS.keys() & statements().keys())
 WITH_LOOKUPS = [
@@ -22,6 +24,13 @@ WITH_LOOKUPS = [
     "dim_devices",
     "voltage_anomaly_episodes",
 ]
+WITH_A_PATH_FOR_HOT_KEYS = [
+    "consumption_by_status_at_reading",
+    "consumption_outlier_limits",
+    "daily_energy_summary",
+    "fact_energy_consumption",
+    "voltage_anomaly_episodes",
+]
 
 
 def compare(request, spark, data_dir: str) -> dict[str, Future]:
@@ -66,6 +75,17 @@ def with_large_registers(request, spark, awkward_data):
         return compare(request, spark, awkward_data)
 
 
+@pytest.fixture(scope="module")
+def with_a_hot_key(request, spark, tmp_path_factory):
+    """One device has more readings of a single moment than a task is given."""
+    sources = awkward_sources(seed=1)
+    sources[READINGS] += [{"energy_kwh": 1.0 + n % 9973, "voltage": 245.0} for n in range(MAX_ROWS_IN_TASK + 1)]
+    sources[DEVICES].append({})
+    sources[LOCATIONS].append({})
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return compare(request, spark, write_sources(tmp_path_factory.mktemp("hot"), **sources))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_ordinary_sources(on_ordinary_sources, name):
     on_ordinary_sources[name].result()
@@ -89,3 +109,8 @@ def test_other_jobs_give_no_rows_for_empty_sources(spark, empty_data, name):
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_registers_too_large_to_broadcast(with_large_registers, name):
     with_large_registers[name].result()
+
+
+@pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)
+def test_a_key_too_large_for_one_task(with_a_hot_key, name):
+    with_a_hot_key[name].result()

@@ -124,5 +124,8 @@ def anomaly_scores(detail: Detail) -> DataFrame:
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how devices normally behave, and score each device-day by how unusual it is."""
+    """Score every day of every device by how far it strays from what is normal for that device and its peers.
+
+    This finds faults that stay inside the fixed anomaly limits.
+    """
     return anomaly_scores(Detail.from_sources(spark, data_dir))

@@ -87,7 +87,10 @@ def duplicate_shares(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def approx_device_active_days(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Estimate each device's active days per location from stored summaries that every load extends."""
+    """Estimate on how many days each device reported from each location, without ever rereading old readings.
+
+    Each load is merged into a stored sketch of the days.
+    """
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "device_day_summaries", Layout(sort_by=_PAIR))
     detail, readings = Detail.from_sources(spark, data_dir), read_source(spark, data_dir, READINGS)
     for load in pending_loads(table, readings, cutoffs):
@@ -97,12 +100,12 @@ def approx_device_active_days(
 
 
 def approx_consumption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 95th and 99th percentile of consumption for groups too large to sort."""
+    """Estimate typical and peak consumption per month, region and device type, without sorting the readings."""
     return monthly_quantiles(Detail.from_sources(spark, data_dir))
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's share of repeated keys, to see where a full deduplication is worth running."""
+    """Estimate in one scan how much of each month of the large tables a deduplication would remove."""
     return stack(
         duplicate_shares(read_source(spark, data_dir, name), BUSINESS_KEYS[name]).select(
             F.lit(name).alias("table_name"), "*"

@@ -63,6 +63,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
 
 def device_load_clusters(spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS) -> DataFrame:
-    """Group the devices by the shape of their daily load curve."""
+    """Sort the devices into a few groups that use energy at the same hours of the day, be it much or little."""
     detail = Detail.from_sources(spark, data_dir).where(NO_COUNTER_OVERFLOW)
     return cluster_profiles(load_profiles(detail), clusters)

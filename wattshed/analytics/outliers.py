@@ -71,5 +71,5 @@ def _limits(values: DataFrame) -> DataFrame:
 
 
 def consumption_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each device's own normal consumption range, to complement the fixed anomaly limits."""
+    """Learn the range of consumption that is normal for each device, since one fixed limit can't suit all sizes."""
     return outlier_limits(load_valid_readings(spark, data_dir))

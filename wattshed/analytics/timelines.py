@@ -72,7 +72,7 @@ def consumption_by_status(readings: DataFrame, updates: DataFrame) -> DataFrame:
 def reading_gaps(
     spark: SparkSession, data_dir: str, *, longer_than_seconds: int = LONGEST_REPORTING_SECONDS
 ) -> DataFrame:
-    """List the periods between two readings in which a meter was silent for too long."""
+    """List each meter's outages: the pauses between two of its readings that were longer than it should leave."""
     readings = read_source(spark, data_dir, READINGS).where(present("device_id", "timestamp"))
     return gaps(readings, ["device_id"], "timestamp", longer_than_seconds)
 
@@ -80,11 +80,14 @@ def reading_gaps(
 def voltage_anomaly_episodes(
     spark: SparkSession, data_dir: str, *, max_pause_seconds: int = LONGEST_REPORTING_SECONDS
 ) -> DataFrame:
-    """Merge consecutive voltage anomalies into episodes, so that an operator sees incidents, not readings."""
+    """List each device's spells of abnormal voltage, so that a sag of many readings is one line to look into."""
     return voltage_episodes(load_valid_readings(spark, data_dir), max_pause_seconds)
 
 
 def consumption_by_status_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each reading to the status that its device had then, rather than the one it has today."""
+    """Split each device's monthly energy by the status it had at the time, such as 'maintenance' or 'unregistered'.
+
+    The detail layer goes by today's status, and so hides what a device consumed before it was retired.
+    """
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
     return consumption_by_status(load_valid_readings(spark, data_dir), updates)

@@ -78,7 +78,7 @@ def device_upsert(
     as_of: datetime = AS_OF,
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Keep one current row per device, with audit columns, by upserting each load's catalogue changes."""
+    """Keep each device's latest catalogue entry in a table, with columns that tell which run wrote it."""
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "devices_current", DEVICES_LAYOUT)
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
     for load in pending_loads(target, updates, cutoffs):
@@ -93,7 +93,7 @@ def device_snapshot_history(
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Record each device's history as validity periods, with one snapshot of the catalogue per load."""
+    """Keep what the catalogue said about each device, and from when to when, by a snapshot in each load."""
     warehouse = warehouse or Warehouse.scratch(spark)
     history = warehouse.table("snapshots", "devices_history", history_layout(["device_id"]))
     updates = read_source(spark, data_dir, DEVICE_UPDATES)

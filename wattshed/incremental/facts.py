@@ -29,7 +29,7 @@ _IDENTIFIED = present("device_id", "location_id", "timestamp")
 def refresh_daily_fact(target: Table, readings: DataFrame, load: Load, start_date: date = FACT_START) -> None:
     """Recompute, from all their readings, exactly the keys that have a reading new to ``load``."""
     relevant = load.seen(since(readings.where(_IDENTIFIED), start_date))
-    if load.since:
+    if load.after:
         earliest_touched = relevant.where(load.is_new).agg(F.min(day_of("timestamp"))).first()[0]
         relevant = since(relevant, earliest_touched) if earliest_touched else relevant.where(load.is_new)
     measures = {
@@ -44,14 +44,14 @@ def refresh_daily_fact(target: Table, readings: DataFrame, load: Load, start_dat
 
 
 def refresh_open_months(target: Table, readings: DataFrame, load: Load) -> None:
-    """Recompute the hourly table from the month in which the previous load ran.
+    """Recompute the hourly table from the month in which the previous load ended.
 
     Earlier months are closed: their files stay untouched, and readings that arrive for them are left out.
     """
     relevant, first_month = load.seen(readings.where(_IDENTIFIED)), 0
-    if load.since and target.exists():
-        relevant = since(relevant, load.since.date().replace(day=1))
-        first_month = load.since.year * 100 + load.since.month
+    if load.after:
+        relevant = since(relevant, load.after.date().replace(day=1))
+        first_month = load.after.year * 100 + load.after.month
     measures = {"readings_count": "count(*)", "hourly_energy_kwh": "sum(energy_kwh)", "load_run": str(load.number)}
     hours = relevant.groupBy(bucket_start("timestamp", "hour").alias("hour_key"), "device_id", "location_id")
     overwrite_partitions_from(target, hours.agg(*named(measures)), first_month, load.batch)
@@ -65,7 +65,11 @@ def fact_energy_daily_incremental(
     cutoffs: Sequence[datetime] = DAILY_FACT_CUTOFFS,
     start_date: date = FACT_START,
 ) -> DataFrame:
-    """Keep the daily energy fact current by reinserting the keys that each load touches, then test it."""
+    """Keep the daily energy per device and location current, however late a reading arrives.
+
+    Each load recomputes only the days of the devices that it brings readings for. Negative totals are then stored
+    as test failures.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     target = warehouse.table("dds", "fact_energy_daily", DAILY_LAYOUT)
     readings = read_source(spark, data_dir, READINGS)
@@ -84,7 +88,7 @@ def hourly_energy_partition_overwrite(
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[datetime] = HOURLY_FACT_CUTOFFS,
 ) -> DataFrame:
-    """Keep the hourly energy table current by replacing its open months whole in each load."""
+    """Keep the hourly energy table current while its closed months stay exactly as they were reported."""
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "hourly_energy", HOURLY_LAYOUT)
     readings = read_source(spark, data_dir, READINGS)
     for load in pending_loads(target, readings, cutoffs):

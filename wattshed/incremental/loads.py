@@ -22,25 +22,25 @@ _WRITER = "loads"
 
 @dataclass(frozen=True)
 class Load:
-    """Run ``number``, responsible for the rows received from ``since`` until before ``until``."""
+    """Run ``number``, responsible for the rows received ``after`` one moment and up to ``through``, inclusive."""
 
     number: int
-    since: datetime | None
-    until: datetime | None
+    after: datetime | None
+    through: datetime | None
 
     @property
     def batch(self) -> Batch:
         """What a table records when it takes this load."""
-        return Batch(_WRITER, self.number, self.until and self.until.isoformat())
+        return Batch(_WRITER, self.number, self.through and self.through.isoformat())
 
     @property
     def is_new(self) -> str:
         """The condition that a row arrived after the previous load."""
-        return f"received_at >= {literal(self.since)}" if self.since else "true"
+        return f"received_at > {literal(self.after)}" if self.after else "true"
 
     def seen(self, source: DataFrame) -> DataFrame:
-        """All that the source held when this load ran."""
-        return source.where(f"received_at < {literal(self.until)}") if self.until else source
+        """All that the source held when this load was planned; later arrivals are left to the next."""
+        return source.where(f"received_at <= {literal(self.through)}" if self.through else "false")
 
     def delivered(self, source: DataFrame) -> DataFrame:
         """Only the rows that are new to this load."""
@@ -50,14 +50,15 @@ class Load:
 def pending_loads(target: Table, source: DataFrame, cutoffs: Sequence[datetime] = ()) -> list[Load]:
     """The loads that bring ``target`` up to date with ``source``; none if it is.
 
-    A backfill stops at each of the ``cutoffs`` that the table hasn't passed yet. A last load takes the rest.
+    A backfill stops just before each of the ``cutoffs`` that the table hasn't reached. A last load takes the rest.
     """
     last = target.last_batch(_WRITER) or Batch(_WRITER, 0)
-    since = last.position and datetime.fromisoformat(last.position)
-    stops = sorted(cutoff for cutoff in cutoffs if since is None or cutoff > since)
+    reached = last.position and datetime.fromisoformat(last.position)
+    stops = sorted(cutoff - timedelta.resolution for cutoff in cutoffs)
+    stops = [stop for stop in stops if reached is None or stop > reached]
 
-    rest = Load(0, max(stops, default=since), None)
-    newest = rest.delivered(source).agg(F.max("received_at")).first()[0]
+    rest = Load(0, max(stops, default=reached), None)
+    newest = source.where(rest.is_new).agg(F.max("received_at")).first()[0]
     if newest or stops or not target.exists():
-        stops.append(newest + timedelta.resolution if newest else rest.since)
-    return [Load(number, *span) for number, span in enumerate(pairwise([since, *stops]), last.number + 1)]
+        stops.append(newest or rest.after)
+    return [Load(number, *span) for number, span in enumerate(pairwise([reached, *stops]), last.number + 1)]

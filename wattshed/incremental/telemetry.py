@@ -52,7 +52,7 @@ def weather_insert_absent(
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[datetime] = WEATHER_CUTOFFS,
 ) -> DataFrame:
-    """In each load, insert the weather observations whose id the table doesn't hold yet."""
+    """Add new weather observations to their table, ignoring every further delivery of an id that it has."""
     layout = Layout(sort_by=("weather_id",))
     target = (warehouse or Warehouse.scratch(spark)).table("ods", "weather_observations", layout)
     weather = read_source(spark, data_dir, WEATHER)
@@ -69,7 +69,10 @@ def river_incremental_append(
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """After a full first load, append in each load the river rows past the table's high-water mark."""
+    """Extend the river table by the rows measured after its latest one.
+
+    No stored row is compared or rewritten, which makes this the cheapest load, but late rows are missed.
+    """
     target = (warehouse or Warehouse.scratch(spark)).table("ods", "river_flow_incremental", _BY_TIME)
     river = read_source(spark, data_dir, RIVER_FLOW)
     for load in pending_loads(target, river, cutoffs):
@@ -84,7 +87,7 @@ def market_clean_incremental_merge(
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Keep the deduplicated market table current by merging each load's new quotes into it."""
+    """Keep a deduplicated market table current from new deliveries alone, with the result of a full rebuild."""
     layout = Layout.monthly("timestamp", *MARKET.key, rebalance=True)
     target = (warehouse or Warehouse.scratch(spark)).table("dds", "market_data_merged", layout)
     quotes = read_source(spark, data_dir, MARKET_DATA)

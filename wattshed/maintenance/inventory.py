@@ -52,7 +52,7 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
 def table_inventory(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, count: int = 10
 ) -> DataFrame:
-    """Take over the landed sources that the warehouse lacks, then list its largest tables."""
+    """Show where the warehouse's space goes by listing its largest tables, after landing the sources it lacks."""
     warehouse = warehouse or Warehouse.scratch(spark)
     store_histories(warehouse, data_dir)
     return largest_tables(warehouse, count)

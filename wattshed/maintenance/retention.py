@@ -51,7 +51,10 @@ def retention_drop_partitions(
     retention_days: int = RETENTION_DAYS,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Drop the expired months of a stored table, and report each month's rows before and after."""
+    """Drop a table's months once all of their days are older than the retention period.
+
+    Returns each month's rows before and after. A ``dry_run`` only marks the months 'to_drop'.
+    """
     table = table_or_source(warehouse or Warehouse.scratch(spark), data_dir, table_name)
 
     def rows_per_month(name: str) -> DataFrame:

@@ -122,7 +122,7 @@ def device_performance(detail: Detail | StoredDetail) -> DataFrame:
 def cdm_energy_consumption_daily(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the mart of daily consumption per device and location."""
+    """Rebuild the mart that tells, per day, device and location, how much was consumed and how often abnormally."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "cdm_energy_consumption_daily", DAILY_LAYOUT)
     return table.replace(daily_consumption(Detail.from_sources(spark, data_dir))).read()
 
@@ -130,6 +130,6 @@ def cdm_energy_consumption_daily(
 def cdm_device_performance(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the mart of lifetime performance and ratings per device and location."""
+    """Rebuild the mart that rates each device at each location over its whole life, to find those worth a visit."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "cdm_device_performance", PERFORMANCE_LAYOUT)
     return table.replace(device_performance(Detail.from_sources(spark, data_dir))).read()

@@ -73,9 +73,10 @@ def deduplication_run(
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every repeated key of the landed river and market tables, and whether its copies disagree.
+    """Show which river and market keys landed more than once, and in how many variants.
 
-    Market keys use the river's columns: ``ges_name`` names the table and ``river_name`` the zone.
+    One variant is a harmless retry; more mean that the producer contradicted itself. Market keys use the river's
+    columns: ``ges_name`` names the table and ``river_name`` the zone.
     """
     river = disagreeing_copies(RIVER, read_source(spark, data_dir, RIVER_FLOW))
     market = disagreeing_copies(MARKET, read_source(spark, data_dir, MARKET_DATA))

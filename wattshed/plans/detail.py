@@ -206,6 +206,9 @@ def _single_readings(rows: DataFrame, by: Expressions, attributes: Sequence[str]
 def dds_energy_consumption(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the table of readings enriched with device, location, anomaly flags and time keys."""
+    """Rebuild the wide table of readings in which analysts find device, place, anomalies and time keys together.
+
+    A reading is in it only if its device is active and its location is known.
+    """
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "dds_energy_consumption", READINGS_LAYOUT)
     return table.replace(Detail.from_sources(spark, data_dir, as_of).rows()).read()

@@ -54,7 +54,7 @@ def device_dimension(devices: DataFrame, device_types: DataFrame, as_of: datetim
 
 
 def dim_locations(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the location dimension from the uploaded location files."""
+    """Rebuild the location dimension for BI tools, in which a location's latest uploaded line counts."""
     uploaded = good_records(read_source(spark, data_dir, CSV_LINES), "locations")
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "dim_locations", LOCATIONS_LAYOUT)
     return table.replace(location_dimension(uploaded)).read()
@@ -63,7 +63,7 @@ def dim_locations(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
 def dim_devices(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the device dimension from the uploaded files of devices and device types."""
+    """Rebuild the device dimension for BI tools, in which a device's latest uploaded line counts."""
     lines = read_source(spark, data_dir, CSV_LINES)
     dimension = device_dimension(good_records(lines, "devices"), good_records(lines, "device_types"), as_of)
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "dim_devices", DEVICES_LAYOUT)

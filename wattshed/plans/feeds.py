@@ -141,7 +141,10 @@ def ods_river_flow(
 def dds_river_flow_clean(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the table, and its view, of one river measurement per plant, time and river."""
+    """Rebuild the river table without its repeated deliveries, and its view.
+
+    Of the rows for one plant, time and river, the one with the smallest measures stays.
+    """
     rows = RIVER.clean(read_source(spark, data_dir, RIVER_FLOW), as_of)
     return RIVER.publish(warehouse or Warehouse.scratch(spark), rows).read()
 
@@ -149,7 +152,10 @@ def dds_river_flow_clean(
 def dds_market_data_clean(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the table, and its view, of one market quote per time and trading zone."""
+    """Rebuild the market table without its repeated deliveries, and its view.
+
+    Of the quotes for one time and zone, the one with the lowest price stays.
+    """
     rows = MARKET.clean(read_source(spark, data_dir, MARKET_DATA), as_of)
     return MARKET.publish(warehouse or Warehouse.scratch(spark), rows).read()
 
@@ -176,6 +182,6 @@ def river_flow_daily_summary(
     as_of: datetime = AS_OF,
     start_date: date = HISTORY_START,
 ) -> DataFrame:
-    """Rebuild the summary of river telemetry per day, plant and river."""
+    """Rebuild each plant's daily means and water level extremes, in which a repeated delivery counts once."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "river_flow_daily_summary", RIVER_DAILY_LAYOUT)
     return table.replace(summarise_river_days(read_as_stored(spark, data_dir, RIVER_FLOW), as_of, start_date)).read()

@@ -114,7 +114,10 @@ def load_valid_locations(spark: SparkSession, data_dir: str, as_of: datetime = A
 def ods_energy_consumption(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the table of plausible meter readings."""
+    """Rebuild the table of readings that a working meter can have produced.
+
+    All marts start from these rows; ``ods_rejected_readings`` holds the others.
+    """
     table = (warehouse or Warehouse.scratch(spark)).table("ods", "ods_energy_consumption", READINGS_LAYOUT)
     return table.replace(load_valid_readings(spark, data_dir, as_of)).read()
 
@@ -122,7 +125,7 @@ def ods_energy_consumption(
 def ods_devices(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the table of valid devices."""
+    """Rebuild the table of complete device records, labelled by category and by how due their service is."""
     table = (warehouse or Warehouse.scratch(spark)).table("ods", "ods_devices", DEVICES_LAYOUT)
     return table.replace(load_valid_devices(spark, data_dir, as_of)).read()
 
@@ -130,6 +133,6 @@ def ods_devices(
 def ods_locations(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the table of valid locations."""
+    """Rebuild the table of complete location records, labelled by country, region and offset from UTC."""
     table = (warehouse or Warehouse.scratch(spark)).table("ods", "ods_locations", LOCATIONS_LAYOUT)
     return table.replace(load_valid_locations(spark, data_dir, as_of)).read()

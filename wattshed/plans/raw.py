@@ -36,7 +36,10 @@ def since(rows: DataFrame, start_date: date = HISTORY_START) -> DataFrame:
 def raw_energy_landing(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Land the readings and both registers unchanged, and return the stored readings."""
+    """Copy the readings and both registers into the raw layer, adding only when and whence they were loaded.
+
+    Nothing is filtered, so any later layer can be rebuilt from here. Returns the stored readings.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     targets = {
         READINGS: warehouse.table("raw", "raw_energy_consumption", READINGS_LAYOUT),

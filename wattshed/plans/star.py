@@ -174,13 +174,13 @@ def regional_hourly_mart(detail: Detail | StoredDetail) -> DataFrame:
 def fact_energy_consumption(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the hourly consumption fact per device and location."""
+    """Rebuild the fact table for BI tools: statistics of each device's readings per location and hour."""
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "fact_energy_consumption", HOURLY_LAYOUT)
     return table.replace(hourly_fact(Detail.from_sources(spark, data_dir))).read()
 
 
 def daily_energy_summary(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the daily mart per city and device type."""
+    """Rebuild the mart that compares cities and device types day by day in activity, load and efficiency."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "daily_energy_summary", REGIONAL_LAYOUT)
     return table.replace(regional_daily_mart(Detail.from_sources(spark, data_dir))).read()
 

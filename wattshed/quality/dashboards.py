@@ -107,22 +107,22 @@ def incidents(entries: DataFrame) -> DataFrame:
 
 
 def dq_dashboard_week(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Feed the weekly dashboard: overall results and breakdowns by test type, table and day."""
+    """Summarise last week's quality log as a whole and by test type, table and day."""
     return weekly_overview(read_source(spark, data_dir, QUALITY_LOG), as_of.date())
 
 
 def dq_dashboard_month(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Feed the trend dashboard: tables over thirty days and test types over seven."""
+    """Show which tables were steadily good or bad over thirty days, and which test types failed last week."""
     return monthly_trends(read_source(spark, data_dir, QUALITY_LOG), as_of.date())
 
 
 def dq_table_statistics(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = WEEK_DAYS
 ) -> DataFrame:
-    """Show how each type of test fared on each checked table in the last ``days``, best first."""
+    """Rank the test types of each table by their success in the last ``days``, to see where its weakness lies."""
     return table_statistics(read_source(spark, data_dir, QUALITY_LOG), as_of.date(), days)
 
 
 def dq_time_to_fix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each quality problem lasted, from a check's first failure to its next pass."""
+    """List the incidents in the quality log, each a check's streak of failures, and how long they stayed open."""
     return incidents(read_source(spark, data_dir, QUALITY_LOG))

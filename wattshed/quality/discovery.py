@@ -71,7 +71,7 @@ def source_discovery_tests(
     warehouse: Warehouse | None = None,
     patterns: Sequence[str] = tuple(LANDING_LAYERS),
 ) -> DataFrame:
-    """Catalogue the sources that match ``patterns`` and run the catalogue's tests on them."""
+    """Catalogue the sources that match ``patterns`` and test them, so that a new column is never left unchecked."""
     warehouse = warehouse or Warehouse.scratch(spark)
     tables = refresh_catalogue(warehouse, data_dir, patterns)
     catalogue = warehouse.document(CATALOGUE).load() or {}

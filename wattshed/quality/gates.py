@@ -89,7 +89,7 @@ def publish_months(target: Table, readings: DataFrame, decisions: DataFrame, fai
 
 
 def row_quality_score(spark: SparkSession, data_dir: str, *, layer: str = "ods") -> DataFrame:
-    """Give every reading three quality flags and a score, and tell whether it may enter ``layer``."""
+    """Score each single reading by whether it has a time and a believable energy, against a layer's minimum."""
     readings = read_source(spark, data_dir, READINGS).select("device_id", "timestamp", "energy_kwh")
     return score_readings(readings, layer)
 
@@ -115,7 +115,7 @@ def dq_publish_gate(
 
 
 def ods_rejected_readings(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store every reading that the operational gate refuses, with all the rules it breaks."""
+    """Keep the readings that don't reach the operational layer, each with its broken rules, to trace bad meters."""
     table = (warehouse or Warehouse.scratch(spark)).table("quarantine", "ods_rejected_readings")
     stored = table.replace(rejected_readings(read_source(spark, data_dir, READINGS).drop("raw_data"))).read()
     if refused := stored.count():

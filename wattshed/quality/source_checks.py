@@ -135,7 +135,7 @@ def _run(spark: SparkSession, data_dir: str, selected: Sequence[Check]) -> DataF
 
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how complete every column of the landed tables is; 95% passes."""
+    """Find the columns of the landed tables that are null too often; a column passes if 95% of it is filled."""
     tables = read_sources(spark, data_dir, LANDING_LAYERS)
     selected = [checks.completeness(name, column) for name, rows in tables.items() for column in rows.columns]
     measures = {
@@ -148,7 +148,10 @@ def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the identifier columns for uniqueness, strictly and as a ratio. Every null is a duplicate."""
+    """Find identifiers that repeat, which would multiply rows in every join on them.
+
+    There is a strict verdict and one that accepts 1%. Every null counts as a duplicate.
+    """
     results = _run(spark, data_dir, [checks.uniqueness(table, column) for table, column in IDENTIFIERS])
     measures = {
         "unique_values": "valid_rows",
@@ -161,7 +164,7 @@ def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_no_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each large table's business key identifies its rows, two nulls being equal."""
+    """Tell how many rows each large table has beyond one per business key, two nulls being equal."""
     results = _run(spark, data_dir, [checks.no_duplicates(table, key) for table, key in BUSINESS_KEYS.items()])
     measures = {
         "unique_rows": "valid_rows",
@@ -173,7 +176,7 @@ def dq_no_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that readings, devices, updates and weather refer to registered devices and locations."""
+    """Count the rows that name a device or location which the registers don't know; joins would lose them."""
     results = _run(spark, data_dir, [checks.referential_integrity(*link) for link in FOREIGN_KEYS])
     links = literal_frame(spark, FOREIGN_KEYS, "table_name string, column_name string, parent_table string")
     measures = {
@@ -190,7 +193,10 @@ def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each measure's values against its bounds, with a strict verdict and a tolerant one."""
+    """Tell for each measure how often it is missing, too low or too high, which hints at the kind of fault.
+
+    There is a strict verdict and one that accepts 5%.
+    """
     counts = stack(
         range_counts(table, read_source(spark, data_dir, table), ranges) for table, ranges in VALUE_RANGES.items()
     )
@@ -205,7 +211,7 @@ def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_format_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check ids, time zones, gateway notes and dates held as text against their formats."""
+    """Count the ids, time zones, gateway notes and written dates that a consumer couldn't parse."""
     return _run(spark, data_dir, FORMATS).select(
         "table_name", "column_name",
         "total_rows", "valid_rows", "invalid_rows", "unknown_rows", "error_pct", "result",
@@ -213,7 +219,10 @@ def dq_format_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the business rules, telling rows that break one from rows where it can't be decided."""
+    """Count the rows that can't be true, such as a run that ends before it starts.
+
+    Rows in which a null leaves a rule open are counted apart. They only fail the strict consistency verdict.
+    """
     verdicts = {
         "business_result": "result",
         "consistency_result": tolerates("total_rows - valid_rows", "total_rows", 0),
@@ -226,6 +235,6 @@ def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every measure of the measurement tables, impossible values included."""
+    """Give a first look at every measure: its count, mean, extremes and spread, impossible values included."""
     tables = read_sources(spark, data_dir, (READINGS, RIVER_FLOW, MARKET_DATA, WEATHER))
     return stack(profile(name, rows) for name, rows in tables.items())

@@ -121,7 +121,7 @@ def dq_suite_run(
 def dq_table_scores(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, configuration: str | None = None
 ) -> DataFrame:
-    """Condense the configured checks into one score and rating per table."""
+    """Score and rate each table by the share of its configured checks that pass."""
     scores = table_scores(suite_results(spark, data_dir, configuration))
     return scores.selectExpr("*", f"{literal(as_of)} AS calculated_at")
 
@@ -129,7 +129,7 @@ def dq_table_scores(
 def dq_alerts(
     spark: SparkSession, data_dir: str, *, configuration: str | None = None, severity_threshold: float = 0.8
 ) -> DataFrame:
-    """Raise a graded alert for each table with a low score, numbered from the worst."""
+    """Name the tables whose score calls for attention, the most urgent first, and what to do about each."""
     raised = alerts(table_scores(suite_results(spark, data_dir, configuration)), severity_threshold)
     table_count = len(tables_needed(load_checks(configuration)))
     ranked = top_ranked(raised, table_count, [F.asc("dq_score"), F.asc("table_name")])
@@ -137,5 +137,8 @@ def dq_alerts(
 
 
 def dq_weighted_layer_gate(spark: SparkSession, data_dir: str, *, configuration: str | None = None) -> DataFrame:
-    """Weigh each table's results into one score and tell which layers the table may enter."""
+    """Decide how far up the layers each table is good enough to go.
+
+    The families of checks have fixed weights, so many easy checks of one kind can't hide failures of another.
+    """
     return weighted_scores(suite_results(spark, data_dir, configuration))

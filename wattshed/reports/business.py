@@ -114,23 +114,23 @@ def hydro_value(clean_river: DataFrame, clean_market: DataFrame) -> DataFrame:
 
 
 def consumption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give monthly consumption and efficiency by geography and by equipment, with subtotals."""
+    """Total each month's consumption at every level that a dashboard drills through, by place and by equipment."""
     return monthly_rollup(Detail.from_sources(spark, data_dir))
 
 
 def regional_consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each region's daily consumption with its moving mean, weekly ratio and month-to-date total."""
+    """Set each region's daily consumption against the past week and the month so far, to tell trend from noise."""
     return regional_trend(Detail.from_sources(spark, data_dir))
 
 
 def weather_consumption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each location's daily consumption beside that day's weather."""
+    """Pair consumption with weather per location and day, for studying how one drives the other."""
     observations = first_observations(read_source(spark, data_dir, WEATHER))
     return consumption_with_weather(load_valid_readings(spark, data_dir), observations)
 
 
 def hydro_market_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each hydro plant's daily output at that day's market price."""
+    """Estimate what each hydro plant's output of a day was worth at the market's mean price of that day."""
     return hydro_value(
         RIVER.deduplicate(read_source(spark, data_dir, RIVER_FLOW)),
         MARKET.deduplicate(read_source(spark, data_dir, MARKET_DATA)),

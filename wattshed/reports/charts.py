@@ -47,14 +47,14 @@ def reading_calendar(readings: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def energy_time_buckets(spark: SparkSession, data_dir: str, *, units: Sequence[str] = BUCKET_UNITS) -> DataFrame:
-    """Total the readings per location in hour, day and month buckets, for charts at any zoom level."""
+    """Give each location's readings and energy by hour, day and month, so that a chart can zoom between them."""
     return time_buckets(read_source(spark, data_dir, READINGS), units)
 
 
 def energy_last_seven_days(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7
 ) -> DataFrame:
-    """Serve the chart of mean energy per day, from ``days`` before today on."""
+    """Give the mean energy per reading for each day from ``days`` before today on."""
     return (
         read_source(spark, data_dir, READINGS)
         .where(within_last_days("timestamp", as_of.date(), days))
@@ -66,5 +66,5 @@ def energy_last_seven_days(
 def daily_reading_calendar(
     spark: SparkSession, data_dir: str, *, start_date: date = HISTORY_START, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Count the readings on every calendar day until today, showing days without data as zero."""
+    """Count readings and devices for every date until today, so that a day of outage shows up as a zero."""
     return reading_calendar(read_source(spark, data_dir, READINGS), start_date, as_of.date())

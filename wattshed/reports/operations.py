@@ -83,13 +83,16 @@ def reconcile(raw_readings: DataFrame, devices: DataFrame, locations: DataFrame)
 
 
 def run_status_report(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, hours: int = 24) -> DataFrame:
-    """Report the runs started in the last ``hours`` by job and state, with totals and the first failing jobs."""
+    """Tell the people on call how the runs of the last ``hours`` went, per job and in total.
+
+    The first five jobs by name that had a failure are numbered, for a short notification.
+    """
     runs = read_source(spark, data_dir, JOB_RUNS)
     return run_states(runs.where(f"start_date >= {literal(as_of - timedelta(hours=hours))}"))
 
 
 def slowest_job_runs(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """List the slowest finished runs of the run log."""
+    """Find the finished runs that took longest, as candidates for tuning."""
     finished = read_source(spark, data_dir, JOB_RUNS).where(present("start_date", "end_date"))
     duration = "(end_date - start_date) DIV INTERVAL '0.001' SECOND AS duration_ms"
     timed = finished.selectExpr("run_id", "dag_id", "state", "start_date", duration)
@@ -97,7 +100,7 @@ def slowest_job_runs(spark: SparkSession, data_dir: str, *, count: int = 10) ->
 
 
 def latest_river_readings(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Confirm that river data is arriving by showing the newest rows and the table's size."""
+    """Show the river table's newest rows and its size, as a quick sign that its stream is alive."""
     river = read_source(spark, data_dir, RIVER_FLOW)
     others = ("ges_name", "river_name", *RIVER.measures)
     dated = river.where(present("timestamp")).select("timestamp", *others)
@@ -108,7 +111,7 @@ def latest_river_readings(spark: SparkSession, data_dir: str, *, count: int = 5)
 def data_freshness(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, stale_after_seconds: int = 86_400
 ) -> DataFrame:
-    """Show how current each device, plant and trading zone is, and how late its data has arrived."""
+    """Find the devices, plants and trading zones that have gone quiet or deliver late."""
 
     def senders(table: str, sender: str) -> DataFrame:
         report = freshness(read_source(spark, data_dir, table), sender, as_of, stale_after_seconds)
@@ -126,7 +129,7 @@ def data_freshness(
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw reading, month by month, on its way to the detail layer."""
+    """Explain, month by month, the difference between the raw readings and the rows of the detail layer."""
     return reconcile(
         read_source(spark, data_dir, READINGS),
         load_valid_devices(spark, data_dir),

@@ -6,7 +6,7 @@ WITH sent AS (
 )
 SELECT table_name, device_id, source_name, count(*) AS row_count, max(timestamp) AS last_timestamp,
        (epoch_us(TIMESTAMP '2025-03-20') - epoch_us(last_timestamp)) // 1000000 AS age_seconds,
-       floor(max(epoch_us(received_at) - epoch_us(timestamp)) / 1000000)::BIGINT AS max_delay_seconds,
+       floor(max(epoch_us(received_at) - epoch_us(timestamp)) * 0.000001)::BIGINT AS max_delay_seconds,
        age_seconds > 86400 AS is_stale
 FROM sent
 WHERE timestamp <= '2025-03-20' AND (device_id IS NOT NULL OR source_name IS NOT NULL)

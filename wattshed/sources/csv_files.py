@@ -97,7 +97,10 @@ def load_seeds(warehouse: Warehouse, lines: DataFrame) -> Table:
 
 
 def seed_csv_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the uploaded CSV files into typed tables, set bad lines aside, and return the devices."""
+    """Turn the uploaded CSV files into typed tables of device types, devices and locations.
+
+    People edit these files by hand, so a bad line is quarantined instead of failing its file. Returns the devices.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     load_seeds(warehouse, read_source(spark, data_dir, CSV_LINES))
     return warehouse.table(SEED_LAYER, "devices").read()

@@ -70,7 +70,11 @@ def incomplete_responses(parsed: DataFrame) -> DataFrame:
 
 
 def market_api_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the market rows of all saved responses, and the responses that should be fetched again."""
+    """Store one market row for every quote in the saved price responses.
+
+    A response is trusted up to its first unusable element. Those that gave less than they held are kept in
+    ``quarantine.price_responses``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     quotes = warehouse.table("ods", "market_api_quotes", Layout(sort_by=("timestamp", "trading_zone")))
     problems = warehouse.table("quarantine", "price_responses")
@@ -83,5 +87,5 @@ def market_api_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse
 
 
 def market_api_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the saved price responses that were unreadable or ended early, to be fetched again."""
+    """List the price responses that gave fewer quotes than they should, so that they can be fetched again."""
     return incomplete_responses(parse_responses(read_source(spark, data_dir, PRICE_RESPONSES)))

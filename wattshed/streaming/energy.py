@@ -69,7 +69,7 @@ def stream_ods_energy(
 def stream_region_hourly_energy(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, options: StreamOptions = IN_STEPS
 ) -> DataFrame:
-    """Keep an hourly mart of consumption and anomalies per region current as readings arrive."""
+    """Keep each region's consumption and anomalies per hour current, for a dashboard that can't wait for the build."""
     warehouse = warehouse or Warehouse.scratch(spark)
     merged_by = {**dict.fromkeys(_REGION_MEASURES, "sum"), "peak_energy_kwh": "max"}
     totals = RunningTotals(warehouse, "cdm", "region_hourly_energy", keys=_REGION_HOUR, merged_by=merged_by)

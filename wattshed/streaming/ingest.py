@@ -87,7 +87,10 @@ def sensor_stream_ingest(
 def stream_message_quarantine(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, options: StreamOptions = AT_ONCE
 ) -> DataFrame:
-    """Keep every message that no topic load takes, with its reason, so that it can be replayed."""
+    """Collect the refused messages of all topics, stray topics included, with payload and reason.
+
+    Together with the loaded tables this accounts for every message that was received.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     quarantine = warehouse.table("quarantine", "topic_messages", QUARANTINE_LAYOUT)
 
