@@ -1,4 +1,4 @@
-"""The services that jobs take from the session."""
+"""What jobs need from the session and the cluster: shared scratch space, and nothing that executors keep."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.support import assert_as_stated
+from wattshed.jobs import JOBS
 from wattshed.session import concurrently
+from wattshed.storage import Layout
 from wattshed.storage.scratch import materialize, scratch_root, scratch_scope
 
 
@@ -50,3 +53,17 @@ def test_concurrent_actions_keep_their_order_and_all_finish_despite_a_failure(sp
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda number: finished.append(1 / number), range(20))
     assert len(finished) == 19
+
+
+@pytest.mark.parametrize("name", ["market_api_load", "river_flow_stream_ingest", "market_clean_incremental_merge"])
+def test_a_job_survives_losing_all_that_its_executors_hold(spark, small_data, monkeypatch, name):
+    environment, write = spark.sparkContext._jsc.sc().env(), Layout.write
+
+    def write_after_a_loss(*arguments) -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        write(*arguments)
+
+    monkeypatch.setattr(Layout, "write", write_after_a_loss)
+    assert_as_stated(JOBS[name](spark, small_data), small_data, name)
