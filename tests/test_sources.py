@@ -10,7 +10,7 @@ from wattshed.sources.csv_files import SEED_LAYER, bad_lines, good_records, load
 from wattshed.sources.history import store_history
 from wattshed.sources.price_responses import market_api_load
 from wattshed.sources.tables import CSV_LINES, MESSAGES, RIVER_FLOW, read_source, schema_mismatches, source_names
-from wattshed.streaming.topics import judge_messages
+from wattshed.streaming.topics import validate_messages
 
 
 def device_type_lines(spark, *lines: str):
@@ -89,7 +89,7 @@ def test_generated_sources_are_valid_and_never_overwrite(spark, tmp_path):
     counts = dict(rows_of(synthetic.generate_sources(spark, data_dir, reading_count=800)))
     assert (counts[RIVER_FLOW], counts[MESSAGES]) == (100, 180)
     assert not any(schema_mismatches(spark, data_dir, name) for name in counts)
-    assert judge_messages(read_source(spark, data_dir, MESSAGES)).where("reason IS NOT NULL").isEmpty()
+    assert validate_messages(read_source(spark, data_dir, MESSAGES)).where("reason IS NOT NULL").isEmpty()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         synthetic.generate_sources(spark, data_dir, reading_count=800)
 

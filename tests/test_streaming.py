@@ -23,7 +23,7 @@ from wattshed.streaming.ingest import arrival_report, river_flow_stream_ingest,
 from wattshed.streaming.monitoring import stream_message_quality
 from wattshed.streaming.river import stream_river_daily_totals
 from wattshed.streaming.runner import AT_ONCE, IN_STEPS, StreamOptions, as_message_log
-from wattshed.streaming.topics import TopicSpec, judge_messages, parse_messages
+from wattshed.streaming.topics import TopicSpec, parse_messages, validate_messages
 
 # Each stream with one of the tables that its batches change.
 STOPPED_AT = {
@@ -167,9 +167,9 @@ def test_the_first_reason_that_applies_is_given(spark):
         '{"timestamp": null}': "missing_timestamp",
         '{"timestamp": " "}': "bad_timestamp",
     }
-    judged = judge_messages(frame(spark, MESSAGES, *messages(*reasons), *messages("{", topic="stray")))
-    assert dict(rows_of(judged, "payload", "reason")) == {**reasons, "{": "unknown_topic"}
-    assert values_of(judged.dropna(subset="measured_at"), "measured_at") == [NOON]
+    validated = validate_messages(frame(spark, MESSAGES, *messages(*reasons), *messages("{", topic="stray")))
+    assert dict(rows_of(validated, "payload", "reason")) == {**reasons, "{": "unknown_topic"}
+    assert values_of(validated.dropna(subset="measured_at"), "measured_at") == [NOON]
 
 
 @pytest.mark.parametrize(

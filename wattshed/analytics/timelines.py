@@ -39,7 +39,6 @@ def voltage_episodes(readings: DataFrame, max_pause_seconds: int = LONGEST_REPOR
         "anomalous",
         max_pause_seconds=max_pause_seconds,
         measures={"min_voltage": "min", "max_voltage": "max"},
-        slice_seconds=max_pause_seconds,
     )
     return runs.drop("followed_at").withColumnsRenamed({"run_start": "episode_start", "run_end": "episode_end"})
 

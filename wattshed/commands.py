@@ -22,7 +22,7 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
 
 
 def upload(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Replace the reference tables by the CSV files in a folder, and list the lines that were set aside."""
+    """Load a folder's CSV files of device types, devices and locations, and list the lines that were set aside."""
     return load_seeds(warehouse, read_uploads(warehouse.spark, folder)).read()
 
 

@@ -1 +1,4 @@
-"""Column expressions. Arguments are column names or SQL text; everything runs inside the JVM."""
+"""Expressions that run inside the JVM. Their arguments are column names or SQL text.
+
+Those that go into larger expressions, conditions or stored views return SQL text; the others return a ``Column``.
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import named
 from wattshed.functions.times import seconds_between, time_slice
 
-SLICE_SECONDS = 86_400
+SLICE_SECONDS = 3_600
 
 
 def gaps(events: DataFrame, keys: Sequence[str], time: str, longer_than_seconds: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The location and device dimensions, built from the uploaded reference files."""
+"""The location and device dimensions, built from the uploaded CSV files."""
 
 from __future__ import annotations
 

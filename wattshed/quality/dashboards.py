@@ -103,7 +103,7 @@ def incidents(entries: DataFrame) -> DataFrame:
         "fixed_at": "followed_at",
         "seconds_to_fix": seconds_between("run_start", "followed_at"),
     }
-    return flagged_runs(runs, check, "test_time", "failed", slice_seconds=3600).select(*check, *named(columns))
+    return flagged_runs(runs, check, "test_time", "failed").select(*check, *named(columns))
 
 
 def dq_dashboard_week(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

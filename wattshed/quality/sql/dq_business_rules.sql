@@ -1,4 +1,4 @@
-WITH judged(rule_name, table_name, verdicts) AS (
+WITH validated(rule_name, table_name, verdicts) AS (
     SELECT 'positive_energy', 'energy_consumption_raw', list(energy_kwh > 0) FROM energy_consumption_raw
     UNION ALL SELECT 'not_from_future', 'energy_consumption_raw', list(timestamp <= received_at)
     FROM energy_consumption_raw
@@ -13,7 +13,7 @@ WITH judged(rule_name, table_name, verdicts) AS (
     SELECT rule_name, table_name, coalesce(len(verdicts), 0) AS total_rows,
            coalesce(len([1 FOR v IN verdicts IF v]), 0) AS valid_rows,
            coalesce(len([1 FOR v IN verdicts IF NOT v]), 0) AS invalid_rows
-    FROM judged
+    FROM validated
 )
 SELECT *, total_rows - valid_rows - invalid_rows AS unknown_rows,
        round_even(10000 * invalid_rows / nullif(total_rows, 0), 0) / 100 AS error_pct,

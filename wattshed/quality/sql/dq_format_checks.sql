@@ -1,4 +1,4 @@
-WITH judged(table_name, column_name, verdicts) AS (
+WITH validated(table_name, column_name, verdicts) AS (
     SELECT 'raw_weather', 'weather_id', list(regexp_full_match(weather_id, 'WX-\d{9}')) FROM raw_weather
     UNION ALL SELECT 'device_updates', 'serial_number', list(regexp_full_match(serial_number, '\d{10}'))
     FROM device_updates
@@ -15,7 +15,7 @@ WITH judged(table_name, column_name, verdicts) AS (
     SELECT table_name, column_name, coalesce(len(verdicts), 0) AS total_rows,
            coalesce(len([1 FOR v IN verdicts IF v]), 0) AS valid_rows,
            coalesce(len([1 FOR v IN verdicts IF NOT v]), 0) AS invalid_rows
-    FROM judged
+    FROM validated
 )
 SELECT *, total_rows - valid_rows - invalid_rows AS unknown_rows,
        round_even(10000 * invalid_rows / nullif(total_rows, 0), 0) / 100 AS error_pct,

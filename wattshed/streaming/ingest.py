@@ -13,7 +13,7 @@ from wattshed.operators.shaping import spread_over_cores
 from wattshed.session import cached, together
 from wattshed.storage import Batch, Layout, Table, Warehouse
 from wattshed.streaming.runner import AT_ONCE, StreamOptions, run_stream, stream_messages
-from wattshed.streaming.topics import MARKET_TOPIC, SENSOR_CONFIG, TopicSpec, judge_messages, parse_messages
+from wattshed.streaming.topics import MARKET_TOPIC, SENSOR_CONFIG, TopicSpec, parse_messages, validate_messages
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +30,10 @@ def ingest_topic(
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
         parsed = parse_messages(spread_over_cores(rows), spec)
-        with cached(parsed.withColumn("payload", F.when(~is_good, F.col("payload")))) as judged:
-            loaded = judged.where(is_good).select("partition_no", "message_offset", "record.*", "received_at")
+        with cached(parsed.withColumn("payload", F.when(~is_good, F.col("payload")))) as validated:
+            loaded = validated.where(is_good).select("partition_no", "message_offset", "record.*", "received_at")
             target.append(loaded, batch, widen=True)
-            quarantine.append(judged.where(~is_good).drop("record"), batch)
+            quarantine.append(validated.where(~is_good).drop("record"), batch)
 
     run_stream(warehouse, f"ingest_{spec.layer}_{spec.table}", messages, store, options)
     return target
@@ -95,7 +95,7 @@ def stream_message_quarantine(
     quarantine = warehouse.table("quarantine", "topic_messages", QUARANTINE_LAYOUT)
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
-        refused = judge_messages(spread_over_cores(rows)).where("reason IS NOT NULL")
+        refused = validate_messages(spread_over_cores(rows)).where("reason IS NOT NULL")
         quarantine.append(refused.drop("measured_at"), batch)
 
     run_stream(warehouse, "message_quarantine", stream_messages(warehouse, data_dir, options), store, options)

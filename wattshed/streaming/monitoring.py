@@ -15,7 +15,7 @@ from wattshed.session import together
 from wattshed.storage import Batch, Warehouse
 from wattshed.storage.scratch import staged
 from wattshed.streaming.runner import IN_STEPS, StreamOptions, run_stream, stream_messages
-from wattshed.streaming.topics import judge_messages
+from wattshed.streaming.topics import validate_messages
 from wattshed.streaming.totals import RunningTotals
 
 
@@ -27,7 +27,7 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
         "max_delay_seconds": whole_seconds("max(received_at - measured_at)"),
         "last_arrival": "max(received_at)",
     }
-    hours = judge_messages(messages).groupBy("topic", bucket_start("received_at", "hour").alias("hour_start"))
+    hours = validate_messages(messages).groupBy("topic", bucket_start("received_at", "hour").alias("hour_start"))
     return hours.agg(*named(counts))
 
 

@@ -1,2 +1,2 @@
--- uses: judged_messages
-SELECT * EXCLUDE (body, timestamp) FROM judged_messages WHERE reason IS NOT NULL
+-- uses: validated_messages
+SELECT * EXCLUDE (body, timestamp) FROM validated_messages WHERE reason IS NOT NULL

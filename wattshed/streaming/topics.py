@@ -1,8 +1,8 @@
-"""What each topic carries, and how its JSON messages are judged and turned into rows."""
+"""What each topic carries, and how its JSON messages are validated and turned into rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import NamedTuple
 
@@ -87,7 +87,7 @@ class TopicSpec:
     def layout(self) -> Layout:
         return Layout(PARTITIONINGS[self.partitioning], "timestamp", sort_by=tuple(self.sort_key))
 
-    def judgement(self) -> str:
+    def validation(self) -> str:
         """SQL for a struct of a payload's typed ``record`` and the ``reason``, if any, why it can't be loaded.
 
         A good payload is parsed once. One that doesn't fit the fields is parsed again, to tell why.
@@ -98,6 +98,7 @@ class TopicSpec:
             name: f"(record.{quote(name)} IS NULL AND {kind.has_value(f'body.{quote(name)}')})"
             for name, kind in types.items()
         }
+        # Text that names no time has the right type, and gets a reason of its own.
         time_text = json_text("body.timestamp")
         lost["timestamp"] += f" AND {time_text} IS NULL"
         reasons = {
@@ -106,11 +107,11 @@ class TopicSpec:
             "missing_timestamp": f"record.timestamp IS NULL AND coalesce({time_text}, '') = ''",
             "bad_timestamp": "record.timestamp IS NULL",
         }
-        judged = let("record", f"struct({values})", f"struct({label_sql(reasons)} AS reason, record AS record)")
-        return let("body", json_object("payload", {name: kind.read_as for name, kind in types.items()}), judged)
+        validated = let("record", f"struct({values})", f"struct({label_sql(reasons)} AS reason, record AS record)")
+        return let("body", json_object("payload", {name: kind.read_as for name, kind in types.items()}), validated)
 
 
-def _require_among(what: str, given, allowed) -> None:
+def _require_among(what: str, given: Iterable, allowed: Collection) -> None:
     if unknown := [value for value in given if value not in allowed]:
         raise ValueError(f"Unknown {what} {unknown[0]!r}; choose from {tuple(allowed)}.")
 
@@ -163,12 +164,12 @@ KNOWN_TOPICS = (RIVER_TOPIC, MARKET_TOPIC, TopicSpec.from_config(SENSOR_CONFIG))
 
 def parse_messages(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     """Add to one topic's messages their typed ``record`` and the ``reason`` why they can't be loaded, if any."""
-    return with_computed_once(messages, "judged", spec.judgement()).select(*messages.columns, "judged.*")
+    return with_computed_once(messages, "validated", spec.validation()).select(*messages.columns, "validated.*")
 
 
-def judge_messages(messages: DataFrame, specs: Sequence[TopicSpec] = KNOWN_TOPICS) -> DataFrame:
+def validate_messages(messages: DataFrame, specs: Sequence[TopicSpec] = KNOWN_TOPICS) -> DataFrame:
     """Add to messages of any topic the ``reason`` why they can't be loaded or, if none, their ``measured_at``."""
-    outcome = "struct(judged.reason AS reason, IF(judged.reason IS NULL, judged.record.timestamp, NULL) AS measured_at)"
-    known = " ".join(f"WHEN {literal(spec.topic)} THEN {let('judged', spec.judgement(), outcome)}" for spec in specs)
+    outcome = "struct(parsed.reason AS reason, IF(parsed.reason IS NULL, parsed.record.timestamp, NULL) AS measured_at)"
+    known = " ".join(f"WHEN {literal(spec.topic)} THEN {let('parsed', spec.validation(), outcome)}" for spec in specs)
     by_topic = f"CASE topic {known} ELSE struct('unknown_topic' AS reason, NULL AS measured_at) END"
     return with_computed_once(messages, "outcome", by_topic).select(*messages.columns, "outcome.*")
