@@ -49,8 +49,8 @@ def upsert_devices(target: Table, updates: DataFrame, load: Load, as_of: datetim
 
 
 def snapshot_devices(history: Table, updates: DataFrame, load: Load) -> None:
-    """Record the catalogue's current state in the history."""
-    current = latest_updates(load.seen(updates)).drop("created_at").withColumn("snapshot_run", F.lit(load.number))
+    """Record the catalogue's current state in the history. Only an update that is new can change that state."""
+    current = latest_updates(load.delivered(updates)).drop("created_at").withColumn("snapshot_run", F.lit(load.number))
     record_versions(history, current, ["device_id"], "updated_at", load.batch)
 
 

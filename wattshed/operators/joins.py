@@ -24,18 +24,13 @@ _PROBED_ROWS = 200
 _SALTS_PER_TASK = 4
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame | None:
-    """The keys, as a struct ``_group``, that have too many rows for one task; None if there are none.
+def probed_sizes(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame:
+    """The ``count`` of rows of the frequent ``keys``, estimated by a random probe that shuffles next to nothing.
 
-    Their ``_size`` is estimated by a random probe, which shuffles next to nothing. Groups from about half of
-    ``max_rows`` on are listed, so one above it is practically never missed. The list only serves to choose
-    between exact methods: no result depends on it.
+    Sizes only serve to choose between exact methods: no result depends on them.
     """
     share = min(1.0, _PROBED_ROWS / max_rows)
-    probed = rows.select(F.struct(*keys).alias("_group")).sample(share, seed=0)
-    sizes = probed.groupBy("_group").agg((F.count("*") / share).alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > max_rows / 2))
-    return None if large.isEmpty() else large
+    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
 
 
 def lookup_join(
@@ -44,7 +39,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    key_source: DataFrame | None = None,
+    sizes: DataFrame | None = None,
     max_rows: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Join many ``facts`` to a ``register`` that grows with them; ``how`` is 'inner' or 'left'.
@@ -53,13 +48,13 @@ def lookup_join(
     several tasks that each get a copy of the key's register rows. The split goes by input partition, which
     divides even identical rows and is the same when a lost task runs again.
 
-    Busy keys are probed for in ``key_source``; pass it if ``facts`` is costly to compute twice.
+    ``sizes`` has the keys with their ``count`` of facts. Without it, ``facts`` is computed once more to probe it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}.")
     if fits_broadcast(register):
         return facts.join(F.broadcast(register), list(keys), how)
-    busy = large_groups(facts if key_source is None else key_source, keys, max_rows)
+    busy = _large_groups(facts, keys, sizes, max_rows)
     if busy is None:
         return facts.join(register, list(keys), how)
 
@@ -75,9 +70,11 @@ def lookup_join(
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def mark_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame | None:
+def mark_large_groups(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK, sizes: DataFrame | None = None
+) -> DataFrame | None:
     """``rows`` with their keys as a struct ``_group`` and a flag ``in_large_group``; None if no group is large."""
-    large = large_groups(rows, keys, max_rows)
+    large = _large_groups(rows, keys, sizes, max_rows)
     if large is None:
         return None
     marked = lookup_join(rows.withColumn("_group", F.struct(*keys)), large, ["_group"], "left")
@@ -94,3 +91,14 @@ def without_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -
     if not fits_broadcast(known) and fits_broadcast(wanted):
         known = known.join(F.broadcast(wanted), list(keys), "left_semi")
     return rows.join(known, list(keys), "left_anti")
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None, max_rows: int) -> DataFrame | None:
+    """The keys, as a struct ``_group``, and the ``_size`` of the groups too large for one task; None if there are none.
+
+    Groups are listed from half of ``max_rows`` on, so that an estimate practically never misses one above it.
+    """
+    sizes = probed_sizes(rows, keys, max_rows) if sizes is None else sizes
+    large = sizes.where(F.col("count") > max_rows / 2)
+    listed = materialize(large.select(F.struct(*keys).alias("_group"), F.col("count").alias("_size")))
+    return None if listed.isEmpty() else listed

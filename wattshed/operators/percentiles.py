@@ -22,12 +22,14 @@ def aggregate_with_percentile(
     weight: str,
     fraction: float,
     name: str,
+    sizes: DataFrame | None = None,
     max_rows: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` into ``measures`` and an exact, linearly interpolated percentile.
 
     Each row counts ``weight`` times, and its ``value`` is never null. A group of up to ``max_rows`` rows is sorted
-    in one task. Larger ones stay spread out and are searched with histograms.
+    in one task. Larger ones stay spread out and are searched with histograms. ``sizes``, the keys with their
+    ``count`` of rows, spares the scan that tells the two apart.
     """
 
     def by_sorting(small: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def aggregate_with_percentile(
         percentiles = _searched_percentiles(values, fraction).withColumnRenamed("percentile", name)
         return large.groupBy("_group", *keys).agg(*measures).join(percentiles, "_group").drop("_group")
 
-    marked = mark_large_groups(rows, keys, max_rows)
+    marked = mark_large_groups(rows, keys, max_rows, sizes)
     if marked is None:
         return by_sorting(rows)
     return by_sorting(marked.where("NOT in_large_group")).unionByName(by_searching(marked.where("in_large_group")))

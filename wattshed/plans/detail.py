@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattshed.defaults import AS_OF
 from wattshed.functions.sql import Expressions, label, named
 from wattshed.functions.times import bucket_start, iso_weekday, month_start
-from wattshed.operators.joins import lookup_join
+from wattshed.operators.joins import lookup_join, probed_sizes
 from wattshed.plans.ods import load_valid_devices, load_valid_locations, load_valid_readings
 from wattshed.plans.raw import READINGS_LAYOUT
 from wattshed.session import fits_broadcast
@@ -89,13 +89,17 @@ def join_registers(
     to the readings' distinct pairs of device and location, and the readings are shuffled at most once, to meet
     those. ``aggregated`` facts are few; they are stored, so that they are computed once, and joined directly.
     """
-    if aggregated and not fits_broadcast(devices, locations):
-        facts = materialize(facts)
-    elif not (fits_broadcast(devices) or fits_broadcast(locations)):
-        pairs = join_registers(facts.select(*_IDS).distinct(), devices, locations, how, aggregated=True)
-        return lookup_join(facts, materialize(pairs), _IDS, how)
-    with_device = lookup_join(facts, devices, ["device_id"], how)
-    return lookup_join(with_device, locations, ["location_id"], how, key_source=facts)
+
+    def with_both(rows: DataFrame) -> DataFrame:
+        with_device = lookup_join(rows, devices, ["device_id"], how)
+        return lookup_join(with_device, locations, ["location_id"], how, sizes=probed_sizes(rows, ["location_id"]))
+
+    if aggregated:
+        return with_both(facts if fits_broadcast(devices, locations) else materialize(facts))
+    if fits_broadcast(devices) or fits_broadcast(locations):
+        return with_both(facts)
+    pairs = materialize(facts.groupBy(*_IDS).count())
+    return lookup_join(facts, materialize(with_both(pairs.drop("count"))), _IDS, how, sizes=pairs)
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from wattshed.plans.detail import (
     StoredDetail,
 )
 from wattshed.storage import Layout, Warehouse
+from wattshed.storage.scratch import materialize
 
 # The last UTC hour of each part of the day; later hours are 'evening'.
 TIME_PERIODS = {"night": 5, "morning": 11, "afternoon": 17}
@@ -43,7 +44,7 @@ _REACTIVE_POWER = f"{_APPARENT_POWER} * sqrt(1 - power_factor * power_factor)"
 
 
 def _consumption_statistics(
-    detail: Detail | StoredDetail, periods: Mapping[str, Column], keys: Sequence[str]
+    detail: Detail | StoredDetail, periods: Mapping[str, Column], keys: Sequence[str], sizes: DataFrame | None = None
 ) -> DataFrame:
     """Statistics of the detail rows per ``keys``, some of which are defined by ``periods``."""
     measures = {
@@ -70,6 +71,7 @@ def _consumption_statistics(
         weight="copies",
         fraction=0.95,
         name="consumption_95th_percentile",
+        sizes=sizes,
     )
 
 
@@ -95,17 +97,20 @@ def hourly_fact(detail: Detail | StoredDetail) -> DataFrame:
 
 
 def _daily_activity(detail: Detail | StoredDetail, keys: Sequence[str]) -> DataFrame:
-    """Distinct devices, locations and device-hours per ``keys``; a day's hours travel as 24 bits."""
-    days = detail.summarise(
-        {"date_key": day_of("timestamp")}, _ATTRIBUTES, {"hours": "bit_or(shiftleft(1, hour(timestamp)))"}
+    """Distinct devices, locations and device-hours per ``keys``, and the ``count`` of weighted readings.
+
+    A day's hours travel as 24 bits.
+    """
+    per_day = {"hours": "bit_or(shiftleft(1, hour(timestamp)))", "readings": "count(*)"}
+    days = detail.summarise({"date_key": day_of("timestamp")}, _ATTRIBUTES, per_day)
+    members = days.groupingSets([[*keys, "device_id"], [*keys, "location_id"]], *keys, "device_id", "location_id").agg(
+        F.bit_or("hours").alias("hours"), F.sum("readings").alias("readings")
     )
-    members = days.groupingSets(
-        [[*keys, "device_id"], [*keys, "location_id"]], *keys, "device_id", "location_id"
-    ).agg(F.bit_or("hours").alias("hours"))
     counts = {
         "active_devices": "count(device_id)",
         "active_locations": "count(location_id)",
         "device_hours": "sum(IF(device_id IS NULL, 0, bit_count(hours)))",
+        "count": "sum(IF(device_id IS NULL, 0, readings))",
     }
     return members.groupBy(*keys).agg(*named(counts))
 
@@ -117,7 +122,8 @@ def regional_daily_mart(detail: Detail | StoredDetail) -> DataFrame:
     ``data_volatility`` grades the standard deviation relative to that mean.
     """
     keys = ["date_key", "region", "city", "country", "device_type"]
-    statistics = _consumption_statistics(detail, {"date_key": day_of("timestamp")}, keys)
+    activity = materialize(_daily_activity(detail, keys))
+    statistics = _consumption_statistics(detail, {"date_key": day_of("timestamp")}, keys, sizes=activity)
     level = {
         "high": f"round(avg_consumption, 9) > {HIGH_CONSUMPTION_KWH}",
         "low": f"round(avg_consumption, 9) < {LOW_CONSUMPTION_KWH}",
@@ -145,7 +151,7 @@ def regional_daily_mart(detail: Detail | StoredDetail) -> DataFrame:
         "day_start_time": "first_measurement_time",
         "day_end_time": "last_measurement_time",
     }
-    return statistics.join(_daily_activity(detail, keys), keys).select(*keys, *named(columns))
+    return statistics.join(activity, keys).select(*keys, *named(columns))
 
 
 def regional_hourly_mart(detail: Detail | StoredDetail) -> DataFrame:
