@@ -11,6 +11,7 @@ from tests.support import data_files, physical_plan, rows_of, stopping_before_pu
 from wattshed.maintenance.inventory import unused_folders
 from wattshed.session import literal_frame
 from wattshed.storage import Batch, Layout, Warehouse
+from wattshed.storage.catalog import register
 from wattshed.storage.files import ConcurrentWriteError
 from wattshed.storage.table import MissingTableError
 
@@ -174,6 +175,20 @@ def test_views_and_queries_see_the_current_rows(warehouse, table, events):
     ]
 
 
+def test_the_catalog_shows_exactly_the_published_rows(spark, warehouse, table, events):
+    in_a_later_run(warehouse).replace_partitions(events((9, FEBRUARY)), [202502])
+    table.append(events((10, JANUARY)).selectExpr("*", "'note' AS note"), widen=True)
+    warehouse.table("raw", "undated", Layout.monthly("at")).replace(events((1, None)))
+    warehouse.table("dds", "plain").replace(events((1, JANUARY)))
+    warehouse.table("dds", "empty").replace(events((1, JANUARY))).truncate()
+    warehouse.define_view("cdm", "late", "SELECT id FROM {events} WHERE id > 3", events=table)
+
+    assert len(register(warehouse, "shown_")) == 5
+    for layer, name in warehouse.entries():
+        shown, stored = spark.newSession().table(f"shown_{layer}.{name}"), warehouse.read(layer, name)
+        assert (shown.dtypes, rows_of(shown)) == (stored.dtypes, rows_of(stored))
+
+
 @pytest.mark.parametrize("name", ["..", "a/b", "_hidden", ""])
 def test_names_cannot_leave_their_folder(warehouse, name):
     with pytest.raises(ValueError, match="must start with a letter"):

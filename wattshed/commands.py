@@ -13,7 +13,7 @@ from wattshed.session import literal_frame
 from wattshed.sources.csv_files import load_seeds, read_uploads
 from wattshed.sources.synthetic import generate_sources
 from wattshed.sources.tables import source_names
-from wattshed.storage import Warehouse
+from wattshed.storage import Warehouse, catalog
 
 
 def sql(warehouse: Warehouse, query: str) -> DataFrame:
@@ -21,6 +21,11 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
     return warehouse.sql(query)
 
 
+def register(warehouse: Warehouse, *, prefix: str = "") -> DataFrame:
+    """Show all tables and views, as they are now, in Spark's catalog, with one schema per layer."""
+    return _listing(warehouse.spark, "view_name", catalog.register(warehouse, prefix))
+
+
 def upload(warehouse: Warehouse, folder: str) -> DataFrame:
     """Load a folder's CSV files of device types, devices and locations, and list the lines that were set aside."""
     return load_seeds(warehouse, read_uploads(warehouse.spark, folder)).read()
@@ -82,5 +87,7 @@ def _listing(spark: SparkSession, column: str, values: Iterable[str]) -> DataFra
 
 COMMANDS = {
     command.__name__: command
-    for command in (sql, upload, backup, restore, backups, compact, truncate, unused_folders, generate_sources)
+    for command in (
+        sql, register, upload, backup, restore, backups, compact, truncate, unused_folders, generate_sources,
+    )
 }

@@ -27,7 +27,8 @@ def landed_table(warehouse: Warehouse, name: str) -> Table:
 def store_history(warehouse: Warehouse, data_dir: str, name: str) -> Table:
     """Copy a source into its :func:`landed_table`, unless an earlier run did or ``data_dir`` is the warehouse."""
     table, history = landed_table(warehouse, name), Batch("history", 1)
-    if table.has_taken(history) or warehouse.files.same_path(str(data_dir), warehouse.root):
+    is_own_source = warehouse.files.qualified(str(data_dir)) == warehouse.files.qualified(warehouse.root)
+    if is_own_source or table.has_taken(history):
         return table
     return table.append(read_source(warehouse.spark, data_dir, name), history, widen=True)
 

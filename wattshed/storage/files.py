@@ -36,10 +36,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def same_path(self, one: str, other: str) -> bool:
-        """Whether two paths, which may be relative or lack a scheme, name the same place."""
-        base = self._system.getUri(), self._system.getWorkingDirectory()
-        return self._path(one).makeQualified(*base).equals(self._path(other).makeQualified(*base))
+    def qualified(self, path: str) -> str:
+        """``path``, which may be relative, in full and with its scheme."""
+        return self._path(path).makeQualified(self._system.getUri(), self._system.getWorkingDirectory()).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names inside ``folder``; none if it doesn't exist."""

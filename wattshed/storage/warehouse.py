@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,13 @@ def require_plain_name(name: str) -> str:
     return name
 
 
+class View(NamedTuple):
+    """A query, and the layer and name of the table for which each of its ``{placeholders}`` stands."""
+
+    query: str
+    sources: dict[str, tuple[str, str]]
+
+
 class Warehouse:
     """One run's access to the tables at ``<root>/<layer>/<name>``."""
 
@@ -59,10 +67,9 @@ class Warehouse:
 
     def define_view(self, layer: str, name: str, query: str, **sources: Table) -> None:
         """Store ``query``, whose ``{placeholders}`` stand for ``sources``."""
-        definition = {"query": query, "sources": {key: [table.layer, table.name] for key, table in sources.items()}}
-        document = self._view_definition(layer, name)
-        if document.load() != definition:
-            document.save(definition)
+        view = View(query, {key: (table.layer, table.name) for key, table in sources.items()})
+        if self._stored_view(layer, name) != view:
+            self._view_definition(layer, name).save(view._asdict())
 
     def create_view(self, layer: str, name: str, query: str, **sources: Table) -> None:
         """:meth:`define_view`, and let this session's ``spark.sql`` read the view, as it is now, by its name."""
@@ -71,11 +78,14 @@ class Warehouse:
 
     def view(self, layer: str, name: str) -> DataFrame:
         """A stored view over the current rows of its tables."""
-        definition = self._view_definition(layer, name).load()
-        if definition is None:
+        view = self._stored_view(layer, name)
+        if view is None:
             raise MissingTableError(f"There is no view {layer}.{name}.")
-        sources = {key: self.table(*entry).read() for key, entry in definition["sources"].items()}
-        return self.spark.sql(definition["query"], **sources)
+        return self.spark.sql(view.query, **{key: self.table(*entry).read() for key, entry in view.sources.items()})
+
+    def views(self) -> dict[tuple[str, str], View]:
+        """All stored views by layer and name."""
+        return {entry: view for entry in self.entries() if (view := self._stored_view(*entry))}
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which a stored table or view is written ``{layer.name}``."""
@@ -84,7 +94,7 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table, with its partition column, or of a view."""
-        if self._view_definition(layer, name).version():
+        if self._stored_view(layer, name):
             return self.view(layer, name)
         return self.table(layer, name).read(with_period=True)
 
@@ -96,6 +106,10 @@ class Warehouse:
         """The folder in which the named stream keeps its progress."""
         return f"{self.root}/_streams/{require_plain_name(name)}"
 
+    def _stored_view(self, layer: str, name: str) -> View | None:
+        saved = self._view_definition(layer, name).load()
+        return saved and View(saved["query"], {key: tuple(entry) for key, entry in saved["sources"].items()})
+
     def _view_definition(self, layer: str, name: str) -> Document:
         folder = f"{self.root}/{require_plain_name(layer)}/{require_plain_name(name)}"
         return Document(self.files, f"{folder}/_view")
