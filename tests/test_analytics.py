@@ -170,6 +170,17 @@ def test_every_device_day_gets_a_score(spark, data_dir):
     assert all(0 <= row.anomaly_score <= row.peak_hour_score + 1e-9 < math.inf for row in scores)
 
 
+def test_days_with_a_spike_outrank_ordinary_days(spark, medium_data):
+    query = f"""
+        SELECT device_id, timestamp::DATE, bool_or(energy_kwh > 5 * usual) FROM (
+            SELECT *, median(energy_kwh) OVER (PARTITION BY device_id, hour_of_day) AS usual FROM {DETAIL}
+        ) GROUP BY ALL ORDER BY ALL"""
+    has_spike = numpy.array([row[-1] for row in duck(medium_data, query, DETAIL).fetchall()])
+    scored = rows_of(learned_anomaly_scores(spark, medium_data), "device_id", "date", "anomaly_score")
+    scores = numpy.array([row[-1] for row in scored])
+    assert (scores[has_spike, None] > scores[~has_spike]).mean() > 0.9
+
+
 def test_planted_faults_and_nothing_else_are_anomalies(spark, tmp_path):
     faults = {
         (1, date(2025, 1, 8)): ("energy", "energy_kwh", 1.6),

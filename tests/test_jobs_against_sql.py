@@ -77,11 +77,12 @@ def with_large_registers(request, spark, awkward_data):
 
 @pytest.fixture(scope="module")
 def with_a_hot_key(request, spark, tmp_path_factory):
-    """One device has more readings of a single moment than a task is given."""
-    sources = awkward_sources(seed=1)
-    sources[READINGS] += [{"energy_kwh": 1.0 + n % 9973, "voltage": 245.0} for n in range(MAX_ROWS_IN_TASK + 1)]
-    sources[DEVICES].append({})
-    sources[LOCATIONS].append({})
+    """One device, registered three times, has more readings of a single moment than a task is given."""
+    sources, hot = awkward_sources(seed=1), {"device_id": 500, "location_id": 500, "voltage": 245.0}
+    sources[READINGS] += [{**hot, "energy_kwh": 1.0 + n % 9973} for n in range(MAX_ROWS_IN_TASK)]
+    sources[READINGS] += [{**hot, "energy_kwh": outlier} for outlier in (1e5, 1e9)]
+    sources[DEVICES] += [{"device_id": 500, "device_type": kind} for kind in ("battery", "battery", "solar_panel")]
+    sources[LOCATIONS].append({"location_id": 500})
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         return compare(request, spark, write_sources(tmp_path_factory.mktemp("hot"), **sources))
 

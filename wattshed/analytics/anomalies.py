@@ -1,9 +1,9 @@
 """Scoring device-days by how unusual they are, with normal behaviour learned from the readings.
 
-Each device-hour is described by its log energy, voltage, power factor and temperature. A median polish
-takes out what is normal for the device, for its peers at that hour of the day, and for its type in that
-week. What is left is scaled by its robust spread among devices of the type, and its Mahalanobis
-distance tells how rare that combination of deviations is.
+Each device-hour is described by the logarithm of its highest energy, and by its mean voltage, power factor and
+temperature. A median polish takes out what is normal for the device, for its peers at that hour of the day, and
+for its type in that week. What is left is scaled by its robust spread among devices of the type, and its
+Mahalanobis distance tells how rare that combination of deviations is.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ FEATURES = {"energy": 0.01, "voltage": 0.1, "power_factor": 0.001, "temperature"
 # Ordinary days score about 1.
 ANOMALY_SCORE = 3.0
 
+# The worst of a day's hours is high by chance alone, so it must be this much further out than a whole day.
+_PEAK_DISCOUNT = 2
+
 _PEERS_AT_HOUR = "xxhash64(kind, zone, hour(hour_start))"
 _TYPE_IN_WEEK = "xxhash64(kind, trunc(CAST(hour_start AS DATE), 'week'), weekday(hour_start) >= 5)"
 
@@ -40,7 +43,7 @@ _RIDGE = 0.05
 def hourly_features(detail: Detail) -> DataFrame:
     """The :data:`FEATURES` per device and hour."""
     hours = device_hours(detail, ["voltage", "power_factor", "temperature"])
-    return hours.withColumn("energy", F.log("energy_kwh")).drop("energy_kwh")
+    return hours.withColumn("energy", F.log("peak_kwh")).drop("energy_kwh", "peak_kwh")
 
 
 def standardised_deviations(hours: DataFrame) -> DataFrame:
@@ -99,14 +102,16 @@ def squared_distance(deviations: DataFrame) -> str:
 def anomaly_scores(detail: Detail) -> DataFrame:
     """One row per device and date.
 
-    ``anomaly_score`` is the root mean square of the day's hourly distances per feature, and
-    ``peak_hour_score`` that of its worst hour. Each ``<feature>_deviation`` is the same measure for one
-    feature alone, and ``main_factor`` names the largest.
+    ``whole_day_score`` is the root mean square of the day's hourly distances per feature, and ``peak_hour_score``
+    that of its worst hour. ``anomaly_score`` goes by the more unusual of the two, so it notices both a lasting
+    drift and a short spike. Each ``<feature>_deviation`` is the whole day's score for one feature alone, and
+    ``main_factor`` names the largest.
     """
     deviations = standardised_deviations(hourly_features(detail))
     measures = {
         "readings": "sum(readings)",
-        "anomaly_score": "sqrt(avg(distance))",
+        "anomaly_score": f"greatest(sqrt(avg(distance)), sqrt(max(distance)) / {_PEAK_DISCOUNT})",
+        "whole_day_score": "sqrt(avg(distance))",
         "peak_hour_score": "sqrt(max(distance))",
         **{f"{name}_deviation": f"sqrt(avg({name} * {name}))" for name in FEATURES},
     }

@@ -13,7 +13,7 @@ from wattshed.plans.detail import BY_HOUR, Detail
 
 
 def device_hours(detail: Detail, measures: Sequence[str] = ()) -> DataFrame:
-    """Each device's ``readings`` per ``hour_start``, with the means of ``energy_kwh`` and of other ``measures``.
+    """Per device and ``hour_start``: ``readings``, ``peak_kwh``, and the means of ``energy_kwh`` and ``measures``.
 
     ``kind`` and ``zone`` are numbers that stand for the device's type, in any case, and for its time zone. However
     busy a device is, its rows here grow only with the calendar.
@@ -28,6 +28,7 @@ def device_hours(detail: Detail, measures: Sequence[str] = ()) -> DataFrame:
         "kind": "min(kind)",
         "zone": "min(zone)",
         "readings": "sum(readings)",
+        "peak_kwh": "max(peak_kwh)",
         "energy_kwh": "sum(sum_kwh) / sum(readings)",
         **{name: f"sum(sum_{name}) / sum(readings)" for name in measures},
     }
