@@ -175,6 +175,11 @@ def test_views_and_queries_see_the_current_rows(warehouse, table, events):
     ]
 
 
+@pytest.mark.parametrize("source", ["{raw.events}", "range(1)"])
+def test_other_braces_in_a_query_stay_as_they_are(warehouse, table, source):
+    assert warehouse.sql("SELECT '[0-9]{3} {}' FROM " + source).first()[0] == "[0-9]{3} {}"
+
+
 def test_the_catalog_shows_exactly_the_published_rows(spark, warehouse, table, events):
     in_a_later_run(warehouse).replace_partitions(events((9, FEBRUARY)), [202502])
     table.append(events((10, JANUARY)).selectExpr("*", "'note' AS note"), widen=True)

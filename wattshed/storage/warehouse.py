@@ -13,7 +13,7 @@ from wattshed.storage.scratch import scratch_path
 from wattshed.storage.table import MissingTableError, Table
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_PLACEHOLDER = re.compile(rf"\{{({_NAME.pattern})\.({_NAME.pattern})\}}")
+_PLACEHOLDER_OR_BRACE = re.compile(r"\{(?P<layer>[A-Za-z]\w*)\.(?P<name>\w+)\}|[{}]")
 
 
 def require_plain_name(name: str) -> str:
@@ -89,8 +89,17 @@ class Warehouse:
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which a stored table or view is written ``{layer.name}``."""
-        tables = {f"{layer}_{name}": self.read(layer, name) for layer, name in _PLACEHOLDER.findall(query)}
-        return self.spark.sql(_PLACEHOLDER.sub(r"{\1_\2}", query), **tables)
+        tables: dict[str, DataFrame] = {}
+
+        def for_formatting(brace: re.Match) -> str:
+            if brace["layer"] is None:
+                return brace[0] * 2
+            key = f"table_{len(tables)}"
+            tables[key] = self.read(brace["layer"], brace["name"])
+            return f"{{{key}}}"
+
+        template = _PLACEHOLDER_OR_BRACE.sub(for_formatting, query)
+        return self.spark.sql(template, **tables) if tables else self.spark.sql(query)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table, with its partition column, or of a view."""
