@@ -42,9 +42,7 @@ def rate_at_least(value: str, floors: Mapping[str, float], otherwise: str) -> Co
 
     A mean is compared at nine places, so that the order in which it was added up can't change its rating.
     """
-    return label(
-        {rating: f"round({value}, 9) >= {literal(floor)}" for rating, floor in floors.items()}, otherwise
-    )
+    return label({rating: f"round({value}, 9) >= {literal(floor)}" for rating, floor in floors.items()}, otherwise)
 
 
 def rate_at_most(value: str, ceilings: Mapping[str, float], otherwise: str) -> Column:

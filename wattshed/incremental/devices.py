@@ -56,9 +56,7 @@ def snapshot_devices(history: Table, updates: DataFrame, load: Load) -> None:
 
 def register_diff(register: DataFrame, updates: DataFrame) -> DataFrame:
     """What the catalogue's current state adds to, removes from and changes in the saved register."""
-    saved = first_per_key(
-        register.where(present("device_id")).select("device_id", *COMPARED), ["device_id"], COMPARED
-    )
+    saved = first_per_key(register.where(present("device_id")).select("device_id", *COMPARED), ["device_id"], COMPARED)
     current = first_per_key(
         updates.where(present("device_id")).select("device_id", "updated_at", *COMPARED),
         ["device_id"],

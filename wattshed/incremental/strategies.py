@@ -51,9 +51,7 @@ def high_water_mark(target: Table, column: str) -> str | None:
     return mark and f"TIMESTAMP_NTZ {literal(mark)}"
 
 
-def newer_than_target(
-    source: DataFrame, target: Table, column: str, lookback: timedelta = timedelta()
-) -> DataFrame:
+def newer_than_target(source: DataFrame, target: Table, column: str, lookback: timedelta = timedelta()) -> DataFrame:
     """The rows of ``source`` past the target's high-water mark; all of them if there is no mark.
 
     The mark is a literal, so the filter reaches the source's scan. Rows that arrive late with an earlier

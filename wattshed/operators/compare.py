@@ -53,9 +53,7 @@ def row_difference(expected: DataFrame, actual: DataFrame) -> RowDifference:
         return RowDifference(expected.count(), actual.count())
     signed = expected.selectExpr("*", "1 AS _sign").union(actual.selectExpr("*", "-1 AS _sign"))
     balances = signed.groupBy(*map(quote, expected.columns)).agg(F.sum("_sign").alias("_balance"))
-    totals = balances.selectExpr(
-        "coalesce(sum(greatest(_balance, 0)), 0)", "coalesce(sum(greatest(-_balance, 0)), 0)"
-    )
+    totals = balances.selectExpr("coalesce(sum(greatest(_balance, 0)), 0)", "coalesce(sum(greatest(-_balance, 0)), 0)")
     return RowDifference(*totals.first())
 
 

@@ -104,9 +104,7 @@ def device_performance(detail: Detail | StoredDetail) -> DataFrame:
     }
     ratings = {
         "power_factor_rating": rate_at_least("avg_power_factor", POWER_FACTOR_FLOORS, "poor"),
-        "consumption_stability_rating": rate_at_most(
-            "high_consumption_percent", HIGH_CONSUMPTION_CEILINGS, "poor"
-        ),
+        "consumption_stability_rating": rate_at_most("high_consumption_percent", HIGH_CONSUMPTION_CEILINGS, "poor"),
         "voltage_stability_rating": rate_at_most("voltage_anomaly_percent", VOLTAGE_ANOMALY_CEILINGS, "poor"),
     }
     return devices.select(
@@ -127,9 +125,7 @@ def cdm_energy_consumption_daily(
     return table.replace(daily_consumption(Detail.from_sources(spark, data_dir))).read()
 
 
-def cdm_device_performance(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
+def cdm_device_performance(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the mart that rates each device at each location over its whole life, to find those worth a visit."""
     table = (warehouse or Warehouse.scratch(spark)).table("cdm", "cdm_device_performance", PERFORMANCE_LAYOUT)
     return table.replace(device_performance(Detail.from_sources(spark, data_dir))).read()

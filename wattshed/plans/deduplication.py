@@ -64,9 +64,7 @@ def deduplication_run(
 
     refresh = partial(refresh_catalogue, warehouse, data_dir, [feed.name for feed in FEEDS])
     _, *counts = together(spark, refresh, *(partial(clean_up, feed) for feed in FEEDS))
-    report = literal_frame(spark, counts, _REPORT_SCHEMA).withColumn(
-        "test_result", verdict("duplicate_keys_after = 0")
-    )
+    report = literal_frame(spark, counts, _REPORT_SCHEMA).withColumn("test_result", verdict("duplicate_keys_after = 0"))
     history = warehouse.table("audit", "deduplication_runs")
     history.append(report.selectExpr(f"{literal(as_of)} AS run_at", "*").coalesce(1))
     return report

@@ -103,9 +103,7 @@ def standard_models(as_of: datetime) -> dict[str, Model]:
         Model("raw_energy_consumption", (READINGS,), land, "raw", raw.READINGS_LAYOUT),
         Model("raw_devices", (DEVICES,), land, "raw", raw.DEVICES_LAYOUT),
         Model("raw_locations", (LOCATIONS,), land, "raw", raw.LOCATIONS_LAYOUT),
-        Model(
-            "ods_energy_consumption", ("raw_energy_consumption",), ods.valid_readings, "ods", raw.READINGS_LAYOUT
-        ),
+        Model("ods_energy_consumption", ("raw_energy_consumption",), ods.valid_readings, "ods", raw.READINGS_LAYOUT),
         Model("ods_devices", ("raw_devices",), partial(ods.valid_devices, as_of=as_of), "ods", raw.DEVICES_LAYOUT),
         Model("ods_locations", ("raw_locations",), ods.valid_locations, "ods", raw.LOCATIONS_LAYOUT),
         Model(

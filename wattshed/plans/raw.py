@@ -23,9 +23,7 @@ LOCATIONS_LAYOUT = Layout(sort_by=("location_id",))
 
 def stamp(rows: DataFrame, as_of: datetime, source: str = "raw_data") -> DataFrame:
     """Replace the arrival time by the load's ``inserted_at`` and ``source``."""
-    return rows.drop("received_at").selectExpr(
-        "*", f"{literal(as_of)} AS inserted_at", f"{literal(source)} AS source"
-    )
+    return rows.drop("received_at").selectExpr("*", f"{literal(as_of)} AS inserted_at", f"{literal(source)} AS source")
 
 
 def since(rows: DataFrame, start_date: date = HISTORY_START) -> DataFrame:

@@ -177,9 +177,7 @@ def regional_hourly_mart(detail: Detail | StoredDetail) -> DataFrame:
     )
 
 
-def fact_energy_consumption(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
+def fact_energy_consumption(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the fact table for BI tools: statistics of each device's readings per location and hour."""
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "fact_energy_consumption", HOURLY_LAYOUT)
     return table.replace(hourly_fact(Detail.from_sources(spark, data_dir))).read()

@@ -50,9 +50,7 @@ def not_empty_string(model: str, column: str) -> Assertion:
     return Assertion(model, column, "not_empty_string", f"trim({quote(column)}) = ''")
 
 
-def accepted_range(
-    model: str, column: str, minimum: float | None = None, maximum: float | None = None
-) -> Assertion:
+def accepted_range(model: str, column: str, minimum: float | None = None, maximum: float | None = None) -> Assertion:
     """Values must lie within the inclusive bounds that are given; null passes."""
     bounds = {"<": minimum, ">": maximum}
     outside = [f"{quote(column)} {side} {literal(bound)}" for side, bound in bounds.items() if bound is not None]

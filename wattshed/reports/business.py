@@ -79,9 +79,7 @@ def regional_trend(detail: Detail | StoredDetail) -> DataFrame:
 def consumption_with_weather(readings: DataFrame, observations: DataFrame) -> DataFrame:
     """Each location's daily energy with that day's weather. Both are reduced to days before they meet."""
     keys = ["location_id", day_of("timestamp").alias("date")]
-    consumption = readings.groupBy(*keys).agg(
-        *named({"readings": "count(*)", "total_energy_kwh": "sum(energy_kwh)"})
-    )
+    consumption = readings.groupBy(*keys).agg(*named({"readings": "count(*)", "total_energy_kwh": "sum(energy_kwh)"}))
     conditions = {
         "observations": "count(*)",
         "avg_temperature_c": "avg(IF(temperature_c BETWEEN -50 AND 60, temperature_c, NULL))",

@@ -51,9 +51,7 @@ def energy_time_buckets(spark: SparkSession, data_dir: str, *, units: Sequence[s
     return time_buckets(read_source(spark, data_dir, READINGS), units)
 
 
-def energy_last_seven_days(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7
-) -> DataFrame:
+def energy_last_seven_days(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """Give the mean energy per reading for each day from ``days`` before today on."""
     return (
         read_source(spark, data_dir, READINGS)

@@ -20,9 +20,7 @@ log = logging.getLogger(__name__)
 QUARANTINE_LAYOUT = Layout.monthly("received_at", "topic", "partition_no", "message_offset", rebalance=True)
 
 
-def ingest_topic(
-    warehouse: Warehouse, messages: DataFrame, spec: TopicSpec, options: StreamOptions = AT_ONCE
-) -> Table:
+def ingest_topic(warehouse: Warehouse, messages: DataFrame, spec: TopicSpec, options: StreamOptions = AT_ONCE) -> Table:
     """Stream a topic's ``messages`` into its table, and the bad ones into ``quarantine.<table>_messages``."""
     target = warehouse.table(spec.layer, spec.table, spec.layout)
     quarantine = warehouse.table("quarantine", f"{spec.table}_messages", QUARANTINE_LAYOUT)
