@@ -58,9 +58,9 @@ class RandomnessModel:
 
     def score(self, token: str) -> str:
         """SQL for the mean ratio over a token's steps, in nats. It is positive if the token looks random."""
-        table = constant(self.log_ratios, "array<array<double>>")
-        total = f"aggregate(steps, 0D, (total, step) -> total + coalesce(get(get({table}, step.before), step.after), 0))"
-        return let("steps", _steps(token), f"{total} / greatest(size(steps), 1)")
+        total = "aggregate(steps, 0D, (total, step) -> total + coalesce(get(get(ratios, step.before), step.after), 0))"
+        mean = let("steps", _steps(token), f"{total} / greatest(size(steps), 1)")
+        return let("ratios", constant(self.log_ratios, "array<array<double>>"), mean)
 
 
 def train_randomness_model(samples: DataFrame, *, smoothing: float = 0.5) -> RandomnessModel:
