@@ -89,10 +89,9 @@ def fit_convolutional_model(
     labels: np.ndarray,
     *,
     table_rows: int = 2**19,
-    dimensions: int = 8,
+    dimensions: int = 16,
     widths: Sequence[int] = (1, 2, 3),
-    filters_per_width: int = 8,
-    steps: int = 1200,
+    steps: int = 600,
     batch_size: int = 32,
     learning_rate: float = 0.02,
     embedding_rate: float = 0.05,
@@ -101,13 +100,16 @@ def fit_convolutional_model(
 ) -> ConvolutionalModel:
     """Train on ``texts``, given by their word hashes: the dense weights by Adam, the embeddings by plain descent.
 
+    Each width has a filter per dimension, which starts out watching that dimension, and each telling word starts out
+    in a random one. Several such words thus set off several filters, and the model can learn how many it takes.
     Without texts the model predicts one half.
     """
     random = np.random.default_rng(seed)
-    reach = np.repeat(np.arange(max(widths)) < np.repeat(widths, filters_per_width)[:, None], dimensions, axis=1)
+    reach = np.repeat(np.arange(max(widths)) < np.repeat(widths, dimensions)[:, None], dimensions, axis=1)
+    watching = np.tile(np.eye(dimensions, reach.shape[1], dtype=np.float32), (len(widths), 1))
     model = ConvolutionalModel(
         embeddings=0.01 * random.standard_normal((table_rows + 1, dimensions), np.float32),
-        filters=0.3 * random.standard_normal(reach.shape, np.float32) * reach,
+        filters=watching + 0.05 * random.standard_normal(reach.shape, np.float32) * reach,
         reach=reach,
         filter_bias=np.zeros(len(reach), np.float32),
         output=np.zeros(len(reach), np.float32),
@@ -117,7 +119,8 @@ def fit_convolutional_model(
     if not len(texts):
         return model
     words, evidence = _word_evidence(texts, labels)
-    np.add.at(model.embeddings[:, 0], model.rows_of(words)[:, : len(words)].ravel(), np.tile(evidence / 2, 2))
+    for rows in model.rows_of(words)[:, : len(words)]:
+        np.add.at(model.embeddings, (rows, arrays.mix(words).view(np.int64) % dimensions), evidence / 2)
 
     means, squares = ([np.zeros_like(weights) for weights in model.dense_weights()] for _ in range(2))
     for step in range(1, steps + 1):
