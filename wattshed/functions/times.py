@@ -6,6 +6,7 @@ fall into a daylight-saving gap. These expressions give the same result in every
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -26,11 +27,16 @@ _PERIOD_KEYS = {
     "day": "year({t}) * 10000 + month({t}) * 100 + day({t})",
     "month": "year({t}) * 100 + month({t})",
     "year": "year({t})",
+    # For tables in which 'month' is the month of the year.
+    "year_month": "year({t}) * 100 + month({t})",
 }
 
 BUCKET_UNITS = tuple(_BUCKET_STARTS)
 PERIODS = tuple(_PERIOD_KEYS)
 
+# A filter on days has at most so many ranges; beyond that the shortest gaps between them are bridged.
+_MAX_DAY_RANGES = 64
+
 
 def bucket_start(moment: str, unit: str) -> Column:
     """The start of the hour, day or month that holds ``moment``."""
@@ -106,3 +112,15 @@ def midnight(day: date) -> datetime:
 def within_last_days(moment: str, today: date, days: int) -> str:
     """The condition that ``moment`` is on or after the day ``days`` before ``today``."""
     return f"{moment} >= {literal(midnight(today - timedelta(days=days)))}"
+
+
+def covering_days(moment: str, days: Iterable[date]) -> str:
+    """A condition that holds if ``moment`` lies on one of ``days``, as ranges that Parquet's statistics can answer."""
+    days = sorted(set(days))
+    gaps = {at: (days[at] - days[at - 1]).days for at in range(1, len(days))}
+    cuts = sorted(at for at in sorted(gaps, key=gaps.get, reverse=True)[: _MAX_DAY_RANGES - 1] if gaps[at] > 1)
+    ranges = (
+        f"{moment} BETWEEN {literal(midnight(days[first]))} AND {literal(datetime.combine(days[end - 1], time.max))}"
+        for first, end in zip([0, *cuts], [*cuts, len(days)])
+    )
+    return " OR ".join(ranges) if days else "false"

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wattshed.functions.sql import named, quote
+from wattshed.functions.sql import named
 from wattshed.session import concurrently, literal_frame
 from wattshed.storage import Partition, Table
+from wattshed.storage.files import Files
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
+# With so many folders in one partition, a stream merges the smaller half of them.
+MAX_FOLDERS_PER_PARTITION = 40
+
 
 def compact(
     table: Table, partitions: Collection[Partition] | None = None, target_file_bytes: int = TARGET_FILE_BYTES
@@ -28,7 +31,7 @@ def compact(
     needed = {key: max(1, math.ceil(size.bytes / target_file_bytes)) for key, size in before.items()}
 
     def rewrite(partition: Partition) -> None:
-        table.rewrite([partition], lambda rows: _into_files(rows, table.layout.sort_by, needed[partition]))
+        table.merge_folders(table.partitions()[partition], needed[partition])
 
     concurrently(table.spark, rewrite, [key for key in before if before[key].files > needed[key]])
     table.sweep()
@@ -40,6 +43,20 @@ def compact(
     )
 
 
+def merge_small_loads(table: Table) -> None:
+    """Keep the folders of a table that takes a load per batch from growing without end.
+
+    Large folders are left alone, so this costs far less than compacting the partition.
+    """
+    stored = table.partitions() if table.exists() else {}
+    for folders in stored.values():
+        if len(folders) >= MAX_FOLDERS_PER_PARTITION:
+            files = Files(table.spark, folders[0])
+            sizes = {folder: files.footprint([folder]).bytes for folder in folders}
+            smaller = sorted(folders, key=sizes.get)[: len(folders) // 2 + 1]
+            table.merge_folders(smaller, max(1, math.ceil(sum(map(sizes.get, smaller)) / TARGET_FILE_BYTES)))
+
+
 def compact_river_months(table: Table, months: Collection[int] | None = None) -> DataFrame:
     """Compact the landed river table, and give each month's control totals beside its numbers of files."""
     files = compact(table, months).withColumnRenamed("partition", "month")
@@ -51,9 +68,3 @@ def compact_river_months(table: Table, months: Collection[int] | None = None) ->
         "power_sum": "sum(power_output_mw)",
     }
     return table.read(months, with_period=True).groupBy("month").agg(*named(totals)).join(files, "month")
-
-
-def _into_files(rows: DataFrame, sort_by: Sequence[str], count: int) -> DataFrame:
-    """Ranges of the sort key give files that don't overlap. The input task divides rows that agree in all of it."""
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(count, *map(quote, sort_by), "_origin").drop("_origin")

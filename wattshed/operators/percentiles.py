@@ -23,16 +23,19 @@ def aggregate_with_percentile(
     fraction: float,
     name: str,
     sizes: DataFrame | None = None,
+    ranged_by: Sequence[str] = (),
     max_rows: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Group ``rows`` by ``keys`` into ``measures`` and an exact, linearly interpolated percentile.
 
     Each row counts ``weight`` times, and its ``value`` is never null. A group of up to ``max_rows`` rows is sorted
     in one task. Larger ones stay spread out and are searched with histograms. ``sizes``, the keys with their
-    ``count`` of rows, spares the scan that tells the two apart.
+    ``count`` of rows, spares the scan that tells the two apart. With ``ranged_by``, some of the keys, each task gets
+    a range of those instead of a random share, which suits a sorted table and needs no further shuffle.
     """
 
     def by_sorting(small: DataFrame) -> DataFrame:
+        small = small.repartitionByRange(*ranged_by) if ranged_by else small
         ascending = Window.partitionBy(*keys).orderBy(value)
         so_far = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         total = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -44,7 +44,7 @@ _REACTIVE_POWER = f"{_APPARENT_POWER} * sqrt(1 - power_factor * power_factor)"
 
 
 def _consumption_statistics(
-    detail: Detail | StoredDetail, periods: Mapping[str, Column], keys: Sequence[str], sizes: DataFrame | None = None
+    detail: Detail | StoredDetail, periods: Mapping[str, Column], keys: Sequence[str], **options
 ) -> DataFrame:
     """Statistics of the detail rows per ``keys``, some of which are defined by ``periods``."""
     measures = {
@@ -71,7 +71,7 @@ def _consumption_statistics(
         weight="copies",
         fraction=0.95,
         name="consumption_95th_percentile",
-        sizes=sizes,
+        **options,
     )
 
 
@@ -83,7 +83,8 @@ def hourly_fact(detail: Detail | StoredDetail) -> DataFrame:
     keys = ("date_key", "hour_key", "device_id", "location_id", *_ATTRIBUTES)
     periods = {"date_key": day_of("timestamp"), "hour_key": F.hour("timestamp")}
     # A sort is quickest if its first key tells most rows apart.
-    return _consumption_statistics(detail, periods, ["device_id", "location_id", *periods, *_ATTRIBUTES]).select(
+    grouping = ["device_id", "location_id", *periods, *_ATTRIBUTES]
+    return _consumption_statistics(detail, periods, grouping, ranged_by=HOURLY_LAYOUT.sort_by).select(
         *keys,
         rate_at_most("hour_key", TIME_PERIODS, "evening").alias("time_period"),
         season("date_key").alias("season"),

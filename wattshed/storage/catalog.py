@@ -1,31 +1,69 @@
 """Showing a warehouse in Spark's catalog, so that BI tools and SQL clients can read it without this library.
 
-Every table becomes a view over its current folders. Replacing a view is atomic and touches no data, and it
-fails rather than replace someone's table of the same name.
+Every table becomes a view over its current folders, which each later change of the table replaces. Replacing a
+view is atomic and touches no data, and it fails rather than replace someone's table of the same name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from typing import TYPE_CHECKING
+
 from wattshed.functions.sql import literal, quote
-from wattshed.storage.table import LOAD_COLUMN, Table
-from wattshed.storage.warehouse import Warehouse
+from wattshed.storage.table import LOAD_COLUMN, MissingTableError, Table
+
+if TYPE_CHECKING:
+    from wattshed.storage.warehouse import Warehouse
+
+# The document that lists, by prefix, the tables that the catalog shows.
+_SHOWN = "catalog_tables"
+
+
+def register(warehouse: Warehouse, prefix: str = "", names: Collection[str] | None = None) -> list[str]:
+    """Publish tables and views as ``<prefix><layer>.<name>``, and return those names. From then on they stay current.
+
+    ``names`` chooses some by 'layer.name'. A view brings the tables along that it reads.
+    """
+    tables = {str(table): table for table in warehouse.tables()}
+    views = {".".join(entry): view for entry, view in warehouse.views().items()}
+    sources = {name: {key: ".".join(source) for key, source in view.sources.items()} for name, view in views.items()}
+    views = {name: view for name, view in views.items() if set(sources[name].values()) <= tables.keys()}
+    if names is not None:
+        if missing := set(names) - tables.keys() - views.keys():
+            raise MissingTableError(f"There is no table or view {min(missing)}.")
+        views = {name: view for name, view in views.items() if name in names}
+        needed = {*names, *(source for name in views for source in sources[name].values())}
+        tables = {name: table for name, table in tables.items() if name in needed}
+
+    record = warehouse.document(_SHOWN)
+    shown = record.load() or {}
+    if not tables.keys() <= set(shown.get(prefix, ())):
+        record.save({**shown, prefix: sorted({*shown.get(prefix, ()), *tables})})
+
+    for name, table in tables.items():
+        _show(warehouse, prefix + name, _current_rows(warehouse, table))
+    for name, view in views.items():
+        query = view.query.format(**{key: _quoted(prefix + source) for key, source in sources[name].items()})
+        _show(warehouse, prefix + name, query)
+    return [prefix + name for name in (*tables, *views)]
+
 
+def follow_change(warehouse: Warehouse, table: Table) -> None:
+    """Let the catalog show a table's new state, if this or an earlier run has registered it."""
+    for prefix, names in (warehouse.document(_SHOWN).load() or {}).items():
+        if str(table) in names and table.exists():
+            _show(warehouse, f"{prefix}{table}", _current_rows(warehouse, table))
+        elif str(table) in names:
+            warehouse.spark.sql(f"DROP VIEW IF EXISTS {_quoted(f'{prefix}{table}')}")
 
-def register(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Publish all tables and views, as they are now, as ``<prefix><layer>.<name>``, and return those names."""
 
-    def in_catalog(layer: str, name: str) -> str:
-        return f"{quote(prefix + layer)}.{quote(name)}"
+def _quoted(name: str) -> str:
+    return ".".join(map(quote, name.split(".")))
 
-    queries = {(table.layer, table.name): _current_rows(warehouse, table) for table in warehouse.tables()}
-    for entry, view in warehouse.views().items():
-        if all(source in queries for source in view.sources.values()):
-            queries[entry] = view.query.format(**{key: in_catalog(*source) for key, source in view.sources.items()})
 
-    for (layer, name), query in queries.items():
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(prefix + layer)}")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {in_catalog(layer, name)} AS {query}")
-    return [f"{prefix}{layer}.{name}" for layer, name in queries]
+def _show(warehouse: Warehouse, name: str, query: str) -> None:
+    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(name.partition('.')[0])}")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS {query}")
 
 
 def _current_rows(warehouse: Warehouse, table: Table) -> str:

@@ -56,6 +56,11 @@ class Files:
         summaries = [self._system.getContentSummary(self._path(folder)) for folder in folders]
         return Footprint(sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries))
 
+    def signature(self, file: str) -> str:
+        """A text that differs once ``file`` is another one: its full path, its length and when it was written."""
+        status = self._system.getFileStatus(self._path(file))
+        return f"{self.qualified(file)} {status.getLen()} {status.getModificationTime()}"
+
     def new_path(self, folder: str, prefix: str) -> str:
         """A path inside ``folder`` that no one else uses, and that this run may remove again."""
         path = f"{folder}/{prefix}{uuid.uuid4().hex}"

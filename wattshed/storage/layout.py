@@ -32,6 +32,8 @@ class Layout:
         bloom_filters: Columns that get a Bloom filter, for point lookups outside the sort order.
         rebalance: Gather each partition's rows into evenly sized files first. This costs a shuffle,
             so it is meant for aggregates, whose tasks each hold a little of every partition.
+        clustered: Divide the rows by ranges of partition and sort order first, so that a load's files are few and
+            don't overlap. This costs a sample and a shuffle, and is meant for large tables that come hashed by key.
     """
 
     partition_by: str | None = None
@@ -40,6 +42,7 @@ class Layout:
     sort_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
     rebalance: bool = False
+    clustered: bool = False
 
     @classmethod
     def from_json(cls, saved: dict) -> Layout:
@@ -61,13 +64,23 @@ class Layout:
             return F.col(self.partition_by) if self.partition_by else F.lit(None)
         return F.coalesce(period_key(quote(self.time_column), self.partition_by), F.lit(self.undated))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they are written: with their partition column, and sorted within each task."""
+    def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
+        """``rows`` as they are written: with their partition column, and sorted within each task.
+
+        Given a number of ``files``, they are divided into so many ranges whatever else the layout says.
+        """
+        order = [*self._folders, *map(quote, self.sort_by)]
         if self.time_column:
             rows = rows.withColumn(self.partition_by, self.partition_value())
-        if self.rebalance:
+        if files:
+            # The input task divides rows that agree in the whole order.
+            tagged = rows.withColumn("_origin", F.spark_partition_id())
+            rows = tagged.repartitionByRange(files, *order, "_origin").drop("_origin")
+        elif self.clustered:
+            rows = rows.repartitionByRange(*order)
+        elif self.rebalance:
             rows = rows.hint("rebalance", *self._folders)
-        return rows.sortWithinPartitions(*self._folders, *map(quote, self.sort_by)) if self.sort_by else rows
+        return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
     def write(self, arranged: DataFrame, folder: str) -> None:
         """Write the result of :meth:`arrange` into a folder that doesn't exist yet."""

@@ -75,13 +75,23 @@ class _Manifest:
 class Table:
     """A stored table; get one from :meth:`wattshed.storage.Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, files: Files, root: str, layer: str, name: str, layout: Layout | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Files,
+        root: str,
+        layer: str,
+        name: str,
+        layout: Layout | None,
+        on_change: Callable[[Table], None],
+    ):
         self.spark = spark
         self.layer = layer
         self.name = name
         self._files = files
         self._root = root
         self._declared_layout = layout
+        self._on_change = on_change
         self._document = Document(files, f"{root}/{layer}/{name}/_manifest")
         self._publishing = threading.Lock()
         self._superseded: list[str] = []
@@ -195,6 +205,12 @@ class Table:
         parts = start.parts_of(partitions)
         return self._exchange(start, parts, change(self._read(start, parts)), batch)
 
+    def merge_folders(self, folders: Collection[str], files: int) -> Table:
+        """Write the rows of some ``folders`` of :meth:`partitions` again, as so many sorted ``files``."""
+        start = self._stored()
+        parts = [part for part in start.parts if f"{self._root}/{start.folder}/{part}" in folders]
+        return self._exchange(start, parts, self._read(start, parts), None, files=files)
+
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Take ``partitions`` out of the table."""
         dropped = set(self._stored().parts_of(partitions))
@@ -215,6 +231,7 @@ class Table:
             raise ValueError(f"{target} exists already.")
         target._publish(lambda _: manifest)
         self._document.save(None)
+        self._on_change(self)
 
     def sweep(self) -> list[str]:
         """Remove the folders that the last change superseded, as far as this run wrote them.
@@ -233,10 +250,10 @@ class Table:
         rows = self.spark.read.schema(schema).options(basePath=folder, **options).parquet(*paths)
         return rows.selectExpr(*(quote(name) for name in manifest.schema.names if name != hidden))
 
-    def _write(self, start: _Manifest, rows: DataFrame) -> _Manifest:
+    def _write(self, start: _Manifest, rows: DataFrame, files: int | None = None) -> _Manifest:
         """Write ``rows`` into a new folder, and return a manifest of that folder alone."""
         folder = self._files.new_path(f"{self._root}/{start.folder}", f"{LOAD_COLUMN}=")
-        arranged = start.layout.arrange(rows)
+        arranged = start.layout.arrange(rows, files)
         start.layout.write(arranged, folder)
         load = folder.rpartition("/")[2]
         parts = [load]
@@ -247,12 +264,18 @@ class Table:
         return replace(start, schema=arranged.schema, parts=parts)
 
     def _exchange(
-        self, start: _Manifest, outdated: Sequence[str], rows: DataFrame, batch: Batch | None, widen: bool = False
+        self,
+        start: _Manifest,
+        outdated: Sequence[str],
+        rows: DataFrame,
+        batch: Batch | None,
+        widen: bool = False,
+        files: int | None = None,
     ) -> Table:
         """Publish ``rows`` in the place of the ``outdated`` parts, unless the table has taken ``batch``."""
         if self.has_taken(batch):
             return self
-        written = self._write(start, self._conform(rows, start, widen) if start.schema else rows)
+        written = self._write(start, self._conform(rows, start, widen) if start.schema else rows, files)
 
         def exchanged(current: _Manifest | None) -> _Manifest:
             current = current or self._stored_or_new()
@@ -277,6 +300,7 @@ class Table:
                 with suppress(ConcurrentWriteError):
                     self._document.save(after and after.to_json(), after=version)
                     break
+            self._on_change(self)
             self.sweep()
             if before:
                 gone = _outermost(before.parts, after.parts if after else [])

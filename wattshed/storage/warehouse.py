@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.storage import catalog
 from wattshed.storage.files import Document, Files
 from wattshed.storage.layout import Layout
 from wattshed.storage.scratch import scratch_path
@@ -46,7 +48,7 @@ class Warehouse:
     def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
         """The table of that name, stored or not. Without ``layout`` it keeps the one it has."""
         layer, name = require_plain_name(layer), require_plain_name(name)
-        return Table(self.spark, self.files, self.root, layer, name, layout)
+        return Table(self.spark, self.files, self.root, layer, name, layout, partial(catalog.follow_change, self))
 
     def find(self, full_name: str) -> Table:
         """The table that 'layer.name' stands for."""
@@ -111,6 +113,10 @@ class Warehouse:
         """A JSON document that belongs to the warehouse, such as its source catalogue."""
         return Document(self.files, f"{self.root}/_documents/{require_plain_name(name)}")
 
+    def streams(self) -> list[str]:
+        """The names of the streams that have run here."""
+        return self.files.names(f"{self.root}/_streams")
+
     def stream_checkpoint(self, name: str) -> str:
         """The folder in which the named stream keeps its progress."""
         return f"{self.root}/_streams/{require_plain_name(name)}"
