@@ -8,8 +8,16 @@ from tests.support import frame, rows_of, values_of, write_sources
 from wattshed.sources import synthetic
 from wattshed.sources.csv_files import SEED_LAYER, bad_lines, good_records, load_seeds, read_uploads
 from wattshed.sources.history import store_history
-from wattshed.sources.price_responses import market_api_load
-from wattshed.sources.tables import CSV_LINES, MESSAGES, RIVER_FLOW, read_source, schema_mismatches, source_names
+from wattshed.sources.price_responses import market_api_load, parse_responses
+from wattshed.sources.tables import (
+    CSV_LINES,
+    MESSAGES,
+    PRICE_RESPONSES,
+    RIVER_FLOW,
+    read_source,
+    schema_mismatches,
+    source_names,
+)
 from wattshed.streaming.topics import validate_messages
 
 
@@ -99,4 +107,12 @@ def test_fallback_quotes_are_repeatable_and_marked(spark):
     assert rows_of(quotes) == rows_of(synthetic.market_data(spark, 70, fallback=True))
     assert set(values_of(quotes, "trading_zone")) == synthetic.FALLBACK_ZONES.keys()
     assert set(values_of(quotes, "source")) == {"fallback_generator"}
-    assert all(25 <= price <= 55 for price in values_of(quotes, "price_eur_mwh"))
+    assert all(30 <= price <= 90 for price in values_of(quotes, "price_eur_mwh"))
+
+
+def test_a_repeated_name_in_an_ignored_field_costs_no_quote(spark):
+    # Made-up responses: the last element of each but the first is unusable.
+    elements = '{"price":1,"volume":2},{"price":"3","volume":4,"n":1,"n":2}'
+    endings = ["", ',"{\\"price\\":5}"', ',{"price":null}', ',{"price":{"n":1,"n":2}}', ",[{}]"]
+    responses = frame(spark, PRICE_RESPONSES, *({"body": f'{{"data":[{elements}{ending}]}}'} for ending in endings))
+    assert rows_of(parse_responses(responses), "elements", "quotes") == [(n, [(1, 2), (3, 4)]) for n in (2, 3, 3, 3, 3)]

@@ -160,6 +160,7 @@ def test_the_first_reason_that_applies_is_given(spark):
         None: "not_json_object",
         f'{{"water_level_m": "high", {moment}': "not_json_object",
         f"{{{moment}}} and more": "not_json_object",
+        '{"timestamp":"2025-03-01T10:00:00"},{"_end_mark":""}]} junk': "not_json_object",
         '{"water_level_m": "1.5"}': "wrong_type",
         f'{{{moment}, "ges_name": 7}}': "wrong_type",
         '{"timestamp": 1741953600}': "wrong_type",

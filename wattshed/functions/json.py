@@ -6,16 +6,22 @@ whose JSON type matters beyond that are read as variants, which also tell an abs
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from wattshed.functions.sql import let, literal, matches, quote
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
+# Drawn anew in every process, so that no text can hold it.
+_END_MARK = secrets.token_hex(8)
+
 # The usual note of a gateway: an object of unescaped texts. Recognising it is far cheaper than parsing it.
 _PLAIN_MEMBER = r'"[^"\\\x00-\x1f]*+": ?"[^"\\\x00-\x1f]*+"'
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def json_object(text: str, fields: Mapping[str, str] | None = None) -> str:
     """SQL for a struct of the typed ``fields``; null unless ``text`` is one JSON object whose values fit them.
@@ -25,12 +31,27 @@ def json_object(text: str, fields: Mapping[str, str] | None = None) -> str:
     """
     members = "".join(f"{quote(name)}: {type_name}, " for name, type_name in (fields or {}).items())
     schema = f"items array<struct<{members}_end_mark: string>>, error string"
-    enclosed = f"""concat('{{"items":[', {text}, ',{{"_end_mark":""}}]}}')"""
-    is_whole = "parsed.error IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1)._end_mark IS NOT NULL"
+    enclosed = f"""concat('{{"items":[', {text}, ',{{"_end_mark":"{_END_MARK}"}}]}}')"""
+    is_whole = f"parsed.error IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1)._end_mark = '{_END_MARK}'"
     parsed = f"from_json({enclosed}, {literal(schema)}, {_OPTIONS})"
     return let("parsed", parsed, f"IF({is_whole}, get(parsed.items, 0), NULL)")
 
 
+def json_objects_in(text: str, field: str, fields: Mapping[str, str]) -> str:
+    """SQL for :func:`json_object` of each element of the array ``field`` of ``text``, one element at a time.
+
+    Elements are read as text, in which an object and a string that spells one look the same. So a second copy is
+    read in which every string starts with an underscore.
+    """
+    marked = f"""regexp_replace({text}, {literal(_STRING)}, '"_$1"')"""
+    elements, marked_elements = (
+        f"{json_object(body, {name: 'array<string>'})}.{quote(name)}"
+        for body, name in [(text, field), (marked, f"_{field}")]
+    )
+    parsed = f"IF(startswith(marked, '{{'), {json_object('element', fields)}, NULL)"
+    return f"zip_with({elements}, {marked_elements}, (element, marked) -> {parsed})"
+
+
 def is_json_object(text: str) -> str:
     """The condition that ``text`` is one well-formed JSON object; unknown for null."""
     return f"({matches(text, _PLAIN_OBJECT)} OR {json_object(text)} IS NOT NULL)"

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.functions.json import json_object, json_text
+from wattshed.functions.json import json_object, json_objects_in, json_text
 from wattshed.functions.sql import label, let, literal
 from wattshed.functions.text import plain_value
 from wattshed.operators.shaping import spread_over_cores, with_computed_once
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 PRICE_SOURCE = "nordpool_api"
 
 _BODY_SCHEMA = {"data": "array<variant>"}
+_ELEMENT_FIELDS = {"price": "variant", "volume": "variant"}
 _ELEMENT_SCHEMA = "struct<price: variant, volume: variant>"
 
 
@@ -32,12 +33,14 @@ def _amount(field: str) -> str:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``quotes``: the elements of 'data' before the first unusable one.
 
-    ``elements`` counts all of the array; it and ``quotes`` are null if the body has no such array.
+    ``elements`` counts all of the array; it and ``quotes`` are null if the body has no such array. Variants
+    refuse a name that occurs twice anywhere in them, so a body that can't be read at once is read element by element.
     """
-    elements = f"transform({json_object('body', _BODY_SCHEMA)}.data, e -> try_cast(e AS {_ELEMENT_SCHEMA}))"
+    at_once = f"transform({json_object('body', _BODY_SCHEMA)}.data, e -> try_cast(e AS {_ELEMENT_SCHEMA}))"
     quote = f"named_struct('price', {_amount('e.price')}, 'volume', {_amount('e.volume')})"
-    items = f"transform({elements}, e -> IF(e IS NULL, NULL, {quote}))"
-    parsed = with_computed_once(spread_over_cores(responses), "items", items)
+    readings = (at_once, json_objects_in("body", "data", _ELEMENT_FIELDS))
+    items = ", ".join(f"transform({elements}, e -> IF(e IS NULL, NULL, {quote}))" for elements in readings)
+    parsed = with_computed_once(spread_over_cores(responses), "items", f"coalesce({items})")
     usable = "transform(items, item -> item.price IS NOT NULL AND item.volume IS NOT NULL)"
     return parsed.selectExpr(
         "* EXCEPT (body, items)",
