@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha1
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,13 +211,17 @@ CHECK_TYPES: dict[str, Callable[..., Check]] = {
 
 
 def parse_checks(configuration: Mapping[str, Sequence[Mapping]]) -> list[Check]:
-    """The checks of a configuration that lists entries by table.
+    """The checks of a configuration that lists entries by source, or by stored table or view as 'layer.name'.
 
     An entry has a ``type``, the ``columns`` to which it applies, and that type's options. In a ``rule``,
     ``{column}`` stands for the checked column.
     """
     checks = []
     for table, entries in configuration.items():
+        if isinstance(entries, Mapping):
+            # TOML reads an unquoted 'layer.name' as a section.
+            checks += parse_checks({f"{table}.{name}": inner for name, inner in entries.items()})
+            continue
         for entry in entries:
             options = {name: value for name, value in entry.items() if name not in ("type", "columns")}
             make = CHECK_TYPES.get(entry["type"])
@@ -236,8 +241,9 @@ def _for_column(options: dict, column: str) -> dict:
 
 
 def load_checks(path: str | None = None) -> list[Check]:
-    """The checks of a TOML file; by default the standard suite over the landed tables."""
-    return parse_checks(read_specification(path, default="suite.toml"))
+    """The checks of a TOML file; by default the standard suite, which ``with_standard_suite = true`` includes."""
+    configuration = read_specification(path, default="suite.toml")
+    return (load_checks() if configuration.pop("with_standard_suite", False) else []) + parse_checks(configuration)
 
 
 def tables_needed(checks: Sequence[Check]) -> list[str]:
@@ -251,22 +257,38 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
 
     ``valid_rows``, ``invalid_rows`` and ``unknown_rows`` add up to ``total_rows``, and ``error_pct`` is
     the invalid share. ``result`` compares the ``failing_rows`` with ``tolerance_pct``; an empty table
-    fails. Checks of keys also give their ``failing_keys`` and a key's ``max_copies``.
+    fails. Checks of keys also give their ``failing_keys`` and a key's ``max_copies``. A check whose type, table,
+    column or rule is unknown gives 'ERROR' and doesn't stop the others.
     """
     by_subject: dict[tuple, list[Check]] = {}
     for check in checks:
         by_subject.setdefault(check.subject(), []).append(check)
-    counted = stack(_count_together(spark, tables, group) for group in by_subject.values())
-    unsupported = F.col("check_type") == "unknown"
+    counted = stack(_count_what_can_run(spark, tables, group) for group in by_subject.values())
     outcome = tolerates("failing_rows", "total_rows", "tolerance_pct")
     return counted.withColumns(
         {
             "check_id": F.expr("sha2(concat_ws('|', table_name, column_name, check_type), 256)"),
             "unknown_rows": F.expr("total_rows - valid_rows - invalid_rows"),
-            "error_pct": F.when(unsupported, 0.0).otherwise(percent("invalid_rows", "total_rows")),
-            "result": F.when(unsupported, "ERROR").otherwise(outcome),
+            "error_pct": F.when(F.col("was_run"), percent("invalid_rows", "total_rows")).otherwise(0.0),
+            "result": F.when(F.col("was_run"), outcome).otherwise("ERROR"),
         }
-    )
+    ).drop("was_run")
+
+
+def _count_what_can_run(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """:func:`_count_together`. Only if Spark refuses that are the checks tried one by one, to find the faulty ones."""
+
+    def planned(some: Sequence[Check]) -> DataFrame | None:
+        try:
+            return _count_together(spark, tables, some)
+        except (AnalysisException, KeyError):
+            return None
+
+    if (all_of_them := planned(checks)) is not None:
+        return all_of_them
+    sound = [check for check in checks if planned([check]) is not None]
+    faulty = [Check(one.table, one.column, one.check_type, one.tolerance_pct) for one in checks if one not in sound]
+    return stack(_count_together(spark, tables, some) for some in (sound, faulty) if some)
 
 
 def _count_together(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -282,6 +304,7 @@ def _result_columns(check: Check) -> dict[str, str]:
         "column_name": literal(check.column),
         "check_type": literal(check.check_type),
         "tolerance_pct": literal(float(check.tolerance_pct)),
+        "was_run": str(type(check) is not Check),
         **dict.fromkeys(counts, "0L"),
         **check.counts(),
     }

@@ -13,7 +13,17 @@ from pyspark.sql.types import NumericType, StructField
 
 from wattshed.quality.assertions import AssertionRun, parse_assertion
 from wattshed.session import concurrently, literal_frame
-from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, WEATHER, read_as_stored, source_names
+from wattshed.sources.tables import (
+    DEVICES,
+    LANDING_LAYERS,
+    LOCATIONS,
+    WEATHER,
+    landing_layer,
+    read_as_stored,
+    readable_tables,
+    source_names,
+    stored_names,
+)
 from wattshed.storage import Warehouse
 
 CATALOGUE = "source_catalogue"
@@ -36,10 +46,27 @@ def derive_tests(table: str, column: StructField) -> list[dict]:
     return tests
 
 
+def describe_columns(table: str, rows: DataFrame) -> dict[str, dict]:
+    """The catalogue's entry for each column of a table."""
+    return {
+        column.name: {"position": place, "type": column.dataType.simpleString(), "tests": derive_tests(table, column)}
+        for place, column in enumerate(rows.schema, 1)
+    }
+
+
 def discover_tables(spark: SparkSession, data_dir: str, patterns: Sequence[str]) -> dict[str, DataFrame]:
-    """The tables in ``data_dir`` whose names match one of the shell ``patterns``, as they are stored."""
-    names = [name for name in source_names(spark, data_dir) if any(fnmatchcase(name, glob) for glob in patterns)]
-    return dict(zip(names, concurrently(spark, lambda name: read_as_stored(spark, data_dir, name), names)))
+    """The tables in ``data_dir`` whose names match one of the shell ``patterns``, as they are stored.
+
+    In a warehouse, the tables and views that aren't landed sources are named 'layer.name'.
+    """
+    folder, sources = Warehouse(spark, data_dir), source_names(spark, data_dir)
+    landed = {f"{landing_layer(name)}.{name}" for name in sources}
+
+    def matching(names: list[str]) -> list[str]:
+        return [name for name in names if name not in landed and any(fnmatchcase(name, glob) for glob in patterns)]
+
+    found = concurrently(spark, lambda name: (name, read_as_stored(spark, data_dir, name)), matching(sources))
+    return dict(found) | readable_tables(folder, data_dir, matching(stored_names(folder)))
 
 
 def refresh_catalogue(warehouse: Warehouse, data_dir: str, patterns: Sequence[str]) -> dict[str, DataFrame]:
@@ -48,17 +75,7 @@ def refresh_catalogue(warehouse: Warehouse, data_dir: str, patterns: Sequence[st
     version = document.version()
     known = document.load(version) or {}
     tables = discover_tables(warehouse.spark, data_dir, patterns)
-    catalogue = dict(known)
-    for table, rows in tables.items():
-        discovered = {
-            column.name: {
-                "position": position,
-                "type": column.dataType.simpleString(),
-                "tests": derive_tests(table, column),
-            }
-            for position, column in enumerate(rows.schema, 1)
-        }
-        catalogue[table] = {**discovered, **known.get(table, {})}
+    catalogue = known | {table: describe_columns(table, rows) | known.get(table, {}) for table, rows in tables.items()}
     if catalogue != known:
         document.save(catalogue, after=version)
     return tables

@@ -20,7 +20,8 @@ def quality_log(warehouse: Warehouse) -> Table:
 def log_entries(results: DataFrame, checked_at: str) -> DataFrame:
     """Check results in the log's columns; ``checked_at`` is SQL for the time of each."""
     message = (
-        "CASE WHEN result = 'PASS' THEN '' WHEN result = 'ERROR' THEN 'The check type is not supported'"
+        "CASE WHEN result = 'PASS' THEN '' WHEN check_type = 'unknown' THEN 'The check type is not supported'"
+        " WHEN result = 'ERROR' THEN 'The table, the column or the rule is not valid'"
         " WHEN total_rows = 0 THEN 'The table is empty'"
         " ELSE concat(failing_rows, ' of ', total_rows, ' rows fail') END"
     )

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
 from wattshed.functions.numbers import percent, rate_at_least
 from wattshed.functions.sql import label, literal, named, one_of
-from wattshed.operators.shaping import top_ranked
 from wattshed.quality.checks import load_checks, run_checks, tables_needed
 from wattshed.quality.gates import LAYER_MINIMUMS, enforce
 from wattshed.quality.log import append_to_log
-from wattshed.sources.tables import read_sources
+from wattshed.sources.tables import readable_tables
 from wattshed.storage import Warehouse
 
 # The lowest percentage of passed checks for each rating; below them it is 'critical'.
@@ -38,6 +37,8 @@ FAMILIES = {
     "format_score": (0.2, ("format_check", "date_format")),
 }
 
+_LATEST_RESULTS = ("dq_checks", "suite_results")
+
 
 def table_scores(results: DataFrame) -> DataFrame:
     """Each table's share of passed checks and its rating. An 'ERROR' counts in the total only."""
@@ -88,10 +89,16 @@ def weighted_scores(results: DataFrame) -> DataFrame:
     )
 
 
-def suite_results(spark: SparkSession, data_dir: str, configuration: str | None = None) -> DataFrame:
+def suite_results(warehouse: Warehouse, data_dir: str, configuration: str | None = None) -> DataFrame:
     """The results of the checks in the TOML file ``configuration``; by default of the standard suite."""
     checks = load_checks(configuration)
-    return run_checks(spark, read_sources(spark, data_dir, tables_needed(checks)), checks)
+    return run_checks(warehouse.spark, readable_tables(warehouse, data_dir, tables_needed(checks)), checks)
+
+
+def _results(spark: SparkSession, data_dir: str, configuration: str | None, stored: bool) -> DataFrame:
+    """Fresh results, or those ``stored`` by the last :func:`dq_suite_run` in the warehouse ``data_dir``."""
+    holder = Warehouse(spark, data_dir)
+    return holder.table(*_LATEST_RESULTS).read() if stored else suite_results(holder, data_dir, configuration)
 
 
 def dq_suite_run(
@@ -108,8 +115,7 @@ def dq_suite_run(
     With ``fail_fast``, the run ends with an error, after logging, unless every check passed.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    latest = warehouse.table("dq_checks", "suite_results")
-    results = latest.replace(suite_results(spark, data_dir, configuration)).read()
+    results = warehouse.table(*_LATEST_RESULTS).replace(suite_results(warehouse, data_dir, configuration)).read()
     append_to_log(warehouse, results, as_of)
     if fail_fast:
         enforce(results.where("result <> 'PASS'").select("table_name", "column_name", "check_type"))
@@ -119,26 +125,40 @@ def dq_suite_run(
 
 
 def dq_table_scores(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, configuration: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    configuration: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
-    """Score and rate each table by the share of its configured checks that pass."""
-    scores = table_scores(suite_results(spark, data_dir, configuration))
+    """Score and rate each table by the share of its configured checks that pass.
+
+    With ``stored``, ``data_dir`` is a warehouse, and the results of its last suite run are scored.
+    """
+    scores = table_scores(_results(spark, data_dir, configuration, stored))
     return scores.selectExpr("*", f"{literal(as_of)} AS calculated_at")
 
 
 def dq_alerts(
-    spark: SparkSession, data_dir: str, *, configuration: str | None = None, severity_threshold: float = 0.8
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    configuration: str | None = None,
+    stored: bool = False,
+    severity_threshold: float = 0.8,
 ) -> DataFrame:
     """Name the tables whose score calls for attention, the most urgent first, and what to do about each."""
-    raised = alerts(table_scores(suite_results(spark, data_dir, configuration)), severity_threshold)
-    table_count = len(tables_needed(load_checks(configuration)))
-    ranked = top_ranked(raised, table_count, [F.asc("dq_score"), F.asc("table_name")])
-    return ranked.select(*raised.columns, "rank_no")
+    raised = alerts(table_scores(_results(spark, data_dir, configuration, stored)), severity_threshold)
+    # One task ranks them; there is at most a row per configured table.
+    return raised.withColumn("rank_no", F.row_number().over(Window.orderBy("dq_score", "table_name")))
 
 
-def dq_weighted_layer_gate(spark: SparkSession, data_dir: str, *, configuration: str | None = None) -> DataFrame:
+def dq_weighted_layer_gate(
+    spark: SparkSession, data_dir: str, *, configuration: str | None = None, stored: bool = False
+) -> DataFrame:
     """Decide how far up the layers each table is good enough to go.
 
     The families of checks have fixed weights, so many easy checks of one kind can't hide failures of another.
     """
-    return weighted_scores(suite_results(spark, data_dir, configuration))
+    return weighted_scores(_results(spark, data_dir, configuration, stored))

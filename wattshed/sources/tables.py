@@ -9,11 +9,15 @@ Times are UTC without a zone. Any column may be null and any row may repeat; cle
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattshed.session import concurrently
 from wattshed.storage import Table, Warehouse
+from wattshed.storage.table import MissingTableError
 
 READINGS = "energy_consumption_raw"
 DEVICES = "devices_raw"
@@ -28,6 +32,9 @@ DEVICE_UPDATES = "device_updates"
 QUALITY_LOG = "dq_test_summary"
 JOB_RUNS = "job_runs"
 
+# The layers that hold a warehouse's data, as opposed to its records of runs, checks and refused rows.
+LAYERS = ("raw", "ods", "dds", "cdm")
+
 # The sources that hold measurements and registers, and the layer that each belongs to.
 LANDING_LAYERS = {
     READINGS: "raw",
@@ -101,7 +108,7 @@ def source_names(spark: SparkSession, data_dir: str) -> list[str]:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema, which spares Spark a pass over the file footers."""
-    if landed := _landed(spark, data_dir, name):
+    if landed := landed_source(spark, data_dir, name):
         return landed.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
 
@@ -113,10 +120,36 @@ def read_sources(spark: SparkSession, data_dir: str, names: Iterable[str]) -> di
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with whatever columns its files hold."""
-    landed = _landed(spark, data_dir, name)
+    landed = landed_source(spark, data_dir, name)
     return landed.read() if landed else spark.read.parquet(source_path(data_dir, name))
 
 
+def stored_names(warehouse: Warehouse) -> list[str]:
+    """The tables and views in the four :data:`LAYERS` as 'layer.name', found by listing them."""
+    entries = [*((table.layer, table.name) for table in warehouse.tables()), *warehouse.views()]
+    return sorted(f"{layer}.{name}" for layer, name in entries if layer in LAYERS)
+
+
+def readable_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Those of ``names`` that can be read.
+
+    'layer.name' is a table or view of ``warehouse``, or else of ``data_dir``. A bare name is a source in ``data_dir``.
+    """
+    spark = warehouse.spark
+
+    def read(name: str) -> DataFrame | None:
+        layer, dot, table = name.partition(".")
+        for holder in (warehouse, Warehouse(spark, data_dir)):
+            with suppress(AnalysisException, MissingTableError, ValueError):
+                if dot:
+                    return holder.read(layer, table)
+                return (read_source if name in SCHEMAS else read_as_stored)(spark, data_dir, name)
+        return None
+
+    names = list(dict.fromkeys(names))
+    return {name: rows for name, rows in zip(names, concurrently(spark, read, names)) if rows is not None}
+
+
 def schema_mismatches(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The declared columns that the stored source lacks or holds with another type."""
     stored = dict(read_as_stored(spark, data_dir, name).dtypes)
@@ -128,7 +161,7 @@ def schema_mismatches(spark: SparkSession, data_dir: str, name: str) -> list[str
     ]
 
 
-def _landed(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+def landed_source(spark: SparkSession, data_dir: str, name: str) -> Table | None:
     """The source's table, if ``data_dir`` is a warehouse that holds one."""
     folder = Warehouse(spark, data_dir)
     if folder.files.exists(source_path(data_dir, name)):
