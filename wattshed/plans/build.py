@@ -128,14 +128,17 @@ def warehouse_build(
     warehouse: Warehouse | None = None,
     as_of: datetime = AS_OF,
     select: Sequence[str] = (),
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Build and test all models, or those selected by name, layer or tag, and describe the result.
 
+    Tables and months whose input hasn't changed are left as they are, unless ``full_refresh`` is set.
+
     Poor source quality and failed tests only warn. A model that fails stops those that depend on it,
     and the run ends with :class:`BuildError` after everything else is done.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    project = Project(warehouse, standard_models(as_of), partial(read_source, spark, data_dir))
+    project = Project(warehouse, standard_models(as_of), partial(read_source, spark, data_dir), full_refresh)
     models = select_models(project.models, select)
 
     sources = sorted({name for model in models for name in model.inputs} - project.models.keys())

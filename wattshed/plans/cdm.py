@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattshed.functions.numbers import percent, rate_at_least, rate_at_most
-from wattshed.functions.sql import literal, named
+from wattshed.functions.sql import Expressions, literal, named
 from wattshed.functions.times import day_category, iso_weekday, season
 from wattshed.plans.detail import BY_DATE, Detail, StoredDetail
 from wattshed.storage import Layout, Warehouse
@@ -27,11 +27,12 @@ POWER_FACTOR_FLOORS = {"excellent": 0.95, "good": 0.9, "acceptable": 0.85}
 HIGH_CONSUMPTION_CEILINGS = {"excellent": 5, "good": 10, "acceptable": 20}
 VOLTAGE_ANOMALY_CEILINGS = {"excellent": 1, "good": 5, "acceptable": 10}
 
-DAILY_LAYOUT = Layout(sort_by=("date", "device_id", "location_id"))
+DAILY_LAYOUT = Layout("year_month", "date", sort_by=("date", "device_id", "location_id"), rebalance=True)
 PERFORMANCE_LAYOUT = Layout(sort_by=("device_id", "location_id"))
 
 _DEVICE = ("device_name", "device_type", "manufacturer")
 _PLACE = ("location_name", "region", "city", "country")
+_PERFORMANCE_ATTRIBUTES = (*_DEVICE, "model", *_PLACE)
 
 _COMMON_MEASURES = {
     "readings": "count(*)",
@@ -45,6 +46,12 @@ _COMMON_MEASURES = {
     "avg_humidity": "avg(humidity)",
     **{f"{event}_rows": f"count_if({column} = {literal(event)})" for event, column in EVENTS.items()},
 }
+_SUMMARY_MEASURES = {
+    **_COMMON_MEASURES,
+    "active_days": "count(DISTINCT CAST(timestamp AS DATE))",
+    "first_measurement": "min(timestamp)",
+    "last_measurement": "max(timestamp)",
+}
 
 
 def _event_columns(count_suffix: str) -> list[Column]:
@@ -79,17 +86,34 @@ def daily_consumption(detail: Detail | StoredDetail) -> DataFrame:
 
 
 def device_performance(detail: Detail | StoredDetail) -> DataFrame:
-    """Lifetime totals, anomaly shares, daily rates and three ratings per device and location.
+    """Lifetime totals, anomaly shares, daily rates and three ratings per device and location."""
+    return rate_devices(device_summaries(detail, {}))
+
+
+def device_summaries(detail: Detail | StoredDetail, by: Expressions) -> DataFrame:
+    """What the performance mart needs to know of each device and location in each of the periods ``by``."""
+    return detail.summarise(by, _PERFORMANCE_ATTRIBUTES, _SUMMARY_MEASURES)
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """The :func:`device_summaries` of whole lifetimes from those of periods that share no day."""
+
+    def merged(name: str, measure: str) -> str:
+        function = measure.partition("(")[0]
+        if function == "avg":
+            return f"sum({name} * readings) / sum(readings)"
+        return f"{function if function in ('min', 'max') else 'sum'}({name})"
+
+    devices = summaries.groupBy("device_id", "location_id", *_PERFORMANCE_ATTRIBUTES, "copies")
+    return devices.agg(*named({name: merged(name, measure) for name, measure in _SUMMARY_MEASURES.items()}))
+
+
+def rate_devices(summaries: DataFrame) -> DataFrame:
+    """The performance mart from one summary per device and location.
 
     Daily rates divide by the midnights between the first and the last reading; without one they are 0.
     """
-    lifetime = {
-        "active_days": "count(DISTINCT CAST(timestamp AS DATE))",
-        "first_measurement": "min(timestamp)",
-        "last_measurement": "max(timestamp)",
-        "measurement_period_days": "datediff(max(timestamp), min(timestamp))",
-    }
-    devices = detail.summarise({}, [*_DEVICE, "model", *_PLACE], {**_COMMON_MEASURES, **lifetime})
+    devices = summaries.selectExpr("*", "datediff(last_measurement, first_measurement) AS measurement_period_days")
     totals = {
         "total_measurements": "readings * copies",
         "active_days": "active_days",

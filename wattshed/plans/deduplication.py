@@ -50,15 +50,15 @@ def deduplication_run(
 ) -> DataFrame:
     """Rebuild both clean tables and their views, and report the duplicates before and after.
 
-    The run also refreshes the source catalogue, and appends its report to ``audit.deduplication_runs``.
+    Only months whose landed rows have changed are written again. The run also refreshes the source catalogue, and
+    appends its report to ``audit.deduplication_runs``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def clean_up(feed: Feed) -> tuple:
         landed = read_source(spark, data_dir, feed.name)
-        before, table = together(
-            spark, duplicate_totals(feed, landed).first, lambda: feed.publish(warehouse, feed.clean(landed, as_of))
-        )
+        rebuild = partial(feed.publish, warehouse, landed, as_of)
+        before, table = together(spark, duplicate_totals(feed, landed).first, rebuild)
         after = duplicate_totals(feed, table.read()).first()
         return (feed.name, *before, after.total_rows, after.repeated_keys)
 

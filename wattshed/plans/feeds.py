@@ -7,7 +7,7 @@ The clean tables keep one row per business key.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wattshed.defaults import AS_OF
 from wattshed.functions.sql import literal, named, present
 from wattshed.functions.times import day_of
+from wattshed.incremental.refresh import content_states, in_partitions, refresh
 from wattshed.operators.dedup import first_per_key
 from wattshed.plans.raw import HISTORY_START, since, stamp
 from wattshed.sources.tables import MARKET_DATA, RIVER_FLOW, read_as_stored, read_source
@@ -51,6 +52,11 @@ class Feed:
     def layout(self) -> Layout:
         return Layout.monthly("timestamp", *self.key)
 
+    @property
+    def clean_layout(self) -> Layout:
+        """Deduplication scatters each month over all tasks, so its rows are gathered again."""
+        return replace(self.layout, clustered=True)
+
     def standardise(self, landed: DataFrame) -> DataFrame:
         """Bring the measures to type double; a value that can't be read becomes null."""
         return landed.withColumns({name: F.col(name).try_cast("double") for name in self.measures})
@@ -64,15 +70,17 @@ class Feed:
         """The rows of the clean table."""
         return stamp(self.deduplicate(landed), as_of, CLEAN_SOURCE)
 
-    def publish(self, warehouse: Warehouse, clean_rows: DataFrame) -> Table:
-        """Replace the clean table and create its view."""
-        table = warehouse.table("dds", self.clean_name, self.layout).replace(clean_rows)
+    def publish(self, warehouse: Warehouse, landed: DataFrame, as_of: datetime) -> Table:
+        """Rebuild the clean table's months in which the ``landed`` rows have changed, and create its view."""
+        layout, table = self.clean_layout, warehouse.table("dds", self.clean_name)
+        states = content_states(landed, layout)
+        refresh(table, layout, states, lambda months: self.clean(in_partitions(landed, layout, months), as_of))
         warehouse.create_view("dds", self.view_name, self.view_query, **{self.clean_name: table})
         return table
 
     def serve(self, warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
         """The rows of the view. The clean table is built first only if the warehouse lacks it."""
-        table = warehouse.table("dds", self.clean_name, self.layout)
+        table = warehouse.table("dds", self.clean_name, self.clean_layout)
         if not table.exists():
             table.replace(self.clean(read_source(warehouse.spark, data_dir, self.name), as_of))
         warehouse.define_view("dds", self.view_name, self.view_query, **{self.clean_name: table})
@@ -145,8 +153,7 @@ def dds_river_flow_clean(
 
     Of the rows for one plant, time and river, the one with the smallest measures stays.
     """
-    rows = RIVER.clean(read_source(spark, data_dir, RIVER_FLOW), as_of)
-    return RIVER.publish(warehouse or Warehouse.scratch(spark), rows).read()
+    return RIVER.publish(warehouse or Warehouse.scratch(spark), read_source(spark, data_dir, RIVER_FLOW), as_of).read()
 
 
 def dds_market_data_clean(
@@ -156,8 +163,8 @@ def dds_market_data_clean(
 
     Of the quotes for one time and zone, the one with the lowest price stays.
     """
-    rows = MARKET.clean(read_source(spark, data_dir, MARKET_DATA), as_of)
-    return MARKET.publish(warehouse or Warehouse.scratch(spark), rows).read()
+    landed = read_source(spark, data_dir, MARKET_DATA)
+    return MARKET.publish(warehouse or Warehouse.scratch(spark), landed, as_of).read()
 
 
 def dds_river_flow_view(

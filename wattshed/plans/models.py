@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from wattshed.incremental.refresh import States, content_states, in_partitions, refresh
 from wattshed.plans import cdm, ods, raw
 from wattshed.plans.detail import Detail, StoredDetail
 from wattshed.plans.feeds import FEEDS
 from wattshed.sources.tables import DEVICES, LOCATIONS, READINGS
-from wattshed.storage import Layout, Table, Warehouse
+from wattshed.storage import Layout, Partition, Table, Warehouse
 
 # The ways to keep a model, each with the layer for models that name none.
 DEFAULT_LAYERS = {
@@ -34,6 +35,8 @@ class Model:
         materialization: A 'table' is replaced, and an 'incremental' one takes the rows by its ``strategy``.
             A 'view' stores its SQL. An 'ephemeral' model stores nothing and becomes part of the plans that read it.
         strategy: A function of the table and the rows, such as those of :mod:`wattshed.incremental.strategies`.
+        monthly: Whether each month of a 'table' follows from the same month of its first input alone.
+        revision: All that a 'table' depends on besides its inputs. It is rebuilt when either changes.
     """
 
     name: str
@@ -44,6 +47,8 @@ class Model:
     materialization: str = "table"
     strategy: Callable[[Table, DataFrame], object] = Table.append
     tags: tuple[str, ...] = ()
+    monthly: bool = False
+    revision: object = None
 
     def __post_init__(self) -> None:
         if self.materialization not in DEFAULT_LAYERS:
@@ -69,6 +74,7 @@ class Project:
     warehouse: Warehouse
     models: Mapping[str, Model]
     read_source: Callable[[str], DataFrame]
+    full_refresh: bool = False
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a model or source."""
@@ -85,13 +91,39 @@ class Project:
         """Bring one model up to date from its inputs."""
         target = model.table(self.warehouse)
         if model.materialization == "table":
-            target.replace(self._compute(model))
+            self._refresh(model)
         elif model.materialization == "view":
             tables = {name: self.models[name].table(self.warehouse) for name in model.inputs}
             self.warehouse.create_view(model.layer, model.name, model.definition, **tables)
         elif model.materialization == "incremental":
             model.strategy(target, self._compute(model))
 
+    def _refresh(self, model: Model) -> None:
+        first, *others = model.inputs
+        context = [model.revision, *(self._states(name, Layout()) for name in others)]
+        states = self._states(first, model.layout) if model.monthly else {None: self._states(first, Layout())}
+        if context != [None]:
+            states = {partition: (state, context) for partition, state in states.items()}
+
+        def compute(months: Collection[Partition] | None) -> DataFrame:
+            if months is None or not model.monthly:
+                return self._compute(model)
+            stored = self._stored(first)
+            rows = stored.read(months) if stored else in_partitions(self.read(first), model.layout, months)
+            return model.definition(rows, *map(self.read, others))
+
+        target = model.table(self.warehouse)
+        refresh(target, model.layout, states, compute, by_partition=model.monthly, full=self.full_refresh)
+
+    def _states(self, name: str, layout: Layout) -> States:
+        """A stored table's folders tell whether it has changed. Anything else has to be read for that."""
+        stored = self._stored(name)
+        return stored.partitions() if stored else content_states(self.read(name), layout)
+
+    def _stored(self, name: str) -> Table | None:
+        model = self.models.get(name)
+        return model.table(self.warehouse) if model and model.materialization in ("table", "incremental") else None
+
     def _compute(self, model: Model) -> DataFrame:
         return model.definition(*map(self.read, model.inputs))
 
@@ -100,11 +132,26 @@ def standard_models(as_of: datetime) -> dict[str, Model]:
     """The warehouse's eleven tables and two views by name."""
     land = partial(raw.stamp, as_of=as_of)
     models = [
-        Model("raw_energy_consumption", (READINGS,), land, "raw", raw.READINGS_LAYOUT),
+        Model("raw_energy_consumption", (READINGS,), land, "raw", raw.READINGS_LAYOUT, monthly=True),
         Model("raw_devices", (DEVICES,), land, "raw", raw.DEVICES_LAYOUT),
         Model("raw_locations", (LOCATIONS,), land, "raw", raw.LOCATIONS_LAYOUT),
-        Model("ods_energy_consumption", ("raw_energy_consumption",), ods.valid_readings, "ods", raw.READINGS_LAYOUT),
-        Model("ods_devices", ("raw_devices",), partial(ods.valid_devices, as_of=as_of), "ods", raw.DEVICES_LAYOUT),
+        Model(
+            "ods_energy_consumption",
+            ("raw_energy_consumption",),
+            ods.valid_readings,
+            "ods",
+            raw.READINGS_LAYOUT,
+            monthly=True,
+        ),
+        Model(
+            "ods_devices",
+            ("raw_devices",),
+            partial(ods.valid_devices, as_of=as_of),
+            "ods",
+            raw.DEVICES_LAYOUT,
+            # A service falls due right after midnight.
+            revision=(as_of.date(), as_of.time() > time.min),
+        ),
         Model("ods_locations", ("raw_locations",), ods.valid_locations, "ods", raw.LOCATIONS_LAYOUT),
         Model(
             "dds_energy_consumption",
@@ -112,6 +159,7 @@ def standard_models(as_of: datetime) -> dict[str, Model]:
             lambda readings, devices, locations: Detail(readings, devices, locations).rows(),
             "dds",
             raw.READINGS_LAYOUT,
+            monthly=True,
         ),
         Model(
             "cdm_energy_consumption_daily",
@@ -119,6 +167,7 @@ def standard_models(as_of: datetime) -> dict[str, Model]:
             lambda detail: cdm.daily_consumption(StoredDetail(detail)),
             "cdm",
             cdm.DAILY_LAYOUT,
+            monthly=True,
         ),
         Model(
             "cdm_device_performance",
@@ -131,7 +180,9 @@ def standard_models(as_of: datetime) -> dict[str, Model]:
     for feed in FEEDS:
         clean = partial(feed.clean, as_of=as_of)
         models += [
-            Model(feed.clean_name, (feed.name,), clean, "dds", feed.layout, tags=(feed.name, "clean")),
+            Model(
+                feed.clean_name, (feed.name,), clean, "dds", feed.clean_layout, tags=(feed.name, "clean"), monthly=True
+            ),
             Model(
                 feed.view_name,
                 (feed.clean_name,),
