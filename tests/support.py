@@ -17,13 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattshed import trials
 from wattshed.expected import expected_sql
 from wattshed.functions.sql import named
+from wattshed.jobs import JOBS
 from wattshed.session import literal_frame
 from wattshed.sources import tables
 from wattshed.sources.tables import SCHEMAS, source_path
 from wattshed.storage.files import Document
 
+# The jobs as their SQL statements describe them: where a job has a trial, that is meant.
+JOBS_AS_STATED = {name: getattr(trials, name, job) for name, job in JOBS.items()}
+
 NOON = datetime(2025, 3, 14, 12)
 
 # An unremarkable row of each source. Tests state only the values in which theirs differ.

@@ -7,11 +7,11 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import assert_as_stated, deliver, frame, rows_of, stopping_before_publication, values_of
+from wattshed import trials
 from wattshed.incremental import strategies
 from wattshed.incremental.devices import device_table_diff, device_upsert
 from wattshed.incremental.facts import fact_energy_daily_incremental, hourly_energy_partition_overwrite
 from wattshed.incremental.loads import Load, pending_loads
-from wattshed.jobs import JOBS
 from wattshed.session import literal_frame
 from wattshed.sources.tables import DEVICES, DEVICE_UPDATES, READINGS
 from wattshed.storage import Layout, Warehouse
@@ -44,7 +44,7 @@ def target(warehouse, rows):
 @pytest.mark.parametrize("name", TARGETS)
 def test_a_stopped_job_is_finished_by_a_rerun_and_a_repeat_changes_nothing(spark, warehouse, small_data, name):
     def run():
-        return JOBS[name](spark, small_data, warehouse=Warehouse(spark, warehouse.root))
+        return getattr(trials, name)(spark, small_data, warehouse=Warehouse(spark, warehouse.root))
 
     table = warehouse.find(TARGETS[name])
     with stopping_before_publication(TARGETS[name], 2):
@@ -60,27 +60,27 @@ def test_a_stopped_job_is_finished_by_a_rerun_and_a_repeat_changes_nothing(spark
 def test_loads_continue_from_where_the_table_is(spark, warehouse):
     table = warehouse.table("dds", "target")
     source = frame(spark, READINGS, {"received_at": JANUARY}, {"received_at": MARCH})
-    first, second = pending_loads(table, source, [FEBRUARY])
+    first, second = pending_loads(warehouse, table, source, [FEBRUARY])
     assert (first, second) == (Load(1, None, FEBRUARY - TICK), Load(2, FEBRUARY - TICK, MARCH))
 
     table.append(first.delivered(source), first.batch)
-    assert pending_loads(table, source, [FEBRUARY]) == [second]
+    assert pending_loads(warehouse, table, source, [FEBRUARY]) == [second]
     table.append(second.delivered(source), second.batch)
-    assert pending_loads(table, source, [FEBRUARY]) == []
+    assert pending_loads(warehouse, table, source, [FEBRUARY]) == []
     assert rows_of(table.read()) == rows_of(source)
 
     grown = source.union(frame(spark, READINGS, {"received_at": datetime.max}))
-    assert pending_loads(table, grown, [FEBRUARY]) == [Load(3, MARCH, datetime.max)]
+    assert pending_loads(warehouse, table, grown, [FEBRUARY]) == [Load(3, MARCH, datetime.max)]
 
 
 def test_a_late_reading_recomputes_its_key_and_no_other(spark, warehouse, tmp_path):
     on_time = {"timestamp": JANUARY, "received_at": JANUARY}
     deliver(tmp_path, READINGS, on_time, {**on_time, "device_id": 2}, {"timestamp": MARCH, "received_at": MARCH})
-    fact_energy_daily_incremental(spark, str(tmp_path), warehouse=warehouse, cutoffs=())
+    fact_energy_daily_incremental(spark, str(tmp_path), warehouse=warehouse)
     march = warehouse.find("dds.fact_energy_daily").partitions()[202503]
 
     deliver(tmp_path, READINGS, {"timestamp": JANUARY, "received_at": APRIL, "energy_kwh": -80.0})
-    fact = fact_energy_daily_incremental(spark, str(tmp_path), warehouse=warehouse, cutoffs=())
+    fact = fact_energy_daily_incremental(spark, str(tmp_path), warehouse=warehouse)
     assert rows_of(fact, "date_key", "device_id", "daily_energy_kwh", "load_run") == [
         (date(2025, 1, 10), 1, -30, 2),
         (date(2025, 1, 10), 2, 50, 1),
@@ -92,11 +92,11 @@ def test_a_late_reading_recomputes_its_key_and_no_other(spark, warehouse, tmp_pa
 
 def test_closed_months_of_the_hourly_table_keep_their_files(spark, warehouse, tmp_path):
     deliver(tmp_path, READINGS, *({"timestamp": at, "received_at": at} for at in (JANUARY, FEBRUARY)))
-    hourly_energy_partition_overwrite(spark, str(tmp_path), warehouse=warehouse, cutoffs=())
+    hourly_energy_partition_overwrite(spark, str(tmp_path), warehouse=warehouse)
     january = warehouse.find("dds.hourly_energy").partitions()[202501]
 
     deliver(tmp_path, READINGS, *({"timestamp": at, "received_at": APRIL} for at in (JANUARY, FEBRUARY)))
-    hours = hourly_energy_partition_overwrite(spark, str(tmp_path), warehouse=warehouse, cutoffs=())
+    hours = hourly_energy_partition_overwrite(spark, str(tmp_path), warehouse=warehouse)
     assert rows_of(hours, "month", "readings_count", "load_run") == [(202501, 1, 1), (202502, 2, 2)]
     assert warehouse.find("dds.hourly_energy").partitions()[202501] == january
 
@@ -148,7 +148,7 @@ def test_only_a_later_update_opens_a_version(warehouse, rows):
 
 def test_current_devices_carry_their_audit_columns(spark, warehouse, tmp_path):
     deliver(tmp_path, DEVICE_UPDATES, {"created_at": JANUARY, "updated_at": MARCH})
-    device_upsert(spark, str(tmp_path), warehouse=warehouse, cutoffs=())
+    device_upsert(spark, str(tmp_path), warehouse=warehouse)
     stored = warehouse.find("dds.devices_current").read().select("created_at", "updated_at", "load_run", "model_name")
     assert rows_of(stored) == [(JANUARY, MARCH, 1, "devices_current")]
 

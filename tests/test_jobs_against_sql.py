@@ -10,7 +10,7 @@ from concurrent.futures import Future
 import pytest
 
 from tests.awkward_data import awkward_sources
-from tests.support import assert_as_stated, session_setting, write_sources
+from tests.support import JOBS_AS_STATED, assert_as_stated, session_setting, write_sources
 from wattshed.expected import expected_sql, statements
 from wattshed.jobs import JOBS
 from wattshed.operators.joins import MAX_ROWS_IN_TASK
@@ -38,7 +38,7 @@ def compare(request, spark, data_dir: str) -> dict[str, Future]:
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
 
     def comparison(name: str) -> None:
-        assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
+        assert_as_stated(JOBS_AS_STATED[name](spark, data_dir), data_dir, name)
 
     with action_pool(spark) as submit:
         return {name: submit(comparison, name) for name in names}

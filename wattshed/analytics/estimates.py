@@ -91,9 +91,10 @@ def approx_device_active_days(
 
     Each load is merged into a stored sketch of the days.
     """
-    table = (warehouse or Warehouse.scratch(spark)).table("cdm", "device_day_summaries", Layout(sort_by=_PAIR))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.table("cdm", "device_day_summaries", Layout(sort_by=_PAIR))
     detail, readings = Detail.from_sources(spark, data_dir), read_source(spark, data_dir, READINGS)
-    for load in pending_loads(table, readings, cutoffs):
+    for load in pending_loads(warehouse, table, readings, cutoffs):
         delivered = replace(detail, readings=valid_readings(load.delivered(readings)))
         extend_day_summaries(table, delivered, load.batch)
     return table.read().selectExpr("* EXCEPT (days)", "hll_sketch_estimate(days) AS approx_active_days")

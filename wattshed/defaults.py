@@ -1,4 +1,4 @@
-"""Default times of the jobs.
+"""The default time of the jobs.
 
 Batch jobs never read the clock: "now" is always an argument, so a rerun gives the same rows.
 """
@@ -7,9 +7,3 @@ from datetime import datetime
 
 # The moment that jobs take as "now" unless they are given another.
 AS_OF = datetime(2025, 3, 20)
-
-# Arrival times at which the first run of an incremental job splits the source's history into loads.
-LOAD_CUTOFFS = (datetime(2024, 10, 1), datetime(2025, 1, 1))
-WEATHER_CUTOFFS = (datetime(2025, 1, 1),)
-DAILY_FACT_CUTOFFS = (datetime(2025, 2, 1),)
-HOURLY_FACT_CUTOFFS = (datetime(2025, 2, 15),)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.defaults import AS_OF, LOAD_CUTOFFS
+from wattshed.defaults import AS_OF
 from wattshed.functions.sql import present
 from wattshed.incremental.loads import Load, pending_loads
 from wattshed.incremental.strategies import (
@@ -74,28 +74,25 @@ def device_upsert(
     *,
     warehouse: Warehouse | None = None,
     as_of: datetime = AS_OF,
-    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+    cutoffs: Sequence[datetime] = (),
 ) -> DataFrame:
     """Keep each device's latest catalogue entry in a table, with columns that tell which run wrote it."""
-    target = (warehouse or Warehouse.scratch(spark)).table("dds", "devices_current", DEVICES_LAYOUT)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = warehouse.table("dds", "devices_current", DEVICES_LAYOUT)
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
-    for load in pending_loads(target, updates, cutoffs):
+    for load in pending_loads(warehouse, target, updates, cutoffs):
         upsert_devices(target, updates, load, as_of)
     return target.read().drop("created_at")
 
 
 def device_snapshot_history(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: Warehouse | None = None,
-    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
     """Keep what the catalogue said about each device, and from when to when, by a snapshot in each load."""
     warehouse = warehouse or Warehouse.scratch(spark)
     history = warehouse.table("snapshots", "devices_history", history_layout(["device_id"]))
     updates = read_source(spark, data_dir, DEVICE_UPDATES)
-    for load in pending_loads(history, updates, cutoffs):
+    for load in pending_loads(warehouse, history, updates, cutoffs):
         snapshot_devices(history, updates, load)
     return history.read().select("device_id", "valid_from", "valid_to", *_SHOWN, "snapshot_run")
 

@@ -6,17 +6,16 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattshed.defaults import DAILY_FACT_CUTOFFS, HOURLY_FACT_CUTOFFS
 from wattshed.functions.sql import named, present
-from wattshed.functions.times import bucket_start, day_of
+from wattshed.functions.times import bucket_start, covering_days, day_of
 from wattshed.incremental.loads import Load, pending_loads
-from wattshed.incremental.strategies import delete_and_insert, overwrite_partitions_from
+from wattshed.incremental.strategies import days_of, delete_and_insert, overwrite_partitions_from
 from wattshed.plans.raw import since
 from wattshed.quality.assertions import accepted_range, run_and_store
 from wattshed.sources.tables import READINGS, read_source
 from wattshed.storage import Layout, Table, Warehouse
+from wattshed.storage.scratch import materialize, scratch_scope
 
 FACT_START = date(2024, 1, 1)
 
@@ -24,23 +23,36 @@ DAILY_LAYOUT = Layout.monthly("date_key", "date_key", "device_id", "location_id"
 HOURLY_LAYOUT = Layout.monthly("hour_key", "hour_key", "device_id", "location_id", rebalance=True)
 
 _IDENTIFIED = present("device_id", "location_id", "timestamp")
+_DAILY_KEY = ["date_key", "device_id", "location_id"]
+
+
+def readings_of_touched_keys(readings: DataFrame, load: Load, start_date: date = FACT_START) -> DataFrame:
+    """All readings, old and new, of the days, devices and locations for which ``load`` brings one.
+
+    The days reach the scan as a filter. The keys are stored first, so Spark broadcasts them only if they are few.
+    """
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return since(rows.where(_IDENTIFIED), start_date).withColumn("date_key", day_of("timestamp"))
+
+    known = keyed(load.seen(readings))
+    if load.after is None:
+        return known
+    touched = materialize(keyed(load.delivered(readings)).select(*_DAILY_KEY).distinct())
+    return known.where(covering_days("timestamp", days_of(touched, "date_key"))).join(touched, _DAILY_KEY, "left_semi")
 
 
 def refresh_daily_fact(target: Table, readings: DataFrame, load: Load, start_date: date = FACT_START) -> None:
     """Recompute, from all their readings, exactly the keys that have a reading new to ``load``."""
-    relevant = load.seen(since(readings.where(_IDENTIFIED), start_date))
-    if load.after:
-        earliest_touched = relevant.where(load.is_new).agg(F.min(day_of("timestamp"))).first()[0]
-        relevant = since(relevant, earliest_touched) if earliest_touched else relevant.where(load.is_new)
     measures = {
         "daily_energy_kwh": "sum(energy_kwh)",
         "readings_count": "count(*)",
         "avg_energy_kwh": "avg(energy_kwh)",
-        "load_run": f"max(IF({load.is_new}, {load.number}, NULL))",
+        "load_run": str(load.number),
     }
-    days = relevant.groupBy(day_of("timestamp").alias("date_key"), "device_id", "location_id")
-    touched = days.agg(*named(measures)).where(present("load_run"))
-    delete_and_insert(target, touched, ["date_key", "device_id", "location_id"], load.batch)
+    with scratch_scope():
+        days = readings_of_touched_keys(readings, load, start_date).groupBy(*_DAILY_KEY).agg(*named(measures))
+        delete_and_insert(target, days, _DAILY_KEY, load.batch)
 
 
 def refresh_open_months(target: Table, readings: DataFrame, load: Load) -> None:
@@ -62,7 +74,7 @@ def fact_energy_daily_incremental(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    cutoffs: Sequence[datetime] = DAILY_FACT_CUTOFFS,
+    cutoffs: Sequence[datetime] = (),
     start_date: date = FACT_START,
 ) -> DataFrame:
     """Keep the daily energy per device and location current, however late a reading arrives.
@@ -73,7 +85,7 @@ def fact_energy_daily_incremental(
     warehouse = warehouse or Warehouse.scratch(spark)
     target = warehouse.table("dds", "fact_energy_daily", DAILY_LAYOUT)
     readings = read_source(spark, data_dir, READINGS)
-    for load in pending_loads(target, readings, cutoffs):
+    for load in pending_loads(warehouse, target, readings, cutoffs):
         refresh_daily_fact(target, readings, load, start_date)
     fact = target.read()
     no_negative_total = accepted_range(target.name, "daily_energy_kwh", minimum=0)
@@ -82,16 +94,13 @@ def fact_energy_daily_incremental(
 
 
 def hourly_energy_partition_overwrite(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: Warehouse | None = None,
-    cutoffs: Sequence[datetime] = HOURLY_FACT_CUTOFFS,
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
     """Keep the hourly energy table current while its closed months stay exactly as they were reported."""
-    target = (warehouse or Warehouse.scratch(spark)).table("dds", "hourly_energy", HOURLY_LAYOUT)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = warehouse.table("dds", "hourly_energy", HOURLY_LAYOUT)
     readings = read_source(spark, data_dir, READINGS)
-    for load in pending_loads(target, readings, cutoffs):
+    for load in pending_loads(warehouse, target, readings, cutoffs):
         refresh_open_months(target, readings, load)
     return target.read(with_period=True).select(
         "hour_key", "device_id", "location_id", "month", "readings_count", "hourly_energy_kwh", "load_run"

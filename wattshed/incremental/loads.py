@@ -1,13 +1,15 @@
 """Loads: numbered runs, each responsible for a span of arrival times.
 
 A table remembers its last load together with that load's rows, so a job that is simply started again
-carries on where the table is. This relies on rows landing in the order of their ``received_at``.
+carries on where the table is. This relies on no row landing after one with a later ``received_at``. More rows may
+still land with the very time at which a load ended, so the ones that it took of that moment are kept, in
+``audit.<table>_last_arrivals``, and the next load takes the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -15,50 +17,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal
-from wattshed.storage import Batch, Table
+from wattshed.operators.shaping import stack
+from wattshed.storage import Batch, Layout, Table, Warehouse
 
 _WRITER = "loads"
 
 
 @dataclass(frozen=True)
 class Load:
-    """Run ``number``, responsible for the rows received ``after`` one moment and up to ``through``, inclusive."""
+    """Run ``number``, responsible for the rows received from ``after`` to ``through`` that no earlier run took."""
 
     number: int
     after: datetime | None
     through: datetime | None
+    last_arrivals: Table | None = field(default=None, compare=False)
+    has_stragglers: bool = False
 
     @property
     def batch(self) -> Batch:
         """What a table records when it takes this load."""
         return Batch(_WRITER, self.number, self.through and self.through.isoformat())
 
-    @property
-    def is_new(self) -> str:
-        """The condition that a row arrived after the previous load."""
-        return f"received_at > {literal(self.after)}" if self.after else "true"
-
     def seen(self, source: DataFrame) -> DataFrame:
-        """All that the source held when this load was planned; later arrivals are left to the next."""
-        return source.where(f"received_at <= {literal(self.through)}" if self.through else "false")
+        """All that the source holds up to this load's end; later arrivals are left to the next."""
+        return source.where(_received("<=", self.through))
 
     def delivered(self, source: DataFrame) -> DataFrame:
-        """Only the rows that are new to this load."""
-        return self.seen(source).where(self.is_new)
+        """Only the rows that are new to this load, of the ``source`` that it was planned for."""
+        parts = [source.where(_received(">", self.after, "true")).where(_received("<", self.through))]
+        if self.through != self.after:
+            parts.append(self._last_rows_of(self.number))
+        if self.has_stragglers:
+            at_start = source.where(_received("=", self.after)) if len(parts) > 1 else self._last_rows_of(self.number)
+            parts.append(at_start.exceptAll(self._last_rows_of(self.number - 1)))
+        return stack(parts)
+
+    def _last_rows_of(self, number: int) -> DataFrame:
+        return self.last_arrivals.read([number]).drop("load_no")
+
+
+def last_load(target: Table) -> Batch:
+    """The latest load that ``target`` took; its number is 0 if there was none."""
+    return target.last_batch(_WRITER) or Batch(_WRITER, 0)
 
 
-def pending_loads(target: Table, source: DataFrame, cutoffs: Sequence[datetime] = ()) -> list[Load]:
+def pending_loads(
+    warehouse: Warehouse, target: Table, source: DataFrame, cutoffs: Sequence[datetime] = ()
+) -> list[Load]:
     """The loads that bring ``target`` up to date with ``source``; none if it is.
 
     A backfill stops just before each of the ``cutoffs`` that the table hasn't reached. A last load takes the rest.
     """
-    last = target.last_batch(_WRITER) or Batch(_WRITER, 0)
+    last = last_load(target)
     reached = last.position and datetime.fromisoformat(last.position)
     stops = sorted(cutoff - timedelta.resolution for cutoff in cutoffs)
     stops = [stop for stop in stops if reached is None or stop > reached]
 
-    rest = Load(0, max(stops, default=reached), None)
-    newest = source.where(rest.is_new).agg(F.max("received_at")).first()[0]
-    if newest or stops or not target.exists():
-        stops.append(newest or rest.after)
-    return [Load(number, *span) for number, span in enumerate(pairwise([reached, *stops]), last.number + 1)]
+    last_arrivals = warehouse.table("audit", f"{target.name}_last_arrivals", Layout("load_no"))
+    waiting = source.where(_received(">=", reached, "true"))
+    newest, tied = waiting.selectExpr("max(received_at)", f"count_if({_received('=', reached)})").first()
+    has_stragglers = tied > 0 and last_arrivals.exists() and tied > last_arrivals.read([last.number]).count()
+    if newest in (None, reached) and target.exists() and not (stops or has_stragglers):
+        return []
+
+    stops.append(max(filter(None, [newest, reached, *stops]), default=None))
+    loads = [
+        Load(number, *span, last_arrivals, has_stragglers and number == last.number + 1)
+        for number, span in enumerate(pairwise([reached, *stops]), last.number + 1)
+    ]
+    at_ends = [source.where(_received("=", load.through)).withColumn("load_no", F.lit(load.number)) for load in loads]
+    outdated = last_arrivals.partitions().keys() - {last.number} if last_arrivals.exists() else ()
+    last_arrivals.replace_partitions(stack(at_ends), outdated)
+    return loads
+
+
+def _received(comparison: str, moment: datetime | None, otherwise: str = "false") -> str:
+    return f"received_at {comparison} {literal(moment)}" if moment else otherwise

@@ -8,13 +8,13 @@ null key matches nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal, quote
-from wattshed.functions.times import EPOCH
+from wattshed.functions.times import EPOCH, covering_days, day_of
 from wattshed.operators.joins import without_known_keys
 from wattshed.storage import Batch, Layout, Partition, Table
 from wattshed.storage.scratch import staged
@@ -28,6 +28,23 @@ def partitions_of(target: Table, rows: DataFrame) -> set[Partition]:
     return {row[0] for row in rows.select(layout.partition_value()).distinct().collect()}
 
 
+def days_of(rows: DataFrame, column: str) -> list[date]:
+    """The days on which the times in ``column`` lie; they are bounded by the calendar."""
+    return [day for (day,) in rows.select(day_of(quote(column))).distinct().collect() if day]
+
+
+def stored_on_same_days(target: Table, rows: DataFrame) -> DataFrame:
+    """What a table that is partitioned by time holds for the days of ``rows``.
+
+    Other partitions aren't opened, and if the table is sorted by time, Parquet's statistics skip the other days.
+    """
+    layout = target.layout
+    moment = quote(layout.time_column)
+    touched = rows.select(layout.partition_value(), day_of(moment)).distinct().collect()
+    stored = target.read({partition for partition, _ in touched})
+    return stored.where(covering_days(moment, [day for _, day in touched if day]))
+
+
 def with_audit_columns(rows: DataFrame, run: int, model: str, as_of: datetime) -> DataFrame:
     """Record which run of which model wrote the rows; those without times of their own get the run's."""
     times = {
@@ -76,8 +93,8 @@ def insert_absent(target: Table, rows: DataFrame, keys: Sequence[str], batch: Ba
         target.append(rows, batch)
         return
     with staged(rows) as delivery:
-        touched = partitions_of(target, delivery) if _key_fixes_partition(target.layout, keys) else None
-        target.append(without_known_keys(delivery, target.read(touched), keys), batch)
+        stored = stored_on_same_days(target, delivery) if target.layout.time_column in keys else target.read()
+        target.append(without_known_keys(delivery, stored, keys), batch)
 
 
 def delete_and_insert(target: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:

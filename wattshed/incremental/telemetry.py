@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.defaults import LOAD_CUTOFFS, WEATHER_CUTOFFS
 from wattshed.functions.sql import present
 from wattshed.incremental.loads import Load, pending_loads
 from wattshed.incremental.strategies import append_newer, insert_absent, merge
@@ -46,51 +45,42 @@ def merge_market_delivery(target: Table, quotes: DataFrame, load: Load) -> None:
 
 
 def weather_insert_absent(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: Warehouse | None = None,
-    cutoffs: Sequence[datetime] = WEATHER_CUTOFFS,
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
     """Add new weather observations to their table, ignoring every further delivery of an id that it has."""
     layout = Layout(sort_by=("weather_id",))
-    target = (warehouse or Warehouse.scratch(spark)).table("ods", "weather_observations", layout)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = warehouse.table("ods", "weather_observations", layout)
     weather = read_source(spark, data_dir, WEATHER)
-    for load in pending_loads(target, weather, cutoffs):
+    for load in pending_loads(warehouse, target, weather, cutoffs):
         observations = first_observations(load.delivered(weather))
         insert_absent(target, observations.withColumn("load_run", F.lit(load.number)), ["weather_id"], load.batch)
     return target.read()
 
 
 def river_incremental_append(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: Warehouse | None = None,
-    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
     """Extend the river table by the rows measured after its latest one.
 
     No stored row is compared or rewritten, which makes this the cheapest load, but late rows are missed.
     """
-    target = (warehouse or Warehouse.scratch(spark)).table("ods", "river_flow_incremental", _BY_TIME)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = warehouse.table("ods", "river_flow_incremental", _BY_TIME)
     river = read_source(spark, data_dir, RIVER_FLOW)
-    for load in pending_loads(target, river, cutoffs):
+    for load in pending_loads(warehouse, target, river, cutoffs):
         append_newer(target, load.seen(river).withColumn("load_run", F.lit(load.number)), "timestamp", load.batch)
     return target.read()
 
 
 def market_clean_incremental_merge(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: Warehouse | None = None,
-    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
     """Keep a deduplicated market table current from new deliveries alone, with the result of a full rebuild."""
     layout = Layout.monthly("timestamp", *MARKET.key, rebalance=True)
-    target = (warehouse or Warehouse.scratch(spark)).table("dds", "market_data_merged", layout)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = warehouse.table("dds", "market_data_merged", layout)
     quotes = read_source(spark, data_dir, MARKET_DATA)
-    for load in pending_loads(target, quotes, cutoffs):
+    for load in pending_loads(warehouse, target, quotes, cutoffs):
         merge_market_delivery(target, quotes, load)
     return target.read()
