@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.defaults import AS_OF
 from wattshed.maintenance import compaction, inventory
 from wattshed.maintenance.backup import BACKUPS_KEPT, BackupError, BackupStore, source_tables, stored_tables
+from wattshed.quality.audit import audit
+from wattshed.quality.catalogue import sync_catalogue
 from wattshed.session import literal_frame
 from wattshed.sources.csv_files import load_seeds, read_uploads
 from wattshed.sources.synthetic import generate_sources
 from wattshed.sources.tables import source_names
 from wattshed.storage import Warehouse, catalog
+from wattshed.streaming.recovery import recover_topic_loads
+from wattshed.streaming.topics import KNOWN_TOPICS
+
+log = logging.getLogger(__name__)
 
 
 def sql(warehouse: Warehouse, query: str) -> DataFrame:
@@ -21,9 +29,9 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
     return warehouse.sql(query)
 
 
-def register(warehouse: Warehouse, *, prefix: str = "") -> DataFrame:
-    """Show all tables and views, as they are now, in Spark's catalog, with one schema per layer."""
-    return _listing(warehouse.spark, "view_name", catalog.register(warehouse, prefix))
+def register(warehouse: Warehouse, *, prefix: str = "", names: Sequence[str] | None = None) -> DataFrame:
+    """Show all tables and views, or those given as layer.name, in Spark's catalog, where they follow every load."""
+    return _listing(warehouse.spark, "view_name", catalog.register(warehouse, prefix, names))
 
 
 def upload(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -36,7 +44,8 @@ def backup(
 ) -> DataFrame:
     """Take a dated, verified backup of all tables, and keep only the newest backups.
 
-    With ``data_dir``, the backup also holds the sources that the warehouse hasn't landed.
+    With ``data_dir``, the backup also holds the sources that the warehouse hasn't landed. Expired backups are noted
+    in ``audit.leftover_folders``.
     """
     originals = stored_tables(warehouse)
     if data_dir:
@@ -44,12 +53,30 @@ def backup(
         originals += source_tables(warehouse.spark, data_dir, sorted(unlanded))
     if not originals:
         raise BackupError(f"{warehouse.root} holds no table, and an empty backup would push out a good one.")
-    return BackupStore(warehouse.spark, store).back_up(originals, as_of, keep)
+    backup_store = BackupStore(warehouse.spark, store)
+    report = backup_store.back_up(originals, as_of, keep)
+    if expired := backup_store.unused_folders():
+        inventory.record_leftovers(warehouse, expired, as_of)
+    return report
 
 
 def restore(warehouse: Warehouse, store: str, *, name: str | None = None, force: bool = False) -> DataFrame:
     """Restore the tables that are lost or differ from a backup, by default the latest; with force, all of them."""
-    return BackupStore(warehouse.spark, store).restore(warehouse, name, force)
+    report = BackupStore(warehouse.spark, store).restore(warehouse, name, force)
+    if streams := warehouse.streams():
+        log.warning("These streams won't repeat what they loaded after the backup; see 'recover': %s", streams)
+    return report
+
+
+def recover(
+    warehouse: Warehouse, store: str, data_dir: str, *, tables: Sequence[str] | None = None, name: str | None = None
+) -> DataFrame:
+    """Restore the tables that topics feed, or those given as layer.name, and load every message that they lack."""
+    specs = {f"{spec.layer}.{spec.table}": spec for spec in KNOWN_TOPICS}
+    if unknown := set(tables or ()) - specs.keys():
+        raise ValueError(f"No known topic feeds {sorted(unknown)}; choose from {sorted(specs)}.")
+    chosen = [specs[table] for table in tables or specs]
+    return recover_topic_loads(warehouse, BackupStore(warehouse.spark, store), data_dir, chosen, name)
 
 
 def backups(spark: SparkSession, store: str) -> DataFrame:
@@ -75,10 +102,10 @@ def truncate(warehouse: Warehouse, table: str) -> DataFrame:
     return emptied.read()
 
 
-def unused_folders(warehouse: Warehouse, *, store: str | None = None) -> DataFrame:
-    """List the folders of the warehouse, and of a backup store, that nothing refers to any more."""
+def unused_folders(warehouse: Warehouse, *, store: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+    """List, with their sizes, the folders of the warehouse and of a backup store that nothing refers to any more."""
     expired = BackupStore(warehouse.spark, store).unused_folders() if store else []
-    return _listing(warehouse.spark, "folder", [*inventory.unused_folders(warehouse), *expired])
+    return inventory.record_leftovers(warehouse, [*inventory.unused_folders(warehouse), *expired], as_of)
 
 
 def _listing(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
@@ -88,6 +115,7 @@ def _listing(spark: SparkSession, column: str, values: Iterable[str]) -> DataFra
 COMMANDS = {
     command.__name__: command
     for command in (
-        sql, register, upload, backup, restore, backups, compact, truncate, unused_folders, generate_sources,
+        sql, register, upload, audit, sync_catalogue, backup, restore, recover, backups, compact, truncate,
+        unused_folders, generate_sources,
     )
 }

@@ -88,9 +88,18 @@ class BackupStore:
         report = [(original.name, name, *rows, True, len(kept), kept[0]) for original, rows in zip(originals, counts)]
         return literal_frame(self._spark, report, _BACKUP_REPORT)
 
-    def restore(self, warehouse: Warehouse, name: str | None = None, force: bool = False) -> DataFrame:
-        """Restore the tables that are lost or differ from the backup, or all if ``force``. One row each."""
-        report = concurrently(self._spark, partial(_restore_table, warehouse, force=force), self.open(name).tables())
+    def restore(
+        self, warehouse: Warehouse, name: str | None = None, force: bool = False, tables: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Restore the tables that are lost or differ from the backup, or all if ``force``. One row each.
+
+        ``tables`` limits this to some, given as 'layer.name', which the backup must hold.
+        """
+        backup = self.open(name)
+        saved = backup.tables() if tables is None else [backup.find(table) for table in tables]
+        if lacking := [str(table) for table in saved if not table.exists()]:
+            raise BackupError(f"{backup.root} holds no copy of {', '.join(lacking)}.")
+        report = concurrently(self._spark, partial(_restore_table, warehouse, force=force), saved)
         return literal_frame(self._spark, report, _RESTORE_REPORT)
 
     def unused_folders(self) -> list[str]:

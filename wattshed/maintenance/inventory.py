@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import readable_size
+from wattshed.functions.sql import literal
 from wattshed.operators.shaping import top_ranked
 from wattshed.session import concurrently, literal_frame
 from wattshed.sources.history import store_histories
 from wattshed.storage import Table, Warehouse
+from wattshed.storage.files import Files
 from wattshed.storage.table import LOAD_COLUMN
 
 
@@ -49,6 +54,21 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     return [folder for folder in folders if folder not in used]
 
 
+def record_leftovers(warehouse: Warehouse, folders: Sequence[str], as_of: datetime) -> DataFrame:
+    """Note in ``audit.leftover_folders`` those of ``folders`` that it lacks, and return the notes on all of them.
+
+    A note has the ``folder``, its ``files`` and ``bytes``, and when it was ``noted_at``.
+    """
+    spark, notes = warehouse.spark, warehouse.table("audit", "leftover_folders")
+    listed = literal_frame(spark, [(folder,) for folder in folders], "folder string")
+    unnoted = listed.join(notes.read(), "folder", "left_anti") if notes.exists() else listed
+    measured = [(folder, *Files(spark, folder).footprint([folder])) for (folder,) in unnoted.collect()]
+    if measured or not notes.exists():
+        sizes = literal_frame(spark, measured, "folder string, files bigint, bytes bigint")
+        notes.append(sizes.selectExpr("*", f"{literal(as_of)} AS noted_at").coalesce(1))
+    return notes.read().join(listed, "folder", "left_semi")
+
+
 def table_inventory(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, count: int = 10
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
+from wattshed.maintenance.inventory import record_leftovers, unused_folders
 from wattshed.sources.history import table_or_source
 from wattshed.sources.tables import READINGS
 from wattshed.storage import Table, Warehouse
@@ -53,15 +54,19 @@ def retention_drop_partitions(
 ) -> DataFrame:
     """Drop a table's months once all of their days are older than the retention period.
 
-    Returns each month's rows before and after. A ``dry_run`` only marks the months 'to_drop'.
+    Returns each month's rows before and after. A ``dry_run`` only marks the months 'to_drop'. The files of a
+    dropped month are removed if this run wrote them, and otherwise noted in ``audit.leftover_folders``.
     """
-    table = table_or_source(warehouse or Warehouse.scratch(spark), data_dir, table_name)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = table_or_source(warehouse, data_dir, table_name)
 
     def rows_per_month(name: str) -> DataFrame:
         return table.read(with_period=True).groupBy("month").agg(F.count("*").alias(name))
 
     before = materialize(rows_per_month("rows_before"))
     expired = drop_expired_months(table, as_of, retention_days, dry_run=dry_run)
+    if not dry_run and (leftovers := unused_folders(warehouse)):
+        record_leftovers(warehouse, leftovers, as_of)
     action = F.when(F.col("month").isin(expired), "to_drop" if dry_run else "dropped").otherwise("kept")
     report = before.withColumn("action", action).join(rows_per_month("rows_after"), "month", "left")
     return report.fillna({"rows_after": 0})

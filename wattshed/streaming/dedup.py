@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import present
 from wattshed.incremental.strategies import insert_absent
 from wattshed.plans.feeds import MARKET, RIVER, Feed
-from wattshed.storage import Batch, Table, Warehouse
-from wattshed.streaming.runner import IN_STEPS, StreamOptions, run_stream, stream_source
+from wattshed.sources.tables import landed_source
+from wattshed.storage import Batch, Layout, Table, Warehouse
+from wattshed.streaming.runner import IN_STEPS, StreamOptions, follow_table, run_stream, stream_source
 
 
 def drop_prompt_repeats(feed: Feed, stream: DataFrame, within: str) -> DataFrame:
@@ -22,25 +23,33 @@ def drop_prompt_repeats(feed: Feed, stream: DataFrame, within: str) -> DataFrame
     return timed.dropDuplicatesWithinWatermark(list(feed.key)).drop("read_at")
 
 
+def live_layout(feed: Feed) -> Layout:
+    """Sorted by time first, so that looking up some days' keys skips all other days."""
+    return Layout.monthly("timestamp", *dict.fromkeys(["timestamp", *feed.key]), rebalance=True)
+
+
 def deduplicate_stream(
-    warehouse: Warehouse, feed: Feed, stream: DataFrame, options: StreamOptions, copies_within: str | None = None
+    warehouse: Warehouse, feed: Feed, data_dir: str, options: StreamOptions, copies_within: str | None = None
 ) -> Table:
-    """Keep ``dds.<feed>_live`` at one row per key.
+    """Keep ``dds.<feed>_live`` at one row per key. ``data_dir`` may be a warehouse into which a topic is loaded.
 
-    Each batch is checked against the stored keys of its own months, so a copy is caught however late it
+    Each batch is checked against the stored keys of its own days, so a copy is caught however late it
     comes. If copies are known to come ``copies_within`` a short time, as a producer's retries do, Spark's
     state store remembers the keys for that long instead, and the table is never read.
     """
-    target = warehouse.table("dds", f"{feed.name}_live", feed.layout)
+    target, name = warehouse.table("dds", f"{feed.name}_live", live_layout(feed)), f"{feed.name}_dedup"
 
     def insert_new_keys(rows: DataFrame, batch: Batch | None) -> None:
         insert_absent(target, feed.deduplicate(rows), feed.key, batch)
 
-    name = f"{feed.name}_dedup"
+    if landed := landed_source(warehouse.spark, data_dir, feed.name):
+        follow_table(warehouse, name, landed, insert_new_keys, options.every_seconds, [target])
+        return target
+    stream = stream_source(warehouse, name, data_dir, feed.name, options).select(*feed.key, *feed.measures)
     if copies_within:
-        run_stream(warehouse, name, drop_prompt_repeats(feed, stream, copies_within), target.append, options)
+        run_stream(warehouse, name, drop_prompt_repeats(feed, stream, copies_within), target.append, options, [target])
     else:
-        run_stream(warehouse, name, stream.select(*feed.key, *feed.measures), insert_new_keys, options)
+        run_stream(warehouse, name, stream, insert_new_keys, options, [target])
     return target
 
 
@@ -54,8 +63,7 @@ def stream_river_dedup(
 ) -> DataFrame:
     """Keep a table with one row per plant, time and river current as telemetry arrives."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    arriving = stream_source(warehouse, data_dir, RIVER.name, options)
-    return deduplicate_stream(warehouse, RIVER, arriving, options, copies_within).read()
+    return deduplicate_stream(warehouse, RIVER, data_dir, options, copies_within).read()
 
 
 def stream_market_dedup(
@@ -68,5 +76,4 @@ def stream_market_dedup(
 ) -> DataFrame:
     """Keep a table with one quote per time and trading zone current as quotes arrive."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    arriving = stream_source(warehouse, data_dir, MARKET.name, options)
-    return deduplicate_stream(warehouse, MARKET, arriving, options, copies_within).read()
+    return deduplicate_stream(warehouse, MARKET, data_dir, options, copies_within).read()

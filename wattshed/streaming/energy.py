@@ -62,7 +62,9 @@ def stream_ods_energy(
             lambda: audit.append(counts, batch),
         )
 
-    run_stream(warehouse, "ods_energy", stream_source(warehouse, data_dir, READINGS, options), store, options)
+    name = "ods_energy"
+    arriving = stream_source(warehouse, name, data_dir, READINGS, options)
+    run_stream(warehouse, name, arriving, store, options, growing=[passed, refused, audit])
     return passed.read()
 
 
@@ -72,12 +74,13 @@ def stream_region_hourly_energy(
     """Keep each region's consumption and anomalies per hour current, for a dashboard that can't wait for the build."""
     warehouse = warehouse or Warehouse.scratch(spark)
     merged_by = {**dict.fromkeys(_REGION_MEASURES, "sum"), "peak_energy_kwh": "max"}
-    totals = RunningTotals(warehouse, "cdm", "region_hourly_energy", keys=_REGION_HOUR, merged_by=merged_by)
+    name = "region_hourly_energy"
+    totals = RunningTotals(warehouse, "cdm", name, keys=_REGION_HOUR, merged_by=merged_by)
     devices, locations = load_valid_devices(spark, data_dir), load_valid_locations(spark, data_dir)
-    arriving = stream_source(warehouse, data_dir, READINGS, options).drop("raw_data", "received_at")
+    arriving = stream_source(warehouse, name, data_dir, READINGS, options).drop("raw_data", "received_at")
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
         totals.add(region_hours(Detail(valid_readings(rows), devices, locations)), batch)
 
-    run_stream(warehouse, "region_hourly_energy", arriving, store, options)
+    run_stream(warehouse, name, arriving, store, options)
     return totals.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +20,36 @@ log = logging.getLogger(__name__)
 QUARANTINE_LAYOUT = Layout.monthly("received_at", "topic", "partition_no", "message_offset", rebalance=True)
 
 
-def ingest_topic(warehouse: Warehouse, messages: DataFrame, spec: TopicSpec, options: StreamOptions = AT_ONCE) -> Table:
-    """Stream a topic's ``messages`` into its table, and the bad ones into ``quarantine.<table>_messages``."""
-    target = warehouse.table(spec.layer, spec.table, spec.layout)
+def topic_tables(warehouse: Warehouse, spec: TopicSpec) -> tuple[Table, Table]:
+    """The table into which a topic is loaded, and ``quarantine.<table>_messages`` for its bad messages."""
     quarantine = warehouse.table("quarantine", f"{spec.table}_messages", QUARANTINE_LAYOUT)
-    is_good = F.col("reason").isNull()
+    return warehouse.table(spec.layer, spec.table, spec.layout), quarantine
+
+
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """The table's rows among the messages of :func:`parse_messages`."""
+    return parsed.where("reason IS NULL").select("partition_no", "message_offset", "record.*", "received_at")
+
+
+def ingest_topic(
+    warehouse: Warehouse,
+    data_dir: str,
+    spec: TopicSpec,
+    options: StreamOptions = AT_ONCE,
+    after_batch: Callable[[], object] = lambda: None,
+) -> Table:
+    """Stream a topic's messages into its :func:`topic_tables`, and return the one with the good ones."""
+    target, quarantine = topic_tables(warehouse, spec)
 
     def store(rows: DataFrame, batch: Batch | None) -> None:
         parsed = parse_messages(spread_over_cores(rows), spec)
-        with cached(parsed.withColumn("payload", F.when(~is_good, F.col("payload")))) as validated:
-            loaded = validated.where(is_good).select("partition_no", "message_offset", "record.*", "received_at")
-            target.append(loaded, batch, widen=True)
-            quarantine.append(validated.where(~is_good).drop("record"), batch)
+        with cached(parsed.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as validated:
+            target.append(good_rows(validated), batch, widen=True)
+            quarantine.append(validated.where("reason IS NOT NULL").drop("record"), batch)
+        after_batch()
 
-    run_stream(warehouse, f"ingest_{spec.layer}_{spec.table}", messages, store, options)
+    messages = stream_messages(warehouse, spec.stream, data_dir, options, [spec.topic])
+    run_stream(warehouse, spec.stream, messages, store, options, growing=[target, quarantine])
     return target
 
 
@@ -45,7 +61,7 @@ def arrival_report(table: Table) -> tuple[int, Row | None]:
 
 
 def _load_topic(warehouse: Warehouse, data_dir: str, spec: TopicSpec, options: StreamOptions) -> DataFrame:
-    table = ingest_topic(warehouse, stream_messages(warehouse, data_dir, options, [spec.topic]), spec, options)
+    table = ingest_topic(warehouse, data_dir, spec, options)
     log.info("%s holds %d rows; the latest is %s", table, *arrival_report(table))
     return table.read().drop("received_at").withColumn("month", period_key("timestamp"))
 
@@ -96,5 +112,6 @@ def stream_message_quarantine(
         refused = validate_messages(spread_over_cores(rows)).where("reason IS NOT NULL")
         quarantine.append(refused.drop("measured_at"), batch)
 
-    run_stream(warehouse, "message_quarantine", stream_messages(warehouse, data_dir, options), store, options)
+    name = "message_quarantine"
+    run_stream(warehouse, name, stream_messages(warehouse, name, data_dir, options), store, options, [quarantine])
     return quarantine.read()

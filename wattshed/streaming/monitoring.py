@@ -10,7 +10,7 @@ from wattshed.functions.sql import named
 from wattshed.functions.times import bucket_start, whole_seconds
 from wattshed.operators.shaping import spread_over_cores
 from wattshed.quality.checks import DEFAULT_TOLERANCE_PCT
-from wattshed.quality.log import append_to_log
+from wattshed.quality.log import append_to_log, quality_log
 from wattshed.session import together
 from wattshed.storage import Batch, Warehouse
 from wattshed.storage.scratch import staged
@@ -81,7 +81,9 @@ def stream_message_quality(
                 lambda: append_to_log(warehouse, topic_checks(hours), "checked_at", batch),
             )
 
-    run_stream(warehouse, "message_quality", stream_messages(warehouse, data_dir, options), store, options)
+    name = "message_quality"
+    messages = stream_messages(warehouse, name, data_dir, options)
+    run_stream(warehouse, name, messages, store, options, growing=[quality_log(warehouse)])
     return totals.read().select(
         "topic", "hour_start", "total_messages", "bad_messages", "error_pct", "result", "max_delay_seconds"
     )

@@ -17,7 +17,7 @@ from wattshed.sources.history import store_history
 from wattshed.sources.tables import RIVER_FLOW
 from wattshed.storage import Batch, Warehouse
 from wattshed.streaming.ingest import ingest_topic
-from wattshed.streaming.runner import AT_ONCE, IN_STEPS, StreamOptions, run_stream, stream_messages, stream_source
+from wattshed.streaming.runner import AT_ONCE, IN_STEPS, StreamOptions, run_stream, stream_source
 from wattshed.streaming.topics import RIVER_TOPIC
 from wattshed.streaming.totals import RunningTotals
 
@@ -32,16 +32,17 @@ def stream_river_daily_totals(
         "level_count": "count(water_level_m)",
         "level_sum": "coalesce(sum(water_level_m), 0D)",
     }
+    name = "river_daily_totals"
     totals = RunningTotals(
         warehouse,
         "cdm",
-        "river_daily_totals",
+        name,
         keys=("date", "ges_name"),
         merged_by=dict.fromkeys(measures, "sum"),
         derived={"avg_water_level": "try_divide(level_sum, level_count)"},
     )
     levels = (
-        stream_source(warehouse, data_dir, RIVER_FLOW, options)
+        stream_source(warehouse, name, data_dir, RIVER_FLOW, options)
         .where(present("ges_name", "timestamp"))
         .select(day_of("timestamp").alias("date"), "ges_name", "water_level_m")
     )
@@ -49,7 +50,7 @@ def stream_river_daily_totals(
     def store(rows: DataFrame, batch: Batch | None) -> None:
         totals.add(rows.groupBy("date", "ges_name").agg(*named(measures)), batch)
 
-    run_stream(warehouse, "river_daily_totals", levels, store, options)
+    run_stream(warehouse, name, levels, store, options)
     return totals.read()
 
 
@@ -70,10 +71,9 @@ def river_topic_to_summary(
         raise ValueError("The summary follows the load, so this stream must stop once it has caught up.")
     warehouse = warehouse or Warehouse.scratch(spark)
     store_history(warehouse, data_dir, RIVER_FLOW)
-    messages = stream_messages(warehouse, data_dir, options, [RIVER_TOPIC.topic])
-    landed = ingest_topic(warehouse, messages, RIVER_TOPIC, options).read()
+    landed = ingest_topic(warehouse, data_dir, RIVER_TOPIC, options).read()
 
-    clean = RIVER.publish(warehouse, RIVER.clean(landed, as_of)).read()
+    clean = RIVER.publish(warehouse, landed, as_of).read()
     enforce(repeated_keys(clean, RIVER.key))
 
     arrivals = per_plant_and_day(since(landed, start_date), {}).withColumnRenamed("record_count", "landed_count")

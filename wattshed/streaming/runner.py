@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.sql import literal
 from wattshed.functions.times import EPOCH
-from wattshed.sources.tables import MESSAGES, SCHEMAS, read_source, source_path
+from wattshed.maintenance.compaction import merge_small_loads
+from wattshed.sources.tables import MESSAGES, SCHEMAS, source_path
 from wattshed.storage import Batch, Warehouse
 from wattshed.storage.files import Files
 from wattshed.storage.scratch import scratch_scope
@@ -42,15 +47,14 @@ AT_ONCE = StreamOptions()
 IN_STEPS = StreamOptions(backlog_batches=3)
 
 
-def stream_source(warehouse: Warehouse, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
-    """A source table as a stream.
+def stream_source(warehouse: Warehouse, stream: str, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
+    """A source table as the input of the named ``stream``.
 
-    A source that is a folder is watched for new files. One that is a single file can't grow, and Spark takes
-    a file whole; to work it off in several batches, it is divided once into files that later runs find again.
+    A source that is a folder is watched for new files. One that is a single file goes through :func:`_inbox`.
     """
     spark, path = warehouse.spark, source_path(data_dir, name)
     if Files(spark, path).is_file(path):
-        path = _files_for_single_file(warehouse, data_dir, name, options.backlog_batches)
+        path = _inbox(warehouse, stream, path, SCHEMAS[name], options.backlog_batches)
     files_per_batch = MAX_FILES_PER_BATCH
     if options.backlog_batches > 1 and options.every_seconds is None:
         waiting = len(spark.read.schema(SCHEMAS[name]).parquet(path)._jdf.inputFiles())
@@ -58,17 +62,45 @@ def stream_source(warehouse: Warehouse, data_dir: str, name: str, options: Strea
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _files_for_single_file(warehouse: Warehouse, data_dir: str, name: str, batches: int) -> str:
-    """What streams watch in place of a single file. It is chosen once, as their checkpoints go by file name."""
-    record = warehouse.document(f"{name}_inbox")
-    if record.load() is None:
-        # Spark watches a folder or a pattern, but not a file.
-        watched = f"{data_dir}/{{{name}}}.parquet"
-        if batches > 1:
-            watched = warehouse.files.new_path(f"{warehouse.root}/inbox.d", f"{name}-")
-            _write_divided(read_source(warehouse.spark, data_dir, name), watched, batches)
-        record.save({"watched": watched})
-    return record.load()["watched"]
+def consumed_files(warehouse: Warehouse, stream: str, table: Table) -> tuple[list[str], Batch | None]:
+    """The files that a stream has read in finished batches which ``table`` doesn't hold, and the last such batch.
+
+    Both are looked up in the stream's checkpoint.
+    """
+    checkpoint, files = warehouse.stream_checkpoint(stream), warehouse.files
+    finished = [int(name) for name in files.names(f"{checkpoint}/commits") if name.isdigit()]
+    if not finished:
+        return [], None
+    last = Batch(f"{stream} {json.loads(files.read_text(f'{checkpoint}/metadata'))['id']}", max(finished))
+    held = table.last_batch(last.writer) or last._replace(number=-1)
+    log = warehouse.spark.read.schema("path string, batchId long").json(f"{checkpoint}/sources/0").dropna()
+    if log.isEmpty():
+        raise ValueError(f"The stream {stream} doesn't read files, so its batches can't be read again from here.")
+    lacking = log.where(log.batchId.between(held.number + 1, last.number)).select("path").distinct()
+    return [unquote(path) for (path,) in lacking.collect()], last
+
+
+def _inbox(warehouse: Warehouse, stream: str, file: str, schema: str, batches: int) -> str:
+    """What a stream watches in place of a single file, which Spark would take whole and never look at again.
+
+    The file is a snapshot. Whenever it has changed or is another one, the rows that it has beyond those of earlier
+    snapshots are copied into new files of the stream's own.
+    """
+    record, reader = warehouse.document(f"{stream}_inbox"), warehouse.spark.read.schema(schema)
+    known, snapshot = record.load() or {"snapshot": None, "folders": []}, Files(warehouse.spark, file).signature(file)
+    folders = known["folders"]
+    if snapshot != known["snapshot"]:
+        new_rows = reader.parquet(file).exceptAll(reader.parquet(*folders)) if folders else reader.parquet(file)
+        folders.append(warehouse.files.new_path(f"{warehouse.root}/inbox.d", f"{stream}-"))
+        _write_divided(new_rows, folders[-1], batches)
+        record.save({"snapshot": snapshot, "folders": folders})
+    return _any_of(folders)
+
+
+def _any_of(folders: Sequence[str]) -> str:
+    """A pattern for ``folders``, as a stream can watch only one path."""
+    base = commonprefix(folders).rpartition("/")[0]
+    return f"{base}/{{{','.join(folder.removeprefix(f'{base}/') for folder in folders)}}}"
 
 
 def _write_divided(rows: DataFrame, folder: str, batches: int) -> None:
@@ -105,12 +137,12 @@ def kafka_messages(spark: SparkSession, brokers: str, topics: Sequence[str]) ->
 
 
 def stream_messages(
-    warehouse: Warehouse, data_dir: str, options: StreamOptions, topics: Sequence[str] = ()
+    warehouse: Warehouse, stream: str, data_dir: str, options: StreamOptions, topics: Sequence[str] = ()
 ) -> DataFrame:
     """The messages of ``topics``, or all, from the brokers if there are any and else from the message log."""
     if options.brokers:
         return kafka_messages(warehouse.spark, options.brokers, topics)
-    messages = stream_source(warehouse, data_dir, MESSAGES, options)
+    messages = stream_source(warehouse, stream, data_dir, MESSAGES, options)
     return messages.where(messages.topic.isin(*topics)) if topics else messages
 
 
@@ -120,16 +152,20 @@ def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, Batch | None], object],
     options: StreamOptions = AT_ONCE,
+    growing: Sequence[Table] = (),
 ) -> None:
     """Pass each micro-batch to ``store`` until the stream has caught up, or for as long as it runs.
 
     After a stop Spark delivers the unfinished batch again, with the same rows and number. ``store`` hands
     the :class:`Batch` to every table it changes, and those that took it already skip it. A new stream that
-    finds nothing to read stores an empty batch, so that its tables exist.
+    finds nothing to read stores an empty batch, so that its tables exist. The small loads of the ``growing``
+    tables, to which every batch appends, are merged now and then.
     """
     context = warehouse.spark.sparkContext
 
     def store_batch(rows: DataFrame, number: int) -> None:
+        for table in growing:
+            merge_small_loads(table)
         with scratch_scope():
             store(rows, Batch(f"{name} {context.getLocalProperty('sql.streaming.queryId')}", number))
 
@@ -146,3 +182,28 @@ def run_stream(
         query.stop()
     if not warehouse.files.names(f"{warehouse.stream_checkpoint(name)}/commits"):
         store(warehouse.spark.createDataFrame([], stream.schema), None)
+
+
+def follow_table(
+    warehouse: Warehouse,
+    name: str,
+    table: Table,
+    store: Callable[[DataFrame, Batch | None], object],
+    every_seconds: int | None = None,
+    growing: Sequence[Table] = (),
+) -> None:
+    """:func:`run_stream` over a stored table, of which it takes each published file once.
+
+    The stream watches the folders that the table lists, so it never sees a load that is half written, and starts
+    anew to see later ones. Rows come again once they were compacted, so ``store`` must ignore those that it has.
+    """
+    while True:
+        no_rows = table.read([])
+        if folders := [folder for parts in table.partitions().values() for folder in parts]:
+            reader = warehouse.spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, ignoreMissingFiles=True)
+            run_stream(warehouse, name, reader.schema(no_rows.schema).parquet(_any_of(folders)), store, growing=growing)
+        else:
+            store(no_rows, None)
+        if not every_seconds:
+            return
+        time.sleep(every_seconds)

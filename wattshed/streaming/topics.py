@@ -12,10 +12,10 @@ from wattshed.functions.json import json_object, json_text
 from wattshed.functions.sql import label_sql, let, literal, quote
 from wattshed.functions.text import message_time, plain_value
 from wattshed.operators.shaping import with_computed_once
+from wattshed.sources.tables import LAYERS
 from wattshed.storage import Layout
 from wattshed.storage.warehouse import require_plain_name
 
-LAYERS = ("raw", "ods", "dds", "cdm")
 PARTITIONINGS = {"daily": "day", "monthly": "month", "yearly": "year"}
 
 
@@ -87,6 +87,11 @@ class TopicSpec:
     def layout(self) -> Layout:
         return Layout(PARTITIONINGS[self.partitioning], "timestamp", sort_by=tuple(self.sort_key))
 
+    @property
+    def stream(self) -> str:
+        """The name of the stream that loads the topic."""
+        return f"ingest_{self.layer}_{self.table}"
+
     def validation(self) -> str:
         """SQL for a struct of a payload's typed ``record`` and the ``reason``, if any, why it can't be loaded.
 
