@@ -1,13 +1,13 @@
 """Every job by name, as the command line offers them."""
 
 from wattshed.analytics import anomalies, estimates, forecast, load_shapes, outliers, timelines
-from wattshed.incremental import devices, facts, telemetry
+from wattshed.incremental import devices, facts, marts, telemetry
 from wattshed.maintenance import corrections, inventory, migration, retention, sharding
-from wattshed.plans import build, cdm, deduplication, detail, dimensions, feeds, ods, raw, star
+from wattshed.plans import build, cdm, cost, deduplication, detail, dimensions, feeds, ods, raw, star
 from wattshed.quality import dashboards, discovery, gates, model_tests, source_checks, suite
 from wattshed.reports import business, charts, operations
 from wattshed.sources import csv_files, price_responses
-from wattshed.streaming import dedup, energy, ingest, monitoring, river
+from wattshed.streaming import chain, dedup, energy, ingest, monitoring, river
 
 JOBS = {
     job.__name__: job
@@ -36,6 +36,7 @@ JOBS = {
         dimensions.dim_locations,
         dimensions.dim_devices,
         star.fact_energy_consumption,
+        cost.fact_energy_cost,
         star.daily_energy_summary,
         star.hourly_energy_metrics,
         source_checks.dq_completeness,
@@ -64,6 +65,7 @@ JOBS = {
         telemetry.market_clean_incremental_merge,
         facts.fact_energy_daily_incremental,
         facts.hourly_energy_partition_overwrite,
+        marts.bi_marts_refresh,
         devices.device_upsert,
         devices.device_snapshot_history,
         devices.device_table_diff,
@@ -78,6 +80,7 @@ JOBS = {
         dedup.stream_market_dedup,
         river.stream_river_daily_totals,
         river.river_topic_to_summary,
+        chain.stream_layer_chain,
         corrections.delete_rows_where,
         corrections.update_rows_where,
         migration.schema_migration,
