@@ -194,3 +194,13 @@ def test_planted_faults_and_nothing_else_are_anomalies(spark, tmp_path):
             reading[fault[1]] *= fault[2]
     found = learned_anomaly_scores(spark, fleet(tmp_path, readings)).where("is_anomaly")
     assert rows_of(found, "device_id", "date", "main_factor") == [(*day, fault[0]) for day, fault in faults.items()]
+
+
+def test_a_sag_of_one_reading_is_an_anomaly(spark, tmp_path):
+    hourly = hourly_readings(8, datetime(2025, 1, 6), days=7)
+    readings = [{**row, "timestamp": row["timestamp"].replace(minute=5 * n)} for row in hourly for n in range(12)]
+    sag = readings[len(readings) // 3]
+    sag["voltage"] -= 20
+    found = learned_anomaly_scores(spark, fleet(tmp_path, readings)).where("is_anomaly")
+    day = sag["device_id"], sag["timestamp"].date()
+    assert rows_of(found, "device_id", "date", "main_factor") == [(*day, "voltage")]

@@ -1,9 +1,9 @@
 """Scoring device-days by how unusual they are, with normal behaviour learned from the readings.
 
-Each device-hour is described by the logarithm of its highest energy, and by its mean voltage, power factor and
-temperature. A median polish takes out what is normal for the device, for its peers at that hour of the day, and
-for its type in that week. What is left is scaled by its robust spread among devices of the type, and its
-Mahalanobis distance tells how rare that combination of deviations is.
+Each device-hour is described by the logarithm of its highest energy, by the voltage farthest from its mean, and by
+its mean power factor and temperature. A median polish takes out what is normal for the device, for its peers at that
+hour of the day, and for its type in that week. What is left is scaled by its robust spread among devices of the
+type, and its Mahalanobis distance tells how rare that combination of deviations is.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from wattshed.storage.scratch import materialize
 # Each feature with the smallest spread that it is given, about a meter's resolution.
 FEATURES = {"energy": 0.01, "voltage": 0.1, "power_factor": 0.001, "temperature": 0.1}
 
-# Ordinary days score about 1.
-ANOMALY_SCORE = 3.0
+# A day is an anomaly if its score lies so many interquartile ranges above the upper quartile, on a log scale, and
+# is among this share of highest scores.
+FENCE_RANGES = 3
+MAX_ANOMALY_SHARE = 0.05
 
 # The worst of a day's hours is high by chance alone, so it must be this much further out than a whole day.
 _PEAK_DISCOUNT = 2
@@ -42,8 +44,11 @@ _RIDGE = 0.05
 
 def hourly_features(detail: Detail) -> DataFrame:
     """The :data:`FEATURES` per device and hour."""
-    hours = device_hours(detail, ["voltage", "power_factor", "temperature"])
-    return hours.withColumn("energy", F.log("peak_kwh")).drop("energy_kwh", "peak_kwh")
+    hours = device_hours(detail, ["voltage", "power_factor", "temperature"], extremes=["voltage"])
+    # A sag of a few minutes would vanish in the hour's mean. The margin settles the tie of two readings.
+    farthest = F.expr("IF(max_voltage - voltage > voltage - min_voltage + 1e-6D, max_voltage, min_voltage)")
+    features = hours.withColumns({"energy": F.log("peak_kwh"), "voltage": farthest})
+    return features.drop("energy_kwh", "peak_kwh", "min_voltage", "max_voltage")
 
 
 def standardised_deviations(hours: DataFrame) -> DataFrame:
@@ -99,6 +104,13 @@ def squared_distance(deviations: DataFrame) -> str:
     return " + ".join(f"{weight:.12f}D * {names[i]} * {names[j]}" for (i, j), weight in numpy.ndenumerate(precision))
 
 
+def learned_cutoff(days: DataFrame) -> float:
+    """The ``anomaly_score`` above which one of ``days`` is an anomaly."""
+    quantiles = days.approxQuantile("anomaly_score", [0.25, 0.75, 1 - MAX_ANOMALY_SHARE], 0.0005)
+    lower, upper, rare = (max(quantile, 0.1) for quantile in quantiles or [0, 0, 0])
+    return max(upper * (upper / lower) ** FENCE_RANGES, rare)
+
+
 def anomaly_scores(detail: Detail) -> DataFrame:
     """One row per device and date.
 
@@ -116,16 +128,13 @@ def anomaly_scores(detail: Detail) -> DataFrame:
         **{f"{name}_deviation": f"sqrt(avg({name} * {name}))" for name in FEATURES},
     }
     largest = f"greatest({', '.join(f'{name}_deviation' for name in FEATURES)})"
-    verdicts = {
-        "main_factor": label({name: f"{name}_deviation = {largest}" for name in FEATURES}),
-        "is_anomaly": F.col("anomaly_score") > ANOMALY_SCORE,
-    }
-    return (
+    days = materialize(
         deviations.withColumn("distance", F.expr(f"greatest({squared_distance(deviations)}, 0) / {len(FEATURES)}"))
         .groupBy("device_id", day_of("hour_start").alias("date"))
         .agg(*named(measures))
-        .withColumns(verdicts)
+        .withColumn("main_factor", label({name: f"{name}_deviation = {largest}" for name in FEATURES}))
     )
+    return days.withColumn("is_anomaly", F.col("anomaly_score") > learned_cutoff(days))
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

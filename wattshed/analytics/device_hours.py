@@ -12,9 +12,11 @@ from wattshed.functions.sql import named
 from wattshed.plans.detail import BY_HOUR, Detail
 
 
-def device_hours(detail: Detail, measures: Sequence[str] = ()) -> DataFrame:
+def device_hours(detail: Detail, measures: Sequence[str] = (), extremes: Sequence[str] = ()) -> DataFrame:
     """Per device and ``hour_start``: ``readings``, ``peak_kwh``, and the means of ``energy_kwh`` and ``measures``.
 
+    Each of ``extremes`` adds its ``min_<name>`` and ``max_<name>``.
+
     ``kind`` and ``zone`` are numbers that stand for the device's type, in any case, and for its time zone. However
     busy a device is, its rows here grow only with the calendar.
     """
@@ -23,7 +25,8 @@ def device_hours(detail: Detail, measures: Sequence[str] = ()) -> DataFrame:
         devices=detail.devices.withColumn("kind", F.xxhash64(F.lower("device_type"))),
         locations=detail.locations.withColumn("zone", F.xxhash64("timezone")),
     )
-    parts = keyed.subtotals(BY_HOUR, ["kind", "zone"], {f"sum_{name}": name for name in measures})
+    limits = {f"{function}_{name}": (function, name) for name in extremes for function in ("min", "max")}
+    parts = keyed.subtotals(BY_HOUR, ["kind", "zone"], {f"sum_{name}": name for name in measures}, limits)
     columns = {
         "kind": "min(kind)",
         "zone": "min(zone)",
@@ -31,5 +34,6 @@ def device_hours(detail: Detail, measures: Sequence[str] = ()) -> DataFrame:
         "peak_kwh": "max(peak_kwh)",
         "energy_kwh": "sum(sum_kwh) / sum(readings)",
         **{name: f"sum(sum_{name}) / sum(readings)" for name in measures},
+        **{limit: f"{function}({limit})" for limit, (function, _) in limits.items()},
     }
     return parts.groupBy("device_id", "hour_start").agg(*named(columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.sql import named
+from wattshed.functions.sql import let, named
 from wattshed.operators.joins import MAX_ROWS_IN_TASK, lookup_join, mark_large_groups
 from wattshed.plans.ods import load_valid_readings
 from wattshed.storage.scratch import materialize
@@ -13,7 +13,7 @@ from wattshed.storage.scratch import materialize
 MAX_PASSES = 10
 
 # A value is an outlier beyond this distance from the mean; the margin keeps equal values from being split.
-_REACH = "3 * stddev_kwh + 0.000001D"
+_REACH = "stddev_kwh * 3 + 0.000001D"
 
 _KEPT = "IF(removed_in IS NULL, energy_kwh, NULL)"
 _SPREAD = {"mean_kwh": f"avg({_KEPT})", "stddev_kwh": f"stddev_samp({_KEPT})"}
@@ -43,10 +43,25 @@ def outlier_limits(readings: DataFrame, max_rows: int = MAX_ROWS_IN_TASK) -> Dat
 
 
 def _clip_in_place(values: DataFrame) -> DataFrame:
-    spread = {name: F.expr(measure).over(Window.partitionBy("device_id")) for name, measure in _SPREAD.items()}
-    for number in range(1, MAX_PASSES + 1):
-        values = _remove_outliers(values.withColumns(spread), number)
-    return _limits(values)
+    """Clip each device's values as an array. Its passes end as soon as one of them removes nothing."""
+    within_reach = f"filter(state.kept, kwh -> abs(kwh - state.mean_kwh) <= state.{_REACH})"
+    settled = "state.rounds < pass - 1 OR state.stddev_kwh IS NULL"
+    clipped = let("kept", within_reach, f"IF(size(kept) = size(state.kept), state, {_described('kept', 'pass')})")
+    passes = f"sequence(1, {MAX_PASSES})"
+    final = f"aggregate({passes}, {_described('kwhs', '0')}, (state, pass) -> IF({settled}, state, {clipped}))"
+    devices = values.repartition("device_id").groupBy("device_id").agg(F.collect_list("energy_kwh").alias("kwhs"))
+    return devices.selectExpr("device_id", "bigint(size(kwhs)) AS readings", f"inline(array({final}))").selectExpr(
+        "device_id", "readings", "readings - size(kept) AS outliers", "rounds", *_SPREAD,
+        "array_min(kept) AS min_kwh", "array_max(kept) AS max_kwh",
+    )
+
+
+def _described(kept: str, rounds: str) -> str:
+    """SQL for a struct of the values that are ``kept`` after so many ``rounds``, with their mean and spread."""
+    mean = f"aggregate({kept}, 0D, (total, kwh) -> total + kwh) / size({kept})"
+    squares = f"aggregate({kept}, 0D, (total, kwh) -> total + (kwh - mean) * (kwh - mean))"
+    stddev = f"sqrt(try_divide({squares}, size({kept}) - 1))"
+    return let("mean", mean, f"struct({kept} AS kept, {rounds} AS rounds, mean AS mean_kwh, {stddev} AS stddev_kwh)")
 
 
 def _clip_spread_out(values: DataFrame) -> DataFrame:

@@ -149,19 +149,28 @@ class Detail:
         groups = with_measures_and_flags(self.readings).groupBy(*_IDS, *named(by))
         return _weigh(groups.agg(*named(measures)), *self._counted_registers(attributes), aggregated=True)
 
-    def subtotals(self, by: Expressions, attributes: Sequence[str], sums: Mapping[str, str] | None = None) -> DataFrame:
+    def subtotals(
+        self,
+        by: Expressions,
+        attributes: Sequence[str],
+        sums: Mapping[str, str] | None = None,
+        extremes: Mapping[str, tuple[str, str]] | None = None,
+    ) -> DataFrame:
         """``readings``, ``sum_kwh``, ``peak_kwh`` and other ``sums`` of parts of the detail, to be aggregated further.
 
         A part lies within one device, location, ``by`` and ``attributes``. It is a single reading if the registers
         can be broadcast, and otherwise as large as it can be, so that no reading has to be shuffled to them.
+        Each of the other ``extremes`` is 'min' or 'max' with a column.
         """
-        sums = {**_STANDARD_SUMS, **(sums or {})}
+        sums, extremes = {**_STANDARD_SUMS, **(sums or {})}, {"peak_kwh": ("max", "energy_kwh"), **(extremes or {})}
         registers = self._counted_registers(attributes)
         if fits_broadcast(*registers):
-            parts = _weigh(_single_readings(with_measures_and_flags(self.readings), by, (), sums), *registers)
+            values = {**sums, **{name: value for name, (_, value) in extremes.items()}}
+            parts = _weigh(_single_readings(with_measures_and_flags(self.readings), by, (), values), *registers)
         else:
             summed = {name: f"sum({value})" for name, value in sums.items()}
-            parts = self.summarise(by, attributes, {**summed, "peak_kwh": "max(energy_kwh)"})
+            reached = {name: f"{function}({value})" for name, (function, value) in extremes.items()}
+            parts = self.summarise(by, attributes, summed | reached)
         return parts.withColumns({name: F.expr(f"{name} * copies") for name in sums}).drop("copies")
 
     def _active_devices(self) -> DataFrame:

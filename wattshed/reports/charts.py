@@ -21,13 +21,16 @@ def time_buckets(readings: DataFrame, units: Sequence[str]) -> DataFrame:
     if not units:
         raise ValueError(f"Choose at least one time unit from {BUCKET_UNITS}.")
     buckets = [
-        F.struct(F.lit(unit).alias("unit"), bucket_start("timestamp", unit).alias("bucket_start"))
+        F.struct(F.lit(unit).alias("unit"), bucket_start("finest", unit).alias("bucket_start"))
         for unit in dict.fromkeys(units)
     ]
-    measures = {"readings": "count(*)", "devices": "count(DISTINCT device_id)", "energy_kwh": "sum(energy_kwh)"}
+    finest = bucket_start("timestamp", min(units, key=BUCKET_UNITS.index)).alias("finest")
+    measures = {"readings": "sum(readings)", "devices": "count(DISTINCT device_id)", "energy_kwh": "sum(energy_kwh)"}
     return (
         readings.where(present("location_id", "timestamp"))
-        .select(F.inline(F.array(*buckets)), "location_id", "device_id", "energy_kwh")
+        .groupBy(finest, "location_id", "device_id")
+        .agg(*named({"readings": "count(*)", "energy_kwh": "sum(energy_kwh)"}))
+        .select(F.inline(F.array(*buckets)), "*")
         .groupBy("unit", "bucket_start", "location_id")
         .agg(*named(measures))
     )
