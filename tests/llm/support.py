@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 from importlib import resources
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from wattshed.llm.corpus import read_documents, read_labels
 from wattshed.session import literal_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -24,6 +26,8 @@ CLASHING_NAMES = """
     lines kept spans matches match id position width slots item_id leaks contaminated threshold features _range
 """.split()
 
+_SYLLABLES = ("ba", "ko", "mi", "tu", "re", "san", "el", "di", "on", "ler")
+
 ODD_TEXTS = [None, "", " ", "\n", " \t\r\n\x0b\f", "one", "ONE", "Éa éa", "\x00", "a b c", "😀 汉字 😀", "x" * 5000]
 
 
@@ -47,12 +51,17 @@ def with_odd_ids(docs: DataFrame) -> DataFrame:
     return docs.union(docs).union(emptier).union(unnamed)
 
 
+def awkward_corpus(spark: SparkSession, texts: Iterable[str | None], sources: Sequence = ("web",)) -> DataFrame:
+    """:func:`corpus` with odd ids and with columns of clashing names."""
+    return with_clashing_columns(with_odd_ids(corpus(spark, texts, sources)))
+
+
 def prose(generator: random.Random, n_words: int, vocabulary: int = 5000) -> str:
     """Pronounceable words, of which a few are frequent."""
 
     def word() -> str:
         number = int(vocabulary ** generator.random())
-        return "".join(("ba", "ko", "mi", "tu", "re", "san", "el", "di", "on", "ler")[int(digit)] for digit in str(number))
+        return "".join(_SYLLABLES[int(digit)] for digit in str(number))
 
     return " ".join(word() for _ in range(n_words))
 
@@ -77,3 +86,12 @@ def assert_as_stated(result: DataFrame, data_dir: str, statement: str) -> None:
     connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
     expected = connection.sql((resources.files("wattshed.llm") / "sql" / f"{statement}.sql").read_text())
     assert_same_rows(result.select(*expected.columns).collect(), expected.fetchall())
+
+
+def with_other_metadata(spark: SparkSession, data_dir: str, folder: Path, held_out: str) -> str:
+    """A copy of the tables in which languages and sources are others and the ``held_out`` labels are flipped."""
+    docs = read_documents(spark, data_dir).withColumns({"lang": F.col("source"), "source": F.col("lang")})
+    docs.repartition(3).write.parquet(f"{folder}/documents.parquet")
+    flipped = {name: F.expr(f"IF({held_out}, 1 - {name}, {name})") for name in ("quality", "toxic")}
+    read_labels(spark, data_dir).withColumns(flipped).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)

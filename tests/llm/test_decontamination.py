@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns, with_odd_ids
+from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, prose
 from tests.support import values_of
 from wattshed.llm.corpus import read_benchmark, read_documents
 from wattshed.llm.decontamination import decontaminate, flag_contaminated
@@ -44,14 +44,15 @@ def test_what_counts_as_a_leak(spark):
     generator = random.Random(0)
     texts = [f"{prose(generator, 50)} {passage} {prose(generator, 50)}" for passage in cases]
     found = by_id(flag_contaminated(corpus(spark, texts), benchmark(spark)))
-    assert {case: [(leak.item_id, leak.reparameterised) for leak in found[n].leaks] for n, case in enumerate(cases)} == cases
-    assert [found[number].contaminated for number in range(len(cases))] == list(map(bool, cases.values()))
+    for number, (passage, leaks) in enumerate(cases.items()):
+        assert [(leak.item_id, leak.reparameterised) for leak in found[number].leaks] == leaks, passage
+        assert found[number].contaminated == bool(leaks)
 
 
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     halves = ["why is the night", "sky dark"]
     texts = [prose(random.Random(1), 200_000) + " " + QUESTION, *[QUESTION] * 99, *halves, *ODD_TEXTS]
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, texts)))
+    docs = awkward_corpus(spark, texts)
     clean = decontaminate(docs, benchmark(spark).union(benchmark(spark)))
     assert clean.dtypes == docs.dtypes and values_of(clean, "doc_id") == list(range(100, len(texts)))
 
@@ -64,6 +65,6 @@ def test_empty_tables(spark):
 def test_report_names_the_documents_that_hold_an_item(spark, medium_data):
     items = [(item.item_id, item.text.casefold()) for item in read_benchmark(spark, medium_data).collect()]
     texts = {n: row.text.casefold() for n, row in by_id(read_documents(spark, medium_data)).items()}
-    expected = {n: [item_id for item_id, item in items if item in text] for n, text in texts.items()}
+    expected = {n: ",".join(str(item_id) for item_id, item in items if item in text) for n, text in texts.items()}
     found = by_id(benchmark_contamination(spark, medium_data))
-    assert any(expected.values()) and {n: [leak.item_id for leak in row.leaks] for n, row in found.items()} == expected
+    assert any(expected.values()) and {n: row["items"] for n, row in found.items()} == expected

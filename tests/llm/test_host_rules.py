@@ -5,16 +5,7 @@ import random
 import pyarrow.parquet
 import pytest
 
-from tests.llm.support import (
-    ODD_TEXTS,
-    assert_as_stated,
-    by_id,
-    corpus,
-    documents,
-    prose,
-    with_clashing_columns,
-    with_odd_ids,
-)
+from tests.llm.support import ODD_TEXTS, assert_as_stated, awkward_corpus, by_id, corpus, documents, prose
 from tests.support import rows_of
 from wattshed.llm.corpus import read_labels
 from wattshed.llm.host_rules import fit_beta_prior, judge_hosts
@@ -33,15 +24,16 @@ def test_report_is_as_stated_and_keeps_what_is_rated_good(spark, medium_data):
 
 
 def test_odd_and_very_long_texts_are_measured_as_stated(spark, tmp_path):
-    texts = [*ODD_TEXTS, "a a a a", "a b c a b c d", "a b c A B C", "x\n \n \nx\nx \n<#>", prose(random.Random(1), 150_000)]
+    texts = [*ODD_TEXTS, "a a a a", "a b c a b c d", "a b c A B C", "x\n \n \nx\nx \n<#>"]
+    texts.append(prose(random.Random(1), 150_000))
     pyarrow.parquet.write_table(corpus(spark, texts).toArrow(), tmp_path / "documents.parquet")
     assert_as_stated(host_quality(spark, str(tmp_path)), str(tmp_path), "text_measures")
 
 
 def test_a_host_is_blocked_only_on_enough_evidence(spark, without_broadcasts):
     pages = [(f"site{number}", [JUNK] * (number % 5) + [GOOD] * 20) for number in range(60)]
-    pages += [("https://WWW.Spam.example/a", [JUNK] * 80), ("http://spam.example/b?c", [GOOD] * 10), ("new", [JUNK] * 2 + [GOOD])]
-    pages += [(None, [JUNK] * 50 + [GOOD])]
+    pages += [("https://WWW.Spam.example/a", [JUNK] * 80), ("http://spam.example/b?c", [GOOD] * 10)]
+    pages += [("new", [JUNK] * 2 + [GOOD]), (None, [JUNK] * 50 + [GOOD])]
     rows = [(text, "en", source) for source, texts in pages for text in texts]
     judged = judge_hosts(documents(spark, [(number, *row) for number, row in enumerate(rows)]))
     assert len(by_id(judged)) == len(rows)
@@ -58,6 +50,6 @@ def test_prior_recovers_the_distribution_that_rates_were_drawn_from(spark):
 
 
 def test_every_odd_row_gets_a_verdict(spark):
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, ODD_TEXTS, ["one", None, ""])))
+    docs = awkward_corpus(spark, ODD_TEXTS, ["one", None, ""])
     assert rows_of(judge_hosts(docs), "kept") == [(False,)] * docs.count()
     assert judge_hosts(corpus(spark, [])).collect() == []

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, corpus, prose, with_clashing_columns, with_odd_ids, words_of
+from tests.llm.support import ODD_TEXTS, ascii_lower, awkward_corpus, by_id, corpus, prose, words_of
 from wattshed.llm.arrays import offsets_of
 from wattshed.llm.components import connected_components
 from wattshed.llm.corpus import read_documents
@@ -60,21 +60,23 @@ def families(seed: int) -> list[str | None]:
 @given(st.lists(st.sets(st.integers(0, 59), min_size=1), min_size=1, max_size=40), st.integers(1, 40))
 def test_search_finds_exactly_the_sets_with_enough_overlap(sets, needed):
     sets = [set(range(50)), *sets, *(set(range(60)) - lacking | {0} for lacking in sets)]
-    index = InvertedIndex(np.array([token for one in sets for token in one]), offsets_of(np.array(list(map(len, sets)))))
+    index = InvertedIndex(np.array([token for one in sets for token in one]), offsets_of([len(one) for one in sets]))
     found = index.search(0, needed, np.arange(len(sets)) % 7 != 3)
     overlaps = {number: len(one & sets[0]) for number, one in enumerate(sets) if number % 7 != 3}
     assert dict(zip(*found)) == {number: overlap for number, overlap in overlaps.items() if overlap >= needed}
 
 
 @pytest.mark.parametrize(
-    ("width", "percent", "count_links", "block_tokens"), [(3, 90, False, 8000), (5, 80, True, 8000), (2, 50, True, 10**6)]
+    ("width", "percent", "count_links", "block_tokens"),
+    [(3, 90, False, 8000), (5, 80, True, 8000), (2, 50, True, 10**6)],
 )
 def test_equals_brute_force_with_crowds_and_odd_rows(spark, width, percent, count_links, block_tokens):
     texts = families(percent)
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, texts)))
-    result = jaccard_components(docs, width=width, threshold=percent / 100, count_links=count_links, block_tokens=block_tokens)
+    docs = awkward_corpus(spark, texts)
+    options = {"width": width, "threshold": percent / 100, "count_links": count_links, "block_tokens": block_tokens}
+    found = by_id(jaccard_components(docs, **options))
     expected = brute_force(dict(enumerate(texts)), width, percent)
-    assert {n: row[1:] for n, row in by_id(result).items()} == {n: row[: 2 + count_links] for n, row in expected.items()}
+    assert {n: row[1:] for n, row in found.items()} == {n: row[: 2 + count_links] for n, row in expected.items()}
 
 
 def test_a_similarity_equal_to_the_threshold_links(spark):

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, ascii_lower, assert_as_stated, by_id, corpus, with_clashing_columns, with_odd_ids
+from tests.llm.support import ODD_TEXTS, ascii_lower, assert_as_stated, awkward_corpus, by_id, corpus
 from tests.support import values_of
 from wattshed.llm.line_dedup import apply_bitmaps, keep_bitmaps, later_occurrences
 from wattshed.llm.queries import repeated_lines
@@ -12,18 +12,19 @@ from wattshed.llm.queries import repeated_lines
 
 def brute_force(texts: list) -> dict:
     """For each id: the lines, the dropped lines and the text that is left."""
-    first_holder, results = {}, {}
+    firsts, results = {}, {}
     for doc_id, text in enumerate(texts):
         lines = (text or "").split("\n")
         keys = [ascii_lower(line).strip(" \t\n\x0b\f\r") for line in lines]
-        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id]
+        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or firsts.setdefault(key, doc_id) == doc_id]
         results[doc_id] = len(lines), len(lines) - len(kept), "\n".join(kept)
     return results
 
 
 def test_bitmaps_alternate_between_kept_and_dropped_runs(spark):
     one, two = "a shared first line", "a shared second line"
-    found = by_id(keep_bitmaps(corpus(spark, [f"{one}\n{two}\n{one}", f"{one}\n{two}\nown\n\n{two}", f"own\n{one}\nown"])))
+    texts = [f"{one}\n{two}\n{one}", f"{one}\n{two}\nown\n\n{two}", f"own\n{one}\nown"]
+    found = by_id(keep_bitmaps(corpus(spark, texts)))
     assert [found[number].keep_runs for number in range(3)] == [[3], [0, 2, 2, 1], [1, 1, 1]]
 
 
@@ -31,15 +32,16 @@ def test_equals_brute_force_with_a_hot_line_and_odd_rows(spark):
     generator = random.Random(0)
     lines = ["123456789", "1234567890", "😀" * 9, "😀" * 10, "École normale", "école normale", "ÉCOLE NORMALE\r", ""]
     lines += ["\xa0padded line here", " \tpadded line here\x0b\f", "padded line here", "padded  line here"]
-    texts = ["\n".join([*generator.choices(lines, k=3), "All rights reserved", f"line number {n // 2}"]) for n in range(900)]
+    texts = ["\n".join([*generator.choices(lines, k=3), "Back to top", f"line number {n // 2}"]) for n in range(900)]
     texts += ODD_TEXTS * 2 + ["\n".join(f"a very long text, line {n * step}" for n in range(60_000)) for step in (2, 1)]
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, texts)))
+    docs = awkward_corpus(spark, texts)
     found = by_id(apply_bitmaps(docs, keep_bitmaps(docs)))
     assert {n: (row.n_lines, row.n_dropped, row.text) for n, row in found.items()} == brute_force(texts)
 
 
 def test_a_line_in_half_of_all_documents_is_spread_over_the_tasks(spark, without_adaptive_plans):
-    hashes = spark.range(40_000).selectExpr("xxhash64(id * (id % 2)) AS high", "0L AS low", "id AS doc_id", "0 AS line_no")
+    columns = "xxhash64(id * (id % 2)) AS high", "0L AS low", "id AS doc_id", "0 AS line_no"
+    hashes = spark.range(40_000).selectExpr(*columns)
     per_task = values_of(later_occurrences(hashes).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 19_999 and max(per_task) < 8_000
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, with_clashing_columns, with_odd_ids, words_of
+from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, words_of
 from tests.support import rows_of
 from wattshed.llm.corpus import read_documents
 from wattshed.llm.mixing import apply_mix, plan_mix
@@ -28,13 +28,14 @@ def water_filled(sizes: dict, weights: dict, budget: float, cap: int) -> dict:
 
 
 def assert_meets_targets(plan, weights: dict | None, budget: float, cap: int) -> dict:
-    """The rows by source, once it is known that they meet the targets. Without ``weights`` those are 3, 1, 2 in turn."""
+    """The rows by source, once it is known that they meet the targets. The default weights are 3, 1, 2."""
     sources = defaultdict(list)
     for row in by_id(plan).values():
         sources[row.source].append(row)
     sizes = {source: sum(row.size for row in rows) for source, rows in sources.items()}
     in_order = sorted(sources, key=lambda source: (source is None, source))
-    targets = water_filled(sizes, weights or {source: (3, 1, 2)[n % 3] for n, source in enumerate(in_order)}, budget, cap)
+    weights = weights or {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(in_order)}
+    targets = water_filled(sizes, weights, budget, cap)
     for source, rows in sources.items():
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in rows)
         assert all(abs(row.copies - row.rate) < 1 and 0 <= row.copies <= cap for row in rows)
@@ -70,7 +71,7 @@ def test_a_hot_group_of_copies_is_rounded_alike_in_any_partitioning(spark, witho
 
 def test_odd_rows_are_mixed_with_their_columns(spark):
     texts = [*ODD_TEXTS, "w " * 300_000, *ODD_TEXTS, None]
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, texts, ["z", None, "é", "", "Z", "😀", "Ａ"])))
+    docs = awkward_corpus(spark, texts, ["z", None, "é", "", "Z", "😀", "Ａ"])
     plan = standard_mix(docs)
     assert sum(map(len, assert_meets_targets(plan, None, 1.5, 2).values())) == len(texts)
     assert plan.where("size = 0 AND copies <> 1").count() == 0

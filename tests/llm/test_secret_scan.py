@@ -33,12 +33,12 @@ def model(spark):
 
 
 def test_patterns_match_as_brute_force_does(spark, model):
-    parts = ["token", "Api_Key", "APIKEY", "paſsword", "passwd", "=", ": ", " ", '"', "'", "abc", "abcdef", "😀", "é", "\n"]
-    parts += ["AKIA", "AKIA" + "Z" * 15, "0123456789ab", "0" * 23, "7"]
+    parts = ["token", "Api_Key", "APIKEY", "paſsword", "passwd", "=", ": ", " ", '"', "'", "abc", "abcdef"]
+    parts += ["😀", "é", "\n", "AKIA", "AKIA" + "Z" * 15, "0123456789ab", "0" * 23, "7"]
     generator = random.Random(1)
     texts = ["".join(generator.choices(parts, k=count)) for count in [40] * 400 + [200_000]]
     texts += [*ODD_TEXTS, "token: token: abcdefgh", "secret=" + "f" * 200_000]
-    found = by_id(find_secrets(with_clashing_columns(corpus(spark, texts)), model))
+    found = by_id(find_secrets(with_clashing_columns(corpus(spark, texts).repartition(2)), model))
     for number, text in enumerate(texts):
         assert [tuple(span) for span in found[number].spans if span.kind != "random"] == brute_force(text)
 
@@ -48,7 +48,8 @@ def test_model_tells_held_out_keys_from_identifiers(spark, model):
     alphabets = [ascii_letters + digits, ascii_uppercase + digits, ascii_lowercase + digits, digits + "ABCDEF"]
     keys = ["".join(generator.choices(alphabet, k=32)) for alphabet in alphabets * 50]
     phrases = [prose(generator, 8) for _ in range(50)]
-    names = [style.replace(" ", joint) for one in phrases for style, joint in [(one, "_"), (one.title(), ""), (one.upper(), "_")]]
+    styles = [(str.lower, "_"), (str.title, ""), (str.upper, "_")]
+    names = [case(phrase).replace(" ", joint) for phrase in phrases for case, joint in styles]
     found = by_id(find_secrets(corpus(spark, [f"é {token}." for token in keys + names]), model))
     flagged = [("random", 2, 2 + len(token)) in map(tuple, found[n].spans) for n, token in enumerate(keys + names)]
     assert sum(flagged[: len(keys)]) >= 0.97 * len(keys) and sum(flagged[len(keys) :]) <= 0.02 * len(names)

@@ -3,13 +3,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, assert_as_stated, corpus, with_clashing_columns, with_odd_ids
+from tests.llm.support import ODD_TEXTS, assert_as_stated, awkward_corpus, corpus
 from tests.support import rows_of
 from wattshed.llm.queries import shard_layout
-from wattshed.llm.sharding import assign_shards
+from wattshed.llm.sharding import assign_shards, write_shards
 
 
 def shards_of(result, count: int, repeats: int = 1) -> dict:
@@ -47,13 +48,19 @@ def test_a_hot_group_of_copies_is_divided_alike_in_any_partitioning(spark):
 
 
 def test_odd_rows_are_all_placed_with_their_columns(spark):
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, [*ODD_TEXTS, "long " * 200_000], ["a", None])))
+    docs = awkward_corpus(spark, [*ODD_TEXTS, "long " * 200_000], ["a", None])
     placed = assign_shards(docs.withColumn("lang", F.lit(None).cast("string")), shards=5)
     assert sum(map(len, shards_of(placed, 5, repeats=2).values())) == docs.count()
     assert sorted(placed.columns) == sorted(docs.columns)
     assert {row.size for row in placed.where("text IS NULL").collect()} == {16}
 
 
+def test_shards_are_written_in_slot_order(spark, tmp_path):
+    write_shards(assign_shards(corpus(spark, ["text"] * 90), shards=3), str(tmp_path / "shards"))
+    for shard in range(3):
+        assert pyarrow.parquet.read_table(tmp_path / f"shards/shard={shard}")["slot"].to_pylist() == list(range(30))
+
+
 def test_fewer_rows_than_shards(spark):
     assert assign_shards(corpus(spark, []), shards=4).collect() == []
     assert rows_of(assign_shards(corpus(spark, ["é"]), shards=4), "size", "slot") == [(18, 0)]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns, with_odd_ids
+from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, prose
 from wattshed.llm.arrays import texts_of
 from wattshed.llm.corpus import read_documents
 from wattshed.llm.queries import repeated_passages
@@ -62,7 +62,7 @@ def test_equals_brute_force_with_hot_passages_and_odd_rows(spark, length, max_gr
     texts += [article[:cut] + "é" + article[cut + 3 :] for cut in range(0, len(article), 40)] + [article] * 30
     texts += ODD_TEXTS + ["ab" * 700, "é" * 300, "tick tock " * 200 + "\x00" * 120]
     generator.shuffle(texts)
-    docs = with_clashing_columns(with_odd_ids(corpus(spark, texts)))
+    docs = awkward_corpus(spark, texts)
     result = remove_repeats(docs, length=length, max_group_bytes=max_group_bytes)
     assert outcome(result) == brute_force(dict(enumerate(texts)), length)
 

@@ -52,7 +52,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
     """The whole texts of ``column`` in slices of about :data:`SLICE_BYTES`, with the rows that each holds."""
     data, offsets = texts_of(column)
     for first, last in portions(offsets, SLICE_BYTES):
-        yield slice(first, last), Texts(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        start, end = offsets[first], offsets[last]
+        yield slice(first, last), Texts(data[start:end], offsets[first : last + 1] - start)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -64,13 +64,14 @@ class ConvolutionalModel:
         rows = np.stack([self.strongest_windows(self.rows_of(words)) for words in texts], axis=1)
         windows = self.vectors(rows).reshape(len(texts), *self.filters.shape)
         activations = np.maximum((windows * self.filters).sum(axis=2) + self.filter_bias, 0)
-        return rows, windows, activations, sigmoid((activations * self.output).sum(axis=1, dtype=float) + self.output_bias)
+        log_odds = (activations * self.output).sum(axis=1, dtype=float) + self.output_bias
+        return rows, windows, activations, sigmoid(log_odds)
 
     def predict(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for each text."""
         return self.forward(texts)[-1]
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """The mean log loss's gradients for :meth:`dense_weights`, and the table rows used with a gradient for each."""
         rows, windows, activations, scores = self.forward(texts)
         errors = ((scores - labels) / len(labels)).astype(np.float32)

@@ -54,7 +54,7 @@ def labelled_ids(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text``, ``label`` and a random ``draw`` of at most ``max_rows`` documents of :func:`labelled_ids`."""
+    """``doc_id``, ``text``, ``label`` and ``draw`` of at most ``max_rows`` random documents of :func:`labelled_ids`."""
     texts = one_row_per_id(docs.select("doc_id", "text"))
     usable = settle(labelled_ids(labels).join(texts, "doc_id", "left_semi"))
     return texts.join(F.broadcast(sample_by_id(usable, max_rows)), "doc_id")

@@ -68,7 +68,8 @@ def find_leaks(
     # In a copy that is all in one case no names can be seen, so each item is also read without them.
     readings = items.selectExpr("doc_id", "explode(array(text, lower(text))) AS text")
     widths = range(min(min_item_words, window), window + 1)
-    fitting = _windows(readings, widths, lambda keys: np.ones(len(keys), bool)).where(f"width = least(n_words, {window})")
+    every_window = _windows(readings, widths, lambda keys: np.ones(len(keys), bool))
+    fitting = every_window.where(f"width = least(n_words, {window})")
     wanted = settle(fitting.distinct().toDF("item_id", "item_words", "item_position", "width", "key", "item_slots"))
 
     key_filter = docs.sparkSession.sparkContext.broadcast(_KeyFilter.of(wanted).words)

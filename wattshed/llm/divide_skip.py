@@ -49,7 +49,8 @@ class InvertedIndex:
         candidates, counts = np.array(merged, np.int64).reshape(-1, 2).T
 
         probes = long[:, None] * self._n_sets + candidates
-        counts = counts + (self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes).sum(axis=0)
+        found = self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes
+        counts = counts + found.sum(axis=0)
         return candidates[counts >= needed], counts[counts >= needed]
 
     def _lists(self, query: int) -> np.ndarray:

@@ -43,9 +43,12 @@ def plan_mix(
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("A mix needs max_copies of at least 1 and a budget of at least 0.")
-    sized = settle(one_row_per_id(docs).selectExpr("doc_id", "struct(source) AS origin", f"bigint(size({WORDS})) AS size"))
+    # Wrapped in a struct, a null source joins like any other.
+    origin = "struct(source) AS origin"
+    sized = settle(one_row_per_id(docs).selectExpr("doc_id", origin, f"bigint(size({WORDS})) AS size"))
     histogram = settle(sized.groupBy("origin", "size").agg(F.count("*").alias("documents")))
-    tilts = _solve_dual(histogram, _targets(histogram, weights, budget, max_copies), max_copies, tolerance)
+    targets = _targets(histogram, weights.selectExpr(origin, "weight"), budget, max_copies)
+    tilts = _solve_dual(histogram, targets, max_copies, tolerance)
     rated = sized.join(tilts, "origin").withColumn("rate", F.expr(_rate(max_copies)))
     return _rounded(rated).select("doc_id", "origin.source", "size", "source_size", "target", "rate", "copies")
 
@@ -60,12 +63,13 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat ``pattern`` over the sources of ``docs``, taken by code point with null last."""
     ranked = with_running_total(docs.select("source").distinct(), "rank", F.lit(1), [F.asc_nulls_last("source")])
-    return ranked.selectExpr("source", f"{constant(pattern, 'array<double>')}[int((rank - 1) % {len(pattern)})] AS weight")
+    turn = f"int((rank - 1) % {len(pattern)})"
+    return ranked.selectExpr("source", f"{constant(pattern, 'array<double>')}[{turn}] AS weight")
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Each source's target: its weight times a common level, raised until the capped sources' excess is shared out."""
-    shares = weights.where("weight > 0").groupBy(F.expr("struct(source) AS origin")).agg(F.expr("max(weight) AS weight"))
+    shares = weights.where("weight > 0").groupBy("origin").agg(F.expr("max(weight) AS weight"))
     sizes = histogram.groupBy("origin").agg(F.expr("sum(size * documents) AS source_size"))
     sources = settle(sizes.join(shares, "origin", "left").withColumn("weight", F.expr("coalesce(double(weight), 0)")))
 
@@ -102,21 +106,20 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int, toler
         f"{highest}D AS high",
     )
     words = f"documents * size * {_rate(max_copies)}"
+    terms = {"taken": words, "curvature": f"IF(tilt * size <= {highest}D, {words} * size, 0)"}
+    # Decimal sums don't depend on the order of their terms.
+    totals = [F.expr(f"double(sum(CAST({term} AS decimal(38,9)))) AS {name}") for name, term in terms.items()]
     solved = f"abs(taken - target) <= greatest({tolerance}D * target, 1e-8D * source_size, 1e-3D)"
     newton = "tilt + try_divide(taken * ln(try_divide(target, taken)), curvature)"
+    step = f"IF(solved, tilt, IF({newton} > low AND {newton} < high, {newton}, (low + high) / 2))"
     for _ in range(_MAX_NEWTON_STEPS):
-        # Decimal sums don't depend on the order of their terms.
-        sums = histogram.join(state, "origin").groupBy(*state.columns).agg(
-            F.expr(f"double(sum(CAST({words} AS decimal(38,9)))) AS taken"),
-            F.expr(f"double(sum(CAST(IF(tilt * size <= {highest}D, {words} * size, 0) AS decimal(38,9)))) AS curvature"),
-        )
+        sums = histogram.join(state, "origin").groupBy(*state.columns).agg(*totals)
         sums = settle(sums.withColumn("solved", F.expr(solved)))
         if sums.where("NOT solved").count() == 0:
             return sums.select(*targets.columns, "tilt")
         bracketed = sums.withColumns(
             {"low": F.expr("IF(taken < target, tilt, low)"), "high": F.expr("IF(taken > target, tilt, high)")}
         )
-        step = f"CASE WHEN solved THEN tilt WHEN {newton} > low AND {newton} < high THEN {newton} ELSE (low + high) / 2 END"
         state = bracketed.withColumn("tilt", F.expr(step)).select(*state.columns)
     raise RuntimeError(f"The mix's rates didn't converge in {_MAX_NEWTON_STEPS} steps.")
 

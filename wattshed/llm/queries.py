@@ -45,12 +45,18 @@ def standard_quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix has ``taken`` from each document, repeats counted."""
     plan = standard_mix(read_documents(spark, data_dir))
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+    taken = "size * copies AS taken"
+    return plan.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and which."""
-    return flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    """Whether each document holds benchmark items, which ones, and how many of their words."""
+    return flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).selectExpr(
+        "doc_id",
+        "contaminated",
+        "aggregate(leaks.matched_words, 0L, (total, words) -> total + words) AS matched_words",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
+    )
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,9 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", "source")
     placed = assign_shards(docs.withColumn("text_crc32", F.expr("crc32(coalesce(text, ''))")), shards=SHARDS)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +99,9 @@ def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with its source as its host. ``base_failed`` means short or repetitive."""
     return judge_hosts(read_documents(spark, data_dir)).selectExpr(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         f"{RULES['too_short']} OR {RULES['repetitive']} AS base_failed",
-        *("kept", "array_join(failed_rules, ',') AS failed_rules", "host", "host_failure_rate", "host_blocked"),
+        "kept", "array_join(failed_rules, ',') AS failed_rules", "host", "host_failure_rate", "host_blocked",
     )
 
 

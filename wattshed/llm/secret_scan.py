@@ -80,7 +80,8 @@ def train_randomness_model(samples: DataFrame, *, smoothing: float = 0.5) -> Ran
     log_ratios = [[0.0] * 128 for _ in range(128)]
     if {is_secret for is_secret, _, _ in counts} == {True, False}:
         for before in codes:
-            for after, random, ordinary in zip(codes, log_probabilities(True, before), log_probabilities(False, before)):
+            under_both = log_probabilities(True, before), log_probabilities(False, before)
+            for after, random, ordinary in zip(codes, *under_both):
                 log_ratios[before][after] = round(random - ordinary, 3)
     return RandomnessModel(log_ratios)
 
@@ -128,8 +129,8 @@ def _matches(pattern: str, condition: str, rank: int) -> str:
     gaps = f"slice(split({TEXT}, {literal(pattern)}, -1), 1, size(matches))"
     ends = _running_sums(f"zip_with({gaps}, matches, (gap, match) -> length(gap) + length(match))", "size(matches)")
     hit = f"IF({condition}, struct(stop - length(match) AS start, {rank} AS rank, stop AS end), NULL)"
-    hits = f"array_compact(zip_with(matches, {ends}, (match, stop) -> {hit}))"
-    return let("matches", f"regexp_extract_all({TEXT}, {literal(pattern)}, 0)", f"IF(size(matches) = 0, array(), {hits})")
+    hits = f"IF(size(matches) = 0, array(), array_compact(zip_with(matches, {ends}, (match, stop) -> {hit})))"
+    return let("matches", f"regexp_extract_all({TEXT}, {literal(pattern)}, 0)", hits)
 
 
 def _running_sums(values: str, count: str) -> str:

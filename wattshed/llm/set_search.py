@@ -72,7 +72,9 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return settle(members.join(members.groupBy("leader").agg(F.sum("load").alias("total_load")), "leader"))
 
 
-def _search(sets: DataFrame, members: DataFrame, threshold: Fraction, count_links: bool, block_tokens: int) -> DataFrame:
+def _search(
+    sets: DataFrame, members: DataFrame, threshold: Fraction, count_links: bool, block_tokens: int
+) -> DataFrame:
     """Search each block of ``open`` members against itself, the later open blocks and the blocks of the others."""
     blocks = members.groupBy("leader").agg(
         F.expr(f"ceil(sum(IF(open, load, 0)) / {block_tokens}) AS n_open"),
@@ -85,14 +87,16 @@ def _search(sets: DataFrame, members: DataFrame, threshold: Fraction, count_link
         "leader",
         "least(block, partner) AS one",
         "greatest(block, partner) AS other",
-        f"struct(block, node, size, weight, {'earlier' if count_links else 'array(leader)'} AS earlier, tokens) AS member",
+        "struct(block, node, size, weight, earlier, tokens) AS member",
     )
     tile = ["leader", "one", "other"]
     tiles = tiled.repartition(*tile).groupBy(*tile).agg(F.sort_array(F.collect_list("member")).alias("members"))
     return settle(tiles.mapInArrow(partial(_search_tiles, threshold=threshold, count_links=count_links), _LINKS))
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction, count_links: bool) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, count_links: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = batch["members"].flatten()
         counts = batch["members"].value_lengths().to_numpy()

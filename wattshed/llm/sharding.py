@@ -84,6 +84,12 @@ def assign_shards(
     return _with_slots(_descend(located, levels).withColumns(place), counts).select("row.*", "size", "shard", "slot")
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the result of :func:`assign_shards` into a new ``folder``, with a subfolder per shard in slot order."""
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def _with_slots(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Number each lane's ``rows``, after the ``counts`` of its shard's earlier lanes."""
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
@@ -164,7 +170,7 @@ def _weighted_cuts(keyed: DataFrame, wanted: dict[int, float], n_nodes: int) ->
 
 def _keyed(rows: DataFrame, splits: list[Split]) -> DataFrame:
     """Add the ``split`` of each row's node, and the row's ``key`` along that split's dimension."""
-    table = constant(list(map(asdict, splits)), "array<struct<dimension: int, low: double, scale: double, cut: bigint>>")
+    table = constant(list(map(asdict, splits)), "array<struct<dimension: int, low: double, scale: double, cut: long>>")
     place = "bigint((coordinates[split.dimension] - split.low) * split.scale)"
     key = F.expr(f"shiftleft({place}, {_DRAW_BITS}) + draw")
     return rows.withColumn("split", F.expr(f"{table}[node]")).withColumn("key", key)

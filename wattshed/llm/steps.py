@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal, quote
-from wattshed.storage.scratch import materialize
+from wattshed.storage.scratch import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,13 +20,26 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A lost executor then costs only the step under way, and a job's disk use is that of its largest step.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+def settle_stage(spark: SparkSession, stage: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`settle` what ``stage`` returns, and remove the tables that it wrote on its way there."""
+    path = scratch_path(spark, "stage")
+    with scratch_scope(), _freeing_shuffles(spark):
+        stage().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def constant(value: Sequence, data_type: str) -> str:

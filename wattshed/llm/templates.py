@@ -66,7 +66,8 @@ class Templates(NamedTuple):
         """What fills the placeholders of the windows at ``starts``, in order."""
         positions = starts[:, None] + np.arange(width)
         is_slot = self.types[positions] != WORD
-        return arrays.list_column(self.values[positions[is_slot]].view(np.int64), arrays.offsets_of(is_slot.sum(axis=1)))
+        values = self.values[positions[is_slot]].view(np.int64)
+        return arrays.list_column(values, arrays.offsets_of(is_slot.sum(axis=1)))
 
 
 def templates_of(texts: arrays.Texts) -> Templates:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm import arrays
 from wattshed.llm.convolution import ConvolutionalModel, fit_convolutional_model
-from wattshed.llm.corpus import labelled_ids, labelled_sample
+from wattshed.llm.corpus import TEXT, labelled_ids, labelled_sample
 from wattshed.llm.steps import settle
 from wattshed.llm.tokens import tokenize
 from wattshed.operators.joins import lookup_join
@@ -27,7 +27,7 @@ def train_toxicity_model(
     are those of :func:`fit_convolutional_model`. Labels are read as in :func:`labelled_sample`; without any, every
     score is one half.
     """
-    drawn = settle(labelled_sample(docs, labels, max_rows).withColumn("size", F.expr("coalesce(octet_length(text), 0)")))
+    drawn = settle(labelled_sample(docs, labels, max_rows).selectExpr("*", f"octet_length({TEXT}) AS size"))
     distinct = drawn.where(F.col("size") <= max_bytes).groupBy(F.xxhash64("text"), "label", "size")
     firsts = distinct.agg(F.min(F.struct("draw", "doc_id")).alias("first"))
     fitting = firsts.withColumn("bytes", F.sum("size").over(Window.orderBy("first"))).where(F.col("bytes") <= max_bytes)
