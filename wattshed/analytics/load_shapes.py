@@ -17,7 +17,7 @@ CLUSTERS = 5
 
 # K-means finds a local optimum, so it starts from several seeds and the best result is kept.
 _SEEDS = (1, 2, 3)
-_PROFILES_PER_TASK = 200_000
+_PROFILES_PER_TASK = 10_000
 
 
 def load_profiles(detail: Detail) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import rate_at_least, rate_at_most, weighted_mean, weighted_stddev
@@ -43,10 +43,14 @@ _REAL_POWER = f"{_APPARENT_POWER} * power_factor"
 _REACTIVE_POWER = f"{_APPARENT_POWER} * sqrt(1 - power_factor * power_factor)"
 
 
-def _consumption_statistics(
-    detail: Detail | StoredDetail, periods: Mapping[str, Column], keys: Sequence[str], **options
-) -> DataFrame:
-    """Statistics of the detail rows per ``keys``, some of which are defined by ``periods``."""
+def _weighted_readings(detail: Detail | StoredDetail) -> DataFrame:
+    """Each reading with its attributes, day and hour, and the number of detail rows that it stands for."""
+    periods = {"date_key": day_of("timestamp"), "hour_key": F.hour("timestamp")}
+    return detail.weighted(_ATTRIBUTES, _MEASURED, reused=True).withColumns(periods)
+
+
+def _consumption_statistics(readings: DataFrame, keys: Sequence[str], **options) -> DataFrame:
+    """Statistics of :func:`_weighted_readings` per ``keys``."""
     measures = {
         "measurement_count": "sum(copies)",
         "avg_consumption": weighted_mean("energy_kwh", "copies"),
@@ -64,7 +68,7 @@ def _consumption_statistics(
         "last_measurement_time": "max(timestamp)",
     }
     return aggregate_with_percentile(
-        detail.weighted(_ATTRIBUTES, _MEASURED, reused=True).withColumns(dict(periods)),
+        readings,
         keys,
         named(measures),
         value="energy_kwh",
@@ -81,10 +85,9 @@ def hourly_fact(detail: Detail | StoredDetail) -> DataFrame:
     ``avg_normalized_consumption`` is the mean as a multiple of the limit for high consumption.
     """
     keys = ("date_key", "hour_key", "device_id", "location_id", *_ATTRIBUTES)
-    periods = {"date_key": day_of("timestamp"), "hour_key": F.hour("timestamp")}
     # A sort is quickest if its first key tells most rows apart.
-    grouping = ["device_id", "location_id", *periods, *_ATTRIBUTES]
-    return _consumption_statistics(detail, periods, grouping, ranged_by=HOURLY_LAYOUT.sort_by).select(
+    grouping = ["device_id", "location_id", "date_key", "hour_key", *_ATTRIBUTES]
+    return _consumption_statistics(_weighted_readings(detail), grouping, ranged_by=HOURLY_LAYOUT.sort_by).select(
         *keys,
         rate_at_most("hour_key", TIME_PERIODS, "evening").alias("time_period"),
         season("date_key").alias("season"),
@@ -97,13 +100,13 @@ def hourly_fact(detail: Detail | StoredDetail) -> DataFrame:
     )
 
 
-def _daily_activity(detail: Detail | StoredDetail, keys: Sequence[str]) -> DataFrame:
+def _daily_activity(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct devices, locations and device-hours per ``keys``, and the ``count`` of weighted readings.
 
     A day's hours travel as 24 bits.
     """
     per_day = {"hours": "bit_or(shiftleft(1, hour(timestamp)))", "readings": "count(*)"}
-    days = detail.summarise({"date_key": day_of("timestamp")}, _ATTRIBUTES, per_day)
+    days = readings.groupBy(*keys, "device_id", "location_id").agg(*named(per_day))
     members = days.groupingSets([[*keys, "device_id"], [*keys, "location_id"]], *keys, "device_id", "location_id").agg(
         F.bit_or("hours").alias("hours"), F.sum("readings").alias("readings")
     )
@@ -123,8 +126,9 @@ def regional_daily_mart(detail: Detail | StoredDetail) -> DataFrame:
     ``data_volatility`` grades the standard deviation relative to that mean.
     """
     keys = ["date_key", "region", "city", "country", "device_type"]
-    activity = materialize(_daily_activity(detail, keys))
-    statistics = _consumption_statistics(detail, {"date_key": day_of("timestamp")}, keys, sizes=activity)
+    readings = _weighted_readings(detail)
+    activity = materialize(_daily_activity(readings, keys))
+    statistics = _consumption_statistics(readings, keys, sizes=activity)
     level = {
         "high": f"round(avg_consumption, 9) > {HIGH_CONSUMPTION_KWH}",
         "low": f"round(avg_consumption, 9) < {LOW_CONSUMPTION_KWH}",
