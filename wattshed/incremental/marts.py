@@ -47,6 +47,7 @@ def refresh_marts(warehouse: Warehouse, registers: Detail) -> None:
     """Recompute the months of the detail layer and the daily mart in which the operational layer has changed.
 
     The performance mart covers whole lifetimes. It is merged from a summary per month, so old readings aren't reread.
+    A change of the ``registers`` shows only in the months that are recomputed.
     """
     readings, detail, daily, performance = map(warehouse.find, PUBLISHED)
     device_months = warehouse.table("cdm", "device_months")

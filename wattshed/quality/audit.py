@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattshed.defaults import AS_OF
 from wattshed.functions.sql import literal, named, quote

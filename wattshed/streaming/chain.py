@@ -66,7 +66,10 @@ class RiverChain:
         insert_absent(self.clean, first_per_key(rows, RIVER.key, [*RIVER.measures, *_MESSAGE]), RIVER.key, batch)
 
     def _summarise(self, rows: DataFrame, batch: Batch | None) -> None:
-        """Count the touched days of the touched plants afresh, rather than adding to them."""
+        """Count the touched days of the touched plants afresh, rather than adding to them.
+
+        If those are few enough to broadcast, Spark filters by them before it aggregates.
+        """
         measures = {"record_count": "count(*)", "avg_water_level": "avg(water_level_m)"}
         known = stored_on_same_days(self.clean, rows).withColumn("date", day_of("timestamp"))
         with staged(rows.select(day_of("timestamp").alias("date"), "ges_name").distinct()) as touched:
