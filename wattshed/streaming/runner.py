@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.functions.sql import literal
 from wattshed.functions.times import EPOCH
 from wattshed.maintenance.compaction import merge_small_loads
-from wattshed.sources.tables import MESSAGES, SCHEMAS, source_path
+from wattshed.sources.tables import MESSAGES, SCHEMAS, landed_source, source_path
 from wattshed.storage import Batch, Table, Warehouse
 from wattshed.storage.files import Files
 from wattshed.storage.scratch import scratch_scope
@@ -53,6 +53,8 @@ def stream_source(warehouse: Warehouse, stream: str, data_dir: str, name: str, o
     A source that is a folder is watched for new files. One that is a single file goes through :func:`_inbox`.
     """
     spark, path = warehouse.spark, source_path(data_dir, name)
+    if landed := landed_source(spark, data_dir, name):
+        raise ValueError(f"The stream {stream} would count rows of {landed} twice once those are compacted.")
     if Files(spark, path).is_file(path):
         path = _inbox(warehouse, stream, path, SCHEMAS[name], options.backlog_batches)
     files_per_batch = MAX_FILES_PER_BATCH
