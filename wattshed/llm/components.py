@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.steps import settle
+from wattshed.llm.steps import group_totals, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return group_totals(edges, "node", F.min("parent").alias("lowest")).drop("count")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

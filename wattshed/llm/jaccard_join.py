@@ -28,7 +28,7 @@ from wattshed.llm.components import connected_components
 from wattshed.llm.corpus import one_row_per_id
 from wattshed.llm.set_search import find_links, least_overlap
 from wattshed.llm.shingles import shingle_sets
-from wattshed.llm.steps import settle, with_columns_of
+from wattshed.llm.steps import settle, with_columns_of, with_group_totals
 from wattshed.session import shuffle_partitions
 
 # How many shingles are probed for each that a similar set may lack. Only the work depends on it.
@@ -143,7 +143,7 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int, threshold: F
     chosen = texts.withColumnRenamed("doc_id", "set_id").join(sets, "set_id", "left_semi")
     shingled = settle(chosen.mapInArrow(postings_of, "set_id long, shingles array<long>"))
     postings = shingled.selectExpr("set_id", "explode(shingles) AS shingle")
-    listed = postings.join(postings.groupBy("shingle").count().where("count > 1"), "shingle")
+    listed = with_group_totals(postings, "shingle").where("count > 1")
     ordered = listed.repartition("set_id").groupBy("set_id").agg(
         F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS tokens")
     )

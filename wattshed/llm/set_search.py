@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.divide_skip import InvertedIndex
-from wattshed.llm.steps import settle
+from wattshed.llm.steps import group_totals, settle, with_group_totals
 
 # A set takes the room of at least so many tokens in a block, which bounds the number of sets in one.
 _MIN_LOAD = 1_000
@@ -52,7 +52,7 @@ def find_links(sets: DataFrame, threshold: Fraction, *, count_links: bool, block
     if others.count() == 0:
         return seeded
     votes = seeded.groupBy("leader", "root").count()
-    commonest = votes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    commonest = group_totals(votes, "leader", F.max(F.struct("count", "root"))["root"].alias("root"))
     connected = seeded.join(commonest, ["leader", "root"]).select("leader", "node", F.lit(False).alias("open"))
     return seeded.union(search(settle(others.join(connected, ["leader", "node"], "left").fillna({"open": True}))))
 
@@ -62,21 +62,22 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarest = F.slice("tokens", 1, (F.size("tokens") - least_overlap("size", threshold) + 1).cast("int"))
     load = F.greatest(F.size("tokens"), F.lit(_MIN_LOAD))
     postings = sets.select("node", load.alias("load"), F.explode(rarest).alias("token"))
-    leaders = postings.groupBy("token").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-    led = postings.join(leaders.where("holders > 1"), "token").groupBy("node", "load")
+    led = with_group_totals(postings, "token", F.min("node").alias("leader")).where("count > 1").groupBy("node", "load")
     members = settle(
         led.agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
         .selectExpr("*", "posexplode(leaders) AS (rank, leader)")
         .selectExpr("leader", "node", "load", "slice(leaders, 1, rank) AS earlier")
     )
-    return settle(members.join(members.groupBy("leader").agg(F.sum("load").alias("total_load")), "leader"))
+    return settle(with_group_totals(members, "leader", F.sum("load").alias("total_load")).drop("count"))
 
 
 def _search(
     sets: DataFrame, members: DataFrame, threshold: Fraction, count_links: bool, block_tokens: int
 ) -> DataFrame:
     """Search each block of ``open`` members against itself, the later open blocks and the blocks of the others."""
-    blocks = members.groupBy("leader").agg(
+    blocks = group_totals(
+        members,
+        "leader",
         F.expr(f"ceil(sum(IF(open, load, 0)) / {block_tokens}) AS n_open"),
         F.expr(f"ceil(sum(IF(open, 0, load)) / {block_tokens}) AS n_closed"),
     )

@@ -68,6 +68,21 @@ def sample_by_id(rows: DataFrame, max_rows: int) -> DataFrame:
     return drawn.where(F.col("draw") < share).orderBy("draw", "doc_id").limit(max_rows)
 
 
+def group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The ``count`` and other ``totals`` for each ``key``, to be joined back to rows of which one key may hold many.
+
+    Spark would join them in the tasks that aggregated them, and a hot key's rows would all have to go there. Grouped
+    by a struct of the key they are shuffled once more, and adaptive execution can split that key or broadcast them.
+    """
+    groups = rows.groupBy(F.struct(key).alias(key)).agg(F.count("*").alias("count"), *totals)
+    return groups.withColumn(key, F.col(key)[key])
+
+
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """``rows`` with their :func:`group_totals`. A window would gather a hot key in one task."""
+    return rows.join(group_totals(rows, key, *totals), key)
+
+
 def with_running_total(
     rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
