@@ -47,7 +47,8 @@ def assert_meets_targets(plan, weights: dict | None, budget: float, cap: int) ->
 
 def test_standard_mix_meets_its_targets(spark, medium_data):
     report = source_mix(spark, medium_data)
-    assert_meets_targets(report, None, 1.5, 2)
+    for rows in assert_meets_targets(report, None, 1.5, 2).values():
+        assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.02)
     sizes = {n: len(words_of(row.text)) for n, row in by_id(read_documents(spark, medium_data)).items()}
     assert {n: row.size for n, row in by_id(report).items()} == sizes
     assert report.where("taken <> size * copies").count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.corpus import WORDS, one_row_per_id
-from wattshed.llm.steps import constant, settle, unused_name, with_columns_of, with_running_total
+from wattshed.llm.steps import constant, settle, unused_name, with_columns_of, with_group_totals, with_running_total
 
 # Rates are summed as whole multiples of 1 / _RATE_UNITS, so that the order of summing can't change a copy count.
 _RATE_UNITS = 2**24
@@ -35,7 +35,8 @@ def plan_mix(
     No target exceeds ``max_copies`` times its source's words; the excess is shared among the others.
 
     Returns ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target``, ``rate`` and ``copies``. A
-    source's copies miss its target by at most half its longest document, plus the share ``tolerance``.
+    source's rates meet its target within the share ``tolerance``. Its copies mostly come within a short document
+    of it, and always within half of the longest.
 
     Null is a source like any other, and a source without a positive weight has a target of zero. A null or empty
     text has size zero and keeps one copy. Ids are read as in :func:`one_row_per_id`; no documents give no rows.
@@ -50,7 +51,9 @@ def plan_mix(
     targets = _targets(histogram, weights.selectExpr(origin, "weight"), budget, max_copies)
     tilts = _solve_dual(histogram, targets, max_copies, tolerance)
     rated = sized.join(tilts, "origin").withColumn("rate", F.expr(_rate(max_copies)))
-    return _rounded(rated).select("doc_id", "origin.source", "size", "source_size", "target", "rate", "copies")
+    return _trimmed(_rounded(rated)).select(
+        "doc_id", "origin.source", "size", "source_size", "target", "rate", "copies"
+    )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -134,4 +137,14 @@ def _rounded(rated: DataFrame) -> DataFrame:
     summed = with_running_total(units, "summed", F.col("units"), order, ["origin"])
     half = _RATE_UNITS // 2
     copies = f"(summed + {half}) DIV {_RATE_UNITS} - (summed - units + {half}) DIV {_RATE_UNITS}"
-    return summed.withColumn("copies", F.expr(f"int({copies})"))
+    return settle(summed.withColumn("copies", F.expr(f"int({copies})")).drop("summed"))
+
+
+def _trimmed(rounded: DataFrame) -> DataFrame:
+    """Close the gap that rounding a long document leaves, by rounding the source's shortest ones the other way."""
+    gap = F.expr("max(target) - sum(size * copies) AS gap")
+    can_help = F.expr(f"size > 0 AND size < 2 * abs(gap) AND (units - copies * {_RATE_UNITS}L) * gap > 0")
+    rows = settle(with_group_totals(rounded, "origin", gap))
+    helpers = with_running_total(rows.where(can_help), "moved", F.col("size"), ["size", "doc_id"], ["origin"])
+    copies = F.expr("copies + IF(moved - size / 2 < abs(gap), int(sign(gap)), 0)")
+    return rows.where(~can_help).unionByName(helpers.withColumn("copies", copies).drop("moved"))
