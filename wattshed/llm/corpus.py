@@ -47,6 +47,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return settle(chosen.select("row.*"))
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``docs`` to narrow ``findings`` with a row per ``doc_id``.
+
+    Those grow with the corpus, so they are never broadcast. Each task hashes its share, which spares sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def labelled_ids(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``. Null labels are ignored, and 1 wins where labels disagree."""
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm import arrays, packing
 from wattshed.llm.components import connected_components
-from wattshed.llm.corpus import one_row_per_id
+from wattshed.llm.corpus import join_by_id, one_row_per_id
 from wattshed.llm.set_search import find_links, least_overlap
 from wattshed.llm.shingles import shingle_sets
 from wattshed.llm.steps import settle, with_columns_of, with_group_totals
@@ -79,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
     """``docs`` with only the smallest id of each of :func:`jaccard_components`."""
     docs = one_row_per_id(docs)
     firsts = jaccard_components(docs, width=width, threshold=threshold).where("doc_id = component_id")
-    return with_columns_of(docs, docs.join(settle(firsts.select("doc_id")), "doc_id", "left_semi"))
+    return with_columns_of(docs, join_by_id(docs, settle(firsts.select("doc_id")), "left_semi"))
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -138,9 +138,9 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int, threshold: F
             for rows, some in arrays.text_slices(batch["text"]):
                 hashes, offsets = shingle_sets(some, width)
                 shingles = arrays.list_column(hashes.view(np.int64), offsets)
-                yield pa.record_batch({"set_id": batch["set_id"][rows], "shingles": shingles})
+                yield pa.record_batch({"set_id": batch["doc_id"][rows], "shingles": shingles})
 
-    chosen = texts.withColumnRenamed("doc_id", "set_id").join(sets, "set_id", "left_semi")
+    chosen = join_by_id(texts, sets.selectExpr("set_id AS doc_id"), "left_semi")
     shingled = settle(chosen.mapInArrow(postings_of, "set_id long, shingles array<long>"))
     postings = shingled.selectExpr("set_id", "explode(shingles) AS shingle")
     listed = with_group_totals(postings, "shingle").where("count > 1")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.corpus import WORDS, one_row_per_id
+from wattshed.llm.corpus import WORDS, join_by_id, one_row_per_id
 from wattshed.llm.steps import constant, settle, unused_name, with_columns_of, with_group_totals, with_running_total
 
 # Rates are summed as whole multiples of 1 / _RATE_UNITS, so that the order of summing can't change a copy count.
@@ -59,7 +59,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as ``plan`` says."""
     copies = unused_name(docs, "copies")
-    taken = one_row_per_id(docs).join(plan.where("copies > 0").selectExpr("doc_id", f"copies AS {copies}"), "doc_id")
+    taken = join_by_id(one_row_per_id(docs), plan.where("copies > 0").selectExpr("doc_id", f"copies AS {copies}"))
     return with_columns_of(docs, taken.withColumn(copies, F.expr(f"explode(sequence(1, {copies}))")))
 
 
