@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.steps import group_totals, settle
+from wattshed.llm.steps import group_totals, settle_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     are reduced by aggregates and never listed, so a node may have any number of them.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    edges = settle(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
+    edges = settle_narrow(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
     while not _only_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
+        edges = settle_narrow(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal
-from wattshed.llm.steps import sample_by_id, settle
+from wattshed.llm.steps import sample_by_id, settle, settle_narrow
 from wattshed.sources.tables import source_path
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -64,5 +64,5 @@ def labelled_ids(labels: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text``, ``label`` and ``draw`` of at most ``max_rows`` random documents of :func:`labelled_ids`."""
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    usable = settle(labelled_ids(labels).join(texts, "doc_id", "left_semi"))
+    usable = settle_narrow(labelled_ids(labels).join(texts, "doc_id", "left_semi"))
     return texts.join(F.broadcast(sample_by_id(usable, max_rows)), "doc_id")

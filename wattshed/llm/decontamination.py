@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm import arrays
 from wattshed.llm.corpus import one_row_per_id
-from wattshed.llm.steps import settle, with_columns_of
+from wattshed.llm.steps import settle_narrow, with_columns_of
 from wattshed.llm.templates import templates_of
 
 # The filter that keeps the corpus's other windows out of the join has this many bits for each window of the
@@ -70,7 +70,8 @@ def find_leaks(
     widths = range(min(min_item_words, window), window + 1)
     every_window = _windows(readings, widths, lambda keys: np.ones(len(keys), bool))
     fitting = every_window.where(f"width = least(n_words, {window})")
-    wanted = settle(fitting.distinct().toDF("item_id", "item_words", "item_position", "width", "key", "item_slots"))
+    columns = "item_id", "item_words", "item_position", "width", "key", "item_slots"
+    wanted = settle_narrow(fitting.distinct().toDF(*columns))
 
     key_filter = docs.sparkSession.sparkContext.broadcast(_KeyFilter.of(wanted).words)
     widths = [row.width for row in wanted.select("width").distinct().collect()]
@@ -96,7 +97,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without those in which :func:`find_leaks` finds an item."""
     docs = one_row_per_id(docs)
-    leaking = settle(find_leaks(docs, benchmark, **options).select("doc_id"))
+    leaking = settle_narrow(find_leaks(docs, benchmark, **options).select("doc_id"))
     return with_columns_of(docs, docs.join(leaking, "doc_id", "left_anti"))
 
 

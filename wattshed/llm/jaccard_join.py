@@ -28,7 +28,7 @@ from wattshed.llm.components import connected_components
 from wattshed.llm.corpus import join_by_id, one_row_per_id
 from wattshed.llm.set_search import find_links, least_overlap
 from wattshed.llm.shingles import shingle_sets
-from wattshed.llm.steps import settle, with_columns_of, with_group_totals
+from wattshed.llm.steps import settle, settle_narrow, with_columns_of, with_group_totals
 from wattshed.session import shuffle_partitions
 
 # How many shingles are probed for each that a similar set may lack. Only the work depends on it.
@@ -56,7 +56,7 @@ def jaccard_components(
     texts = one_row_per_id(docs).selectExpr("bigint(doc_id) AS doc_id", "text")
     profiles = settle(texts.mapInArrow(partial(_profiles, width=width), "doc_id long, size long, high long, low long"))
     copies = profiles.where("size > 0").groupBy("high", "low", "size")
-    sets = settle(copies.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
+    sets = settle_narrow(copies.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
 
     shared = _shared_shingles(texts, _hopeful_sets(texts, sets, width, share), width, share)
     twins = shared.groupBy("digest", "size").agg(
@@ -64,7 +64,7 @@ def jaccard_components(
     )
     nodes = settle(twins.withColumn("n_shared", F.size("tokens")))
     links = find_links(nodes, share, count_links=count_links, block_tokens=block_tokens)
-    classes = settle(sets.join(_classes(shared, nodes, links, share), "set_id", "left"))
+    classes = settle_narrow(sets.join(_classes(shared, nodes, links, share), "set_id", "left"))
 
     result = profiles.join(classes, ["high", "low", "size"], "left").selectExpr(
         "doc_id",
@@ -79,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
     """``docs`` with only the smallest id of each of :func:`jaccard_components`."""
     docs = one_row_per_id(docs)
     firsts = jaccard_components(docs, width=width, threshold=threshold).where("doc_id = component_id")
-    return with_columns_of(docs, join_by_id(docs, settle(firsts.select("doc_id")), "left_semi"))
+    return with_columns_of(docs, join_by_id(docs, firsts.select("doc_id"), "left_semi"))
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,7 @@ def _hopeful_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
     private = texts.mapInArrow(index, packing.PACKS).groupBy("bucket").applyInArrow(sole_holders, "set_id long")
     counted = sets.join(private.groupBy("set_id").count(), "set_id", "left")
     hopeful = counted.where(F.expr("size - coalesce(count, 0)") >= least_overlap("size", threshold))
-    return settle(hopeful.select("set_id", "size", "copies"))
+    return settle_narrow(hopeful.select("set_id", "size", "copies"))
 
 
 def _one_per_shingle(records: np.ndarray) -> np.ndarray:
@@ -159,8 +159,9 @@ def _classes(shared: DataFrame, nodes: DataFrame, links: DataFrame, threshold: F
     outside = links.groupBy("node").agg(F.sum("linked_weight").alias("n_outside"))
     twins_link = F.expr(f"bigint(n_shared) * {threshold.denominator} >= (2 * size - n_shared) * {threshold.numerator}")
     judged = nodes.drop("tokens").join(outside, "node", "left").withColumn("twins_link", twins_link)
-    n_similar = "coalesce(n_outside, 0) + IF(twins_link, weight - copies, 0) AS n_similar"
-    members = settle(shared.drop("tokens").join(judged, ["digest", "size"]).selectExpr("set_id", "node", n_similar))
-    edges = links.select("node", "root").union(members.where("n_similar > 0").select("set_id", "node"))
-    components = connected_components(edges).withColumnRenamed("node", "set_id")
-    return members.drop("node").join(components, "set_id", "left")
+    connected = judged.join(connected_components(links.select("node", "root")), "node", "left")
+    return shared.drop("tokens").join(connected, ["digest", "size"]).selectExpr(
+        "set_id",
+        "coalesce(n_outside, 0) + IF(twins_link, weight - copies, 0) AS n_similar",
+        "IF(n_similar > 0, coalesce(component, node), set_id) AS component",
+    )

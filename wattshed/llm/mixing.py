@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.corpus import WORDS, join_by_id, one_row_per_id
-from wattshed.llm.steps import constant, settle, unused_name, with_columns_of, with_group_totals, with_running_total
+from wattshed.llm.steps import (
+    constant,
+    settle,
+    settle_narrow,
+    unused_name,
+    with_columns_of,
+    with_group_totals,
+    with_running_total,
+)
 
 # Rates are summed as whole multiples of 1 / _RATE_UNITS, so that the order of summing can't change a copy count.
 _RATE_UNITS = 2**24
@@ -47,7 +55,7 @@ def plan_mix(
     # Wrapped in a struct, a null source joins like any other.
     origin = "struct(source) AS origin"
     sized = settle(one_row_per_id(docs).selectExpr("doc_id", origin, f"bigint(size({WORDS})) AS size"))
-    histogram = settle(sized.groupBy("origin", "size").agg(F.count("*").alias("documents")))
+    histogram = settle_narrow(sized.groupBy("origin", "size").agg(F.count("*").alias("documents")))
     targets = _targets(histogram, weights.selectExpr(origin, "weight"), budget, max_copies)
     tilts = _solve_dual(histogram, targets, max_copies, tolerance)
     rated = sized.join(tilts, "origin").withColumn("rate", F.expr(_rate(max_copies)))
@@ -72,9 +80,9 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Each source's target: its weight times a common level, raised until the capped sources' excess is shared out."""
-    shares = weights.where("weight > 0").groupBy("origin").agg(F.expr("max(weight) AS weight"))
+    shares = weights.where("weight > 0").groupBy("origin").agg(F.expr("double(max(weight)) AS weight"))
     sizes = histogram.groupBy("origin").agg(F.expr("sum(size * documents) AS source_size"))
-    sources = settle(sizes.join(shares, "origin", "left").withColumn("weight", F.expr("coalesce(double(weight), 0)")))
+    sources = settle_narrow(sizes.join(shares, "origin", "left").fillna({"weight": 0.0}))
 
     most, level, n_capped = max_copies * F.col("source_size"), 0.0, -1
     while True:
@@ -117,7 +125,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int, toler
     step = f"IF(solved, tilt, IF({newton} > low AND {newton} < high, {newton}, (low + high) / 2))"
     for _ in range(_MAX_NEWTON_STEPS):
         sums = histogram.join(state, "origin").groupBy(*state.columns).agg(*totals)
-        sums = settle(sums.withColumn("solved", F.expr(solved)))
+        sums = settle_narrow(sums.withColumn("solved", F.expr(solved)))
         if sums.where("NOT solved").count() == 0:
             return sums.select(*targets.columns, "tilt")
         bracketed = sums.withColumns(
@@ -137,14 +145,14 @@ def _rounded(rated: DataFrame) -> DataFrame:
     summed = with_running_total(units, "summed", F.col("units"), order, ["origin"])
     half = _RATE_UNITS // 2
     copies = f"(summed + {half}) DIV {_RATE_UNITS} - (summed - units + {half}) DIV {_RATE_UNITS}"
-    return settle(summed.withColumn("copies", F.expr(f"int({copies})")).drop("summed"))
+    return settle_narrow(summed.withColumn("copies", F.expr(f"int({copies})")).drop("summed"))
 
 
 def _trimmed(rounded: DataFrame) -> DataFrame:
     """Close the gap that rounding a long document leaves, by rounding the source's shortest ones the other way."""
     gap = F.expr("max(target) - sum(size * copies) AS gap")
     can_help = F.expr(f"size > 0 AND size < 2 * abs(gap) AND (units - copies * {_RATE_UNITS}L) * gap > 0")
-    rows = settle(with_group_totals(rounded, "origin", gap))
+    rows = settle_narrow(with_group_totals(rounded, "origin", gap))
     helpers = with_running_total(rows.where(can_help), "moved", F.col("size"), ["size", "doc_id"], ["origin"])
     copies = F.expr("copies + IF(moved - size / 2 < abs(gap), int(sign(gap)), 0)")
     return rows.where(~can_help).unionByName(helpers.withColumn("copies", copies).drop("moved"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.divide_skip import InvertedIndex
-from wattshed.llm.steps import group_totals, settle, with_group_totals
+from wattshed.llm.steps import group_totals, settle_narrow, with_group_totals
 
 # A set takes the room of at least so many tokens in a block, which bounds the number of sets in one.
 _MIN_LOAD = 1_000
@@ -41,50 +41,47 @@ def find_links(sets: DataFrame, threshold: Fraction, *, count_links: bool, block
     neighbourhood is first searched from one block of seeds. Sets that this connects needn't meet each other, so such
     a group takes linear time, and only the sets left over are searched against all.
     """
-    members = _neighbourhoods(sets, threshold)
-    search = partial(_search, sets, threshold=threshold, count_links=count_links, block_tokens=block_tokens)
+    members = _neighbourhoods(sets, threshold, block_tokens)
+    search = partial(_search, sets, threshold=threshold, count_links=count_links)
     if count_links:
-        return search(members.withColumn("open", F.lit(True)))
+        return search(members.withColumn("n_searching", F.col("n_blocks")))
 
-    is_seed = F.expr(f"pmod(xxhash64('seed', node), ceil(total_load / {block_tokens})) = 0")
-    seeded = search(members.withColumn("open", is_seed))
-    others = members.where(~is_seed)
-    if others.count() == 0:
+    seeded, others = search(members.withColumn("n_searching", F.lit(1))), members.where("block > 0")
+    if others.isEmpty():
         return seeded
     votes = seeded.groupBy("leader", "root").count()
     commonest = group_totals(votes, "leader", F.max(F.struct("count", "root"))["root"].alias("root"))
-    connected = seeded.join(commonest, ["leader", "root"]).select("leader", "node", F.lit(False).alias("open"))
-    return seeded.union(search(settle(others.join(connected, ["leader", "node"], "left").fillna({"open": True}))))
+    connected = seeded.join(commonest, ["leader", "root"]).select("leader", "node", "root")
+    others = settle_narrow(others.join(connected, ["leader", "node"], "left").withColumn("outside", F.isnull("root")))
+    if others.where("outside").isEmpty():
+        return seeded
+
+    # The sets outside get new blocks in front of the old ones.
+    n_searching = F.expr(f"ceil(sum(IF(outside, load, 0)) / {block_tokens}) AS n_searching")
+    block = F.expr("IF(outside, pmod(xxhash64('outside', node), n_searching), n_searching + block)")
+    again = with_group_totals(others, "leader", n_searching).where("n_searching > 0")
+    return seeded.union(search(again.withColumns({"block": block, "n_blocks": F.expr("n_searching + n_blocks")})))
 
 
-def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` once per ``leader``, with its ``load``, its ``earlier`` leaders and the ``total_load`` there."""
+def _neighbourhoods(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+    """Each ``node`` once per ``leader``, with its ``load``, ``earlier`` leaders, and ``block`` among ``n_blocks``."""
     rarest = F.slice("tokens", 1, (F.size("tokens") - least_overlap("size", threshold) + 1).cast("int"))
     load = F.greatest(F.size("tokens"), F.lit(_MIN_LOAD))
     postings = sets.select("node", load.alias("load"), F.explode(rarest).alias("token"))
     led = with_group_totals(postings, "token", F.min("node").alias("leader")).where("count > 1").groupBy("node", "load")
-    members = settle(
+    members = settle_narrow(
         led.agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
         .selectExpr("*", "posexplode(leaders) AS (rank, leader)")
         .selectExpr("leader", "node", "load", "slice(leaders, 1, rank) AS earlier")
     )
-    return settle(with_group_totals(members, "leader", F.sum("load").alias("total_load")).drop("count"))
+    sized = with_group_totals(members, "leader", F.ceil(F.sum("load") / block_tokens).alias("n_blocks"))
+    return settle_narrow(sized.withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)")).drop("count"))
 
 
-def _search(
-    sets: DataFrame, members: DataFrame, threshold: Fraction, count_links: bool, block_tokens: int
-) -> DataFrame:
-    """Search each block of ``open`` members against itself, the later open blocks and the blocks of the others."""
-    blocks = group_totals(
-        members,
-        "leader",
-        F.expr(f"ceil(sum(IF(open, load, 0)) / {block_tokens}) AS n_open"),
-        F.expr(f"ceil(sum(IF(open, 0, load)) / {block_tokens}) AS n_closed"),
-    )
-    block = "IF(open, pmod(xxhash64(node), n_open), n_open + pmod(xxhash64(node), n_closed))"
-    placed = members.join(blocks.where("n_open > 0"), "leader").withColumn("block", F.expr(block)).join(sets, "node")
-    copied = placed.withColumn("partner", F.expr("explode(sequence(0L, n_open - 1 + IF(open, n_closed, 0)))"))
-    tiled = copied.selectExpr(
+def _search(sets: DataFrame, members: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """Search each of a neighbourhood's first ``n_searching`` blocks against itself and all later ones."""
+    partners = F.expr("explode(sequence(0L, IF(block < n_searching, n_blocks, n_searching) - 1))")
+    tiled = members.join(sets, "node").withColumn("partner", partners).selectExpr(
         "leader",
         "least(block, partner) AS one",
         "greatest(block, partner) AS other",
@@ -92,7 +89,7 @@ def _search(
     )
     tile = ["leader", "one", "other"]
     tiles = tiled.repartition(*tile).groupBy(*tile).agg(F.sort_array(F.collect_list("member")).alias("members"))
-    return settle(tiles.mapInArrow(partial(_search_tiles, threshold=threshold, count_links=count_links), _LINKS))
+    return settle_narrow(tiles.mapInArrow(partial(_search_tiles, threshold=threshold, count_links=count_links), _LINKS))
 
 
 def _search_tiles(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,10 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.sql import literal, quote
+from wattshed.session import shuffle_partitions
 from wattshed.storage.scratch import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Shuffle partitions are sized for texts, which are far more than this many times as large as what is known of them.
+_PARTITIONS_PER_NARROW_FILE = 12
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffles that led to them.
@@ -24,6 +29,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_narrow(rows: DataFrame) -> DataFrame:
+    """:func:`settle` for a few numbers per document, which a file per shuffle partition would cut into crumbs."""
+    return settle(rows.repartition(math.ceil(shuffle_partitions(rows.sparkSession) / _PARTITIONS_PER_NARROW_FILE)))
+
+
 def settle_stage(spark: SparkSession, stage: Callable[[], DataFrame]) -> DataFrame:
     """:func:`settle` what ``stage`` returns, and remove the tables that it wrote on its way there."""
     path = scratch_path(spark, "stage")
@@ -88,10 +98,10 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, in ``order`` within its ``by`` group.
 
-    Groups are cut into ranges that are summed side by side, so a group may have any size.
+    Groups are cut into ranges that are summed side by side, so a group may have any size. Rows should be narrow.
     """
     ranged = rows.repartitionByRange(*by, *order)
-    parts = settle(ranged.withColumn("_range", F.struct(F.spark_partition_id().alias("_number"), *by)))
+    parts = settle_narrow(ranged.withColumn("_range", F.struct(F.spark_partition_id().alias("_number"), *by)))
     earlier = Window.partitionBy(*(f"_range.{column}" for column in by)).orderBy("_range._number")
     totals = parts.groupBy("_range").agg(F.sum(value).alias("_total"))
     offsets = totals.select("_range", (F.sum("_total").over(earlier) - F.col("_total")).alias("_offset"))
