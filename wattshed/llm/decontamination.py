@@ -63,6 +63,7 @@ def find_leaks(
 
     An item shorter than ``window`` must be found whole. One shorter than ``min_item_words`` can't be told from
     chance and matches nothing, like a null or empty text. Ids are read as in :func:`one_row_per_id`, on both sides.
+    Texts are read to their end, other columns are ignored, and an empty table on either side gives no rows.
     """
     items = one_row_per_id(benchmark.selectExpr("item_id AS doc_id", "text"))
     # In a copy that is all in one case no names can be seen, so each item is also read without them.

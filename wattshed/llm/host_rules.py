@@ -54,7 +54,8 @@ def judge_hosts(
     host isn't blocked.
 
     Every row counts and gets a result, also with a null or repeated id. A null text is empty. Rows without a host
-    have nothing in common: they get no rate and are judged by the rules alone. No documents give no rows.
+    have nothing in common: they get no rate and are judged by the rules alone. No documents give no rows. Texts are
+    read to their end, and other columns are ignored whatever their names.
     """
     failures = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in rules.items())
     failed_rules = F.expr(f"CAST(array_compact(array({failures})) AS array<string>)")

@@ -48,7 +48,7 @@ def jaccard_components(
     ``n_links`` tells with how many others a document links. ``block_tokens`` bounds what a task indexes at once.
 
     A text that is null or has no words links with nothing. Ids are read as in :func:`one_row_per_id`; no documents
-    give no rows.
+    give no rows. Texts are read to their end, and other columns are ignored whatever their names.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles have at least one word, and the threshold lies above 0 and at most at 1.")

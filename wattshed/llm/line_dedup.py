@@ -31,7 +31,7 @@ def keep_bitmaps(docs: DataFrame, *, min_key_chars: int = 10) -> DataFrame:
     A line's key is the line without outer white space and with A-Z in lower case. A key of at least
     ``min_key_chars`` code points stays only in the document with the smallest id, however often it occurs there.
     Keys are compared by a 128-bit hash. A null or empty text is one empty line. Ids are read as in
-    :func:`one_row_per_id`; no documents give no rows.
+    :func:`one_row_per_id`; no documents give no rows. Texts are read to their end, and other columns are ignored.
     """
     lines = f"split(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '\\n', -1)"
     digest = f"IF(length(key) >= {min_key_chars}, struct(xxhash64(key) AS high, xxhash64(1, key) AS low), NULL)"

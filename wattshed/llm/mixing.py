@@ -48,7 +48,8 @@ def plan_mix(
 
     Null is a source like any other, and a source without a positive weight has a target of zero. A null or empty
     text has size zero and keeps one copy. Ids are read as in :func:`one_row_per_id`; no documents give no rows.
-    Ties are broken by a hash of the id, so every run gives the same plan.
+    Ties are broken by a hash of the id, so every run gives the same plan. A text of any length is taken whole or not
+    at all, and other columns are ignored whatever their names.
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("A mix needs max_copies of at least 1 and a budget of at least 0.")

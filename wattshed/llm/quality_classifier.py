@@ -37,7 +37,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, *, max_rows: int = 4
 def score_quality(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
     """``docs`` with the probability that each whole text is good, in a column that replaces any of that ``name``.
 
-    Every row is scored, by its text alone. A null text scores like an empty one.
+    Every row is scored by its text alone, so equal texts score alike whatever their ids and other columns are. A null
+    text scores like an empty one, and no documents give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -115,7 +115,8 @@ def find_secrets(
     ``min_score`` or more. Each kind takes its leftmost matches that don't overlap; spans of different kinds may.
     Positions are code points from 0, the end excluded. Spans are ordered by start, then by kind as listed.
 
-    Every row gets a result, also with a null or repeated id, and a null text has no spans. Nothing is shuffled.
+    Every row gets a result, also with a null or repeated id, and a null text has no spans. No documents give no
+    rows. Other columns are ignored whatever their names, and nothing is shuffled.
     """
     random = f"{_TOKEN_CHARACTER}{{{min_token_chars},}}", f"{model.score('match')} >= {min_score}D"
     kinds = {**PATTERNS, "random": random}

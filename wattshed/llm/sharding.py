@@ -60,8 +60,8 @@ def assign_shards(
 
     Every row is placed, also with a null or repeated id. A null text has no bytes, and a dimension that is null or
     not finite counts as 0. Rows with equal metadata are divided by a hash of id and text, so only rows that repeat
-    entirely must share a shard. With too few rows some shards stay empty. Columns of ``docs`` that have the name of
-    a result column are replaced.
+    entirely must share a shard. No text is cut, so with too few or too long ones some shards stay empty, and no
+    documents give no rows. Columns of ``docs`` that have the name of a result column are replaced.
     """
     if (shards is not None and shards < 1) or target_bytes < 1 or not dimensions:
         raise ValueError("Sharding needs at least one shard, one byte per shard and one dimension.")

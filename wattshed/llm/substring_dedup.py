@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, max_group_bytes: int =
 
     Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (bytes from 0, the end excluded) and the ``kept``
     bytes, which are binary because a cut may fall inside a character. A null text is empty. Ids are read as in
-    :func:`one_row_per_id`; no documents give no rows.
+    :func:`one_row_per_id`; no documents give no rows. Texts are read to their end, and other columns are ignored.
     """
     if not 1 <= length <= max_group_bytes:
         raise ValueError("A window has at least one byte and must fit into a group.")
