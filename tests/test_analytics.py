@@ -204,3 +204,8 @@ def test_a_sag_of_one_reading_is_an_anomaly(spark, tmp_path):
     found = learned_anomaly_scores(spark, fleet(tmp_path, readings)).where("is_anomaly")
     day = sag["device_id"], sag["timestamp"].date()
     assert rows_of(found, "device_id", "date", "main_factor") == [(*day, "voltage")]
+
+
+def test_some_but_few_days_of_dirty_readings_are_anomalies(spark, medium_data):
+    share = learned_anomaly_scores(spark, medium_data).selectExpr("avg(int(is_anomaly))").first()[0]
+    assert 0.03 < share < 0.052

@@ -25,8 +25,8 @@ from wattshed.storage.scratch import materialize
 # Each feature with the smallest spread that it is given, about a meter's resolution.
 FEATURES = {"energy": 0.01, "voltage": 0.1, "power_factor": 0.001, "temperature": 0.1}
 
-# A day is an anomaly if its score lies so many interquartile ranges above the upper quartile, on a log scale, and
-# is among this share of highest scores.
+# A day is an anomaly if its score lies so many interquartile ranges above the upper quartile, and is among this
+# share of highest scores.
 FENCE_RANGES = 3
 MAX_ANOMALY_SHARE = 0.05
 
@@ -107,8 +107,8 @@ def squared_distance(deviations: DataFrame) -> str:
 def learned_cutoff(days: DataFrame) -> float:
     """The ``anomaly_score`` above which one of ``days`` is an anomaly."""
     quantiles = days.approxQuantile("anomaly_score", [0.25, 0.75, 1 - MAX_ANOMALY_SHARE], 0.0005)
-    lower, upper, rare = (max(quantile, 0.1) for quantile in quantiles or [0, 0, 0])
-    return max(upper * (upper / lower) ** FENCE_RANGES, rare)
+    lower, upper, rare = quantiles or [0.0, 0.0, 0.0]
+    return max(upper + FENCE_RANGES * (upper - lower), rare)
 
 
 def anomaly_scores(detail: Detail) -> DataFrame:
