@@ -8,8 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_as_stated
-from wattshed.jobs import JOBS
+from tests.support import JOBS_AS_STATED, assert_as_stated
 from wattshed.session import concurrently
 from wattshed.storage import Layout
 from wattshed.storage.scratch import materialize, scratch_root, scratch_scope
@@ -66,4 +65,4 @@ def test_a_job_survives_losing_all_that_its_executors_hold(spark, small_data, mo
         write(*arguments)
 
     monkeypatch.setattr(Layout, "write", write_after_a_loss)
-    assert_as_stated(JOBS[name](spark, small_data), small_data, name)
+    assert_as_stated(JOBS_AS_STATED[name](spark, small_data), small_data, name)
