@@ -7,8 +7,9 @@ import random
 from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, prose
 from tests.support import values_of
 from wattshed.llm.corpus import read_benchmark, read_documents
-from wattshed.llm.decontamination import decontaminate, flag_contaminated
+from wattshed.llm.decontamination import decontaminate, find_leaks, flag_contaminated
 from wattshed.llm.queries import benchmark_contamination
+from wattshed.llm.templates import Lexicon
 from wattshed.session import literal_frame
 
 TEMPLATE = (
@@ -28,6 +29,7 @@ def test_what_counts_as_a_leak(spark):
     cases = {
         QUESTION: [(0, False)],
         QUESTION.upper().replace(" ", " \n"): [(0, False)],
+        f"Exercise {QUESTION}": [(0, False)],
         QUESTION.lower().replace(",", "").replace(".", ""): [(0, False)],
         " ".join(QUESTION.split()[3:18]): [(0, False)],
         TEMPLATE.format("Émile", "3.5", "km", "Zoe", "nine", "km", "Émile", "Zoe", "km", "Émile"): [(0, True)],
@@ -49,6 +51,29 @@ def test_what_counts_as_a_leak(spark):
         assert found[number].contaminated == bool(leaks)
 
 
+def test_a_value_may_be_replaced_by_one_of_more_or_fewer_words(spark):
+    mary, paul, ann = "Mary Ann Lee", "Jean-Paul", "Ann Mary Lee"
+    longer = TEMPLATE.format(mary, "twenty-five", "km", paul, "3/4", "km", mary, paul, "km", mary)
+    mixed_up = TEMPLATE.format(mary, "two hundred", "km", paul, "3/4", "km", ann, paul, "km", mary)
+    texts = [longer, mixed_up, QUESTION, "Zoe", f" {longer}", f"Exercise\n{longer}"]
+
+    def leaks(item: str) -> dict:
+        found = find_leaks(corpus(spark, texts).coalesce(1), benchmark(spark, [item]))
+        return {doc_id: (leak.coverage, leak.reparameterised) for doc_id, leak in by_id(found).items()}
+
+    assert leaks(QUESTION) == {0: (1, True), 2: (1, False), 4: (1, True), 5: (1, True)}
+    assert leaks(longer)[2] == (1, True)
+
+
+def test_number_words_and_units_of_another_language(spark):
+    template = "un train parcourt {} {} en {} heures, quelle est donc sa vitesse?"
+    docs = corpus(spark, [template.format("quatre-vingt", "lieues", "trois")])
+    items = benchmark(spark, [template.format("cent", "kilomètres", "deux")])
+    french = Lexicon(numbers=["deux", "trois", "quatre", "vingt", "cent"], units=["kilomètres", "lieues"])
+    assert values_of(find_leaks(docs, items, lexicon=french), "reparameterised") == [True]
+    assert find_leaks(docs, items, lexicon=Lexicon()).collect() == []
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     halves = ["why is the night", "sky dark"]
     texts = [prose(random.Random(1), 200_000) + " " + QUESTION, *[QUESTION] * 99, *halves, *ODD_TEXTS]
@@ -57,7 +82,8 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     assert clean.dtypes == docs.dtypes and values_of(clean, "doc_id") == list(range(100, len(texts)))
 
 
-def test_empty_tables(spark):
+def test_empty_tables_and_tables_without_words(spark):
+    assert find_leaks(corpus(spark, [None, "", "?"]), benchmark(spark)).collect() == []
     assert flag_contaminated(corpus(spark, []), benchmark(spark)).collect() == []
     assert values_of(flag_contaminated(corpus(spark, [QUESTION]), benchmark(spark, [])), "contaminated") == [False]
 

@@ -9,23 +9,31 @@ only the windows with unchanged values count.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm import arrays
 from wattshed.llm.corpus import one_row_per_id
 from wattshed.llm.steps import settle_narrow, with_columns_of
-from wattshed.llm.templates import templates_of
+from wattshed.llm.templates import ENGLISH, Lexicon, Templates, templates_of
 
 # The filter that keeps the corpus's other windows out of the join has this many bits for each window of the
 # benchmark, up to 32 MB. A benchmark too large for that lets more windows through, but none is ever lost.
 _FILTER_BITS_PER_KEY, _MAX_FILTER_WORDS = 128, 2**22
 
-_WINDOWS = "id long, n_words long, position long, width int, key long, slots array<long>"
+# A window's form tells which of a text's two templates it was cut from.
+_WINDOWS = """
+    id long, n_words long, n_terms long, form int, width int, key long,
+    position long, first_word long, last_word long, slots array<long>
+"""
+_JOIN_KEY = ["form", "width", "key"]
+
+_KeyTest = Callable[[np.ndarray], np.ndarray]
 
 
 class _KeyFilter(NamedTuple):
@@ -55,11 +63,14 @@ def find_leaks(
     min_words: int = 13,
     min_coverage: float = 0.7,
     min_item_words: int = 5,
+    lexicon: Lexicon = ENGLISH,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` such that the document holds the item, in any case and punctuation.
 
     That takes one alignment over ``min_words`` words, or several that together cover ``min_coverage`` of the item.
-    Also returned are ``matched_words``, ``coverage`` and whether the item was ``reparameterised``.
+    Also returned are ``matched_words``, ``coverage`` and whether the item was ``reparameterised``. A value may be
+    replaced by one of more or fewer words, and then counts as one word of an alignment. ``lexicon`` lists the number
+    words and units of the benchmark's language.
 
     An item shorter than ``window`` must be found whole. One shorter than ``min_item_words`` can't be told from
     chance and matches nothing, like a null or empty text. Ids are read as in :func:`one_row_per_id`, on both sides.
@@ -69,15 +80,15 @@ def find_leaks(
     # In a copy that is all in one case no names can be seen, so each item is also read without them.
     readings = items.selectExpr("doc_id", "explode(array(text, lower(text))) AS text")
     widths = range(min(min_item_words, window), window + 1)
-    every_window = _windows(readings, widths, lambda keys: np.ones(len(keys), bool))
-    fitting = every_window.where(f"width = least(n_words, {window})")
-    columns = "item_id", "item_words", "item_position", "width", "key", "item_slots"
-    wanted = settle_narrow(fitting.distinct().toDF(*columns))
+    every_window = _windows(readings, lexicon, widths, lambda keys: np.ones(len(keys), bool))
+    fitting = every_window.where(f"width = least(n_terms, {window})").drop("n_terms")
+    names = {"id": "item_id", "n_words": "item_words", "position": "item_position", "slots": "item_slots"}
+    wanted = settle_narrow(fitting.distinct().withColumnsRenamed(names))
 
     key_filter = docs.sparkSession.sparkContext.broadcast(_KeyFilter.of(wanted).words)
     widths = [row.width for row in wanted.select("width").distinct().collect()]
-    seen = _windows(one_row_per_id(docs), widths, lambda keys: _KeyFilter(key_filter.value).may_hold(keys))
-    matched = _matched_words(seen.withColumnRenamed("id", "doc_id").join(wanted, ["key", "width"]))
+    seen = _windows(one_row_per_id(docs), lexicon, widths, lambda keys: _KeyFilter(key_filter.value).may_hold(keys))
+    matched = _matched_words(seen.selectExpr("id AS doc_id", *_JOIN_KEY, "position", "slots").join(wanted, _JOIN_KEY))
     leaks = matched.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     enough = (F.col("longest") >= min_words) | (F.col("coverage") >= min_coverage)
     return leaks.where(enough).select("doc_id", "item_id", "matched_words", "coverage", "reparameterised")
@@ -102,49 +113,70 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     return with_columns_of(docs, docs.join(leaking, "doc_id", "left_anti"))
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The template windows of ``texts`` that have one of ``widths`` and a key that is ``wanted``."""
+def _windows(texts: DataFrame, lexicon: Lexicon, widths: Sequence[int], wanted: _KeyTest) -> DataFrame:
+    """The windows of both templates of ``texts`` that have one of ``widths`` and a key that is ``wanted``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, some in arrays.text_slices(batch["text"]):
-                templates = templates_of(some)
-                for width in widths:
-                    keys = templates.window_keys(width)
-                    starts = np.flatnonzero(wanted(keys))
-                    row = np.searchsorted(templates.offsets, starts, "right") - 1
-                    windows = {
-                        "id": batch["id"][rows].take(row),
-                        "n_words": np.diff(templates.offsets)[row],
-                        "position": starts - templates.offsets[row],
-                        "width": np.full(len(starts), width, np.int32),
-                        "key": keys[starts],
-                        "slots": templates.slot_values(starts, width),
-                    }
-                    yield pa.record_batch(windows).filter(starts + width <= templates.offsets[row + 1])
+                for (form, templates), width in product(enumerate(templates_of(some, lexicon)), widths):
+                    yield _window_batch(batch["id"][rows], templates, form, width, wanted)
 
     return texts.selectExpr("bigint(doc_id) AS id", "text").mapInArrow(cut, _WINDOWS)
 
 
+def _window_batch(ids: pa.Array, templates: Templates, form: int, width: int, wanted: _KeyTest) -> pa.RecordBatch:
+    keys = templates.window_keys(width)
+    starts = np.flatnonzero(wanted(keys))
+    row = np.searchsorted(templates.offsets, starts, "right") - 1
+    text_start, text_end, word_at = templates.offsets[row], templates.offsets[row + 1], templates.word_offsets
+    windows = {
+        "id": ids.take(row),
+        "n_words": word_at[text_end] - word_at[text_start],
+        "n_terms": text_end - text_start,
+        "form": np.full(len(starts), form, np.int32),
+        "width": np.full(len(starts), width, np.int32),
+        "key": keys[starts],
+        "position": starts - text_start,
+        "first_word": word_at[starts] - word_at[text_start],
+        "last_word": word_at[starts + width] - word_at[text_start] - 1,
+        "slots": templates.slot_values(starts, width),
+    }
+    return pa.record_batch(windows).filter(starts + width <= text_end)
+
+
 def _matched_words(hits: DataFrame) -> DataFrame:
-    """Per document and item, how many of the item's words the windows that count cover, in all and in one alignment."""
+    """Per document and item, the words that the windows which count cover, and the terms of the longest alignment."""
     pair = ["doc_id", "item_id", "item_words"]
     window = """struct(
-        sequence(item_position, item_position + width - 1) AS words,
+        sequence(item_position, item_position + width - 1) AS terms,
+        sequence(first_word, last_word) AS words,
         arrays_zip(item_slots, slots) AS replacements,
         item_slots = slots AS unchanged)"""
-    aligned = hits.groupBy(*pair, F.expr("position - item_position")).agg(F.expr(f"collect_list({window}) AS windows"))
+    alignments = hits.groupBy(*pair, "form", F.expr("position - item_position"))
+    aligned = alignments.agg(F.expr(f"collect_list({window}) AS windows"))
 
     replacements = F.array_distinct(F.flatten("windows.replacements"))
     one_to_one = F.size(replacements) == F.least(
         F.size(F.array_distinct(replacements["item_slots"])), F.size(F.array_distinct(replacements["slots"]))
     )
-    verbatim = F.expr("array_distinct(flatten(filter(windows, window -> window.unchanged).words))")
-    words = F.when(one_to_one, F.array_distinct(F.flatten("windows.words"))).otherwise(verbatim)
-    counted = aligned.select(*pair, words.alias("words"), F.size(verbatim).alias("verbatim"))
-    covered = counted.select(*pair, F.size("words").alias("length"), "verbatim", F.explode("words").alias("word"))
-    return covered.groupBy(*pair).agg(
+    unchanged = F.expr("filter(windows, window -> window.unchanged)")
+    judged = aligned.select(
+        *pair, unchanged.alias("unchanged"), F.when(one_to_one, F.col("windows")).otherwise(unchanged).alias("counted")
+    )
+
+    def covered(parts: str) -> Column:
+        return F.array_distinct(F.flatten(parts))
+
+    measured = judged.select(
+        *pair,
+        covered("counted.words").alias("words"),
+        F.size(covered("counted.words")).alias("length"),
+        F.size(covered("counted.terms")).alias("terms"),
+        F.size(covered("unchanged.words")).alias("verbatim"),
+    )
+    return measured.withColumn("word", F.explode("words")).groupBy(*pair).agg(
         F.count_distinct("word").alias("matched_words"),
-        F.max("length").alias("longest"),
+        F.max("terms").alias("longest"),
         (F.max("length") > F.max("verbatim")).alias("reparameterised"),
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from wattshed.llm import arrays
-from wattshed.llm.tokens import CAPITAL, DIGIT, LETTER, tokenize, word_hashes
+from wattshed.llm.tokens import CAPITAL, DIGIT, LETTER, LINE_FEED, SPACE, Tokens, tokenize, word_hashes
 
 # English words for numbers.
 NUMBER_WORDS = """
@@ -38,21 +39,40 @@ SENTENCE_OPENERS = """
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
-_LISTS = ((NUMBER_WORDS, NUMBER), (UNITS, UNIT), (SENTENCE_OPENERS, WORD))
-_LISTED = {int(word): word_type for words, word_type in _LISTS for word in word_hashes(words)}
-_LISTED_HASHES = np.array(sorted(_LISTED), np.uint64)
-_LISTED_TYPES = np.array([_LISTED[word] for word in sorted(_LISTED)], np.uint64)
+
+class Lexicon:
+    """The words of a language that are ``numbers`` or ``units``, and the ``openers`` that a capital makes no names."""
+
+    def __init__(self, numbers: Iterable[str] = (), units: Iterable[str] = (), openers: Iterable[str] = ()):
+        lists = (numbers, NUMBER), (units, UNIT), (openers, WORD)
+        listed = {int(word): word_type for words, word_type in lists for word in word_hashes(words)}
+        # The last entry is where the search for any larger hash ends.
+        self._hashes, self._types = np.array([*sorted(listed.items()), (2**64 - 1, WORD)], np.uint64).T.copy()
+
+    def types_of(self, words: Tokens) -> np.ndarray:
+        """A number is listed or starts with a digit. A name is unlisted and has a capital, then a small letter."""
+        first, second = words.kinds[words.starts], words.kinds[np.minimum(words.starts + 1, words.ends - 1)]
+        by_shape = NUMBER * (first == DIGIT) + NAME * ((first == CAPITAL) & (second == LETTER))
+        entry = np.searchsorted(self._hashes, words.hashes)
+        return np.where(self._hashes[entry] == words.hashes, self._types[entry], by_shape.astype(np.uint64))
+
+
+ENGLISH = Lexicon(NUMBER_WORDS, UNITS, SENTENCE_OPENERS)
 
 
 class Templates(NamedTuple):
-    """The words of some texts, laid end to end, by their hash and their type."""
+    """The terms of some texts, laid end to end, by their hash and their type.
+
+    The term numbered n is made of the words from ``word_offsets[n]`` to just before ``word_offsets[n + 1]``.
+    """
 
     values: np.ndarray
     types: np.ndarray
     offsets: np.ndarray
+    word_offsets: np.ndarray
 
     def window_keys(self, width: int) -> np.ndarray:
-        """The key of the window of ``width`` words at each position, including those that cross into the next text.
+        """The key of the window of ``width`` terms at each position, including those that cross into the next text.
 
         A window that is mostly slots would match any table of numbers, so it is keyed by its values instead.
         """
@@ -70,14 +90,30 @@ class Templates(NamedTuple):
         return arrays.list_column(values, arrays.offsets_of(is_slot.sum(axis=1)))
 
 
-def templates_of(texts: arrays.Texts) -> Templates:
-    """Type each word by itself alone, so that a passage has the same template wherever it is pasted.
+def templates_of(texts: arrays.Texts, lexicon: Lexicon) -> tuple[Templates, Templates]:
+    """The template in which each word is a term, and the one in which a value of several words is a single term.
 
-    A number is listed or starts with a digit. A name is any unlisted word with a capital and then a small letter.
+    The first is the same wherever a passage is pasted. The second stays the same if 'Bob' becomes 'Mary Ann Lee',
+    or '7' becomes 'twenty-five'.
     """
     words = tokenize(texts)
-    first, second = words.kinds[words.starts], words.kinds[np.minimum(words.starts + 1, words.ends - 1)]
-    types = (NUMBER * (first == DIGIT) + NAME * ((first == CAPITAL) & (second == LETTER))).astype(np.uint64)
-    entry = np.searchsorted(_LISTED_HASHES[:-1], words.hashes)
-    types = np.where(_LISTED_HASHES[entry] == words.hashes, _LISTED_TYPES[entry], types)
-    return Templates(words.hashes, types, words.offsets)
+    types = lexicon.types_of(words)
+    bounds = arrays.run_offsets(~_continued(words, types), len(types))
+    ranks = arrays.ranges(0, np.diff(bounds)).view(np.uint64)
+    values = arrays.sums_of(arrays.mix(words.hashes + ranks), bounds)
+    return (
+        Templates(words.hashes, types, words.offsets, np.arange(len(types) + 1)),
+        Templates(values, types[bounds[:-1]], np.searchsorted(bounds, words.offsets), bounds),
+    )
+
+
+def _continued(words: Tokens, types: np.ndarray) -> np.ndarray:
+    """For each word but the first, whether it belongs to the same value as the word before it.
+
+    A single character lies between the words of a value. Digits with a space between them are a list of numbers.
+    """
+    gap, digits = words.kinds[words.ends[:-1]], words.kinds[words.starts] == DIGIT
+    close = (words.starts[1:] == words.ends[:-1] + 1) & (gap != LINE_FEED)
+    listed = digits[1:] & digits[:-1] & (gap == SPACE)
+    same_text = np.diff(arrays.owners_of(words.offsets)) == 0
+    return (types[1:] == types[:-1]) & (types[1:] != WORD) & close & ~listed & same_text
