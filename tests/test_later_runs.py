@@ -35,15 +35,26 @@ from wattshed.maintenance.compaction import compact
 from wattshed.maintenance.retention import retention_drop_partitions
 from wattshed.plans.build import warehouse_build
 from wattshed.plans.deduplication import deduplication_run
+from wattshed.plans.detail import dds_energy_consumption
 from wattshed.plans.feeds import dds_river_flow_clean
 from wattshed.plans.star import fact_energy_consumption
-from wattshed.sources.tables import DEVICES, LOCATIONS, MARKET_DATA, READINGS, RIVER_FLOW, WEATHER, read_source
+from wattshed.sources.tables import (
+    DEVICES,
+    LOCATIONS,
+    MARKET_DATA,
+    MESSAGES,
+    READINGS,
+    RIVER_FLOW,
+    WEATHER,
+    read_source,
+)
 from wattshed.storage import Layout, Warehouse, catalog
 from wattshed.streaming.dedup import stream_river_dedup
 from wattshed.streaming.ingest import market_data_stream_ingest
 from wattshed.streaming.monitoring import stream_message_quality
 from wattshed.streaming.river import stream_river_daily_totals
 from wattshed.streaming.runner import StreamOptions
+from wattshed.streaming.topics import MARKET_TOPIC
 
 JANUARY, APRIL = datetime(2025, 1, 13, 12), datetime(2025, 4, 10)
 
@@ -218,9 +229,15 @@ def test_live_deduplication_reads_a_batchs_days_and_its_folders_level_off(spark,
 
 
 @pytest.mark.usefixtures("without_adaptive_plans")
-@pytest.mark.parametrize("job", [fact_energy_consumption, dds_river_flow_clean])
-def test_many_tasks_write_few_files_that_do_not_overlap(spark, run, warehouse, small_data, job):
-    with session_setting(spark, "spark.sql.shuffle.partitions", "32"):
+@pytest.mark.parametrize(
+    ("job", "broadcast_limit"),
+    [(fact_energy_consumption, "10m"), (dds_river_flow_clean, "10m"), (dds_energy_consumption, "-1")],
+)
+def test_many_tasks_write_few_files_that_do_not_overlap(spark, run, warehouse, small_data, job, broadcast_limit):
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit),
+    ):
         run(job, small_data)
     table = warehouse.table("dds", job.__name__)
     assert len(data_files(warehouse.root)) < 32 + len(table.partitions())
@@ -230,6 +247,12 @@ def test_many_tasks_write_few_files_that_do_not_overlap(spark, run, warehouse, s
         assert all(earlier[-1] < later[0] for earlier, later in pairwise(keys))
 
 
+def test_a_batch_from_many_files_writes_one_file_per_month(spark, run, warehouse, small_data, tmp_path):
+    read_source(spark, small_data, MESSAGES).repartition(8).write.parquet(f"{tmp_path}/sources/{MESSAGES}.parquet")
+    months = set(values_of(run(market_data_stream_ingest, tmp_path / "sources"), "month"))
+    assert len(data_files(f"{warehouse.root}/{MARKET_TOPIC.layer}")) == len(months) > 0
+
+
 @pytest.mark.parametrize("arrangement", ["rebalance", "clustered"])
 def test_compaction_meets_its_target_in_every_layout(spark, warehouse, arrangement):
     table = warehouse.table("dds", "facts", Layout.monthly("timestamp", "device_id", **{arrangement: True}))

@@ -124,12 +124,17 @@ class Detail:
 
     def rows(self) -> DataFrame:
         """One row per reading, active device row and location row."""
-        joined = join_registers(
-            self.readings,
-            self._active_devices().select("device_id", *DEVICE_ATTRIBUTES),
-            self.locations.select("location_id", *LOCATION_ATTRIBUTES),
-        )
-        return with_measures_and_flags(joined).selectExpr(*DETAIL_COLUMNS)
+        return with_measures_and_flags(join_registers(self.readings, *self._registers())).selectExpr(*DETAIL_COLUMNS)
+
+    def rows_to_store(self) -> DataFrame:
+        """:meth:`rows`, divided so that each task writes to few months.
+
+        A shuffle to a large register scatters each month over all tasks, so its rows are gathered again.
+        """
+        rows = self.rows()
+        if fits_broadcast(*self._registers()):
+            return rows
+        return rows.repartitionByRange("month_start", *READINGS_LAYOUT.sort_by)
 
     def weighted(self, attributes: Sequence[str], columns: Sequence[str], *, reused: bool = False) -> DataFrame:
         """``columns`` of each reading, once per value of ``attributes``; a row stands for ``copies`` detail rows.
@@ -178,6 +183,10 @@ class Detail:
             {"status": "device_status", "maintenance_status": "device_maintenance_status"}
         )
 
+    def _registers(self) -> tuple[DataFrame, DataFrame]:
+        devices = self._active_devices().select("device_id", *DEVICE_ATTRIBUTES)
+        return devices, self.locations.select("location_id", *LOCATION_ATTRIBUTES)
+
     def _counted_registers(self, attributes: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The active devices and the locations, with one counted row per id and value of ``attributes``."""
 
@@ -224,4 +233,4 @@ def dds_energy_consumption(
     A reading is in it only if its device is active and its location is known.
     """
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "dds_energy_consumption", READINGS_LAYOUT)
-    return table.replace(Detail.from_sources(spark, data_dir, as_of).rows()).read()
+    return table.replace(Detail.from_sources(spark, data_dir, as_of).rows_to_store()).read()

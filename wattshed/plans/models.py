@@ -156,7 +156,7 @@ def standard_models(as_of: datetime) -> dict[str, Model]:
         Model(
             "dds_energy_consumption",
             ("ods_energy_consumption", "ods_devices", "ods_locations"),
-            lambda readings, devices, locations: Detail(readings, devices, locations).rows(),
+            lambda readings, devices, locations: Detail(readings, devices, locations).rows_to_store(),
             "dds",
             raw.READINGS_LAYOUT,
             monthly=True,

@@ -45,7 +45,7 @@ def stream_ods_energy(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     passed = warehouse.table("ods", "energy_consumption_live", READINGS_LAYOUT)
-    refused = warehouse.table("quarantine", "energy_consumption_live", Layout.monthly("received_at"))
+    refused = warehouse.table("quarantine", "energy_consumption_live", Layout.monthly("received_at", rebalance=True))
     audit = warehouse.table("audit", "reading_batches")
 
     def store(rows: DataFrame, batch: Batch | None) -> None:

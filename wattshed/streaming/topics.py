@@ -85,7 +85,8 @@ class TopicSpec:
 
     @property
     def layout(self) -> Layout:
-        return Layout(PARTITIONINGS[self.partitioning], "timestamp", sort_by=tuple(self.sort_key))
+        """Each task that parses a batch holds a little of every period, so the rows are gathered for writing."""
+        return Layout(PARTITIONINGS[self.partitioning], "timestamp", sort_by=tuple(self.sort_key), rebalance=True)
 
     @property
     def stream(self) -> str:
