@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 from tests.llm.support import ODD_TEXTS, awkward_corpus, by_id, corpus, prose
-from tests.support import values_of
+from tests.support import rows_of, values_of
+from wattshed.llm import decontamination
 from wattshed.llm.corpus import read_benchmark, read_documents
 from wattshed.llm.decontamination import decontaminate, find_leaks, flag_contaminated
 from wattshed.llm.queries import benchmark_contamination
@@ -74,6 +76,18 @@ def test_number_words_and_units_of_another_language(spark):
     assert find_leaks(docs, items, lexicon=Lexicon()).collect() == []
 
 
+def test_an_instruction_in_many_items_and_documents_does_not_pair_them_all(spark):
+    instruction = "read the passage below and then pick the one best answer"
+    items = [f"{instruction} " + " ".join(f"topic{item}word{word}" for word in range(9)) for item in range(60)]
+    just_enough, too_little = (" ".join(items[7].split()[:count]) for count in (13, 12))
+    docs = corpus(spark, [items[3], just_enough, too_little, *[instruction] * 200])
+    with patch.object(decontamination, "_matched_words", wraps=decontamination._matched_words) as matched:
+        found = find_leaks(docs, benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "matched_words") == [(0, 3, 20), (1, 7, 13)]
+    (hits,) = matched.call_args.args
+    assert set(rows_of(hits, "doc_id", "item_id")) == {(0, 3), (1, 7), (2, 7)}
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     halves = ["why is the night", "sky dark"]
     texts = [prose(random.Random(1), 200_000) + " " + QUESTION, *[QUESTION] * 99, *halves, *ODD_TEXTS]

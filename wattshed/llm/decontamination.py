@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from wattshed.llm import arrays
 from wattshed.llm.corpus import one_row_per_id
-from wattshed.llm.steps import settle_narrow, with_columns_of
+from wattshed.llm.steps import settle, settle_narrow, with_columns_of, with_group_totals
 from wattshed.llm.templates import ENGLISH, Lexicon, Templates, templates_of
 
 # The filter that keeps the corpus's other windows out of the join has this many bits for each window of the
 # benchmark, up to 32 MB. A benchmark too large for that lets more windows through, but none is ever lost.
 _FILTER_BITS_PER_KEY, _MAX_FILTER_WORDS = 128, 2**22
 
+# A window that the benchmark has more often than this is common. Only the work depends on it.
+_COMMON_WINDOW = 16
+
 # A window's form tells which of a text's two templates it was cut from.
 _WINDOWS = """
     id long, n_words long, n_terms long, form int, width int, key long,
@@ -86,10 +89,15 @@ def find_leaks(
     wanted = settle_narrow(fitting.distinct().withColumnsRenamed(names))
 
     key_filter = docs.sparkSession.sparkContext.broadcast(_KeyFilter.of(wanted).words)
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    commonest = dict(wanted.groupBy(*_JOIN_KEY).count().groupBy("width").max("count").collect())
+    widths = list(commonest)
     seen = _windows(one_row_per_id(docs), lexicon, widths, lambda keys: _KeyFilter(key_filter.value).may_hold(keys))
-    matched = _matched_words(seen.selectExpr("id AS doc_id", *_JOIN_KEY, "position", "slots").join(wanted, _JOIN_KEY))
-    leaks = matched.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
+    seen = seen.selectExpr("id AS doc_id", *_JOIN_KEY, "position", "slots")
+    if any(count > _COMMON_WINDOW for count in commonest.values()):
+        hits = _join_rare_windows_first(settle(seen), _mark_deferred(wanted, min_words, min_coverage))
+    else:
+        hits = seen.join(wanted, _JOIN_KEY)
+    leaks = _matched_words(hits).withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     enough = (F.col("longest") >= min_words) | (F.col("coverage") >= min_coverage)
     return leaks.where(enough).select("doc_id", "item_id", "matched_words", "coverage", "reparameterised")
 
@@ -145,6 +153,27 @@ def _window_batch(ids: pa.Array, templates: Templates, form: int, width: int, wa
     return pa.record_batch(windows).filter(starts + width <= text_end)
 
 
+def _mark_deferred(wanted: DataFrame, min_words: int, min_coverage: float) -> DataFrame:
+    """Mark as ``deferred`` each item's commonest windows, as far as they cover too few words to make a leak."""
+    counted = with_group_totals(wanted, "key")
+    words = counted.withColumn("word", F.expr("explode(sequence(first_word, last_word))"))
+    levels = words.groupBy("item_id", "item_words", "word").agg(F.max("count").alias("level"))
+    enough = f"(level, at) -> at + 1 >= {min_words} OR (at + 1) / item_words >= {min_coverage}D"
+    cut = f"greatest({_COMMON_WINDOW}, array_max(filter(sort_array(collect_list(level), false), {enough})))"
+    cuts = levels.groupBy("item_id", "item_words").agg(F.expr(f"{cut} AS cut")).drop("item_words")
+    return settle_narrow(counted.join(cuts, "item_id").selectExpr(*wanted.columns, "count > cut AS deferred"))
+
+
+def _join_rare_windows_first(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All hits of the documents and items that share a window which isn't deferred, as every leak must.
+
+    An instruction that opens many items and stands in many documents thus doesn't pair them all.
+    """
+    hits = settle(seen.join(wanted.where("NOT deferred"), _JOIN_KEY))
+    missing = hits.select("doc_id", "item_id").distinct().join(wanted.where("deferred"), "item_id")
+    return hits.unionByName(missing.join(seen, ["doc_id", *_JOIN_KEY]))
+
+
 def _matched_words(hits: DataFrame) -> DataFrame:
     """Per document and item, the words that the windows which count cover, and the terms of the longest alignment."""
     pair = ["doc_id", "item_id", "item_words"]
