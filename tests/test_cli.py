@@ -66,9 +66,10 @@ def test_from_messages_to_a_restored_clean_table(spark, tmp_path, monkeypatch):
         return spark.read.parquet(str(tmp_path / "results" / name))
 
     run("generate_sources", "--data-dir", sources, "--reading-count", "800")
-    run("river_flow_stream_ingest", "--data-dir", sources, "--warehouse", root)
+    run("river_flow_stream_ingest", "--data-dir", sources, "--warehouse", root, "--options", '{"backlog_batches": 6}')
     run("market_data_stream_ingest", "--data-dir", sources, "--warehouse", root)
-    assert values_of(run("compact", "--warehouse", root, "--table", "raw.river_flow"), "files_after") == [1]
+    (compacted,) = run("compact", "--warehouse", root, "--table", "raw.river_flow").collect()
+    assert compacted.files_before > compacted.files_after == 1
     report = run("deduplication_run", "--data-dir", root, "--warehouse", root)
     assert rows_of(report, "table_name", "rows_after") == [("market_data", 80), ("river_flow", 100)]
 
@@ -78,7 +79,8 @@ def test_from_messages_to_a_restored_clean_table(spark, tmp_path, monkeypatch):
     restored = run("restore", "--warehouse", root, "--store", store).where("restored")
     assert values_of(restored, "table_name") == ["dds_river_flow_clean"]
     assert run("sql", "--warehouse", root, "--query", "SELECT * FROM {dds.dds_river_flow_view}").count() == 100
-    assert run("unused_folders", "--warehouse", root, "--store", store).count() == 2
+    # One folder for each batch that was compacted, and that of the truncated table.
+    assert run("unused_folders", "--warehouse", root, "--store", store).count() == compacted.files_before + 1
 
 
 def test_a_backup_needs_tables_or_sources(warehouse, tmp_path):
