@@ -67,6 +67,43 @@ def test_a_value_may_be_replaced_by_one_of_more_or_fewer_words(spark):
     assert leaks(longer)[2] == (1, True)
 
 
+def test_questions_that_are_mostly_values_are_found_with_other_values(spark):
+    race = "{} drives {} miles in {} hours and {} drives {} miles in {} hours. Who is faster?"
+    weights = "Alice has {} kg, Bob has {} {} and Carol has {} kg. How many kg in all?"
+    items = [race.format("Tom", 60, 2, "Ann", 90, 3), weights.format(3, 5, "kg", 7)]
+    texts = [
+        race.format("Tom", 80, 4, "Ann", 70, 5),
+        race.format("Mary Lee", 80, 4, "Paul", "seventy-five", 5),
+        weights.format(4, 6, "kg", 9),
+        race.format("Tom", 80, 4, "Tom", 70, 5),
+        weights.format(4, 6, "miles", 9),
+    ]
+    found = find_leaks(corpus(spark, texts), benchmark(spark, items))
+    expected = [(0, 0, 1, True), (1, 0, 1, True), (2, 1, 1, True)]
+    assert rows_of(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
+def numbers(first: int, count: int = 20) -> str:
+    return ", ".join(map(str, range(first, first + count)))
+
+
+def test_a_long_list_of_other_values_counts_only_beside_the_words_of_its_question(spark):
+    questions = ["What is the median of {}?", "{}: which is largest?", "Compute {}"]
+    texts = [question.format(numbers(50)) for question in questions]
+    texts += [numbers(500, 200), f"a table of {numbers(500, 200)}", numbers(103, 13)]
+    items = [question.format(numbers(100 * n)) for n, question in enumerate(questions)]
+    found = find_leaks(corpus(spark, texts), benchmark(spark, items))
+    expected = [(0, 0, 25, True), (1, 1, 23, True), (2, 2, 21, True), (5, 1, 13, False)]
+    assert rows_of(found, "doc_id", "item_id", "matched_words", "reparameterised") == expected
+
+
+def test_a_list_of_other_values_is_found_after_words_that_many_items_share(spark):
+    items = [f"find the median of {numbers(n, 10)} for group{n}" for n in range(30)]
+    docs = corpus(spark, [f"find the median of {numbers(500, 10)}", numbers(500, 200)])
+    found = find_leaks(docs, benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "matched_words") == [(0, n, 14) for n in range(30)]
+
+
 def test_number_words_and_units_of_another_language(spark):
     template = "un train parcourt {} {} en {} heures, quelle est donc sa vitesse?"
     docs = corpus(spark, [template.format("quatre-vingt", "lieues", "trois")])

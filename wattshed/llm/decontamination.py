@@ -4,6 +4,9 @@ Items and documents are reduced to :mod:`~wattshed.llm.templates`, whose windows
 up form an alignment. Its slots are consistent if each value of the item was replaced by one and the same value, and
 different values by different ones, as in a question that is still the same question. Of an inconsistent alignment
 only the windows with unchanged values count.
+
+The template of a run, a window of nothing but slots, fits any table of numbers. So a run starts an alignment only by
+its values, and by its template it continues those that the item's literal words have started.
 """
 
 from __future__ import annotations
@@ -29,10 +32,14 @@ _FILTER_BITS_PER_KEY, _MAX_FILTER_WORDS = 128, 2**22
 # A window that the benchmark has more often than this is common. Only the work depends on it.
 _COMMON_WINDOW = 16
 
-# A window's form tells which of a text's two templates it was cut from.
+# Part of an item with other values is told from chance by so many literal words, however far apart they are.
+_MIN_LITERALS = 2
+
+# A window's form tells which of a text's two templates it was cut from. A run is listed twice: keyed by its values,
+# and as an open run by its template.
 _WINDOWS = """
     id long, n_words long, n_terms long, form int, width int, key long,
-    position long, first_word long, last_word long, slots array<long>
+    position long, first_word long, last_word long, slots array<long>, literals array<long>, open_run boolean
 """
 _JOIN_KEY = ["form", "width", "key"]
 
@@ -73,7 +80,7 @@ def find_leaks(
     That takes one alignment over ``min_words`` words, or several that together cover ``min_coverage`` of the item.
     Also returned are ``matched_words``, ``coverage`` and whether the item was ``reparameterised``. A value may be
     replaced by one of more or fewer words, and then counts as one word of an alignment. ``lexicon`` lists the number
-    words and units of the benchmark's language.
+    words and units of the benchmark's language. An item that is nothing but values is found by those values.
 
     An item shorter than ``window`` must be found whole. One shorter than ``min_item_words`` can't be told from
     chance and matches nothing, like a null or empty text. Ids are read as in :func:`one_row_per_id`, on both sides.
@@ -89,14 +96,20 @@ def find_leaks(
     wanted = settle_narrow(fitting.distinct().withColumnsRenamed(names))
 
     key_filter = docs.sparkSession.sparkContext.broadcast(_KeyFilter.of(wanted).words)
-    commonest = dict(wanted.groupBy(*_JOIN_KEY).count().groupBy("width").max("count").collect())
+    starters, runs = wanted.where("NOT open_run"), wanted.where("open_run")
+    commonest = dict(starters.groupBy(*_JOIN_KEY).count().groupBy("width").max("count").collect())
     widths = list(commonest)
     seen = _windows(one_row_per_id(docs), lexicon, widths, lambda keys: _KeyFilter(key_filter.value).may_hold(keys))
     seen = seen.selectExpr("id AS doc_id", *_JOIN_KEY, "position", "slots")
-    if any(count > _COMMON_WINDOW for count in commonest.values()):
-        hits = _join_rare_windows_first(settle(seen), _mark_deferred(wanted, min_words, min_coverage))
+    has_common, has_runs = any(count > _COMMON_WINDOW for count in commonest.values()), not runs.isEmpty()
+    if has_common or has_runs:
+        seen = settle(seen)
+    if has_common:
+        hits = _join_rare_windows_first(seen, _mark_deferred(wanted, min_words, min_coverage).where("NOT open_run"))
     else:
-        hits = seen.join(wanted, _JOIN_KEY)
+        hits = seen.join(starters, _JOIN_KEY)
+    if has_runs:
+        hits = _continue_over_runs(settle(hits), seen, runs)
     leaks = _matched_words(hits).withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     enough = (F.col("longest") >= min_words) | (F.col("coverage") >= min_coverage)
     return leaks.where(enough).select("doc_id", "item_id", "matched_words", "coverage", "reparameterised")
@@ -135,7 +148,9 @@ def _windows(texts: DataFrame, lexicon: Lexicon, widths: Sequence[int], wanted:
 
 def _window_batch(ids: pa.Array, templates: Templates, form: int, width: int, wanted: _KeyTest) -> pa.RecordBatch:
     keys = templates.window_keys(width)
-    starts = np.flatnonzero(wanted(keys))
+    run_starts, run_keys = templates.runs(width)
+    by_template, by_values = np.flatnonzero(wanted(keys)), wanted(run_keys)
+    starts = np.concatenate([by_template, run_starts[by_values]])
     row = np.searchsorted(templates.offsets, starts, "right") - 1
     text_start, text_end, word_at = templates.offsets[row], templates.offsets[row + 1], templates.word_offsets
     windows = {
@@ -144,18 +159,23 @@ def _window_batch(ids: pa.Array, templates: Templates, form: int, width: int, wa
         "n_terms": text_end - text_start,
         "form": np.full(len(starts), form, np.int32),
         "width": np.full(len(starts), width, np.int32),
-        "key": keys[starts],
+        "key": np.concatenate([keys[by_template], run_keys[by_values]]),
         "position": starts - text_start,
         "first_word": word_at[starts] - word_at[text_start],
         "last_word": word_at[starts + width] - word_at[text_start] - 1,
         "slots": templates.slot_values(starts, width),
+        "literals": templates.literal_places(starts, width),
+        "open_run": np.concatenate([np.isin(by_template, run_starts), np.zeros(by_values.sum(), bool)]),
     }
     return pa.record_batch(windows).filter(starts + width <= text_end)
 
 
 def _mark_deferred(wanted: DataFrame, min_words: int, min_coverage: float) -> DataFrame:
-    """Mark as ``deferred`` each item's commonest windows, as far as they cover too few words to make a leak."""
-    counted = with_group_totals(wanted, "key")
+    """Mark as ``deferred`` each item's commonest windows, as far as they cover too few words to make a leak.
+
+    Open runs can add to any alignment, so they rank as the commonest of all.
+    """
+    counted = with_group_totals(wanted, "key").withColumn("count", F.expr(f"IF(open_run, {2**63 - 1}, count)"))
     words = counted.withColumn("word", F.expr("explode(sequence(first_word, last_word))"))
     levels = words.groupBy("item_id", "item_words", "word").agg(F.max("count").alias("level"))
     enough = f"(level, at) -> at + 1 >= {min_words} OR (at + 1) / item_words >= {min_coverage}D"
@@ -171,7 +191,15 @@ def _join_rare_windows_first(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     hits = settle(seen.join(wanted.where("NOT deferred"), _JOIN_KEY))
     missing = hits.select("doc_id", "item_id").distinct().join(wanted.where("deferred"), "item_id")
-    return hits.unionByName(missing.join(seen, ["doc_id", *_JOIN_KEY]))
+    return hits.unionByName(missing.join(seen, ["doc_id", *_JOIN_KEY])).drop("deferred")
+
+
+def _continue_over_runs(hits: DataFrame, seen: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to ``hits`` the open ``runs`` that stand just where an alignment with literal words expects them."""
+    worded = hits.where("size(literals) > 0")
+    alignments = worded.selectExpr("doc_id", "item_id", "form", "position - item_position AS shift").distinct()
+    expected = alignments.join(runs, ["item_id", "form"]).withColumn("position", F.expr("item_position + shift"))
+    return hits.unionByName(expected.drop("shift").join(seen, ["doc_id", "position", *_JOIN_KEY]))
 
 
 def _matched_words(hits: DataFrame) -> DataFrame:
@@ -180,22 +208,24 @@ def _matched_words(hits: DataFrame) -> DataFrame:
     window = """struct(
         sequence(item_position, item_position + width - 1) AS terms,
         sequence(first_word, last_word) AS words,
+        transform(literals, place -> item_position + place) AS literals,
         arrays_zip(item_slots, slots) AS replacements,
         item_slots = slots AS unchanged)"""
     alignments = hits.groupBy(*pair, "form", F.expr("position - item_position"))
     aligned = alignments.agg(F.expr(f"collect_list({window}) AS windows"))
 
-    replacements = F.array_distinct(F.flatten("windows.replacements"))
+    def covered(parts: str) -> Column:
+        return F.array_distinct(F.flatten(parts))
+
+    replacements = covered("windows.replacements")
     one_to_one = F.size(replacements) == F.least(
         F.size(F.array_distinct(replacements["item_slots"])), F.size(F.array_distinct(replacements["slots"]))
     )
     unchanged = F.expr("filter(windows, window -> window.unchanged)")
-    judged = aligned.select(
-        *pair, unchanged.alias("unchanged"), F.when(one_to_one, F.col("windows")).otherwise(unchanged).alias("counted")
-    )
-
-    def covered(parts: str) -> Column:
-        return F.array_distinct(F.flatten(parts))
+    whole_item = F.size(covered("windows.words")) == F.col("item_words")
+    recognisable = whole_item | (F.size(covered("windows.literals")) >= _MIN_LITERALS)
+    counted = F.when(one_to_one & recognisable, F.col("windows")).otherwise(unchanged)
+    judged = aligned.select(*pair, unchanged.alias("unchanged"), counted.alias("counted"))
 
     measured = judged.select(
         *pair,

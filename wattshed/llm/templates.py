@@ -72,15 +72,20 @@ class Templates(NamedTuple):
     word_offsets: np.ndarray
 
     def window_keys(self, width: int) -> np.ndarray:
-        """The key of the window of ``width`` terms at each position, including those that cross into the next text.
-
-        A window that is mostly slots would match any table of numbers, so it is keyed by its values instead.
-        """
-        is_slot = self.types != WORD
-        keys = arrays.window_hashes(np.where(is_slot, self.types * arrays.GOLDEN, self.values), width)
-        slots_before = arrays.offsets_of(is_slot)
-        mostly_slots = 2 * (slots_before[width:] - slots_before[: len(keys)]) > width
-        return np.where(mostly_slots, arrays.window_hashes(self.values, width), keys).view(np.int64)
+        """The key of the template of ``width`` terms at each position, also where they cross into the next text."""
+        terms = np.where(self.types != WORD, self.types * arrays.GOLDEN, self.values)
+        return arrays.window_hashes(terms, width).view(np.int64)
+
+    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows start that hold nothing but slots, and the keys of their values."""
+        literals_before = arrays.offsets_of(self.types == WORD)
+        starts = np.flatnonzero(literals_before[width:] == literals_before[:-width])
+        return starts, arrays.window_hashes(self.values, width)[starts].view(np.int64)
+
+    def literal_places(self, starts: np.ndarray, width: int) -> pa.Array:
+        """Where in each of the windows at ``starts`` the terms stand that are no placeholders."""
+        is_literal = self.types[starts[:, None] + np.arange(width)] == WORD
+        return arrays.list_column(np.flatnonzero(is_literal) % width, arrays.offsets_of(is_literal.sum(axis=1)))
 
     def slot_values(self, starts: np.ndarray, width: int) -> pa.Array:
         """What fills the placeholders of the windows at ``starts``, in order."""
