@@ -196,6 +196,16 @@ def test_planted_faults_and_nothing_else_are_anomalies(spark, tmp_path):
     assert rows_of(found, "device_id", "date", "main_factor") == [(*day, fault[0]) for day, fault in faults.items()]
 
 
+def test_every_day_of_a_fault_that_goes_through_the_fleet_is_an_anomaly(spark, tmp_path):
+    faults = [(device, date(2025, 1, 6 + device + day)) for device in range(1, 9) for day in range(2)]
+    readings = hourly_readings(8, datetime(2025, 1, 6), days=14)
+    for reading in readings:
+        if (reading["device_id"], reading["timestamp"].date()) in faults:
+            reading["voltage"] *= 0.92
+    found = learned_anomaly_scores(spark, fleet(tmp_path, readings)).where("is_anomaly")
+    assert rows_of(found, "device_id", "date") == faults
+
+
 def test_a_sag_of_one_reading_is_an_anomaly(spark, tmp_path):
     hourly = hourly_readings(8, datetime(2025, 1, 6), days=7)
     readings = [{**row, "timestamp": row["timestamp"].replace(minute=5 * n)} for row in hourly for n in range(12)]
@@ -206,6 +216,11 @@ def test_a_sag_of_one_reading_is_an_anomaly(spark, tmp_path):
     assert rows_of(found, "device_id", "date", "main_factor") == [(*day, "voltage")]
 
 
-def test_some_but_few_days_of_dirty_readings_are_anomalies(spark, medium_data):
-    share = learned_anomaly_scores(spark, medium_data).selectExpr("avg(int(is_anomaly))").first()[0]
-    assert 0.03 < share < 0.052
+def test_all_days_beyond_the_fence_are_anomalies_and_some_but_few_are_alerts(spark, medium_data):
+    days = rows_of(learned_anomaly_scores(spark, medium_data), "anomaly_score", "is_anomaly", "is_alert")
+    scores, anomalies, alerts = map(numpy.array, zip(*days))
+    rank_errors = numpy.array([-1, 1]) * (0.0005 + 1 / len(scores))
+    lower, upper = numpy.quantile(scores, [0.25 - rank_errors, 0.75 + rank_errors])
+    lowest_fence, highest_fence = upper + 3 * (upper - lower)
+    assert anomalies[scores > highest_fence].all() and not anomalies[scores < lowest_fence].any()
+    assert 0.03 < alerts.mean() < 0.052 and anomalies[alerts].all()

@@ -25,10 +25,11 @@ from wattshed.storage.scratch import materialize
 # Each feature with the smallest spread that it is given, about a meter's resolution.
 FEATURES = {"energy": 0.01, "voltage": 0.1, "power_factor": 0.001, "temperature": 0.1}
 
-# A day is an anomaly if its score lies so many interquartile ranges above the upper quartile, and is among this
-# share of highest scores.
+# A day is an anomaly if its score lies so many interquartile ranges above the upper quartile.
 FENCE_RANGES = 3
-MAX_ANOMALY_SHARE = 0.05
+
+# An anomaly is also an alert if it is among this share of highest scores.
+MAX_ALERT_SHARE = 0.05
 
 # The worst of a day's hours is high by chance alone, so it must be this much further out than a whole day.
 _PEAK_DISCOUNT = 2
@@ -104,11 +105,12 @@ def squared_distance(deviations: DataFrame) -> str:
     return " + ".join(f"{weight:.12f}D * {names[i]} * {names[j]}" for (i, j), weight in numpy.ndenumerate(precision))
 
 
-def learned_cutoff(days: DataFrame) -> float:
-    """The ``anomaly_score`` above which one of ``days`` is an anomaly."""
-    quantiles = days.approxQuantile("anomaly_score", [0.25, 0.75, 1 - MAX_ANOMALY_SHARE], 0.0005)
+def learned_cutoffs(days: DataFrame) -> tuple[float, float]:
+    """The ``anomaly_score`` above which one of ``days`` is an anomaly, and that above which it is also an alert."""
+    quantiles = days.approxQuantile("anomaly_score", [0.25, 0.75, 1 - MAX_ALERT_SHARE], 0.0005)
     lower, upper, rare = quantiles or [0.0, 0.0, 0.0]
-    return max(upper + FENCE_RANGES * (upper - lower), rare)
+    fence = upper + FENCE_RANGES * (upper - lower)
+    return fence, max(fence, rare)
 
 
 def anomaly_scores(detail: Detail) -> DataFrame:
@@ -117,7 +119,8 @@ def anomaly_scores(detail: Detail) -> DataFrame:
     ``whole_day_score`` is the root mean square of the day's hourly distances per feature, and ``peak_hour_score``
     that of its worst hour. ``anomaly_score`` goes by the more unusual of the two, so it notices both a lasting
     drift and a short spike. Each ``<feature>_deviation`` is the whole day's score for one feature alone, and
-    ``main_factor`` names the largest.
+    ``main_factor`` names the largest. ``is_anomaly`` marks every day beyond the learned fence, however many there
+    are, and ``is_alert`` the worst of them, up to :data:`MAX_ALERT_SHARE` of all days.
     """
     deviations = standardised_deviations(hourly_features(detail))
     measures = {
@@ -134,7 +137,9 @@ def anomaly_scores(detail: Detail) -> DataFrame:
         .agg(*named(measures))
         .withColumn("main_factor", label({name: f"{name}_deviation = {largest}" for name in FEATURES}))
     )
-    return days.withColumn("is_anomaly", F.col("anomaly_score") > learned_cutoff(days))
+    fence, alert_level = learned_cutoffs(days)
+    score = F.col("anomaly_score")
+    return days.withColumns({"is_anomaly": score > fence, "is_alert": score > alert_level})
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
