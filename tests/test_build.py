@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from tests import synthetic
 from tests.awkward_data import awkward_sources
 from tests.support import assert_as_stated, duck, frame, rows_of, stopping_before_publication, values_of, write_sources
 from wattshed.defaults import AS_OF
@@ -21,7 +22,6 @@ from wattshed.plans.models import Model, Project, standard_models
 from wattshed.plans.raw import stamp
 from wattshed.quality.discovery import CATALOGUE
 from wattshed.reports.business import monthly_rollup
-from wattshed.sources import synthetic
 from wattshed.sources.tables import DEVICES, RIVER_FLOW
 from wattshed.storage import Warehouse
 

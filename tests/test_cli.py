@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import deliver, rows_of, values_of
+from tests.synthetic import generate_sources
 from wattshed import cli
 from wattshed.commands import COMMANDS
 from wattshed.jobs import JOBS
@@ -53,6 +54,11 @@ def test_options_are_read_by_the_type_of_their_parameter(job, options, name, val
     assert getattr(parse(job, *options), name) == value
 
 
+def test_no_command_makes_up_sources():
+    with pytest.raises(SystemExit, match="2"):
+        parse("generate_sources")
+
+
 def test_now_is_the_current_time_unless_given():
     assert abs(parse("data_freshness").as_of.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
 
@@ -65,7 +71,7 @@ def test_from_messages_to_a_restored_clean_table(spark, tmp_path, monkeypatch):
         cli.main([name, *options, "--output", str(tmp_path / "results" / name)])
         return spark.read.parquet(str(tmp_path / "results" / name))
 
-    run("generate_sources", "--data-dir", sources, "--reading-count", "800")
+    generate_sources(spark, sources, reading_count=800)
     run("river_flow_stream_ingest", "--data-dir", sources, "--warehouse", root, "--options", '{"backlog_batches": 6}')
     run("market_data_stream_ingest", "--data-dir", sources, "--warehouse", root)
     (compacted,) = run("compact", "--warehouse", root, "--table", "raw.river_flow").collect()

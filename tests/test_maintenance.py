@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
+from tests import synthetic
 from tests.awkward_data import awkward_sources
 from tests.support import (
     assert_same_rows,
@@ -28,7 +29,6 @@ from wattshed.maintenance.corrections import delete_where, update_where
 from wattshed.maintenance.inventory import largest_tables, table_inventory
 from wattshed.maintenance.retention import drop_expired_months
 from wattshed.maintenance.sharding import shard_of, shard_routing
-from wattshed.sources import synthetic
 from wattshed.sources.history import landed_table
 from wattshed.sources.tables import LANDING_LAYERS, READINGS, RIVER_FLOW, SCHEMAS
 from wattshed.storage import Batch, Layout

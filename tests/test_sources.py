@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tests import synthetic
 from tests.support import frame, rows_of, values_of, write_sources
-from wattshed.sources import synthetic
 from wattshed.sources.csv_files import SEED_LAYER, bad_lines, good_records, load_seeds, read_uploads
 from wattshed.sources.history import store_history
 from wattshed.sources.price_responses import market_api_load, parse_responses

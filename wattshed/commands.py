@@ -15,7 +15,6 @@ from wattshed.quality.audit import audit
 from wattshed.quality.catalogue import sync_catalogue
 from wattshed.session import literal_frame
 from wattshed.sources.csv_files import load_seeds, read_uploads
-from wattshed.sources.synthetic import generate_sources
 from wattshed.sources.tables import source_names
 from wattshed.storage import Warehouse, catalog
 from wattshed.streaming.recovery import recover_topic_loads
@@ -116,6 +115,6 @@ COMMANDS = {
     command.__name__: command
     for command in (
         sql, register, upload, audit, sync_catalogue, backup, restore, recover, backups, compact, truncate,
-        unused_folders, generate_sources,
+        unused_folders,
     )
 }
