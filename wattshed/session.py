@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,14 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Spark sizes its tasks by compressed bytes, and telemetry takes twenty times that or more once it is in memory.
+MAX_TASK_INPUT_BYTES = 16 * 1024**2
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes",)
+
+# For each session with small tasks, how many blocks need them and the settings to go back to.
+_resized: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_resizing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
@@ -48,6 +57,38 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give the block's tasks about :data:`MAX_TASK_INPUT_BYTES` at most, so that more input makes more tasks.
+
+    Spark takes these sizes from the session only. Blocks that run side by side therefore share them, and the last
+    one to end puts the session's own back. Smaller sizes stay as they are, and a Parquet row group is never split.
+    """
+    with _resizing:
+        blocks, own_sizes = _resized.get(spark) or (0, _lower_task_sizes(spark))
+        _resized[spark] = blocks + 1, own_sizes
+    try:
+        yield
+    finally:
+        with _resizing:
+            blocks, _ = _resized.pop(spark)
+            if blocks > 1:
+                _resized[spark] = blocks - 1, own_sizes
+            else:
+                for name, size in own_sizes.items():
+                    spark.conf.set(name, size)
+
+
+def _lower_task_sizes(spark: SparkSession) -> dict[str, str]:
+    """Lower the sizes that exceed :data:`MAX_TASK_INPUT_BYTES`, and return what they were."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {name: spark.conf.get(name) for name in _TASK_SIZE_SETTINGS}
+    too_large = {name: size for name, size in sizes.items() if as_bytes(size) > MAX_TASK_INPUT_BYTES}
+    for name in too_large:
+        spark.conf.set(name, MAX_TASK_INPUT_BYTES)
+    return too_large
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``. It starts from the size of the files and ignores filters."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.sql import quote
 from wattshed.functions.times import period_key
+from wattshed.session import MAX_TASK_INPUT_BYTES, small_tasks
 
 # The table's pointer marks a load as complete, so its folder holds data files only.
 _WRITE_OPTIONS = {
     "compression": "zstd",
+    "parquet.block.size": str(MAX_TASK_INPUT_BYTES),
     "parquet.bloom.filter.adaptive.enabled": "true",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
@@ -83,9 +85,14 @@ class Layout:
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
     def write(self, arranged: DataFrame, folder: str) -> None:
-        """Write the result of :meth:`arrange` into a folder that doesn't exist yet."""
+        """Write the result of :meth:`arrange` into a folder that doesn't exist yet.
+
+        A task holds all of its rows to sort them, so tasks are kept small, and so are the row groups that the tasks
+        of a later job will read.
+        """
         indexes = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom_filters}
-        arranged.write.options(**_WRITE_OPTIONS, **indexes).partitionBy(self._folders).parquet(folder)
+        with small_tasks(arranged.sparkSession):
+            arranged.write.options(**_WRITE_OPTIONS, **indexes).partitionBy(self._folders).parquet(folder)
 
     @property
     def _folders(self) -> list[str]:
