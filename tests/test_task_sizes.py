@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet
 import pytest
 
-from tests.support import NOON, Stopped, data_files, deliver
+from tests.support import NOON, Stopped, data_files, deliver, rows_of, write_sources
 from wattshed.jobs import JOBS
+from wattshed.quality.model_tests import warehouse_test_run
 from wattshed.session import MAX_TASK_INPUT_BYTES, small_tasks
-from wattshed.sources.tables import LANDING_LAYERS, READINGS
+from wattshed.sources.tables import LANDING_LAYERS, MARKET_DATA, READINGS
 from wattshed.storage import Warehouse
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -22,6 +24,7 @@ def session(spark):
     """A session that plans for one core, so that small inputs fill its tasks as large ones do on a cluster."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
     return session
 
 
@@ -53,6 +56,16 @@ def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path,
     assert most_rows_in_a_task(16) == most_rows_in_a_task(8)
 
 
+def test_the_keys_of_a_large_model_are_not_tested_in_one_task(session, tmp_path):
+    # Zone names made up for the test: 40 MB that a shuffle can't compress.
+    quotes = [{"trading_zone": Random(seed).randbytes(8_000).hex(), "price_eur_mwh": -1.0} for seed in range(2_500)]
+    sources = write_sources(tmp_path / "sources", **{MARKET_DATA: quotes})
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse")
+    results = warehouse_test_run(session, sources, warehouse=warehouse)
+    assert rows_of(results.where("failures > 0"), "column_name", "failures") == [("price_eur_mwh", len(quotes))]
+    assert max(map(len, stored_files(warehouse, "dq_checks.model_test_failures"))) < len(quotes) / 2
+
+
 def test_the_last_of_overlapping_blocks_restores_the_session_even_if_it_fails(session):
     session.conf.set(SCAN_SIZE, "1g")
     with pytest.raises(Stopped), ExitStack() as first:

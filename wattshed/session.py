@@ -32,7 +32,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 # Spark sizes its tasks by compressed bytes, and telemetry takes twenty times that or more once it is in memory.
 MAX_TASK_INPUT_BYTES = 16 * 1024**2
-_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes",)
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 # For each session with small tasks, how many blocks need them and the settings to go back to.
 _resized: dict[SparkSession, tuple[int, dict[str, str]]] = {}
