@@ -7,6 +7,7 @@ number of ``copies`` as a weight.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -20,7 +21,7 @@ from wattshed.functions.times import bucket_start, iso_weekday, month_start
 from wattshed.operators.joins import lookup_join, probed_sizes
 from wattshed.plans.ods import load_valid_devices, load_valid_locations, load_valid_readings
 from wattshed.plans.raw import READINGS_LAYOUT
-from wattshed.session import fits_broadcast
+from wattshed.session import MAX_TASK_INPUT_BYTES, estimated_bytes, fits_broadcast, shuffle_partitions
 from wattshed.storage import Warehouse
 from wattshed.storage.scratch import materialize
 
@@ -129,12 +130,17 @@ class Detail:
     def rows_to_store(self) -> DataFrame:
         """:meth:`rows`, divided so that each task writes to few months.
 
-        A shuffle to a large register scatters each month over all tasks, so its rows are gathered again.
+        A shuffle to a large register scatters each month over all tasks, so its rows are gathered again. A task sorts
+        a whole range of these wide rows, so stored readings get more ranges once they outgrow the shuffle partitions.
         """
         rows = self.rows()
         if fits_broadcast(*self._registers()):
             return rows
-        return rows.repartitionByRange("month_start", *READINGS_LAYOUT.sort_by)
+        order = ("month_start", *READINGS_LAYOUT.sort_by)
+        ranges = math.ceil(estimated_bytes(self.readings) / MAX_TASK_INPUT_BYTES)
+        if ranges > shuffle_partitions(rows.sparkSession) and self.readings.inputFiles():
+            return rows.repartitionByRange(ranges, *order)
+        return rows.repartitionByRange(*order)
 
     def weighted(self, attributes: Sequence[str], columns: Sequence[str], *, reused: bool = False) -> DataFrame:
         """``columns`` of each reading, once per value of ``attributes``; a row stands for ``copies`` detail rows.
