@@ -37,6 +37,7 @@ def stored_files(warehouse: Warehouse, name: str) -> list[pyarrow.Table]:
     ("job", "table"),
     [
         ("ods_energy_consumption", "ods.ods_energy_consumption"),
+        ("raw_energy_landing", "raw.raw_energy_consumption"),
     ],
 )
 def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path, job, table):
