@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet
 import pytest
 
-from tests.support import NOON, Stopped, data_files, deliver, rows_of, write_sources
+from tests.support import NOON, Stopped, assert_as_stated, data_files, deliver, rows_of, write_sources
 from wattshed.jobs import JOBS
+from wattshed.plans.detail import dds_energy_consumption
 from wattshed.quality.model_tests import warehouse_test_run
 from wattshed.session import MAX_TASK_INPUT_BYTES, small_tasks
-from wattshed.sources.tables import LANDING_LAYERS, MARKET_DATA, READINGS
+from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, MARKET_DATA, READINGS
 from wattshed.storage import Warehouse
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -38,6 +40,7 @@ def stored_files(warehouse: Warehouse, name: str) -> list[pyarrow.Table]:
     [
         ("ods_energy_consumption", "ods.ods_energy_consumption"),
         ("raw_energy_landing", "raw.raw_energy_consumption"),
+        ("dds_energy_consumption", "dds.dds_energy_consumption"),
     ],
 )
 def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path, job, table):
@@ -67,6 +70,20 @@ def test_the_keys_of_a_large_model_are_not_tested_in_one_task(session, tmp_path)
     assert max(map(len, stored_files(warehouse, "dq_checks.model_test_failures"))) < len(quotes) / 2
 
 
+def test_a_shuffled_detail_gets_more_tasks_once_it_outgrows_the_shuffle_partitions(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    # Notes made up for the test: 40 MB that Parquet can't compress.
+    readings = [
+        {"timestamp": NOON + timedelta(seconds=seed), "raw_data": Random(seed).randbytes(8_000).hex()}
+        for seed in range(2_500)
+    ]
+    sources = write_sources(tmp_path / "sources", **{READINGS: readings, DEVICES: [{}], LOCATIONS: [{}]})
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse")
+    assert_as_stated(dds_energy_consumption(session, sources, warehouse=warehouse), sources, "dds_energy_consumption")
+    assert max(map(len, stored_files(warehouse, "dds.dds_energy_consumption"))) < len(readings) / 2
+
+
 def test_the_last_of_overlapping_blocks_restores_the_session_even_if_it_fails(session):
     session.conf.set(SCAN_SIZE, "1g")
     with pytest.raises(Stopped), ExitStack() as first:
