@@ -41,6 +41,7 @@ def stored_files(warehouse: Warehouse, name: str) -> list[pyarrow.Table]:
         ("ods_energy_consumption", "ods.ods_energy_consumption"),
         ("raw_energy_landing", "raw.raw_energy_consumption"),
         ("dds_energy_consumption", "dds.dds_energy_consumption"),
+        ("retention_drop_partitions", "raw.energy_consumption_raw"),
     ],
 )
 def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path, job, table):
