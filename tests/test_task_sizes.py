@@ -42,6 +42,7 @@ def stored_files(warehouse: Warehouse, name: str) -> list[pyarrow.Table]:
         ("raw_energy_landing", "raw.raw_energy_consumption"),
         ("dds_energy_consumption", "dds.dds_energy_consumption"),
         ("retention_drop_partitions", "raw.energy_consumption_raw"),
+        ("shard_routing", "raw.readings_by_shard"),
     ],
 )
 def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path, job, table):
