@@ -43,6 +43,7 @@ def stored_files(warehouse: Warehouse, name: str) -> list[pyarrow.Table]:
         ("dds_energy_consumption", "dds.dds_energy_consumption"),
         ("retention_drop_partitions", "raw.energy_consumption_raw"),
         ("shard_routing", "raw.readings_by_shard"),
+        ("table_inventory", "raw.energy_consumption_raw"),
     ],
 )
 def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path, job, table):
