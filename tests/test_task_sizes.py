@@ -7,18 +7,21 @@ from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import numpy
 import pyarrow.parquet
 import pytest
 
-from tests.support import NOON, Stopped, assert_as_stated, data_files, deliver, rows_of, write_sources
+from tests.support import NOON, Stopped, arrow_rows, assert_as_stated, data_files, deliver, rows_of, write_sources
 from wattshed.jobs import JOBS
 from wattshed.plans.detail import dds_energy_consumption
 from wattshed.quality.model_tests import warehouse_test_run
 from wattshed.session import MAX_TASK_INPUT_BYTES, small_tasks
-from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, MARKET_DATA, READINGS
+from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, MARKET_DATA, READINGS, source_path
 from wattshed.storage import Warehouse
+from wattshed.storage.scans import divisible
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+LARGE_ROW_GROUP = 2_200_000
 
 
 @pytest.fixture
@@ -30,6 +33,23 @@ def session(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def one_row_group(tmp_path_factory) -> str:
+    """Sources whose readings, one a second and in no order, lie in a single row group."""
+    folder = tmp_path_factory.mktemp("sources") / "one row group"
+    sources = write_sources(folder, **{DEVICES: [{}], LOCATIONS: [{}]})
+    random = numpy.random.default_rng(0)
+    varied = {
+        "timestamp": numpy.datetime64(NOON) - random.permutation(LARGE_ROW_GROUP).astype("timedelta64[s]"),
+        "energy_kwh": random.uniform(1, 100, LARGE_ROW_GROUP),
+    }
+    plain = arrow_rows(READINGS, [{}]).take(numpy.zeros(LARGE_ROW_GROUP, int))
+    readings = pyarrow.table({name: varied.get(name, plain[name]) for name in plain.column_names}, plain.schema)
+    path = source_path(sources, READINGS)
+    pyarrow.parquet.write_table(readings, path, row_group_size=LARGE_ROW_GROUP, compression="zstd")
+    return sources
+
+
 def stored_files(warehouse: Warehouse, name: str) -> list[pyarrow.Table]:
     folder = Path(warehouse.root, *name.split("."))
     return [pyarrow.parquet.ParquetFile(file).read() for file in data_files(folder)]
@@ -63,6 +83,42 @@ def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path,
     assert most_rows_in_a_task(16) == most_rows_in_a_task(8)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("raw_energy_landing", "raw.raw_energy_consumption"),
+    ],
+)
+def test_a_large_row_group_is_not_sorted_by_one_task(session, tmp_path, one_row_group, job, table):
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse")
+    JOBS[job](session, one_row_group, warehouse=warehouse)
+    times = [file["timestamp"].to_numpy() for file in stored_files(warehouse, table)]
+    source = pyarrow.parquet.read_table(source_path(one_row_group, READINGS), columns=["timestamp"])
+    assert numpy.array_equal(numpy.sort(numpy.concatenate(times)), numpy.sort(source["timestamp"].to_numpy()))
+    assert all((moments[:-1] < moments[1:]).all() for moments in times)
+    assert max(map(len, times)) < LARGE_ROW_GROUP / 2
+
+
+def test_a_row_group_of_long_notes_is_divided_too_and_its_copy_removed(session, tmp_path, monkeypatch):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("wattshed.storage.scratch.scratch_root", lambda _: str(scratch))
+    # Notes made up for the test: 40 MB that Parquet can't compress.
+    readings = [{"raw_data": Random(seed).randbytes(8_000).hex()} for seed in range(2_500)]
+    sources = write_sources(tmp_path / "sources", **{READINGS: readings})
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse")
+    assert_as_stated(JOBS["raw_energy_landing"](session, sources, warehouse=warehouse), sources, "raw_energy_landing")
+    assert max(map(len, stored_files(warehouse, "raw.raw_energy_consumption"))) < len(readings) / 2
+    assert scratch.exists() and not data_files(scratch)
+
+
+@pytest.mark.parametrize(("row_group", "copied"), [(LARGE_ROW_GROUP, True), (100_000, False)])
+def test_only_files_that_cannot_be_split_are_copied(session, tmp_path, one_row_group, row_group, copied):
+    readings = pyarrow.parquet.read_table(source_path(one_row_group, READINGS))
+    pyarrow.parquet.write_table(readings, tmp_path / "100% of [all] {meters}.parquet", row_group_size=row_group)
+    rows = session.read.schema("timestamp timestamp_ntz, energy_kwh double").parquet(str(tmp_path))
+    assert (divisible(rows) is not rows) == copied
+
+
 def test_the_keys_of_a_large_model_are_not_tested_in_one_task(session, tmp_path):
     # Zone names made up for the test: 40 MB that a shuffle can't compress.
     quotes = [{"trading_zone": Random(seed).randbytes(8_000).hex(), "price_eur_mwh": -1.0} for seed in range(2_500)]

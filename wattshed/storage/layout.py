@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.sql import quote
 from wattshed.functions.times import period_key
 from wattshed.session import MAX_TASK_INPUT_BYTES, small_tasks
+from wattshed.storage.scans import divisible
 
 # The table's pointer marks a load as complete, so its folder holds data files only.
 _WRITE_OPTIONS = {
@@ -70,6 +71,7 @@ class Layout:
         """``rows`` as they are written: with their partition column, and sorted within each task.
 
         Given a number of ``files``, they are divided into so many ranges whatever else the layout says.
+        Rows that are sorted where they are read may first be copied to scratch, to make them :func:`divisible`.
         """
         order = [*self._folders, *map(quote, self.sort_by)]
         if self.time_column:
@@ -82,6 +84,8 @@ class Layout:
             rows = rows.repartitionByRange(*order)
         elif self.rebalance:
             rows = rows.hint("rebalance", *self._folders)
+        elif order:
+            rows = divisible(rows)
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
     def write(self, arranged: DataFrame, folder: str) -> None:

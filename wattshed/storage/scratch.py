@@ -43,10 +43,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. The result has no lineage and survives lost executors."""
+def materialize(rows: DataFrame, **options) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. The result has no lineage and survives lost executors.
+
+    ``options`` go to the Parquet writer.
+    """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
