@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import ExitStack
 from datetime import timedelta
 from pathlib import Path
@@ -13,10 +14,11 @@ import pytest
 
 from tests.support import NOON, Stopped, arrow_rows, assert_as_stated, data_files, deliver, rows_of, write_sources
 from wattshed.jobs import JOBS
+from wattshed.operators.joins import lookup_join
 from wattshed.plans.detail import dds_energy_consumption
 from wattshed.quality.model_tests import warehouse_test_run
 from wattshed.session import MAX_TASK_INPUT_BYTES, small_tasks
-from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, MARKET_DATA, READINGS, source_path
+from wattshed.sources.tables import DEVICES, LANDING_LAYERS, LOCATIONS, MARKET_DATA, READINGS, read_source, source_path
 from wattshed.storage import Warehouse
 from wattshed.storage.scans import divisible
 
@@ -87,6 +89,7 @@ def test_a_task_sorts_no_more_readings_when_the_source_grows(session, tmp_path,
     ("job", "table"),
     [
         ("raw_energy_landing", "raw.raw_energy_consumption"),
+        ("dds_energy_consumption", "dds.dds_energy_consumption"),
     ],
 )
 def test_a_large_row_group_is_not_sorted_by_one_task(session, tmp_path, one_row_group, job, table):
@@ -143,6 +146,23 @@ def test_a_shuffled_detail_gets_more_tasks_once_it_outgrows_the_shuffle_partitio
     assert max(map(len, stored_files(warehouse, "dds.dds_energy_consumption"))) < len(readings) / 2
 
 
+@pytest.mark.parametrize("busy_readings", [0, 200])
+def test_a_shuffled_lookup_gets_more_tasks_once_it_outgrows_the_shuffle_partitions(session, tmp_path, busy_readings):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    devices = [*[0] * busy_readings, *range(2_500), None]
+    # Notes made up for the test: 40 MB that Parquet can't compress.
+    readings = [
+        {"device_id": device, "raw_data": Random(seed).randbytes(8_000).hex()} for seed, device in enumerate(devices)
+    ]
+    facts = read_source(session, write_sources(tmp_path / "sources", **{READINGS: readings}), READINGS)
+    register = session.range(2_000).selectExpr("id AS device_id", "id AS registered")
+    joined = lookup_join(facts, register, ["device_id"], "left", max_rows=100)
+    found = rows_of(joined.selectExpr("device_id", "registered", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(device, device if device in range(2_000) else None) for device in devices]
+    assert max(Counter(task for *_, task in found).values()) < len(readings) / 2
+
+
 def test_the_last_of_overlapping_blocks_restores_the_session_even_if_it_fails(session):
     session.conf.set(SCAN_SIZE, "1g")
     with pytest.raises(Stopped), ExitStack() as first:

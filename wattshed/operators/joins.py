@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.session import fits_broadcast, shuffle_partitions
+from wattshed.storage.scans import tasks_to_read
 from wattshed.storage.scratch import materialize
 
 # The most rows of one key that a single task is asked to handle.
@@ -46,7 +47,8 @@ def lookup_join(
 
     A small register is broadcast. A large one is shuffled, and the facts of each busy key are split over
     several tasks that each get a copy of the key's register rows. The split goes by input partition, which
-    divides even identical rows and is the same when a lost task runs again.
+    divides even identical rows and is the same when a lost task runs again. A task sorts all of its facts, so
+    facts whose files outgrow the session's shuffle partitions get more of them.
 
     ``sizes`` has the keys with their ``count`` of facts. Without it, ``facts`` is computed once more to probe it.
     """
@@ -54,11 +56,19 @@ def lookup_join(
         raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}.")
     if fits_broadcast(register):
         return facts.join(F.broadcast(register), list(keys), how)
+    usual_partitions = shuffle_partitions(facts.sparkSession)
+    partitions = max(usual_partitions, tasks_to_read(facts))
+
+    def shuffled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if partitions > usual_partitions:
+            left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+        return left.join(right, on, how)
+
     busy = _large_groups(facts, keys, sizes, max_rows)
     if busy is None:
-        return facts.join(register, list(keys), how)
+        return shuffled_join(facts, register, list(keys))
 
-    tasks = F.least(F.ceil(F.col("_size") / max_rows), F.lit(shuffle_partitions(facts.sparkSession)))
+    tasks = F.least(F.ceil(F.col("_size") / max_rows), F.lit(partitions))
     busiest = busy.orderBy(F.desc("_size"), "_group").limit(MAX_SALTED_KEYS)
     salts = F.broadcast(busiest.select(F.col("_group").alias("_busy"), (_SALTS_PER_TASK * tasks).alias("_salts")))
 
@@ -67,7 +77,7 @@ def lookup_join(
         return with_count.withColumn("_salt", F.expr(salt)).drop("_busy", "_salts")
 
     split, copied = salted(facts, "spark_partition_id() % _salts"), salted(register, "explode(sequence(0, _salts - 1))")
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return shuffled_join(split, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def mark_large_groups(

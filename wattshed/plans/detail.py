@@ -23,7 +23,8 @@ from wattshed.plans.ods import load_valid_devices, load_valid_locations, load_va
 from wattshed.plans.raw import READINGS_LAYOUT
 from wattshed.session import MAX_TASK_INPUT_BYTES, estimated_bytes, fits_broadcast, shuffle_partitions
 from wattshed.storage import Warehouse
-from wattshed.storage.scratch import materialize
+from wattshed.storage.scans import divisible
+from wattshed.storage.scratch import materialize, scratch_scope
 
 # The fixed limits beyond which a plausible reading is an anomaly.
 HIGH_CONSUMPTION_KWH = 200
@@ -132,8 +133,9 @@ class Detail:
 
         A shuffle to a large register scatters each month over all tasks, so its rows are gathered again. A task sorts
         a whole range of these wide rows, so stored readings get more ranges once they outgrow the shuffle partitions.
+        Large row groups are divided while the rows are still narrow, which also lets the join spread a busy device.
         """
-        rows = self.rows()
+        rows = replace(self, readings=divisible(self.readings)).rows()
         if fits_broadcast(*self._registers()):
             return rows
         order = ("month_start", *READINGS_LAYOUT.sort_by)
@@ -239,4 +241,5 @@ def dds_energy_consumption(
     A reading is in it only if its device is active and its location is known.
     """
     table = (warehouse or Warehouse.scratch(spark)).table("dds", "dds_energy_consumption", READINGS_LAYOUT)
-    return table.replace(Detail.from_sources(spark, data_dir, as_of).rows_to_store()).read()
+    with scratch_scope():
+        return table.replace(Detail.from_sources(spark, data_dir, as_of).rows_to_store()).read()

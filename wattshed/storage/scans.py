@@ -5,6 +5,7 @@ The sizes found here only choose between exact methods: no result depends on the
 
 from __future__ import annotations
 
+import math
 import re
 from contextlib import suppress
 from urllib.parse import unquote
@@ -38,6 +39,11 @@ def divisible(rows: DataFrame) -> DataFrame:
         return materialize(rows, **_SMALL_FILES) if _has_oversized_task(_bare_scan(rows)) else rows
 
 
+def tasks_to_read(rows: DataFrame) -> int:
+    """How many small tasks the files behind ``rows`` fill. Unlike Spark's estimate, this doesn't multiply in a join."""
+    return math.ceil(estimated_bytes(_bare_scan(rows)) / MAX_TASK_INPUT_BYTES)
+
+
 def _has_oversized_task(scan: DataFrame) -> bool:
     size = estimated_bytes(scan)
     if size <= MAX_TASK_INPUT_BYTES:
